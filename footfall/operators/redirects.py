@@ -1,0 +1,122 @@
+"""Redirect suggestions: an exact nearest-neighbour join on edit distance up to two.
+
+Two paths within distance two agree up to some *head* position, agree again from some *tail*
+position counted from the end, and differ only right there. Removing at most one character at both
+places, or at most two at the head, therefore leaves the same *signature*. Conversely, any paths
+that share a signature are within distance two, so no candidate needs checking.
+
+That allows a plan without pairs. Served paths are reduced to the best one per signature, and each
+signature of a missing path looks up that one row. Signatures are made only at a path's *forks*,
+the few positions where some path of the other kind really parts from it, so their number does not
+grow with the square of the path's length.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions import http, urls
+from footfall.scaling.hot_keys import join_lookup
+from footfall.sources.scratch import checkpoint
+
+# Stands for the tail position in the signatures that have a gap at the head alone.
+_NO_TAIL = -1
+
+
+def _served_and_missing(records: DataFrame) -> DataFrame:
+    """Per path without query: whether it was ever `served`, and its 200s or else its 404s."""
+    found = F.count_if(http.is_success())
+    return (
+        records.where(http.has_status(http.OK, http.NOT_FOUND))
+        .groupBy(urls.without_query("path").alias("path"))
+        .agg((found > 0).alias("served"), F.when(found > 0, found).otherwise(F.count("*")).alias("hits"))
+    )
+
+
+def _forks(paths: DataFrame) -> DataFrame:
+    """Per `path_id`, the `heads` and `tails` at which a path of the other kind may part from it.
+
+    Prefixes and paths are compared by hash. A collision only adds a needless position.
+    """
+    depth = F.col("depth")
+    readings = paths.select(
+        "path_id",
+        "served",
+        F.posexplode(F.array("path", F.reverse("path"))).alias("from_end", "text"),
+    )
+    steps = readings.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
+        "path_id",
+        "served",
+        "from_end",
+        "depth",
+        F.xxhash64("from_end", F.left("text", depth)).alias("prefix"),
+        F.xxhash64(F.substr("text", depth + 1, F.lit(1))).alias("following"),
+    )
+    both_kinds = F.bool_or("served") & ~F.bool_and("served")
+    forking = (
+        steps.groupBy("prefix")
+        .agg((both_kinds & (F.min("following") != F.max("following"))).alias("forks"))
+        .where("forks")
+    )
+    # A path has at most one fork per character, which bounds these lists.
+    return (
+        join_lookup(steps.drop("served", "following"), forking, ["prefix"], "left_semi")
+        .groupBy("path_id")
+        .agg(
+            F.collect_list(F.when(F.col("from_end") == 0, depth)).alias("heads"),
+            F.collect_list(F.when(F.col("from_end") == 1, depth)).alias("tails"),
+        )
+    )
+
+
+def _gaps(*choices: tuple[int, int, int]) -> Column:
+    names = ("distance", "head_gap", "tail_gap")
+    return F.array(
+        *(F.struct(*(F.lit(n).alias(name) for name, n in zip(names, row))) for row in choices)
+    )
+
+
+def _signatures(forked: DataFrame) -> DataFrame:
+    """Every signature of every path; paths sharing one lie within its `distance` of each other."""
+    head, tail = F.col("head"), F.col("tail")
+    one_place = _gaps((1, 0, 0), (1, 1, 0), (2, 0, 0), (2, 2, 0))
+    two_places = _gaps((2, 0, 0), (2, 0, 1), (2, 1, 0), (2, 1, 1))
+    kept_tail = F.greatest(tail, F.lit(0))
+    middle_start = head + F.col("head_gap")
+    middle_length = F.length("path") - middle_start - F.col("tail_gap") - kept_tail
+    remainder = F.concat(
+        F.left("path", head),
+        F.substr("path", middle_start + 1, middle_length),
+        F.right("path", kept_tail),
+    )
+    return (
+        forked.withColumn("head", F.explode("heads"))
+        .withColumn("tail", F.explode(F.array_append("tails", _NO_TAIL)))
+        .select("*", F.inline(F.when(tail == _NO_TAIL, one_place).otherwise(two_places)))
+        .where(middle_length >= 0)
+        .select("path", "hits", "distance", "head", "tail", remainder.alias("remainder"))
+    )
+
+
+def missing_path_suggestions(records: DataFrame) -> DataFrame:
+    """For each path that only ever gave 404, the nearest served path within edit distance two.
+
+    Query strings are cut off first. Ties go to the most served path, then by code point order.
+    """
+    paths = checkpoint(_served_and_missing(records).withColumn("path_id", F.xxhash64("path")))
+    forked = checkpoint(paths.join(_forks(paths), "path_id"))
+    signature = ["distance", "head", "tail", "remainder"]
+    offers = (
+        _signatures(forked.where("served"))
+        .groupBy(*signature)
+        .agg(F.min(F.struct("distance", -F.col("hits"), "path")).alias("offer"))
+    )
+    best = F.min("offer")
+    return (
+        join_lookup(_signatures(forked.where(~F.col("served"))), offers, signature)
+        .groupBy(F.col("path").alias("missing_path"))
+        .agg(
+            best["path"].alias("suggested_path"),
+            best["distance"].alias("distance"),
+            F.max("hits").alias("not_found"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.scaling.hot_keys import find_hot_keys, join_lookup
-from footfall.scaling.ranking import most_frequent
+from footfall.scaling.ranking import most_frequent, top_rows_per_group
 from footfall.sources.scratch import save_and_measure, stage
 
 # Most sites are exhausted within this many clicks. Shortcuts pay off only on the deeper ones.
@@ -15,48 +15,59 @@ _LONGEST_SHORTCUT = 2**30
 
 
 def _usual_ways_in(edges: DataFrame) -> DataFrame:
-    """The most used link into each page, as a route of one hop."""
-    source = most_frequent("source", "weight").alias("source")
-    return edges.groupBy("target").agg(source, F.lit(1).alias("hops"))
+    """The two most used links into each page, by `rank`, as routes of one hop.
+
+    `source_rank` names the way into the route's own start that does not turn back, so routes grow
+    along a chain in both directions.
+    """
+    ways = top_rows_per_group(edges, ["target"], [F.desc("weight"), "source"], 2)
+    best = ways.where(F.col("rank") == 1).select("target", "source").toDF("source", "behind")
+    source_rank = F.when(F.col("behind") == F.col("target"), 2).otherwise(1).alias("source_rank")
+    return join_lookup(ways, best, ["source"], "left").select(
+        "target", "rank", "source", source_rank, F.lit(1).alias("hops")
+    )
 
 
 def _doubled(routes: DataFrame) -> DataFrame:
     """Extend each route backwards by the route into its own start."""
-    earlier = routes.select(F.col("target").alias("via"), "source", F.col("hops").alias("before"))
-    hops = (F.col("before") + F.col("hops")).alias("hops")
-    extendable = routes.where(F.col("hops") < _LONGEST_SHORTCUT).withColumnRenamed("source", "via")
-    return join_lookup(extendable, earlier, ["via"]).select("target", "source", hops)
+    later = routes.toDF("target", "rank", "via", "via_rank", "hops")
+    earlier = routes.toDF("via", "via_rank", "source", "source_rank", "earlier_hops")
+    return (
+        join_lookup(later.where(F.col("hops") < _LONGEST_SHORTCUT), earlier, ["via", "via_rank"])
+        .withColumn("hops", F.col("earlier_hops") + F.col("hops"))
+        .select(*routes.columns)
+    )
 
 
 def _distances(pages: DataFrame, edges: DataFrame, home: str, hubs: list[int]) -> DataFrame:
     """The `depth` of each `page` that can be reached, relaxing links until nothing improves.
 
     A breadth-first search needs one step per level, and a crawled archive with "next" links can be
-    thousands deep. Past the first levels, each page therefore also gets a shortcut along its usual
-    way in, whose length doubles at every step. A shortcut is a real route, so it can only bring the
-    exact answer sooner.
+    thousands deep. Past the first levels, each page therefore also gets shortcuts along its usual
+    ways in. They double in length while they help and start over when they do not. A shortcut is a
+    real route, so it can only bring the exact answer sooner.
     """
     known = pages.where(F.col("page") == home).withColumns(
-        {"depth": F.lit(0).cast("bigint"), "improved": F.lit(True)}
+        {"depth": F.lit(0).cast("bigint"), "hops": F.lit(1)}
     )
-    shortcuts = _usual_ways_in(edges)
-    offer = [F.col("target").alias("page"), (F.col("depth") + F.col("hops")).alias("offer")]
-    old, new = F.min("depth"), F.min("offer")
-    for step in count(1):
-        starts = known.withColumnRenamed("page", "source")
-        offers = join_lookup(edges, starts.where("improved"), ["source"], hot_keys=hubs)
-        offers = offers.withColumn("hops", F.lit(1)).select(*offer)
-        if step > _STEPS_WITHOUT_SHORTCUTS:
-            shortcuts = stage(_doubled(shortcuts))
+    offer = [F.col("target").alias("page"), (F.col("depth") + F.col("hops")).alias("depth"), "hops"]
+    ways_in = shortcuts = None
+    for step in count():
+        # `hops` is the length of the route that improved a page in the last step, or 0.
+        starts = known.select(F.col("page").alias("source"), "depth", F.col("hops").alias("fresh"))
+        linked = join_lookup(edges, starts.where(F.col("fresh") > 0), ["source"], hot_keys=hubs)
+        offers = known.withColumn("hops", F.lit(0))
+        offers = offers.union(linked.withColumn("hops", F.lit(1)).select(*offer))
+        if step == _STEPS_WITHOUT_SHORTCUTS:
+            ways_in = shortcuts = stage(_doubled(_usual_ways_in(edges)))
+        if shortcuts is not None:
             offers = offers.union(join_lookup(shortcuts, starts, ["source"]).select(*offer))
-        merged = (
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("page")
-            .agg(F.least(old, new).alias("depth"), (old.isNull() | (new < old)).alias("improved"))
-        )
-        known, progress = save_and_measure(stage, merged, improved=F.count_if("improved"))
-        if not progress["improved"]:
-            return known.drop("improved")
+
+        best = offers.groupBy("page").agg(F.min(F.struct("depth", "hops")).alias("best"))
+        known, used = save_and_measure(stage, best.select("page", "best.*"), longest=F.max("hops"))
+        if not used["longest"]:
+            return known.drop("hops")
+        shortcuts = stage(_doubled(shortcuts)) if used["longest"] > 1 else ways_in
 
 
 def click_depth(links: DataFrame, home: str = "/") -> DataFrame:

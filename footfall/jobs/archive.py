@@ -5,20 +5,22 @@ batch overwrites only the folders of that name, so repeating or resuming it doub
 file of another batch or day is touched.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions import http
 from footfall.sources import outputs
-from footfall.sources.store import require_batch_name
 
 ARCHIVE = {**schemas.REQUEST, "batch": "string"}
 
 
 def add_to_archive(records: DataFrame, archive: str, batch: str) -> None:
     """File records under the dates written in them, however late, as the batch of that name."""
-    require_batch_name(batch)
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", batch):
+        raise ValueError(f"a batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     rows = records.select(*schemas.REQUEST).hint("rebalance", "request_date")
     writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy("request_date", "batch")

@@ -20,7 +20,7 @@ def merge_host_sketches(records: DataFrame, root: str) -> None:
         .groupBy("request_date")
         .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
-    with store.batch(f"merge-{store.version}") as changes:
+    with store.batch("merge", store.version) as changes:
         changes.replace(HOST_SKETCHES, store.days(HOST_SKETCHES), merged)
 
 

@@ -47,7 +47,7 @@ def load_new_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> i
     if days:
         kept = join_lookup(store.read(RECORDS, days), retired, ["delivery_id"], "left_anti")
         rows = rows.unionByName(kept)
-    with store.batch(f"run-{store.version}") as changes:
+    with store.batch("run", store.version) as changes:
         changes.replace(RECORDS, days, rows)
         changes.append(LOADED, new)
     return found["count"]

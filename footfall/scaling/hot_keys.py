@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,7 +49,7 @@ def join_lookup(
     if not hot_keys:
         return facts.join(lookup, list(on), how)
 
-    salts = shuffle_partitions(facts.sparkSession)
+    salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     key_types = dict(facts.dtypes)
     is_hot = F.xxhash64(*(F.col(name).cast(key_types[name]) for name in on)).isin(list(hot_keys))
     copies = F.when(is_hot, salts).otherwise(1)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 ROWS_PER_SLICE = 50_000
 MAX_CUTS = 65_535
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,15 @@ class Slices:
         position, draw = F.col("position"), F.xxhash64("position")
         position_type = positions.schema["position"].dataType.simpleString()
         # The cuts become a JSON literal, so only positions that survive that form may serve.
-        survives = F.from_json(F.to_json(position), position_type) == position
+        reread = F.from_json(F.to_json(position, _EXACT_JSON), position_type, _EXACT_JSON)
         chosen = (
-            positions.where((F.pmod(draw, ROWS_PER_SLICE) == 0) & survives)
+            positions.where((F.pmod(draw, ROWS_PER_SLICE) == 0) & (reread == position))
             .groupBy(F.pmod(F.xxhash64(draw), MAX_CUTS))
             .agg(F.min_by(position, draw).alias("cut"))
         )
-        text, count = chosen.agg(F.to_json(F.sort_array(F.collect_list("cut"))), F.count("*")).first()
-        cuts = F.from_json(F.lit(text), f"array<{position_type}>")
+        in_order = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_JSON)
+        text, count = chosen.agg(in_order, F.count("*")).first()
+        cuts = F.from_json(F.lit(text), f"array<{position_type}>", _EXACT_JSON)
         return cls(tuple(keys), tuple(order), cuts, count)
 
     @property

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop's file systems, so any path that Spark accepts works."""
 
+import posixpath
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -55,11 +62,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small file that readers see either whole or not at all."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     write_text(spark, draft, text)
     filesystem, source = _locate(spark, draft)
-    _, target = _locate(spark, f"{folder}/{name}")
+    _, target = _locate(spark, path)
     if filesystem.exists(target) or not filesystem.rename(source, target):
-        raise OutputError(f"could not publish {folder}/{name}")
+        raise OutputError(f"could not create {path}; is another job writing there?")

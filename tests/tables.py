@@ -64,7 +64,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = f"{data_dir}/{name}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             database.read_parquet(files).create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:

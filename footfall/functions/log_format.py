@@ -64,6 +64,11 @@ def _rewrite(text: Column, pattern: str, template: str) -> Column:
     return F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", template)
 
 
+def _ascii_part(text: Column, position: int, length: int = 2**30) -> Column:
+    """Part of an ASCII text. Cutting bytes spares the walk over characters that strings need."""
+    return F.substring(text.cast("binary"), position, length).cast("string")
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line is null, empty or only white space."""
     return line.isNull() | ~line.rlike(_VISIBLE)
@@ -78,8 +83,8 @@ def plain_fields(words: Column) -> list[Column]:
     """The text of each of `FIELDS`, cut from `plain_words`."""
     return [
         words[0],
-        F.concat(F.substr(words[3], F.lit(2)), F.lit(" "), F.substring(words[4], 1, 5)),
-        F.substr(words[5], F.lit(2)),
+        F.concat(_ascii_part(words[3], 2), F.lit(" "), _ascii_part(words[4], 1, 5)),
+        _ascii_part(words[5], 2),
         words[6],
         F.substring_index(words[7], '"', 1),
         words[8],
@@ -106,19 +111,19 @@ def plain_time(text: Column) -> Column:
 
 
 def _two_digits(time: Column, position: int) -> Column:
-    return F.substring(time, position, 2).cast("int")
+    return _ascii_part(time, position, 2).cast("int")
 
 
 def written_date(time: Column) -> Column:
     """The date written in a `plain_time`, which may differ from its UTC date; null if unreal."""
-    month = F.find_in_set(F.lower(F.substring(time, 4, 3)), F.lit(_MONTHS))
-    year, day = F.substring(time, 8, 4), F.substring(time, 1, 2)
+    month = F.find_in_set(F.lower(_ascii_part(time, 4, 3)), F.lit(_MONTHS))
+    year, day = _ascii_part(time, 8, 4), _ascii_part(time, 1, 2)
     return F.concat(year, F.lit("-"), month.cast("string"), F.lit("-"), day).try_cast("date")
 
 
 def written_offset(time: Column) -> Column:
     """The offset of a `plain_time`, in seconds east of UTC."""
-    sign = F.when(F.substring(time, 22, 1) == "-", -1).otherwise(1)
+    sign = F.when(_ascii_part(time, 22, 1) == "-", -1).otherwise(1)
     return sign * (_two_digits(time, 23) * HOUR + _two_digits(time, 25) * MINUTE)
 
 

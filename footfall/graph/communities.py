@@ -1,13 +1,15 @@
 """Communities of pages that are browsed together, by a parallel form of the Louvain method.
 
-In a *sweep*, all nodes at once move to the neighbouring community that raises modularity most. A
-few sweeps make a *level*, after which communities are contracted to nodes. When a level brings no
-more gain, further sweeps over the original pages correct early choices.
+In a *sweep*, nodes move all at once to the neighbouring community that raises modularity most. A
+few sweeps make a *level*, after which communities are contracted to nodes. When merging has nothing
+more to offer, further sweeps over the original pages correct early choices.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.graph.components import both_ways, compose, relabel
@@ -15,6 +17,19 @@ from footfall.scaling.hot_keys import find_hot_keys, join_lookup
 from footfall.sources.scratch import save_and_measure, stage
 
 _SWEEPS_PER_LEVEL = 3
+_ONE_RESTS_IN = 5
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """The `moved` nodes, and two measures of the division that they had before.
+
+    `headroom` bounds what merging any communities could add to the `modularity`.
+    """
+
+    moved: DataFrame
+    modularity: float
+    headroom: float
 
 
 @dataclass(frozen=True)
@@ -22,78 +37,85 @@ class _Graph:
     """A saved, symmetric, weighted graph; `total` is the sum of all degrees."""
 
     edges: DataFrame
+    edge_count: int
     total: int
     hubs: list[int]
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "_Graph":
+    def of(cls, edges: DataFrame) -> _Graph:
         summed = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
         saved, sums = save_and_measure(stage, summed, total=F.sum("weight"))
-        return cls(saved, sums["total"] or 0, find_hot_keys(saved, ["target"]))
-
-    def degrees(self) -> DataFrame:
-        return self.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+        hubs = find_hot_keys(saved, ["target"], max_rows=sums["count"])
+        return cls(saved, sums["count"], sums["total"] or 0, hubs)
 
     def singletons(self) -> DataFrame:
-        return stage(self.degrees().withColumn("label", F.col("node")))
-
-    def sweep(self, nodes: DataFrame, uphill_only: bool) -> tuple[DataFrame, float]:
-        """The nodes after one sweep, and the modularity that they had before it.
+        """Every `node` with its `degree`, in a community of its own."""
+        nodes = self.edges.groupBy(F.col("source").alias("node"), F.col("source").alias("label"))
+        return stage(nodes.agg(F.sum("weight").alias("degree")))
 
-        With `uphill_only`, nodes move only into heavier communities. That keeps small communities
-        from swapping members forever instead of merging.
-        """
+    def sweep(self, nodes: DataFrame, may_move: Column) -> _Sweep:
+        """Move each node to the best `option` among its neighbours' communities that it may."""
         volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-        placed = join_lookup(nodes, volumes, ["label"]).select("node", "degree", "label", "volume")
-        options = placed.select(
-            F.col("node").alias("target"), F.col("label").alias("option"), F.col("volume").alias("size")
+        placed = join_lookup(nodes, volumes, ["label"], max_rows=self.edge_count).select(
+            "node", "degree", F.struct("volume", "label").alias("home")
         )
-        is_loop, weight = F.col("source") == F.col("target"), F.col("weight")
-        staying = nodes.select("node", "node", F.lit(0))
+        options = placed.select("node", "home").toDF("target", "option")
+        # A weightless loop makes staying an option for every node.
+        edges = self.edges.union(nodes.select("node", "node", F.lit(0)))
+        to_others = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
         ties = (
-            join_lookup(self.edges.union(staying), options, ["target"], hot_keys=self.hubs)
-            .groupBy(F.col("source").alias("node"), "option", "size")
-            .agg(F.sum(F.when(is_loop, 0).otherwise(weight)).alias("tie"), F.sum(weight).alias("all"))
+            join_lookup(edges, options, ["target"], hot_keys=self.hubs)
+            .groupBy(F.col("source").alias("node"), "option")
+            .agg(F.sum(to_others).alias("tie"), F.sum("weight").alias("tie_with_loop"))
         )
 
-        is_own, share = F.col("option") == F.col("label"), F.col("degree") / self.total
-        others = F.col("size") - F.when(is_own, F.col("degree")).otherwise(0)
-        gain = F.col("tie") - share * others
-        allowed = F.struct("size", "option") >= F.struct(
-            F.col("volume").alias("size"), F.col("label").alias("option")
-        )
-        choice = F.max(F.when(allowed | (not uphill_only), F.struct(gain, is_own, "option")))
-        surplus = F.sum(F.when(is_own, F.col("all") - share * F.col("size")))
+        degree, volume = F.col("degree"), F.col("option.volume")
+        stays, share = F.col("option") == F.col("home"), degree / self.total
+        gain = F.col("tie") - share * F.when(stays, volume - degree).otherwise(volume)
+        choice = F.max(F.when(stays | may_move, F.struct(gain, stays, "option.label")))
         moved = (
             join_lookup(ties, placed, ["node"], hot_keys=self.hubs)
             .groupBy("node", "degree")
-            .agg(choice["option"].alias("label"), surplus.alias("surplus"))
+            .agg(
+                choice["label"].alias("label"),
+                F.sum(F.when(stays, F.col("tie_with_loop") - share * volume)).alias("won"),
+                F.sum(F.when(~stays & (gain > 0), gain).otherwise(0)).alias("open"),
+            )
         )
-        saved, sums = save_and_measure(stage, moved, surplus=F.sum("surplus"))
-        return saved.drop("surplus"), sums["surplus"] / self.total
+        saved, sums = save_and_measure(stage, moved, won=F.sum("won"), open=F.sum("open"))
+        modularity, headroom = sums["won"] / self.total, sums["open"] / self.total
+        return _Sweep(saved.drop("won", "open"), modularity, headroom)
+
+
+def _merging_move(level: int, sweep: int) -> Column:
+    """The moves that make communities merge although all nodes act at once.
+
+    Moving only into a heavier community keeps neighbours from swapping places, and resting some
+    nodes keeps a chain from merely shifting along.
+    """
+    awake = F.pmod(F.xxhash64(F.lit(f"{level}.{sweep}"), "node"), _ONE_RESTS_IN) != 0
+    return awake & (F.col("option") > F.col("home"))
 
 
-def _agglomerate(graph: _Graph, nodes: DataFrame, min_gain: float) -> DataFrame:
-    """A community `label` for each node, merging level by level while that pays."""
-    qualities = []
-    for _ in range(_SWEEPS_PER_LEVEL):
-        before = nodes
-        nodes, quality = graph.sweep(before, uphill_only=True)
-        qualities.append(quality)
-        if len(qualities) == 2 and quality - qualities[0] < min_gain:
-            return before if quality > qualities[0] else before.withColumn("label", F.col("node"))
-    contracted = _Graph.of(relabel(graph.edges, nodes))
-    return compose(nodes, _agglomerate(contracted, contracted.singletons(), min_gain))
+def _agglomerate(graph: _Graph, level: int, min_gain: float) -> DataFrame:
+    """A community `label` for each node, merging level by level while that can pay."""
+    nodes = graph.singletons()
+    for number in range(_SWEEPS_PER_LEVEL):
+        sweep = graph.sweep(nodes, _merging_move(level, number))
+        if number == 0 and sweep.headroom < min_gain:
+            return nodes
+        nodes = sweep.moved
+    return compose(nodes, _agglomerate(_Graph.of(relabel(graph.edges, nodes)), level + 1, min_gain))
 
 
 def _refine(graph: _Graph, nodes: DataFrame, min_gain: float) -> DataFrame:
     """Sweep freely until modularity stops rising, and return the best division seen."""
-    best, best_quality = nodes, float("-inf")
+    best, best_modularity = nodes, float("-inf")
     while True:
-        moved, quality = graph.sweep(nodes, uphill_only=False)
-        if quality - best_quality < min_gain:
-            return nodes if quality > best_quality else best
-        best, best_quality, nodes = nodes, quality, moved
+        sweep = graph.sweep(nodes, F.lit(True))
+        if sweep.modularity - best_modularity < min_gain:
+            return nodes if sweep.modularity > best_modularity else best
+        best, best_modularity, nodes = nodes, sweep.modularity, sweep.moved
 
 
 def page_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -104,11 +126,11 @@ def page_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
     graph = _Graph.of(both_ways(links.where(F.col("weight") > 0)))
-    pages = graph.singletons()
     if graph.total:
-        merged = pages.drop("label").join(_agglomerate(graph, pages, min_gain), "node")
-        pages = _refine(graph, stage(merged), min_gain)
+        pages = _refine(graph, _agglomerate(graph, 0, min_gain), min_gain)
+    else:
+        pages = graph.singletons()
     names = pages.groupBy("label").agg(F.min("node").alias("community"))
-    return join_lookup(pages, names, ["label"]).select(
+    return join_lookup(pages, names, ["label"], max_rows=graph.edge_count).select(
         F.col("node").alias("page"), F.col("degree").alias("weight"), "community"
     )

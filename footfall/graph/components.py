@@ -16,19 +16,29 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of every edge by the `label` of their `node`."""
+    """Replace both ends of every edge by the `label` of their `node`.
+
+    Both tables should be staged. Spark then broadcasts labels that it finds small enough, and
+    otherwise joins two plain shuffles, where adaptive execution splits the partition of a hub.
+    """
     for end in ("source", "target"):
         named = labels.select(F.col("node").alias(end), F.col("label").alias(f"new_{end}"))
-        edges = join_lookup(edges, named, [end])
+        edges = edges.join(named, end)
     renames = {"new_source": "source", "new_target": "target"}
     return edges.drop("source", "target").withColumnsRenamed(renames)
 
 
 def compose(labels: DataFrame, later: DataFrame) -> DataFrame:
-    """Follow each node's `label` through a later labelling, keeping it if that has no entry."""
+    """Follow each node's `label` through a later labelling, keeping it if that has no entry.
+
+    As in `relabel`, both tables should be staged; so is the result.
+    """
     onward = later.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    followed = join_lookup(labels.select("node", "label"), onward, ["label"], "left")
-    return followed.select("node", F.coalesce("onward", "label").alias("label"))
+    return stage(
+        labels.join(onward, "label", "left")
+        .withColumn("label", F.coalesce("onward", "label"))
+        .select(*labels.columns)
+    )
 
 
 def _drawn(end: str, seed: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.scaling.hot_keys import find_hot_keys, join_lookup
-from footfall.sources.scratch import checkpoint, save_and_measure
+from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
 # Iterations in one plan share a single shuffle of the links.
 _ITERATIONS_PER_CHECKPOINT = 6
@@ -25,38 +25,38 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     The walker follows a link with probability `damping`, in proportion to its weight. Otherwise,
     and always from a dead end, it jumps to any page. Scores sum to 1.
 
-    Up to scale, the scores solve `x = jump + damping * P'x` for any positive `jump`. If one
-    iteration changes no score by more than `d * jump`, each is within a factor `1 ± d` of that
-    solution. The loop stops on this bound rather than after a fixed number of iterations.
+    Up to scale, the scores solve `x = 1 + damping * P'x`. If one iteration changes no score by
+    more than d, each is within a factor 1 ± d of that solution. The loop stops on this bound rather
+    than after a fixed number of iterations.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    links = checkpoint(links)
+    links = stage(links)
     hubs = find_hot_keys(links, ["source"])
-    transitions = checkpoint(_transitions(links, hubs))
+    transitions = stage(_transitions(links, hubs))
     is_loop, score = F.col("source") == F.col("target"), F.col("score")
-    inflow = damping * F.sum(F.col("chance") * score)
-    kept = [F.max(F.when(is_loop, score)).alias("previous"), F.max("leads_on").alias("leads_on")]
-
-    scores = transitions.where(is_loop).select("source", F.lit(1.0).alias("score"))
-    jump = 1 - damping
+    iterate = [
+        (1 + damping * F.sum(F.col("chance") * score)).alias("score"),
+        F.max(F.when(is_loop, score)).alias("previous"),
+        F.max("leads_on").alias("leads_on"),
+    ]
+    measures = {
+        "total": F.sum(score),
+        "jumping": F.sum(F.when(F.col("leads_on"), (1 - damping) * score).otherwise(score)),
+        "change": F.max(F.abs(score - F.col("previous"))),
+    }
+
+    scores = transitions.where(is_loop).select("source", F.lit(1 / (1 - damping)).alias("score"))
     while True:
         for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            scores = (
-                join_lookup(transitions, scores.select("source", score), ["source"], hot_keys=hubs)
-                .groupBy(F.col("target").alias("source"))
-                .agg((inflow + jump).alias("score"), *kept)
-            )
-        scores, sums = save_and_measure(
-            checkpoint,
-            scores,
-            total=F.sum(score),
-            passed_on=F.sum(F.when(F.col("leads_on"), damping * score).otherwise(0)),
-            change=F.max(F.abs(score - F.col("previous"))),
-        )
+            # Scores spread evenly, one per page; hashing them spares sorting the links each time.
+            lookup = scores.select("source", score).hint("shuffle_hash")
+            flows = join_lookup(transitions, lookup, ["source"], hot_keys=hubs)
+            scores = flows.groupBy(F.col("target").alias("source")).agg(*iterate)
+        scores, sums = save_and_measure(checkpoint, scores, **measures)
         # Normalising can double the relative error, hence the factor of a little over two.
-        if not sums["count"] or sums["change"] / jump <= tolerance / (2 + tolerance):
+        if not sums["count"] or sums["change"] <= tolerance / (2 + tolerance):
             total = F.lit(sums["total"]).cast("double")
             return scores.select(F.col("source").alias("page"), (score / total).alias("score"))
-        # The jump that keeps the total steady removes the slowest part of the error.
-        jump = (sums["total"] - sums["passed_on"]) / sums["count"]
+        # At the solution, as much jumps off as lands. Scaling to that removes the slowest error.
+        scores = scores.withColumn("score", score * (sums["count"] / sums["jumping"]))

@@ -24,6 +24,8 @@ def merge_host_sketches(records: DataFrame, root: str) -> None:
         changes.replace(HOST_SKETCHES, store.days(HOST_SKETCHES), merged)
 
 
-def rolling_audience(spark: SparkSession, root: str, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+def rolling_audience(
+    spark: SparkSession, root: str, spans: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
     """The estimated distinct clients in the `spans` of days that end with each stored day."""
     return rolling_hosts(Store(spark, root).read(HOST_SKETCHES), spans)

@@ -5,12 +5,11 @@ trace and the next one takes over its work. Records are divided by the day of th
 appends to the table and rewrites only the days that hold a superseded version.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions import clock, http
-from footfall.operators.deliveries import current_deliveries
 from footfall.operators.parsing import parse_records
 from footfall.scaling.hot_keys import join_lookup
 from footfall.sources.scratch import save_and_measure, stage
@@ -24,6 +23,23 @@ RECORDS = Table(
 )
 
 
+def _version() -> Column:
+    """Orders the deliveries of a file; the greatest is the current one."""
+    return F.struct("delivered_at", "delivery_id")
+
+
+def _swaps(loaded: DataFrame, new: DataFrame) -> DataFrame:
+    """For each file whose current version changes: the `incoming` one and any `outgoing` one."""
+    incoming, outgoing = F.col("incoming"), F.col("outgoing")
+    return (
+        new.select("file_name", _version().alias("incoming"))
+        .unionByName(loaded.select("file_name", _version().alias("outgoing")), True)
+        .groupBy("file_name")
+        .agg(F.max(incoming).alias("incoming"), F.max(outgoing).alias("outgoing"))
+        .where(incoming.isNotNull() & (outgoing.isNull() | (incoming > outgoing)))
+    )
+
+
 def load_new_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> int:
     """Load the deliveries that are not loaded yet and return their number.
 
@@ -37,12 +53,10 @@ def load_new_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> i
     if not found["count"]:
         return 0
 
-    rivals = current_deliveries(loaded.join(new, "file_name", "left_semi"))
-    winners = current_deliveries(rivals.unionByName(new)).select("delivery_id")
-    admitted = new.join(winners, "delivery_id", "left_semi").select("delivery_id", "delivered_at")
-    rows = parse_records(join_lookup(lines, admitted, ["delivery_id"])).select(*RECORDS.schema)
-
-    retired = rivals.join(winners, "delivery_id", "left_anti")
+    swaps = stage(_swaps(loaded, new))
+    admitted = join_lookup(lines, swaps.select("incoming.*"), ["delivery_id"])
+    rows = parse_records(admitted).select(*RECORDS.schema)
+    retired = swaps.select("outgoing.*").dropna()
     days = store.days_touched(RECORDS, retired)
     if days:
         kept = join_lookup(store.read(RECORDS, days), retired, ["delivery_id"], "left_anti")
@@ -61,7 +75,7 @@ def current_records(spark: SparkSession, root: str) -> DataFrame:
 def file_report(spark: SparkSession, root: str) -> DataFrame:
     """Per file name: its current delivery, its number of versions and what is stored of it."""
     store = Store(spark, root)
-    current = F.max(F.struct("delivered_at", "delivery_id"))["delivery_id"].alias("delivery_id")
+    current = F.max(_version())["delivery_id"].alias("delivery_id")
     files = store.read(LOADED).groupBy("file_name").agg(current, F.count("*").alias("versions"))
     stored = (
         store.read(RECORDS)

@@ -14,6 +14,8 @@ from footfall.sources import outputs
 from footfall.sources.log_files import LATIN_1, POSITION, UTF_8, Paths, read_log
 from footfall.sources.scratch import save_and_measure, stage
 
+_JOB_REPORTS = ("lines", "top_get_paths", "top_days", "status_counts", "size_bytes")
+
 
 def convert_logs(
     spark: SparkSession, inputs: Paths, output: str, encoding: str = UTF_8
@@ -42,7 +44,7 @@ def run_log_job(
     summary = traffic_summary(
         outputs.read_records(spark, output), top_n=top_n, malformed_lines=counts[parsing.MALFORMED]
     )
-    return report_rows(summary, ["lines", "top_get_paths", "top_days", "status_counts", "size_bytes"])
+    return report_rows(summary, _JOB_REPORTS)
 
 
 def publish_summary(
@@ -54,8 +56,9 @@ def publish_summary(
     `NoValidRecordsError` and writes nothing.
     """
     require_positive("top_n", top_n)
-    parsed = parsing.parse_access_log(read_log(spark, inputs, encoding, with_position=True))
-    (summary,) = traffic_summary(parsing.non_blank(parsed), top_n=top_n, position=POSITION).collect()
+    lines = read_log(spark, inputs, encoding, with_position=True)
+    judged = parsing.non_blank(parsing.parse_access_log(lines))
+    (summary,) = traffic_summary(judged, top_n=top_n, position=POSITION).collect()
     if not summary.total_records:
         raise NoValidRecordsError(NO_RECORDS)
     document = outputs.summary_document(summary)

@@ -38,7 +38,8 @@ def _traits() -> dict[str, Column]:
 def host_features(records: DataFrame) -> DataFrame:
     """One row per `host` with the `COUNT_FEATURES`, all at least 1, and the `SHARE_FEATURES`."""
     traits = _traits()
-    per_minute = records.groupBy("host", clock.period_number("ts", clock.MINUTE).alias("minute")).agg(
+    minute = clock.period_number("ts", clock.MINUTE).alias("minute")
+    per_minute = records.groupBy("host", minute).agg(
         http.request_count(), *(F.count_if(trait).alias(name) for name, trait in traits.items())
     )
     hour_bit = F.pow(F.lit(2), clock.hour_of_day(F.floor(F.col("minute") / 60))).cast("int")

@@ -12,19 +12,18 @@ from footfall.sources.scratch import stage
 
 def likeliest_successors(moves: DataFrame) -> DataFrame:
     """The model: for each `from_page`, the `predicted_page` to which most moves led."""
-    counts = moves.groupBy("from_page", "to_page").count()
-    return counts.groupBy("from_page").agg(most_frequent("to_page", "count").alias("predicted_page"))
+    favourite = most_frequent("to_page", "count").alias("predicted_page")
+    return moves.groupBy("from_page", "to_page").count().groupBy("from_page").agg(favourite)
 
 
 def next_page_prediction(records: DataFrame, held_out: int = WEEK) -> DataFrame:
     """The actual and predicted page of each move in the log's last `held_out` seconds.
 
-    The model is learnt from the earlier moves. It predicts null after a page that none of them left.
+    The model learns from the earlier moves. It predicts null after a page that none of them left.
     """
     age = records.agg(F.unix_seconds(F.max("ts"))).scalar() - F.unix_seconds("ts")
-    moves = stage(
-        page_moves(records).select("record_id", "from_page", "to_page", (age < held_out).alias("test"))
-    )
+    is_test = (age < held_out).alias("test")
+    moves = stage(page_moves(records).select("record_id", "from_page", "to_page", is_test))
     model = likeliest_successors(moves.where(~F.col("test")))
     return join_lookup(moves.where("test"), model, ["from_page"], "left").select(
         "record_id", "from_page", F.col("to_page").alias("actual_page"), "predicted_page"

@@ -17,7 +17,7 @@ def _cells() -> Column:
     """An array with the histogram cell of each feature, numbered across all features."""
     bins = [F.log2(name) for name in COUNT_FEATURES]
     bins += [F.col(name) * _SHARE_BINS for name in SHARE_FEATURES]
-    return F.array(*(F.floor(value) + index * _BINS_PER_FEATURE for index, value in enumerate(bins)))
+    return F.array(*(F.floor(value) + n * _BINS_PER_FEATURE for n, value in enumerate(bins)))
 
 
 def unusual_hosts(records: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def unusual_hosts(records: DataFrame) -> DataFrame:
     `score` is the sum in bits. It needs no labels and no assumption about the distributions.
     """
     hosts, seen = save_and_measure(checkpoint, host_features(records).withColumn("cells", _cells()))
-    histogram = dict(hosts.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect())
+    cells = hosts.select(F.explode("cells").alias("cell"))
+    histogram = dict(cells.groupBy("cell").count().collect())
     peers = F.map_from_arrays(
         F.lit(list(histogram)).cast("array<bigint>"),
         F.lit(list(histogram.values())).cast("array<bigint>"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.scaling.hot_keys import join_lookup
+from footfall.scaling.ordering import Slices
 
 # The request methods that the HTTP standards define.
 STANDARD_METHODS = ("GET", "HEAD", "POST", "PUT", "DELETE", "CONNECT", "OPTIONS", "TRACE", "PATCH")
@@ -22,15 +22,13 @@ def _field_problems() -> dict[str, Column]:
 
 def repeated_records(records: DataFrame) -> DataFrame:
     """The `record_id` of every record that equals one with a lower id in all other columns."""
-    # Structs compare null fields as equal, which is what an unknown size needs.
-    requests = records.select("record_id", F.struct(*schemas.REQUEST).alias("request"))
-    originals = (
-        requests.groupBy("request")
-        .agg(F.min("record_id").alias("original_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    matched = join_lookup(requests, originals, ["request"])
-    return matched.where(F.col("record_id") > F.col("original_id")).select("record_id")
+    # Equal records lie side by side in id order, so every record that follows another is a repeat.
+    # The hash only speeds up the sort; the struct decides, and it treats null sizes as equal.
+    request = F.struct(*schemas.REQUEST)
+    requests = records.withColumns({"hash": F.xxhash64(request), "request": request})
+    slices = Slices.of(requests, ["hash", "request"], ["record_id"])
+    followed = slices.with_next(requests, "record_id")
+    return followed.select(F.col("next_record_id").alias("record_id")).dropna()
 
 
 def audit_records(records: DataFrame) -> DataFrame:

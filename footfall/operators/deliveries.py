@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from footfall.functions import http
 from footfall.operators import parsing
 from footfall.operators.summary import traffic_summary
-from footfall.scaling.hot_keys import join_lookup
+from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
 from footfall.scaling.ranking import top_rows_per_group
 from footfall.sources.scratch import checkpoint, stage
 
+_HOLDERS_PER_SALT = 32
+
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The current version of each file name: delivered last, then with the highest id."""
@@ -77,16 +79,24 @@ def _shared_line_counts(holdings: DataFrame) -> DataFrame:
     """`shared_lines` of each `smaller` and `larger` delivery that meet in a probed block."""
     delivery = F.struct("size", "delivery_id")
     probed = F.col("holders") <= F.col("probe_limit")
-    own = holdings.select(delivery.alias("smaller"), "block", "lines", probed.alias("probed"))
-    others = holdings.select(delivery.alias("larger"), "block")
+    own = holdings.withColumn("smaller", delivery)
+    others = holdings.withColumn("larger", delivery)
+    # The work for a block grows with its holders, so they decide how many tasks share it.
+    salts = F.ceil(F.col("holders") / _HOLDERS_PER_SALT)
+    probes = own.where(probed).select(
+        "smaller", "block", "lines", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    )
     candidates = checkpoint(
-        join_lookup(others, own.where("probed"), ["block"])
+        others.select("larger", "block", F.pmod(F.xxhash64("delivery_id"), salts).alias("salt"))
+        .repartition(shuffle_partitions(holdings.sparkSession), "block", "salt")
+        .join(probes, ["block", "salt"])
         .where(F.col("smaller") < F.col("larger"))
         .groupBy("smaller", "larger")
         .agg(F.sum("lines").alias("lines"))
     )
-    unprobed = join_lookup(candidates.drop("lines"), own.where(~F.col("probed")), ["smaller"])
-    also_shared = join_lookup(unprobed, others, ["larger", "block"], "left_semi")
+    unprobed = own.where(~probed).select("smaller", "block", "lines")
+    to_check = join_lookup(candidates.drop("lines"), unprobed, ["smaller"])
+    also_shared = join_lookup(to_check, others, ["larger", "block"], "left_semi")
     return (
         candidates.unionByName(also_shared.select(*candidates.columns))
         .groupBy("smaller", "larger")

@@ -20,7 +20,7 @@ from footfall.functions import http, urls
 from footfall.operators.sessions import SESSION_GAP, activity_spans, number_sessions, span_number
 from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
 from footfall.scaling.ordering import SLICE, Slices
-from footfall.sources.scratch import checkpoint, save_and_measure
+from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
 DOWNLOAD_FUNNEL = ("/", "/software/", "/software/download.html", "/software/thanks.html")
 PAGE_SETS = {"pages": "string", "page_count": "int", "visits": "bigint", "support": "double"}
@@ -77,14 +77,15 @@ def page_links(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def page_transitions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Moves and distinct clients between two pages, and the chance of that step from the first."""
-    transitions = checkpoint(
+    transitions = stage(
         page_moves(records, gap)
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("moves"), http.host_count())
     )
     leaving = transitions.groupBy("from_page").agg(F.sum("moves").alias("leaving"))
-    probability = (F.col("moves") / F.col("leaving")).alias("probability")
-    return join_lookup(transitions, leaving, ["from_page"]).select(*transitions.columns, probability)
+    return join_lookup(transitions, leaving, ["from_page"]).select(
+        *transitions.columns, (F.col("moves") / F.col("leaving")).alias("probability")
+    )
 
 
 def entry_exit_pages(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -162,12 +163,13 @@ def visit_funnel(
         .agg(F.aggregate(in_order, F.lit(0), advance).alias("done"))
     )
     visits = [F.count_if(F.col("done") > index) for index in range(len(steps))]
+    visits_before = [F.lit(None), *visits]
     rows = [
         F.struct(
             F.lit(index + 1).alias("step_no"),
             F.lit(page).alias("page"),
             visits[index].alias("visits"),
-            F.try_divide(visits[index], visits[index - 1] if index else F.lit(0)).alias("conversion"),
+            F.try_divide(visits[index], visits_before[index]).alias("conversion"),
         )
         for index, page in enumerate(steps)
     ]
@@ -187,12 +189,12 @@ def frequent_page_sets(
     spark = records.sparkSession
     views = page_views(records)
     spans, counted = save_and_measure(
-        checkpoint, _visit_of_span(views, gap), visits=http.sum_or_zero("opens")
+        stage, _visit_of_span(views, gap), visits=http.sum_or_zero("opens")
     )
     needed = max(min_visits, math.ceil(Fraction(str(min_support)) * counted["visits"]))
 
     viewed = join_lookup(views.withColumn("span", span_number(gap)), spans, ["host", "span"])
-    contents = checkpoint(viewed.select("host", "session_no", "page").distinct())
+    contents = stage(viewed.select("host", "session_no", "page").distinct())
     frequent = contents.groupBy("page").count().where(F.col("count") >= needed)
     baskets, kept = save_and_measure(
         checkpoint,
@@ -206,9 +208,10 @@ def frequent_page_sets(
         return schemas.empty_table(spark, PAGE_SETS)
 
     # Half a visit of slack keeps floating point from moving the threshold.
-    miner = FPGrowth(minSupport=(needed - 0.5) / kept["count"], numPartitions=shuffle_partitions(spark))
+    support = (needed - 0.5) / kept["count"]
     return (
-        miner.fit(baskets)
+        FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark))
+        .fit(baskets)
         .freqItemsets.where(F.size("items") > 1)
         .select(
             F.array_join(F.sort_array("items"), " | ").alias("pages"),

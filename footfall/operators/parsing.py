@@ -6,8 +6,9 @@ than the line are carried through.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import clock, log_format
@@ -20,61 +21,57 @@ MALFORMED = "malformed"
 
 TEXT_FIELDS = tuple(f"{field}_text" for field in log_format.FIELDS)
 
+# Projections to apply in turn. Later ones use the columns of earlier ones, so nothing is computed
+# twice; columns whose names start with an underscore are dropped at the end.
+Steps = list[dict[str, Column]]
 
-def drop_blank_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Drop the lines that are null, empty or only white space."""
-    return lines.where(~log_format.is_blank(F.col(column)))
 
+def _apply(rows: DataFrame, steps: Steps) -> DataFrame:
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows.drop(*(name for step in steps for name in step if name.startswith("_")))
 
-def extract_log_fields(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add the seven verbatim `TEXT_FIELDS`, all null where the line's layout is wrong."""
-    line, words, fields = F.col(column), F.col("_words"), F.col("_fields")
+
+def _layout_steps(line: Column) -> Steps:
+    words, fields = F.col("_words"), F.col("_fields")
     matched = fields[0] != ""
     texts = {
         name: F.coalesce(plain, F.when(matched, fields[index]))
         for index, (name, plain) in enumerate(zip(TEXT_FIELDS, log_format.plain_fields(words)))
     }
-    return (
-        lines.withColumn("_words", log_format.plain_words(line))
-        .withColumn("_fields", F.when(words.isNull(), log_format.lenient_fields(line)))
-        .withColumns(texts)
-        .drop("_words", "_fields")
-    )
+    return [
+        {"_words": log_format.plain_words(line)},
+        {"_fields": F.when(words.isNull(), log_format.lenient_fields(line))},
+        texts,
+    ]
 
 
-def parse_time(fields: DataFrame) -> DataFrame:
-    """Add `request_date`, `utc_offset_seconds` and `ts`, all null unless `time_text` is valid."""
+def _time_steps() -> Steps:
     time, date = F.col("_time"), F.col("request_date")
-    return (
-        fields.withColumn("_time", log_format.plain_time(F.col("time_text")))
-        .withColumn("request_date", log_format.written_date(time))
-        .withColumn("utc_offset_seconds", F.when(date.isNotNull(), log_format.written_offset(time)))
-        .withColumn("ts", log_format.instant(time, date, F.col("utc_offset_seconds")))
-        .drop("_time")
-    )
+    return [
+        {"_time": log_format.plain_time(F.col("time_text"))},
+        {"request_date": log_format.written_date(time)},
+        {"utc_offset_seconds": F.when(date.isNotNull(), log_format.written_offset(time))},
+        {"ts": log_format.instant(time, date, F.col("utc_offset_seconds"))},
+    ]
 
 
-def parse_status(fields: DataFrame) -> DataFrame:
-    """Add `status`: the three digits of `status_text` as a number, with no range check."""
-    return fields.withColumn("status", F.col("status_text").try_cast("int"))
+def _status_steps() -> Steps:
+    return [{"status": F.col("status_text").try_cast("int")}]
 
 
-def parse_size(fields: DataFrame) -> DataFrame:
-    """Add `size` and `size_is_valid`. The size `-` is valid and null; junk is invalid and null."""
+def _size_steps() -> Steps:
     text = F.col("size_text")
-    return fields.withColumn("size", log_format.response_size(text)).withColumn(
-        "size_is_valid", F.col("size").isNotNull() | text.eqNullSafe(log_format.UNKNOWN_SIZE)
-    )
-
+    return [
+        {"size": log_format.response_size(text)},
+        {"size_is_valid": F.col("size").isNotNull() | text.eqNullSafe(log_format.UNKNOWN_SIZE)},
+    ]
 
-def parse_access_log(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Judge every line and add its `outcome` and the `REQUEST` columns, null unless it is valid.
 
-    A malformed line also gets the `reason` of the first stage that refused it (`layout`, `time`
-    or `size`) and the `bad_text` at fault.
-    """
-    line, verdict = F.col(column), F.col("_verdict")
-    typed = parse_size(parse_status(parse_time(extract_log_fields(lines, column))))
+@lru_cache(maxsize=8)
+def _parser(session: SparkSession, column: str) -> tuple[Steps, dict[str, Column]]:
+    """The whole parser's steps and results. Building them is slow, so it is done once a session."""
+    line, verdict = F.col(column), F.col("verdict")
     unmatched = F.when(log_format.is_blank(line), BLANK).otherwise("layout")
     first_fault = (
         F.when(F.col("host_text").isNull(), unmatched)
@@ -84,11 +81,11 @@ def parse_access_log(lines: DataFrame, column: str = "line") -> DataFrame:
     )
     # Spark pushes a filter below a projection by copying the projected expressions into it, which
     # would run the patterns many times per line. It pushes no filter below a generator.
-    judged = typed.withColumn("_verdict", F.explode(F.array(first_fault)))
+    judge = {"verdict": F.explode(F.array(first_fault))}
 
     valid, malformed = verdict == VALID, ~verdict.isin(VALID, BLANK)
     verbatim = {name: f"{name}_text" for name in ("host", "method", "path", "protocol")}
-    added = {
+    results = {
         "outcome": F.when(malformed, MALFORMED).otherwise(verdict),
         **{name: F.when(valid, F.col(verbatim.get(name, name))) for name in REQUEST},
         "reason": F.when(malformed, verdict),
@@ -96,8 +93,43 @@ def parse_access_log(lines: DataFrame, column: str = "line") -> DataFrame:
         .when(verdict == "time", F.col("time_text"))
         .when(verdict == "size", F.col("size_text")),
     }
-    carried = [name for name in lines.columns if name not in added]
-    return judged.select(*carried, *(value.alias(name) for name, value in added.items()))
+    return [*_layout_steps(line), *_time_steps(), *_status_steps(), *_size_steps(), judge], results
+
+
+def drop_blank_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Drop the lines that are null, empty or only white space."""
+    return lines.where(~log_format.is_blank(F.col(column)))
+
+
+def extract_log_fields(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Add the seven verbatim `TEXT_FIELDS`, all null where the line's layout is wrong."""
+    return _apply(lines, _layout_steps(F.col(column)))
+
+
+def parse_time(fields: DataFrame) -> DataFrame:
+    """Add `request_date`, `utc_offset_seconds` and `ts`, all null unless `time_text` is valid."""
+    return _apply(fields, _time_steps())
+
+
+def parse_status(fields: DataFrame) -> DataFrame:
+    """Add `status`: the three digits of `status_text` as a number, with no range check."""
+    return _apply(fields, _status_steps())
+
+
+def parse_size(fields: DataFrame) -> DataFrame:
+    """Add `size` and `size_is_valid`. The size `-` is valid and null; junk is invalid and null."""
+    return _apply(fields, _size_steps())
+
+
+def parse_access_log(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Judge every line and add its `outcome` and the `REQUEST` columns, null unless it is valid.
+
+    A malformed line also gets the `reason` of the first stage that refused it (`layout`, `time`
+    or `size`) and the `bad_text` at fault.
+    """
+    steps, results = _parser(lines.sparkSession, column)
+    carried = [name for name in lines.columns if name not in results]
+    return _apply(lines, steps).select(*carried, *(results[name].alias(name) for name in results))
 
 
 def valid_records(parsed: DataFrame, column: str = "line") -> DataFrame:

@@ -1,5 +1,7 @@
 """Mining recurring shapes from free text: route templates and kinds of malformed line."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from footfall.functions import http, urls
 from footfall.functions.log_format import WHITE_SPACE
 from footfall.scaling.hot_keys import join_lookup
 from footfall.scaling.ranking import most_frequent
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import save_and_measure, stage
 
 # Parts of a path that are variable by their look alone. Applied in this order.
 _PATH_MASKS = (
@@ -16,13 +18,18 @@ _PATH_MASKS = (
     (r"(?<![\p{Alnum}%])(?=[A-Fa-f]*+\d)\p{XDigit}{8,}+(?!\p{Alnum})", "{hex}"),
 )
 _EXTENSION = r"\.\p{Alnum}{1,5}\z"
+_TEMPLATE_SUMS = ("paths", "requests", "errors", "total_bytes")
+_WORTH_ANOTHER_PASS = 0.9
 
 # Parts of a log line that are replaced by the name of their kind. Applied in this order.
 _LINE_MASKS = (
     (r"[<>]", "?"),
     (rf"{WHITE_SPACE}++", " "),
-    (r"\p{Cc}++", "<control>"),
-    (r'(?<![^ \[])\d{1,2}/\p{Alpha}++/\d++(?::\d++){3}(?: [+-][\d:]++| Z)?', "<time>"),
+    (r"[\p{Cc}\p{Cf}]++", "<control>"),
+    (r"\A ?(?:[^ \[]++ ){3}(?=\[)", "<client> "),
+    (r'(?<=" )\d{3}(?![^ ])', "<status>"),
+    (r"(?<=<status> )(?:-|\d{1,18})(?![^ ])", "<size>"),
+    (r"(?<![^ \[])\d{1,2}/\p{Alpha}++/\d++(?::\d++){3}(?: [+-][\d:]++| Z)?", "<time>"),
     (r"\b\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z| ?[+-][\d:]++)?", "<iso-time>"),
     (r"(?<=\[)\d[\w/:]*+\z", "<part-of-time>"),
     (r"\bHTTP/[\d.]*+", "<protocol>"),
@@ -42,64 +49,72 @@ def _masked(text: Column, masks: tuple[tuple[str, str], ...]) -> Column:
     return text
 
 
-def _variable_segments(segments: DataFrame, min_siblings: int, min_share: float) -> DataFrame:
-    """The `node`s that are one of many siblings and draw little of their parent's traffic."""
-    nodes = checkpoint(segments.groupBy("parent", "node").agg(F.sum("requests").alias("own")))
+def _merged(templates: DataFrame, template: Column) -> tuple[DataFrame, int]:
+    """Add up the rows that get the same new template, and count the templates that remain."""
+    merged = templates.groupBy(template.alias("template")).agg(
+        *(F.sum(name).alias(name) for name in _TEMPLATE_SUMS),
+        most_frequent("example_path", "example_requests").alias("example_path"),
+        F.max("example_requests").alias("example_requests"),
+    )
+    saved, found = save_and_measure(stage, merged)
+    return saved, found["count"]
+
+
+def _with_wildcards(templates: DataFrame, min_siblings: int, min_share: float) -> DataFrame:
+    """Add a `general` form of each template, in which minor segments among many are variable."""
+    depth, segment, template = F.col("depth"), F.col("segment"), F.col("template")
+    named = templates.withColumn("id", F.unhex(F.sha2(template, 256)))
+    parent = F.xxhash64(depth, F.call_function("substring_index", template, F.lit("/"), depth))
+    pieces = named.select("*", F.posexplode(F.split(template, "/")).alias("depth", "segment"))
+    pieces = pieces.select("id", "requests", depth, segment, parent.alias("parent"))
+
+    tree = pieces.groupBy("parent", segment).agg(
+        F.sum("requests").alias("own"), F.count("*").alias("pieces")
+    )
+    children, found = save_and_measure(stage, tree, pieces=http.sum_or_zero("pieces"))
     crowded = (
-        nodes.groupBy("parent")
-        .agg(F.count("*").alias("children"), F.sum("own").alias("total"))
-        .where(F.col("children") >= min_siblings)
+        children.groupBy("parent")
+        .agg(F.count("*").alias("siblings"), F.sum("own").alias("total"))
+        .where(F.col("siblings") >= min_siblings)
     )
-    minor = join_lookup(nodes, crowded, ["parent"]).where(F.col("own") < min_share * F.col("total"))
-    return minor.select("parent", "node", F.lit(True).alias("variable"))
+    wildcard = F.concat(F.lit("{name}"), F.regexp_extract(segment, _EXTENSION, 0))
+    variable = (
+        join_lookup(children, crowded, ["parent"], max_rows=found["count"])
+        .where((segment != "") & (F.col("own") < min_share * F.col("total")))
+        .select("parent", segment, wildcard.alias("wildcard"))
+    )
+    label = F.coalesce("wildcard", segment).alias("label")
+    labels = F.sort_array(F.collect_list(F.struct(depth, label)))["label"]
+    general = (
+        join_lookup(pieces, variable, ["parent", "segment"], "left", max_rows=found["pieces"])
+        .groupBy("id")
+        .agg(F.array_join(labels, "/").alias("general"))
+    )
+    return named.join(general, "id")
 
 
-def path_templates(records: DataFrame, min_siblings: int = 12, min_share: float = 0.02) -> DataFrame:
+def path_templates(records: DataFrame, min_siblings: int = 8, min_share: float = 0.02) -> DataFrame:
     """Route templates inferred from the paths, with the traffic and an example of each.
 
     Numbers, hex ids and UUIDs are masked by their look. Then the site's tree decides: where a
     folder has at least `min_siblings` children, those with under `min_share` of its requests become
     `{name}`, keeping their extension. Popular pages and sections thus stay literal while the long
-    tail folds together. Query strings are ignored, and every record counts in exactly one template.
+    tail folds together. Folded folders pool their children, so this repeats for as long as it
+    removes a good part of the templates. Query strings are ignored, and every record counts once.
     """
-    paths = records.groupBy(urls.without_query("path").alias("path")).agg(
-        http.request_count(), F.count_if(http.is_error()).alias("errors"), http.total_bytes()
-    )
-    sums = [F.sum(name).alias(name) for name in ("requests", "errors", "total_bytes")]
-    shapes = checkpoint(
-        paths.groupBy(_masked(F.col("path"), _PATH_MASKS).alias("shape"))
-        .agg(
-            *sums,
-            F.count("*").alias("paths"),
-            most_frequent("path", "requests").alias("example"),
-            F.max("requests").alias("example_requests"),
-        )
-        .withColumn("shape_id", F.unhex(F.sha2("shape", 256)))
-    )
-
-    depth, node = F.col("depth"), F.col("node")
-    folder = F.call_function("substring_index", F.col("shape"), F.lit("/"), depth)
-    segments = shapes.select("*", F.posexplode(F.split("shape", "/")).alias("depth", "node")).select(
-        "shape_id", "requests", "depth", "node", F.xxhash64(depth, folder).alias("parent")
-    )
-    variable = _variable_segments(segments, min_siblings, min_share).where(node != "")
-    wildcard = F.concat(F.lit("{name}"), F.regexp_extract(node, _EXTENSION, 0))
-    label = F.when(F.col("variable"), wildcard).otherwise(node).alias("label")
-    labels = F.sort_array(F.collect_list(F.struct(depth, label)))["label"]
-    templates = (
-        join_lookup(segments, variable, ["parent", "node"], "left")
-        .groupBy("shape_id")
-        .agg(F.array_join(labels, "/").alias("template"))
-    )
-    return (
-        shapes.join(templates, "shape_id")
-        .groupBy("template")
-        .agg(
-            F.sum("paths").alias("paths"),
-            *sums,
-            most_frequent("example", "example_requests").alias("example_path"),
-        )
+    paths = records.groupBy(urls.without_query("path").alias("example_path")).agg(
+        F.lit(1).alias("paths"),
+        http.request_count(),
+        F.count_if(http.is_error()).alias("errors"),
+        http.total_bytes(),
+        F.count("*").alias("example_requests"),
     )
+    templates, remaining = _merged(paths, _masked(F.col("example_path"), _PATH_MASKS))
+    before = math.inf
+    while remaining < _WORTH_ANOTHER_PASS * before:
+        before, widened = remaining, _with_wildcards(templates, min_siblings, min_share)
+        templates, remaining = _merged(widened, F.col("general"))
+    return templates.drop("example_requests")
 
 
 def malformed_line_patterns(malformed: DataFrame) -> DataFrame:

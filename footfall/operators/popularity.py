@@ -7,12 +7,12 @@ from footfall.functions import http, urls
 from footfall.operators.traffic import get_requests
 from footfall.scaling.ordering import Slices
 from footfall.scaling.ranking import top_rows_per_group
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 
 
 def _by_popularity(counts: DataFrame, *keys: str) -> tuple[DataFrame, Slices]:
     """Path counts, saved, and their slices by requests descending, then path."""
-    saved = checkpoint(counts.withColumn("fewer", -F.col("requests")))
+    saved = stage(counts.withColumn("fewer", -F.col("requests")))
     return saved, Slices.of(saved, keys, ["fewer", "path"])
 
 

@@ -7,10 +7,12 @@ share of the log, so no step here sends all of one path's records to one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions import http
+from footfall.functions import http, urls
 from footfall.functions.http import NOT_FOUND, NOT_MODIFIED, OK
+from footfall.scaling.edit_distance import nearest_texts
 from footfall.scaling.hot_keys import join_lookup
 from footfall.scaling.ordering import Slices
+from footfall.sources.scratch import stage
 
 
 def _moment() -> Column:
@@ -51,6 +53,26 @@ def broken_paths(records: DataFrame) -> DataFrame:
     )
 
 
+def missing_path_suggestions(records: DataFrame) -> DataFrame:
+    """For each path that gave 404 and never 200, the nearest served path within two edits.
+
+    Query strings are cut off first. Ties go to the most served path, then by code point order.
+    """
+    served = F.col("served")
+    paths = stage(
+        records.where(http.has_status(OK, NOT_FOUND))
+        .groupBy(urls.without_query("path").alias("text"))
+        .agg(F.count_if(http.is_success()).alias("served"), http.request_count())
+    )
+    missing = paths.where(served == 0).select("text", F.col("requests").alias("weight"))
+    working = paths.where(served > 0).select("text", served.alias("weight"))
+    return (
+        nearest_texts(missing, working)
+        .select("text", "nearest", "distance", "weight")
+        .toDF("missing_path", "suggested_path", "distance", "not_found")
+    )
+
+
 def resource_size_history(records: DataFrame) -> DataFrame:
     """Each static resource's versions: the periods during which its size stayed the same."""
     responses = records.where(

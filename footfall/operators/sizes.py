@@ -44,7 +44,8 @@ class SizeDistribution:
 
     def quantile(self, q: float = CAP_QUANTILE) -> DataFrame:
         """One row with the `quantile` asked for and its `size`, null if no size is known."""
-        return self._ranked.agg(F.lit(float(q)).alias("quantile"), quantile("size", q).alias("size"))
+        level = F.lit(float(q)).alias("quantile")
+        return self._ranked.agg(level, quantile("size", q).alias("size"))
 
     def total_bytes(self) -> DataFrame:
         """One row with the sum of all sizes as a double, null if no size is known."""
@@ -82,13 +83,14 @@ class SizeDistribution:
         number = F.size(F.filter(lower_edges, lambda edge: edge <= capped)) - 1
         filled = self._tally.select(number.alias("bin"), "count")
         empty = spark.range(bins).select(F.col("id").cast("int"), F.lit(0))
-        this, following = F.col("bin"), F.col("bin") + 1
+        following = F.col("bin") + 1
+        upper_edge = F.when(following < bins, low + following * width).otherwise(high)
         return (
             filled.union(empty)
             .groupBy("bin")
             .agg(
-                (low + this * width).alias("lower_edge"),
-                F.when(following < bins, low + following * width).otherwise(high).alias("upper_edge"),
+                (low + F.col("bin") * width).alias("lower_edge"),
+                upper_edge.alias("upper_edge"),
                 F.sum("count").alias("requests"),
             )
             .orderBy("bin")
@@ -120,6 +122,7 @@ def extreme_responses(records: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
     """Per path, the responses strictly above quantile `q` and their share of all bytes."""
     distribution = SizeDistribution(records)
     cap = distribution.quantile(q).first()["size"]
+    all_bytes = distribution.total_bytes().scalar()
     # A whole-number literal lets the Parquet reader skip row groups without a large response.
     extreme = records.where(F.lit(False) if cap is None else F.col("size") > math.floor(cap))
     return (
@@ -130,7 +133,7 @@ def extreme_responses(records: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
             F.sum("size").alias("extreme_bytes"),
             F.max("size").alias("max_size"),
         )
-        .withColumn("byte_share", F.try_divide("extreme_bytes", distribution.total_bytes().scalar()))
+        .withColumn("byte_share", F.try_divide("extreme_bytes", all_bytes))
     )
 
 

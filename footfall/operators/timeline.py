@@ -144,8 +144,9 @@ def traffic_gaps(records: DataFrame, longer_than: int = 30 * MINUTE) -> DataFram
     periods = records.groupBy(clock.period_number("ts", longer_than)).agg(
         F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts")
     )
+    gap_start = F.lag("last_ts").over(Window.orderBy("gap_end")).alias("gap_start")
     return (
-        periods.select(F.lag("last_ts").over(Window.orderBy("gap_end")).alias("gap_start"), "gap_end")
+        periods.select(gap_start, "gap_end")
         .withColumn("gap_seconds", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
         .where(F.col("gap_seconds") > longer_than)
     )

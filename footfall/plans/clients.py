@@ -71,7 +71,8 @@ def host_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 HOST_RETENTION_COHORTS_SQL = """
 WITH active AS (
     SELECT *, min(monday) OVER (PARTITION BY host) AS cohort_week, max(monday) OVER () AS last_week
-    FROM (SELECT DISTINCT host, date_trunc('week', request_date)::DATE AS monday FROM access_records)
+    FROM (
+        SELECT DISTINCT host, date_trunc('week', request_date)::DATE AS monday FROM access_records)
 ),
 grid AS (
     SELECT cohort_week, unnest(range((last_week - cohort_week) // 7 + 1))::INT AS weeks_later,

@@ -32,7 +32,8 @@ SELECT host, ts AS "timestamp", request_date, method, path, protocol, status, si
 def sink_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the JSON summary published from the archive, by its JSON Pointer."""
     output = f"{scratch_folder(spark, 'summary')}/summary.json"
-    (summary,) = summarise_records(access_records(spark, data_dir), position=["record_id"]).collect()
+    records = access_records(spark, data_dir)
+    (summary,) = summarise_records(records, position=["record_id"]).collect()
     outputs.write_summary(spark, outputs.summary_document(summary), output)
     return outputs.read_summary_values(spark, output)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import patterns, popularity, redirects, resources
+from footfall.operators import patterns, popularity, resources
 from footfall.plans.common_sql import RECORDS, TOTAL_BYTES
 from footfall.sources.tables import access_records
 
@@ -104,14 +104,15 @@ answers AS (
         bool_and(status = 404) OVER (PARTITION BY path ORDER BY ts DESC, record_id DESC) AS closing
     FROM records WHERE method = 'GET' AND status IN (200, 304, 404)
 )
-SELECT path, min(ts) AS broken_since, count(*) AS failures, count(DISTINCT host) AS hosts, last_ok_ts
+SELECT path, min(ts) AS broken_since, count(*) AS failures, count(DISTINCT host) AS hosts,
+    last_ok_ts
 FROM answers WHERE closing GROUP BY path, last_ok_ts
 """
 
 
 def missing_path_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redirects to propose: each never-found path with the most similar working one."""
-    return redirects.missing_path_suggestions(access_records(spark, data_dir))
+    return resources.missing_path_suggestions(access_records(spark, data_dir))
 
 
 def resource_size_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,9 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKDAY_HOUR_PROFILE_SQL = f"""
 WITH {RECORDS},
 walls AS (SELECT ts + to_seconds(utc_offset_seconds) AS wall, size FROM records),
-slots AS (SELECT (n // 24 + 1)::INT AS iso_weekday, (n % 24)::INT AS local_hour FROM range(168) r(n))
+slots AS (
+    SELECT (n // 24 + 1)::INT AS iso_weekday, (n % 24)::INT AS local_hour FROM range(168) r(n)
+)
 SELECT iso_weekday, local_hour, count(wall) AS requests,
     count(wall) / (SELECT nullif(count(*), 0) FROM walls) AS request_share, avg(size) AS mean_size
 FROM slots LEFT JOIN walls ON isodow(wall) = iso_weekday AND hour(wall) = local_hour
@@ -115,7 +117,9 @@ def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ERROR_INCIDENTS_SQL = f"""
 WITH {RECORDS},
-marked AS (SELECT *, floor(t / 900)::BIGINT AS q, status BETWEEN 500 AND 599 AS failed FROM records),
+marked AS (
+    SELECT *, floor(t / 900)::BIGINT AS q, status BETWEEN 500 AND 599 AS failed FROM records
+),
 bad AS (
     SELECT q, q - row_number() OVER (ORDER BY q) AS run FROM marked GROUP BY q
     HAVING count(*) FILTER (failed) >= 3 AND 5 * count(*) FILTER (failed) >= count(*)

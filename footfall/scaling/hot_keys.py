@@ -1,5 +1,6 @@
 """A many-to-one join that salts the keys holding too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
+def find_hot_keys(facts: DataFrame, on: Sequence[str], max_rows: float = math.inf) -> list[int]:
     """Hashes of the heaviest keys with about `HOT_KEY_ROWS` rows or more; runs one light job.
 
     The estimate only steers how rows are spread over tasks. It never changes a join's result.
+    A caller who knows that there are at most `max_rows` facts may spare the job.
     """
+    if max_rows < HOT_KEY_ROWS:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     keys = facts.select(F.xxhash64(*on).alias("key")).sample(fraction=fraction, seed=0)
     heavy = keys.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * fraction)
@@ -33,26 +37,29 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
     hot_keys: Sequence[int] | None = None,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Join `facts`, where one key may hold most rows, to a `lookup` with few rows per key.
 
     The rows of a hot key are spread over all tasks by a hash of their content, so they should
     differ from each other: carry an id, or aggregate first. Only the lookup rows of hot keys are
     copied. Neither side has to be small. `how` is `inner`, `left`, `left_semi` or `left_anti`.
-    Loops over the same facts can pass the result of `find_hot_keys` to measure them only once.
+
+    This calls `find_hot_keys` unless the caller, typically a loop, brings the `hot_keys` along.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of kind {how!r}")
     if hot_keys is None:
-        hot_keys = find_hot_keys(facts, on)
+        hot_keys = find_hot_keys(facts, on, max_rows)
     if not hot_keys:
         return facts.join(lookup, list(on), how)
 
     salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     key_types = dict(facts.dtypes)
     is_hot = F.xxhash64(*(F.col(name).cast(key_types[name]) for name in on)).isin(list(hot_keys))
-    copies = F.when(is_hot, salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), copies))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, copied = facts.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -32,8 +32,8 @@ class Slices:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    cut_count: int
+    cuts: tuple[str, ...]
+    cut_type: str
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -43,18 +43,17 @@ class Slices:
         """
         positions = rows.select(F.struct(*keys, *order).alias("position"))
         position, draw = F.col("position"), F.xxhash64("position")
-        position_type = positions.schema["position"].dataType.simpleString()
-        # The cuts become a JSON literal, so only positions that survive that form may serve.
-        reread = F.from_json(F.to_json(position, _EXACT_JSON), position_type, _EXACT_JSON)
+        cut_type = positions.schema["position"].dataType.simpleString()
+        # The cuts become JSON literals, so only positions that survive that form may serve.
+        reread = F.from_json(F.to_json(position, _EXACT_JSON), cut_type, _EXACT_JSON)
         chosen = (
             positions.where((F.pmod(draw, ROWS_PER_SLICE) == 0) & (reread == position))
             .groupBy(F.pmod(F.xxhash64(draw), MAX_CUTS))
             .agg(F.min_by(position, draw).alias("cut"))
         )
-        in_order = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_JSON)
-        text, count = chosen.agg(in_order, F.count("*")).first()
-        cuts = F.from_json(F.lit(text), f"array<{position_type}>", _EXACT_JSON)
-        return cls(tuple(keys), tuple(order), cuts, count)
+        in_order = F.sort_array(F.collect_list("cut"))
+        (cuts,) = chosen.agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON))).first()
+        return cls(tuple(keys), tuple(order), tuple(cuts), cut_type)
 
     @property
     def window(self) -> WindowSpec:
@@ -65,21 +64,22 @@ class Slices:
         """Add `SLICE`, the number of cuts at or before each row, found by binary search."""
         if SLICE in rows.columns:
             return rows
-        position = F.struct(*self.keys, *self.order)
-        strides = [2**bit for bit in reversed(range(max(self.cut_count.bit_length(), 1)))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return rows.withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
+        position, node = F.col("_position"), F.col(SLICE)
+        rows = rows.withColumns({"_position": F.struct(*self.keys, *self.order), SLICE: F.lit(0)})
+        # One projection per level of the search tree keeps the search in generated code.
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivots = self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            turn = F.when(F.get(pivots, node) <= position, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * node + turn)
+        # The generator keeps later filters from copying the search into their conditions.
+        return rows.withColumn(SLICE, F.explode(F.array(node))).drop("_position")
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `next_<column>`: the value in the key's following row, null in its last.
 
         Each cut row is lent to the slice before it, so one shuffle is all it takes.
         """
-        is_cut = F.get(self.cuts, F.col(SLICE) - 1) == F.struct(*self.keys, *self.order)
+        is_cut = self._cut(F.col(SLICE) - 1) == F.struct(*self.keys, *self.order)
         roles = F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))
         return (
             self.assign(rows)
@@ -116,7 +116,7 @@ class Slices:
             {name: aggregate(value).over(so_far) for name, value in values.items()}
             | {f"{name}_overall": aggregate(value).over(whole) for name, value in values.items()}
         )
-        if not self.cut_count:
+        if not self.cuts:
             return local
 
         # Only the key that owns a cut is divided by it, so there are at most two rows per cut.
@@ -144,6 +144,12 @@ class Slices:
             .drop("_earlier", "_every")
         )
 
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.cut_type}>", _EXACT_JSON)
+
+    def _cut(self, index: Column) -> Column:
+        return F.get(self._literal(self.cuts), index)
+
     def _owns_cut(self, index: Column) -> Column:
-        cut = F.get(self.cuts, index)
+        cut = self._cut(index)
         return reduce(and_, (cut[key] == F.col(key) for key in self.keys), cut.isNotNull())

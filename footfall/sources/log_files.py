@@ -96,11 +96,8 @@ def read_numbered_log(spark: SparkSession, paths: Paths, encoding: str = LATIN_1
 
 
 def watch_log_folder(
-    spark: SparkSession,
-    folder: str,
-    encoding: str = LATIN_1,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    spark: SparkSession, folder: str, encoding: str = LATIN_1, batch_bytes: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the `file` and `line` of every log file that is moved, complete, into a folder."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return _lines(reader.text(folder, recursiveFileLookup=True), encoding)

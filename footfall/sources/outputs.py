@@ -1,7 +1,8 @@
 """The published outputs: the Parquet record table and the JSON summary."""
 
 import json
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,8 @@ from footfall.sources import filesystem
 
 # The summary document nests no deeper than /top_get_paths/0/1.
 _DOCUMENT_DEPTH = 3
+# What Spark leaves beside the data of a finished or interrupted write.
+_BOOKKEEPING = re.compile(r"_SUCCESS$|_temporary$|\.spark-staging-|\..+\.crc$")
 
 
 @contextmanager
@@ -26,23 +29,23 @@ def writing(path: str) -> Iterator[None]:
         raise OutputError(f"could not write {path}") from error
 
 
-def require_replaceable(spark: SparkSession, path: str, subfolders: Sequence[str] = ()) -> None:
-    """Refuse to replace a folder that holds anything but an earlier output of the same kind.
+def require_replaceable(spark: SparkSession, path: str, columns: Collection[str]) -> None:
+    """Refuse to replace anything but an empty folder or a Parquet table with the same columns.
 
     Spark empties a folder that it overwrites, so a mistyped path could cost the logs themselves.
     """
-    expected = ("part-", "_SUCCESS", "_temporary", "spark-staging-", *subfolders)
-    for name in filesystem.list_names(spark, path):
-        foreign_part = name.startswith("part-") and not name.endswith(".parquet")
-        if foreign_part or not name.removeprefix(".").startswith(expected):
-            raise OutputError(f"refusing to replace {path}: {name} is not an earlier output")
+    names = [name for name in filesystem.list_names(spark, path) if not _BOOKKEEPING.match(name)]
+    partitions = tuple(f"{column}=" for column in columns)
+    parquet_only = all(name.endswith(".parquet") or name.startswith(partitions) for name in names)
+    if names and not (parquet_only and set(spark.read.parquet(path).columns) == set(columns)):
+        raise OutputError(f"refusing to replace {path}, which holds more than an earlier output")
 
 
 def write_records(records: DataFrame, path: str) -> None:
     """Publish records as Parquet with the `PUBLISHED_RECORDS` columns, replacing earlier output."""
     published = records.withColumnRenamed("ts", "timestamp").select(*schemas.PUBLISHED_RECORDS)
     with writing(path):
-        require_replaceable(records.sparkSession, path)
+        require_replaceable(records.sparkSession, path, published.columns)
         published.write.mode("overwrite").parquet(path)
 
 

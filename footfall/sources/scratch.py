@@ -56,7 +56,7 @@ def stage(rows: DataFrame) -> DataFrame:
 def save_and_measure(
     save: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Apply `checkpoint` or `stage`, taking the row `count` and other aggregates in the same job."""
+    """Apply `checkpoint` or `stage`, taking the row `count` and other aggregates on the way."""
     observation = Observation()
     columns = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
     return save(rows.observe(observation, *columns)), observation.get

@@ -37,9 +37,7 @@ def match_recoveries(failures: DataFrame, successes: DataFrame, patience: int) -
     block = clock.period_number("ts", patience)
     asked = failures.select(*_REQUEST, "ts", block.alias("block"))
     offered = successes.withColumn("block", F.explode(F.array(block - 1, block)))
-    relevant = join_lookup(
-        offered, asked.drop("ts").distinct(), [*_REQUEST, "block"], "left_semi"
-    )
+    relevant = join_lookup(offered, asked.drop("ts").distinct(), [*_REQUEST, "block"], "left_semi")
     following = (
         Window.partitionBy(*_REQUEST, "block")
         .orderBy(F.desc("ts"))

@@ -39,7 +39,8 @@ def _days_reached(store: Store, spans: DataFrame, gap: int) -> set[str]:
     (earliest,) = reach.agg(clock.utc_date(F.min("since")).cast("string")).first()
     recent = {day for day in store.days(SESSIONS) if earliest and day >= earliest}
     near = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-    return store.days_touched(SESSIONS, store.read(SESSIONS, recent).join(reach, "host").where(near))
+    reached = store.read(SESSIONS, recent).join(reach, "host").where(near)
+    return store.days_touched(SESSIONS, reached)
 
 
 def start_host_sessions(

@@ -32,7 +32,7 @@ _HOSTS = [
 _PAGES = [
     *DOWNLOAD_FUNNEL * 4,
     *(f"/docs/{n}.html" for n in range(6)),
-    *("/?from=mail", "/￿/", "/\U0001f600/", "/Docs/1.html", "relative.html", "//"),
+    *("/?from=mail", "/\uffff/", "/\U0001f600/", "/Docs/1.html", "relative.html", "//"),
 ]
 _ODD_PATHS = [
     *("", "*", "?", "/a b", "/a/b/..", "/../a", "/a//./b/index.html", "/%7Euser/%2e%2E/%2F%41+"),

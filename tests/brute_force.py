@@ -63,7 +63,9 @@ def judge(line: str | None) -> tuple[str, SimpleNamespace | None]:
 def file_lines(files: Iterable, encoding: str) -> Iterator[tuple[int, int, str]]:
     """The `file_id`, line number and text of every line of stored files, in input order."""
     for file in sorted(files, key=lambda file: file.file_id):
-        raw = gzip.decompress(file.file_bytes) if file.file_name.endswith(".gz") else file.file_bytes
+        raw = file.file_bytes
+        if file.file_name.endswith(".gz"):
+            raw = gzip.decompress(raw)
         for number, text in enumerate(raw.removeprefix(b"\xef\xbb\xbf").splitlines(), 1):
             yield file.file_id, number, text.decode(encoding, "replace")
 

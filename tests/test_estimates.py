@@ -40,14 +40,16 @@ def crowd(spark, first, last, day):
 
 
 def test_size_quantiles_are_near_their_rank(spark, data_dir):
-    days = grouped([r for r in load(data_dir, "access_records") if r.size is not None], "request_date")
+    sized = [record for record in load(data_dir, "access_records") if record.size is not None]
+    days = grouped(sized, "request_date")
 
     found = objects(estimates.approx_size_quantiles(spark, data_dir))
 
     assert len(found) == 4 * len(days)
     for row in found:
         sizes = sorted(record.size for record in days[row.request_date])
-        first, last = bisect_left(sizes, row.size_estimate) + 1, bisect_right(sizes, row.size_estimate)
+        first = bisect_left(sizes, row.size_estimate) + 1
+        last = bisect_right(sizes, row.size_estimate)
         slack = 0.001 * len(sizes) + 1
         assert row.known_sizes == len(sizes)
         assert first <= last
@@ -112,7 +114,7 @@ def test_sample_keeps_whole_histories_of_a_tenth_of_the_hosts(spark, data_dir):
 
 
 def test_robot_labels_and_splits(spark, data_dir):
-    expected = dict.fromkeys(grouped(load(data_dir, "access_records"), "host"), ("unlabelled", None))
+    expected = {record.host: ("unlabelled", None) for record in load(data_dir, "access_records")}
     for label in sorted(load(data_dir, "host_labels"), key=lambda label: label.label_id):
         if label.is_robot is not None and label.host in expected:
             expected[label.host] = ("train" if label.label_id % 5 else "test", label.is_robot)
@@ -184,7 +186,9 @@ def test_few_distinct_clients_use_as_many_segments_as_they_can(spark, points):
 
 
 def test_a_planted_abuser_is_the_most_unusual_host(spark, as_if_large):
-    requests = [request(n * 70, host=f"h{h}", path=f"/{n}.html") for h in range(60) for n in range(4)]
+    requests = [
+        request(n * 70, host=f"h{h}", path=f"/{n}.html") for h in range(60) for n in range(4)
+    ]
     # A password-guessing client, made up for the test.
     requests += [request(n, host="guesser", method="POST", status=401) for n in range(200)]
 
@@ -220,7 +224,8 @@ def test_held_out_hours_do_not_influence_the_forecast(spark):
     history = [request(hour * HOUR) for hour in range(200) for _ in range(hour % 5 + 1)]
 
     def predict(requests):
-        return sorted(rows(forecast.hourly_traffic_forecast(records(spark, requests)).drop("requests")))
+        hours = forecast.hourly_traffic_forecast(records(spark, requests))
+        return sorted(rows(hours.drop("requests")))
 
     assert len(predict(history)) == 168
     assert predict(history) == predict(history + [request(32 * HOUR)] * 500)

@@ -24,12 +24,12 @@ def test_scan_gives_every_line_of_the_stored_files(spark, data_dir, query, encod
 
 @pytest.mark.parametrize(
     ("encoding", "expected"),
-    [(UTF_8, ["�", "é", "a�b", ""]), (LATIN_1, ["é", "Ã©", "a\x85b", ""])],
+    [(UTF_8, ["\ufffd", "é", "a\ufffdb", ""]), (LATIN_1, ["é", "Ã©", "a\x85b", ""])],
 )
 def test_no_byte_fails_to_decode(spark, tmp_path, encoding, expected):
     (tmp_path / "a.log").write_bytes(b"\xef\xbb\xbf\xe9\r\xc3\xa9\r\na\x85b\n\n")
 
-    assert [text for (text,) in rows(read_log(spark, tmp_path, encoding).select("line"))] == expected
+    assert [text for _, text in rows(read_log(spark, tmp_path, encoding))] == expected
 
 
 def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path, configure, as_if_large):

@@ -107,6 +107,14 @@ def test_communities_recover_loosely_joined_cliques(spark):
     assert_same_rows(found, [(page, clique[0]) for clique in cliques for page in clique])
 
 
+def test_communities_divide_a_uniform_chain(spark):
+    moves = Counter(pairwise(f"/{n:03d}/" for n in range(60)))
+
+    found = communities.page_communities(links(spark, moves)).select("page", "community")
+
+    assert brute_force.modularity(moves, dict(rows(found))) > 0.7
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(400), 400)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 600)), (700, 701)]

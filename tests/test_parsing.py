@@ -39,7 +39,8 @@ VALID = {
     entry(request="GET /x  "): {"path": "/x", "protocol": " "},
     entry(request="GET /x y HTTP/1.0"): {"path": "/x", "protocol": "y HTTP/1.0"},
     entry(request='GET /x y"z HTTP/1.0'): {"path": '/x y"z', "protocol": "HTTP/1.0"},
-    entry(request="get /x?q=%20\x00​ HTTP/1.0"): {"method": "get", "path": "/x?q=%20\0​"},
+    entry(request="get /x?q=%20 HTTP/1.0"): {"method": "get", "path": "/x?q=%20"},
+    entry(request="GET /\x00\u200b HTTP/1.0"): {"path": "/\x00\u200b"},
     entry(status="099"): {"status": 99},
     entry(size="-5"): {"size": -5},
     entry(size="+007"): {"size": 7},
@@ -47,7 +48,7 @@ VALID = {
     entry(size=str(-(2**63))): {"size": -(2**63)},
     entry(size="0" * 40 + str(2**63 - 1)): {"size": 2**63 - 1},
     entry("5/mar/2021:9:3:0 -0400"): {"ts": datetime(2021, 3, 5, 13, 3)},
-    entry(" 5/MAR/2021:09:30:00  -00:30"): {"utc_offset_seconds": -1800},
+    entry(" 5/MAR/2021:09:30:00 \u2003-00:30"): {"utc_offset_seconds": -1800},
     entry("29/Feb/2020:00:00:00 Z"): {"ts": datetime(2020, 2, 29), "utc_offset_seconds": 0},
     entry("10/Oct/1582:18:00:00 +1800"): {"ts": datetime(1582, 10, 10)},
     entry("14/Mar/2021:02:30:00 +0000"): {"ts": datetime(2021, 3, 14, 2, 30)},
@@ -73,7 +74,7 @@ BAD_TIMES = [
     *(f"10/Mar/2021:09:30:00{zone}" for zone in ("", " z", " +1801", " +0060", " -04", " -0400 ")),
 ]
 BAD_SIZES = ["bad", "1.0", "1e3", "1__0", "_1", "1_", "5\x00", "--", "+", "５", str(2**63)]
-BLANKS = [None, "", "   ", "\t", "\x1c\x85\xa0 　\n"]
+BLANKS = [None, "", "   ", "\t", "\x1c\x85\xa0\u2028\u3000\n"]
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +142,7 @@ def test_agrees_with_the_plain_grammar_on_mutated_lines(spark, configure, tmp_pa
 
 
 def test_white_space_is_exactly_what_unicode_says(spark):
-    characters = [chr(code) for code in range(0x3100)] + ["﻿", "\U0001f600"]
+    characters = [chr(code) for code in range(0x3100)] + ["\ufeff", "\U0001f600"]
 
     kept = {row.line for row in objects(parsing.drop_blank_lines(lines(spark, characters)))}
 
@@ -150,7 +151,8 @@ def test_white_space_is_exactly_what_unicode_says(spark):
 
 def test_hostile_lines_take_linear_time(spark):
     fillers = [" " * 200_000, "a " * 100_000, '" ' * 100_000, '" 200 5 ' * 25_000]
-    texts = [f'h1 - - [{TIME}] "GET {filler}x{end}' for filler in fillers for end in ("", '"y" 200 5')]
+    ends = ["", '"y" 200 5']
+    texts = [f'h1 - - [{TIME}] "GET {filler}x{end}' for filler in fillers for end in ends]
     texts.append(entry(size="1_" * 100_000 + "1"))
     texts.append(entry(request=f"GET /{'a' * 200_000} HTTP/1.0"))
 

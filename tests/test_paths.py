@@ -4,12 +4,15 @@ import random
 from collections import defaultdict
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions import urls
-from footfall.operators import parsing, patterns, redirects
+from footfall.operators import parsing, patterns
+from footfall.operators.resources import missing_path_suggestions
 from footfall.plans import lines as line_queries
 from footfall.plans import resources
+from footfall.scaling import edit_distance
 from tests import brute_force
 from tests.builders import line, lines, records, request, table
 from tests.tables import assert_same_rows, load, objects, rows
@@ -76,7 +79,9 @@ def test_missing_path_suggestions(spark, data_dir):
     assert_same_rows(resources.missing_path_suggestions(spark, data_dir), expected)
 
 
-def test_no_suggestion_is_missed_among_densely_similar_paths(spark, as_if_large):
+@pytest.mark.parametrize("crowded", [0, 2, 1000])
+def test_no_suggestion_is_missed_among_similar_paths(spark, as_if_large, monkeypatch, crowded):
+    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded)
     rng = random.Random(0)
     requests = [
         request(path="".join(rng.choices("ab\U0001f600", k=rng.randrange(11))), status=status)
@@ -84,7 +89,7 @@ def test_no_suggestion_is_missed_among_densely_similar_paths(spark, as_if_large)
     ]
     expected = brute_force.suggestions(SimpleNamespace(**fields) for fields in requests)
 
-    assert_same_rows(redirects.missing_path_suggestions(records(spark, requests)), expected)
+    assert_same_rows(missing_path_suggestions(records(spark, requests)), expected)
 
 
 def test_templates_recover_known_routes(spark):
@@ -132,14 +137,14 @@ def test_patterns_tell_kinds_of_damage_apart(spark):
     malformed = parsing.malformed_lines(parsing.parse_access_log(lines(spark, texts)))
     found = patterns.malformed_line_patterns(malformed)
 
-    start = '<host> - - [<time>] "<method> <path>'
+    start = '<client> [<time>] "<method> <path>'
     assert_same_rows(
         found.select("reason", "pattern", "lines", "example_line"),
         [
-            ("layout", f'{start} <protocol>" <n> <n> "-" "<text>"', 5, texts[1]),
-            ("layout", f'{start}" <n> <n>', 5, texts[2]),
+            ("layout", f'{start} <protocol>" <status> <size> "-" "<text>"', 5, texts[1]),
+            ("layout", f'{start}" <status> <size>', 5, texts[2]),
             ("layout", "[<word>] <word> <n> <word>", 5, texts[3]),
-            ("time", f'{start} <protocol>" <n> <n>', 5, texts[4]),
+            ("time", f'{start} <protocol>" <status> <size>', 5, texts[4]),
         ],
     )
 

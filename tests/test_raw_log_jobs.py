@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -62,7 +63,8 @@ def summary_values(records, malformed):
 
 def test_main_job_reports(spark, data_dir):
     records, malformed = file_records(load(data_dir, "log_files"), "utf-8")
-    tops = {"top_get_paths": top_paths(records), "top_days": ranked(r.request_date for r in records)}
+    top_days = ranked(record.request_date for record in records)
+    tops = {"top_get_paths": top_paths(records), "top_days": top_days}
     figures = {
         "lines": {"valid": len(records), "malformed": malformed},
         "status_counts": Counter(record.status for record in records),
@@ -81,11 +83,11 @@ def test_main_job_reports(spark, data_dir):
 
 def test_converted_table(spark, data_dir):
     records, _ = file_records(load(data_dir, "log_files"), "utf-8")
+    columns = "host ts request_date method path protocol status size".split()
 
-    assert_same_rows(
-        files.convert_logs_to_parquet(spark, data_dir),
-        [(r.host, r.ts, r.request_date, r.method, r.path, r.protocol, r.status, r.size) for r in records],
-    )
+    found = files.convert_logs_to_parquet(spark, data_dir)
+
+    assert_same_rows(found, map(attrgetter(*columns), records))
 
 
 def test_summary_of_files(spark, data_dir):
@@ -173,7 +175,8 @@ def test_without_valid_lines_only_the_main_job_succeeds(spark, write_log, tmp_pa
 
     report = raw_logs.run_log_job(spark, logs, str(tmp_path / "records"))
     amounts = {row.item: row.amount for row in objects(report)}
-    assert amounts == {"valid": 0, "malformed": 1, **dict.fromkeys(["minimum", "maximum", "average"])}
+    unknown = dict.fromkeys(["minimum", "maximum", "average"])
+    assert amounts == {"valid": 0, "malformed": 1, **unknown}
     with pytest.raises(NoValidRecordsError):
         raw_logs.explore_logs(spark, logs)
     with pytest.raises(NoValidRecordsError):
@@ -196,8 +199,9 @@ def test_failures_reach_the_caller(spark, write_log, tmp_path, job):
 
 def test_an_output_never_replaces_other_data(spark, write_log, tmp_path):
     logs = write_log([line()])
+    spark.range(3).write.parquet(str(tmp_path / "other-table"))
 
-    for output in (logs, logs / "access.log", tmp_path):
+    for output in (logs, logs / "access.log", tmp_path, tmp_path / "other-table"):
         with pytest.raises(OutputError, match="refusing"):
             raw_logs.convert_logs(spark, logs, str(output))
     assert (logs / "access.log").read_text() == line()

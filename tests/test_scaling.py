@@ -20,7 +20,7 @@ EVENTS = {"key": "string", "ts": "timestamp", "id": "bigint", "value": "bigint"}
 def events(spark, as_if_large):
     """Half of the rows share one key and one instant."""
     rng = random.Random(0)
-    keys = ["a", 'qu"ote\\', "\U0001f600", "￿", "", *(f"rare{n}" for n in range(30))]
+    keys = ["a", 'qu"ote\\', "\U0001f600", "\uffff", "", *(f"rare{n}" for n in range(30))]
     hot = [("hot", at(5)) for _ in range(300)]
     rest = [(rng.choice(keys), at(rng.randrange(9) / 1e6)) for _ in range(300)]
     values = [None, None, -3, 1, 8, 20]
@@ -42,8 +42,9 @@ def test_sliced_windows_equal_plain_windows(events, keys):
     found = slices.with_next(events, "value")
     found = slices.with_running_sum(found, total=F.col("value"))
     found = slices.with_running_max(found, peak=F.col("value"))
+    found = found.select("id", "next_value", "total", "total_overall", "peak")
 
-    assert_same_rows(found.select("id", "next_value", "total", "total_overall", "peak"), rows(expected))
+    assert_same_rows(found, rows(expected))
 
 
 def test_slices_divide_even_a_pile_of_simultaneous_rows(events):
@@ -55,12 +56,13 @@ def test_slices_divide_even_a_pile_of_simultaneous_rows(events):
 def test_the_number_of_cuts_is_bounded(events, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_CUTS", 5)
 
-    assert Slices.of(events, ["key"], ["ts", "id"]).cut_count == 5
+    assert len(Slices.of(events, ["key"], ["ts", "id"]).cuts) == 5
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, events, how):
-    lookup = table(spark, {"key": "string", "label": "int"}, [("hot", 1), ("rare3", 2), ("none", 3)])
+    labels = [("hot", 1), ("rare3", 2), ("none", 3)]
+    lookup = table(spark, {"key": "string", "label": "int"}, labels)
 
     found = hot_keys.join_lookup(events, lookup, ["key"], how)
 
@@ -86,10 +88,11 @@ def test_quantiles_match_numpy(spark, as_if_large):
     rng = random.Random(0)
     groups = {size: [rng.randrange(-50, 150) for _ in range(size)] for size in (1, 2, 5, 101, 700)}
     values = [(name, value) for name, members in groups.items() for value in members]
-    tally = table(spark, {"name": "int", "value": "bigint"}, values).groupBy("name", "value").count()
+    columns = {"name": "int", "value": "bigint"}
+    tally = table(spark, columns, values).groupBy(*columns).count()
     levels = [0, 0.25, 0.5, 0.99, 1]
 
     ranked = rank_values(tally, "value", by=["name"])
     found = ranked.groupBy("name").agg(*(quantile("value", q) for q in levels))
 
-    assert_same_rows(found, [(name, *np.quantile(members, levels)) for name, members in groups.items()])
+    assert_same_rows(found, [(name, *np.quantile(groups[name], levels)) for name in groups])

@@ -11,7 +11,7 @@ from footfall.plans import streams
 from footfall.sources.log_files import watch_log_folder
 from footfall.sources.store import Store
 from footfall.streaming import ingest, metrics, recoveries, sessions
-from footfall.streaming.feed import read_feed
+from footfall.streaming.feed import read_feed, with_resend_limit
 from tests.brute_force import file_records
 from tests.builders import at, line, table
 from tests.faults import stop_after_commit, stop_before_commit
@@ -107,8 +107,21 @@ def test_a_running_query_publishes_after_every_batch(feed):
     assert feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(("limit", "remembered"), [("1 day", 3), ("1 millisecond", 1)])
+def test_a_resend_limit_frees_ids_but_drops_no_late_line(feed, limit, remembered):
+    for message_id in range(3):
+        feed.send([(message_id, line(-message_id * 400 * DAY))] * 2)
+        messages = with_resend_limit(read_feed(feed.spark, feed.inbox), limit)
+        query = metrics.start_running_summary(messages, feed.output)
+        query.awaitTermination()
+
+    state = {op.operatorName: op.numRowsTotal for op in query.lastProgress.stateOperators}
+    assert state["dedupeWithinWatermark"] == remembered
+    assert feed.read(metrics.SERVER_TOTALS).first().total_records == 3
+
+
 def test_late_successes_withdraw_an_alert(feed):
-    feed.run(metrics.start_error_alerts, [(n, line(status=500 if n < 3 else 200)) for n in range(15)])
+    feed.run(metrics.start_error_alerts, enumerate([line(status=500)] * 3 + [line()] * 12))
     expected = [("unknown", at(start), 15, 3, 0.2) for start in (-600, -300, 0)]
     assert_same_rows(feed.read(metrics.ERROR_ALERTS), expected)
 

@@ -1,7 +1,5 @@
 """Mining recurring shapes from free text: route templates and kinds of malformed line."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ _PATH_MASKS = (
 )
 _EXTENSION = r"\.\p{Alnum}{1,5}\z"
 _TEMPLATE_SUMS = ("paths", "requests", "errors", "total_bytes")
-_WORTH_ANOTHER_PASS = 0.9
+_MIN_POPULAR_REQUESTS = 20
 
 # Parts of a log line that are replaced by the name of their kind. Applied in this order.
 _LINE_MASKS = (
@@ -49,58 +47,49 @@ def _masked(text: Column, masks: tuple[tuple[str, str], ...]) -> Column:
     return text
 
 
-def _merged(templates: DataFrame, template: Column) -> tuple[DataFrame, int]:
-    """Add up the rows that get the same new template, and count the templates that remain."""
-    merged = templates.groupBy(template.alias("template")).agg(
+def _merged(paths: DataFrame, template: Column) -> DataFrame:
+    """Add up the rows that have the same template."""
+    return paths.groupBy(template.alias("template")).agg(
         *(F.sum(name).alias(name) for name in _TEMPLATE_SUMS),
         most_frequent("example_path", "example_requests").alias("example_path"),
         F.max("example_requests").alias("example_requests"),
     )
-    saved, found = save_and_measure(stage, merged)
-    return saved, found["count"]
 
 
-def _with_wildcards(templates: DataFrame, min_siblings: int, min_share: float) -> DataFrame:
-    """Add a `general` form of each template, in which minor segments among many are variable."""
-    depth, segment, template = F.col("depth"), F.col("segment"), F.col("template")
-    named = templates.withColumn("id", F.unhex(F.sha2(template, 256)))
-    parent = F.xxhash64(depth, F.call_function("substring_index", template, F.lit("/"), depth))
-    pieces = named.select("*", F.posexplode(F.split(template, "/")).alias("depth", "segment"))
-    pieces = pieces.select("id", "requests", depth, segment, parent.alias("parent"))
+def _segments(shapes: DataFrame) -> DataFrame:
+    """Each `segment` of each shape, with the `slot` that its depth and top-level section make."""
+    depth = F.col("depth")
+    section = F.when(depth > 1, F.substring_index("template", "/", 2))
+    pieces = shapes.select("*", F.posexplode(F.split("template", "/")).alias("depth", "segment"))
+    slot = F.xxhash64(depth, section).alias("slot")
+    return pieces.select("id", "requests", depth, "segment", slot)
 
-    tree = pieces.groupBy("parent", segment).agg(
-        F.sum("requests").alias("own"), F.count("*").alias("pieces")
-    )
-    children, found = save_and_measure(stage, tree, pieces=http.sum_or_zero("pieces"))
-    crowded = (
-        children.groupBy("parent")
-        .agg(F.count("*").alias("siblings"), F.sum("own").alias("total"))
-        .where(F.col("siblings") >= min_siblings)
+
+def _wildcards(segments: DataFrame, min_choices: int, popular: float) -> DataFrame:
+    """The `wildcard` for each segment that is one of many in its slot and does not stand out."""
+    segment, own = F.col("segment"), F.col("own")
+    choices = stage(segments.groupBy("slot", segment).agg(F.sum("requests").alias("own")))
+    open_slots = (
+        choices.groupBy("slot")
+        .agg(F.count("*").alias("choices"), F.sum(own).alias("total"))
+        .where(F.col("choices") >= min_choices)
     )
+    stands_out = (own >= popular) | (own / F.col("total") > 2 / min_choices)
     wildcard = F.concat(F.lit("{name}"), F.regexp_extract(segment, _EXTENSION, 0))
-    variable = (
-        join_lookup(children, crowded, ["parent"], max_rows=found["count"])
-        .where((segment != "") & (F.col("own") < min_share * F.col("total")))
-        .select("parent", segment, wildcard.alias("wildcard"))
-    )
-    label = F.coalesce("wildcard", segment).alias("label")
-    labels = F.sort_array(F.collect_list(F.struct(depth, label)))["label"]
-    general = (
-        join_lookup(pieces, variable, ["parent", "segment"], "left", max_rows=found["pieces"])
-        .groupBy("id")
-        .agg(F.array_join(labels, "/").alias("general"))
+    return (
+        join_lookup(choices, open_slots, ["slot"])
+        .where((segment != "") & ~segment.rlike(r"\A\{\w++\}") & ~stands_out)
+        .select("slot", segment, wildcard.alias("wildcard"))
     )
-    return named.join(general, "id")
 
 
-def path_templates(records: DataFrame, min_siblings: int = 8, min_share: float = 0.02) -> DataFrame:
+def path_templates(records: DataFrame, min_choices: int = 8, popular: float = 0.002) -> DataFrame:
     """Route templates inferred from the paths, with the traffic and an example of each.
 
-    Numbers, hex ids and UUIDs are masked by their look. Then the site's tree decides: where a
-    folder has at least `min_siblings` children, those with under `min_share` of its requests become
-    `{name}`, keeping their extension. Popular pages and sections thus stay literal while the long
-    tail folds together. Folded folders pool their children, so this repeats for as long as it
-    removes a good part of the templates. Query strings are ignored, and every record counts once.
+    Numbers, hex ids and UUIDs are masked by their look. Then the data decides: where a section of
+    the site has at least `min_choices` different segments at some depth, they become `{name}` and
+    keep only their extension. A segment stays literal if it draws much of the traffic there, or the
+    `popular` share of the site's. Query strings are ignored, and every record counts once.
     """
     paths = records.groupBy(urls.without_query("path").alias("example_path")).agg(
         F.lit(1).alias("paths"),
@@ -109,11 +98,22 @@ def path_templates(records: DataFrame, min_siblings: int = 8, min_share: float =
         http.total_bytes(),
         F.count("*").alias("example_requests"),
     )
-    templates, remaining = _merged(paths, _masked(F.col("example_path"), _PATH_MASKS))
-    before = math.inf
-    while remaining < _WORTH_ANOTHER_PASS * before:
-        before, widened = remaining, _with_wildcards(templates, min_siblings, min_share)
-        templates, remaining = _merged(widened, F.col("general"))
+    masked = _merged(paths, _masked(F.col("example_path"), _PATH_MASKS))
+    shapes, site = save_and_measure(
+        stage,
+        masked.withColumn("id", F.unhex(F.sha2("template", 256))),
+        requests=http.sum_or_zero("requests"),
+    )
+    segments = _segments(shapes)
+    popular_requests = max(popular * site["requests"], _MIN_POPULAR_REQUESTS)
+    wildcards = _wildcards(segments, min_choices, popular_requests)
+    label = F.struct("depth", F.coalesce("wildcard", "segment").alias("text"))
+    labels = (
+        join_lookup(segments, wildcards, ["slot", "segment"], "left")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(label)).alias("labels"))
+    )
+    templates = _merged(shapes.join(labels, "id"), F.array_join("labels.text", "/"))
     return templates.drop("example_requests")
 
 

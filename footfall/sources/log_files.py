@@ -22,8 +22,9 @@ LATIN_1 = "latin-1"
 # Sorting by these columns gives input order: files by path, and lines as they lie in their file.
 POSITION = ("file", "split_start", "sequence")
 
-LARGE_GZIP_BYTES = 32 * 1024 * 1024
+LARGE_GZIP_BYTES = 4 * 1024**2
 BYTES_PER_BATCH = 64 * 1024**3
+_TASKS_PER_CORE = 4
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -44,14 +45,20 @@ def _decoded(encoding: str) -> Column:
     raise ValueError(f"logs are read as {UTF_8} or {LATIN_1}, not {encoding}")
 
 
-def _lines(text: DataFrame, encoding: str, *extra: Column) -> DataFrame:
+def _task_share(scan: DataFrame) -> int:
+    """The bytes of a file scan that one task may take without holding up the others."""
+    total = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return total // (_TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def _lines(text: DataFrame, encoding: str, gzip_limit: int, *extra: Column) -> DataFrame:
     """Decode a text scan, handing the lines of large gzip files out to all tasks.
 
     One task must inflate a gzip file, but parsing costs far more and need not stay there. The two
     filters select files before any is opened, so each file is still read once.
     """
     file = F.col("_metadata")
-    large_gzip = file["file_name"].endswith(".gz") & (file["file_size"] > LARGE_GZIP_BYTES)
+    large_gzip = file["file_name"].endswith(".gz") & (file["file_size"] > gzip_limit)
     columns = [file["file_path"].alias("file"), *extra, "value"]
     spread = (
         text.where(large_gzip)
@@ -70,10 +77,13 @@ def read_log(
     With `with_position`, the rows have all `POSITION` columns.
     """
     text = spark.read.text(path_list(paths), recursiveFileLookup=True)
-    if not with_position:
-        return _lines(text, encoding)
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return _lines(text, encoding, split_start, F.monotonically_increasing_id().alias("sequence"))
+    position = [
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("sequence"),
+    ]
+    # Many gzip files of similar size keep a cluster busy by themselves and need no shuffle.
+    gzip_limit = max(LARGE_GZIP_BYTES, _task_share(text))
+    return _lines(text, encoding, gzip_limit, *(position if with_position else []))
 
 
 def read_numbered_log(spark: SparkSession, paths: Paths, encoding: str = LATIN_1) -> DataFrame:
@@ -100,4 +110,4 @@ def watch_log_folder(
 ) -> DataFrame:
     """Stream the `file` and `line` of every log file that is moved, complete, into a folder."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _lines(reader.text(folder, recursiveFileLookup=True), encoding)
+    return _lines(reader.text(folder, recursiveFileLookup=True), encoding, LARGE_GZIP_BYTES)

@@ -4,7 +4,7 @@ A retry may be read before or long after its failure, so successes are stored as
 revisits only the failures on the days that its messages can affect.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,12 @@ from footfall.errors import require_positive
 from footfall.functions import clock, http
 from footfall.operators.parsing import parse_records
 from footfall.scaling.hot_keys import join_lookup
+from footfall.sources.scratch import stage
 from footfall.sources.store import Batch, Store, Table
 from footfall.streaming.feed import each_once
 from footfall.streaming.runner import maintain
 
+_WAITS_PER_BLOCK = 12
 _REQUEST = ["host", "method", "path"]
 _ATTEMPT = {"message_id": "bigint", **dict.fromkeys(_REQUEST, "string"), "ts": "timestamp"}
 
@@ -27,38 +29,58 @@ FAILURES = Table(
 )
 
 
+def _block(patience: int, shift: int = 0) -> Column:
+    return clock.period_number(clock.shifted("ts", shift), patience * _WAITS_PER_BLOCK)
+
+
 def match_recoveries(failures: DataFrame, successes: DataFrame, patience: int) -> DataFrame:
     """Give each failure the first success of the same request up to `patience` seconds later.
 
     Failures and successes are never paired up. Each request's timeline is reduced to one row per
-    second and searched in blocks, with the successes of a block also lent to the one before.
+    second and searched in blocks of time, the start of each block being lent to the one before.
     """
     second = F.unix_seconds("ts")
-    block = clock.period_number("ts", patience)
-    asked = failures.select(*_REQUEST, "ts", block.alias("block"))
-    offered = successes.withColumn("block", F.explode(F.array(block - 1, block)))
-    relevant = join_lookup(offered, asked.drop("ts").distinct(), [*_REQUEST, "block"], "left_semi")
-    following = (
+    later = (
         Window.partitionBy(*_REQUEST, "block")
         .orderBy(F.desc("ts"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     success = F.when(F.col("id").isNotNull(), F.struct(second.alias("second"), "id"))
     answers = (
-        relevant.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*_REQUEST, "block", "ts")
+        successes.unionByName(failures.select(*_REQUEST, "ts"), allowMissingColumns=True)
+        .groupBy(*_REQUEST, "ts")
         .agg(F.min("message_id").alias("id"), F.bool_or(F.isnull("message_id")).alias("failed"))
-        .withColumn("next", F.min(success).over(following))
+        .withColumn("block", F.explode(F.sequence(_block(patience, -patience), _block(patience))))
+        .withColumn("next", F.min(success).over(later))
+        .where(F.col("failed") & (F.col("block") == _block(patience)))
         .withColumn("wait_seconds", F.col("next.second") - second)
-        .where(F.col("failed") & (F.col("wait_seconds") <= patience))
+        .where(F.col("wait_seconds") <= patience)
         .select(*_REQUEST, "ts", F.col("next.id").alias("recovery_id"), "wait_seconds")
     )
     return join_lookup(failures, answers, [*_REQUEST, "ts"], "left")
 
 
 def _reaching(attempts: DataFrame, seconds: int) -> DataFrame:
-    """The times of some attempts, as they are and moved by less than a day."""
-    return attempts.select(F.explode(F.array("ts", clock.shifted("ts", seconds))).alias("ts"))
+    """Each attempt at its own time and moved by at most a day."""
+    return attempts.withColumn("ts", F.explode(F.array("ts", clock.shifted("ts", seconds))))
+
+
+def _stored_candidates(store: Store, failures: DataFrame, patience: int) -> DataFrame:
+    """The stored successes that share a request and a block of time with some new failures."""
+    reach = _reaching(failures, patience)
+    days = store.days_touched(SUCCESSES, reach)
+    stored = store.read(SUCCESSES, days)
+    if not days:
+        return stored
+    slot = F.xxhash64(*_REQUEST, _block(patience)).alias("slot")
+    wanted = stage(reach.select(slot).distinct())
+    return join_lookup(stored.select("*", slot), wanted, ["slot"], "left_semi").drop("slot")
+
+
+def _known_recoveries(failures: DataFrame) -> DataFrame:
+    """The successes that stored failures are matched with so far."""
+    retry = {"message_id": F.col("recovery_id"), "ts": clock.shifted("ts", F.col("wait_seconds"))}
+    return failures.where(F.col("recovery_id").isNotNull()).withColumns(retry).select(*_ATTEMPT)
 
 
 def start_failure_recoveries(
@@ -75,10 +97,11 @@ def start_failure_recoveries(
         new_failures = new.where("failed").select(*_ATTEMPT)
         new_successes = new.where(~F.col("failed")).select(*_ATTEMPT)
         days = store.days_touched(FAILURES, _reaching(new_successes, -patience))
-        failures = store.read(FAILURES, days).select(*_ATTEMPT).union(new_failures)
-        nearby = store.read(SUCCESSES, store.days_touched(SUCCESSES, _reaching(failures, patience)))
-        matched = match_recoveries(failures, nearby.union(new_successes), patience)
-        changes.replace(FAILURES, days, matched)
+        reopened = store.read(FAILURES, days)
+        failures = reopened.select(*_ATTEMPT).union(new_failures)
+        candidates = _stored_candidates(store, new_failures, patience)
+        successes = new_successes.union(candidates).union(_known_recoveries(reopened))
+        changes.replace(FAILURES, days, match_recoveries(failures, successes, patience))
         changes.append(SUCCESSES, new_successes)
 
     return maintain(attempts, output, update, every)

@@ -16,7 +16,7 @@ from footfall.functions.clock import DAY, HOUR, MINUTE
 FIELDS = ("host", "time", "method", "path", "protocol", "status", "size")
 
 # English month abbreviations, in calendar order.
-_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 # White space other than the line feed: Unicode's White_Space plus U+001C to U+001F. The JVM matches
 # this spelling ten times faster than the same set written as a list of ranges.
@@ -48,11 +48,12 @@ _LENIENT_LINE = (
 
 _PLAIN_TIME_WIDTH = len("05/Mar/2024:23:30:00 -0400")
 _PLAIN_TIME = (
-    r"\A\d\d/\p{Alpha}{3}/(?!0000)\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    r"\A\d\d/[A-Z][a-z][a-z]/(?!0000)\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     r" [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)\z"
 )
 _LENIENT_TIME = (
-    r"(?: (?=\d/))?(\d\d?/\p{Alpha}{3}/\d{4}(?::\d\d?){3})" rf"{_GAP}++(?:Z|([+-]\d\d):?(\d\d))"
+    r"(?: (?=\d/))?(\d\d?)/(\p{Alpha}{3}/\d{4}(?::\d\d?){3})"
+    rf"{_GAP}++(?:Z|([+-]\d\d):?(\d\d))"
 )
 
 _INTEGER = r"\A[+-]?\d++(?:_\d++)*+\z"
@@ -103,7 +104,9 @@ def plain_time(text: Column) -> Column:
 
     Whether the month has such a day is left to `written_date`.
     """
-    compact = _rewrite(text, _LENIENT_TIME, "$1 $2$3")
+    # The month briefly starts a word of its own, so that it gets its capital letter.
+    words = F.initcap(_rewrite(text, _LENIENT_TIME, "$1/ $2 $3$4"))
+    compact = F.replace(words, F.lit("/ "), F.lit("/"))
     padded = F.regexp_replace(compact, r"(?<!\d)\d(?!\d)", "0$0")
     with_offset = F.rpad(padded, _PLAIN_TIME_WIDTH, "+0000")
     in_range = F.get(F.regexp_extract_all(with_offset, F.lit(_PLAIN_TIME), 0), 0)
@@ -116,7 +119,7 @@ def _two_digits(time: Column, position: int) -> Column:
 
 def written_date(time: Column) -> Column:
     """The date written in a `plain_time`, which may differ from its UTC date; null if unreal."""
-    month = F.find_in_set(F.lower(_ascii_part(time, 4, 3)), F.lit(_MONTHS))
+    month = F.find_in_set(_ascii_part(time, 4, 3), F.lit(_MONTHS))
     year, day = _ascii_part(time, 8, 4), _ascii_part(time, 1, 2)
     return F.concat(year, F.lit("-"), month.cast("string"), F.lit("-"), day).try_cast("date")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.graph.components import both_ways, compose, relabel
-from footfall.scaling.hot_keys import find_hot_keys, join_lookup
+from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
 from footfall.sources.scratch import save_and_measure, stage
 
 _SWEEPS_PER_LEVEL = 3
@@ -39,7 +39,7 @@ class _Graph:
     edges: DataFrame
     edge_count: int
     total: int
-    hubs: list[int]
+    hubs: HotKeys
 
     @classmethod
     def of(cls, edges: DataFrame) -> _Graph:

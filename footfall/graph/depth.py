@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.scaling.hot_keys import find_hot_keys, join_lookup
+from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
 from footfall.scaling.ranking import top_rows_per_group
 from footfall.sources.scratch import save_and_measure, stage
 
@@ -39,7 +39,7 @@ def _doubled(routes: DataFrame) -> DataFrame:
     )
 
 
-def _distances(pages: DataFrame, edges: DataFrame, home: str, hubs: list[int]) -> DataFrame:
+def _distances(pages: DataFrame, edges: DataFrame, home: str, hubs: HotKeys) -> DataFrame:
     """The `depth` of each `page` that can be reached, relaxing links until nothing improves.
 
     A breadth-first search needs one step per level, and a crawled archive with "next" links can be

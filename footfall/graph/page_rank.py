@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.scaling.hot_keys import find_hot_keys, join_lookup
+from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
 from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
 # Iterations in one plan share a single shuffle of the links.
 _ITERATIONS_PER_CHECKPOINT = 6
 
 
-def _transitions(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _transitions(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each link's `chance` of being followed, plus a loop of chance 0 that keeps each page in."""
     pages = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
     followed = join_lookup(links.where(F.col("weight") > 0), pages, ["source"], hot_keys=hubs)

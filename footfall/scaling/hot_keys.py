@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The hash of each hot key, heaviest first, with the number of salts that its rows are spread over.
+HotKeys = dict[int, int]
+
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
@@ -18,18 +21,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(facts: DataFrame, on: Sequence[str], max_rows: float = math.inf) -> list[int]:
-    """Hashes of the heaviest keys with about `HOT_KEY_ROWS` rows or more; runs one light job.
+def find_hot_keys(facts: DataFrame, on: Sequence[str], max_rows: float = math.inf) -> HotKeys:
+    """The heaviest keys with about `HOT_KEY_ROWS` rows or more, found by sampling the key columns.
 
-    The estimate only steers how rows are spread over tasks. It never changes a join's result.
-    A caller who knows that there are at most `max_rows` facts may spare the job.
+    They share a fixed budget of salts in proportion to their rows. The estimate only steers how
+    rows are spread over tasks and never changes a join's result. A caller who knows that there are
+    at most `max_rows` facts may spare the sampling job.
     """
     if max_rows < HOT_KEY_ROWS:
-        return []
+        return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     keys = facts.select(F.xxhash64(*on).alias("key")).sample(fraction=fraction, seed=0)
     heavy = keys.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    return [row.key for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counts = dict(heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    budget, total = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession), sum(counts.values())
+    return {key: math.ceil(budget * count / total) for key, count in counts.items()}
 
 
 def join_lookup(
@@ -38,14 +44,15 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     *,
-    hot_keys: Sequence[int] | None = None,
+    hot_keys: HotKeys | None = None,
     max_rows: float = math.inf,
 ) -> DataFrame:
     """Join `facts`, where one key may hold most rows, to a `lookup` with few rows per key.
 
-    The rows of a hot key are spread over all tasks by a hash of their content, so they should
-    differ from each other: carry an id, or aggregate first. Only the lookup rows of hot keys are
-    copied. Neither side has to be small. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    The rows of a hot key are spread by a hash of their content, so they should differ from each
+    other: carry an id, or aggregate first. Only the lookup rows of hot keys are copied, a few times
+    per task in all. Neither side has to be small. `how` is `inner`, `left`, `left_semi` or
+    `left_anti`.
 
     This calls `find_hot_keys` unless the caller, typically a loop, brings the `hot_keys` along.
     """
@@ -56,10 +63,11 @@ def join_lookup(
     if not hot_keys:
         return facts.join(lookup, list(on), how)
 
-    salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    key_types = dict(facts.dtypes)
-    is_hot = F.xxhash64(*(F.col(name).cast(key_types[name]) for name in on)).isin(list(hot_keys))
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), salts)).otherwise(0)
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
+    hashes = F.lit(list(hot_keys)).cast("array<bigint>")
+    is_hot = key.isin(list(hot_keys))
+    salts = F.map_from_arrays(hashes, F.lit(list(hot_keys.values())))[key]
+    own_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, copied = facts.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    salted, copied = facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

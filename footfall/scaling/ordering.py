@@ -20,9 +20,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.scaling.hot_keys import shuffle_partitions
+
 SLICE = "_slice"
 ROWS_PER_SLICE = 50_000
 MAX_CUTS = 65_535
+_CUTS_PER_TASK = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -46,9 +49,10 @@ class Slices:
         cut_type = positions.schema["position"].dataType.simpleString()
         # The cuts become JSON literals, so only positions that survive that form may serve.
         reread = F.from_json(F.to_json(position, _EXACT_JSON), cut_type, _EXACT_JSON)
+        limit = min(MAX_CUTS, _CUTS_PER_TASK * shuffle_partitions(rows.sparkSession))
         chosen = (
             positions.where((F.pmod(draw, ROWS_PER_SLICE) == 0) & (reread == position))
-            .groupBy(F.pmod(F.xxhash64(draw), MAX_CUTS))
+            .groupBy(F.pmod(F.xxhash64(draw), limit))
             .agg(F.min_by(position, draw).alias("cut"))
         )
         in_order = F.sort_array(F.collect_list("cut"))

@@ -9,11 +9,19 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat their stages; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Only the display of instants depends on this; no result does.
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether a session runs all its tasks in one local process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, resources and the shared folder come from spark-submit."""
     builder = SparkSession.builder.appName("footfall")

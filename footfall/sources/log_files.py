@@ -60,13 +60,11 @@ def _lines(text: DataFrame, encoding: str, gzip_limit: int, *extra: Column) -> D
     file = F.col("_metadata")
     large_gzip = file["file_name"].endswith(".gz") & (file["file_size"] > gzip_limit)
     columns = [file["file_path"].alias("file"), *extra, "value"]
-    spread = (
-        text.where(large_gzip)
-        .select(*columns)
-        .repartition(shuffle_partitions(text.sparkSession), F.rand(seed=0))
-    )
-    together = text.where(~large_gzip).select(*columns).unionByName(spread)
-    return together.withColumn("line", _decoded(encoding)).drop("value")
+    lines, large = text.where(~large_gzip).select(*columns), text.where(large_gzip).select(*columns)
+    if large.isStreaming or not large.isEmpty():
+        tasks = shuffle_partitions(text.sparkSession)
+        lines = lines.union(large.repartition(tasks, F.rand(seed=0)))
+    return lines.withColumn("line", _decoded(encoding)).drop("value")
 
 
 def read_log(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import FootfallError
+from footfall.session import is_single_machine
 from footfall.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise FootfallError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="footfall-")
     if not context.getCheckpointDir():

@@ -79,6 +79,13 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, events, configure):
     assert per_task.agg(F.max("count")).first()[0] < 150
 
 
+def test_all_hot_keys_share_one_budget_of_salts(events):
+    heaviest, *others = hot_keys.find_hot_keys(events, ["key"]).values()
+
+    assert heaviest >= 16
+    assert others == [1] * (hot_keys.MAX_HOT_KEYS - 1)
+
+
 def test_joins_that_salting_would_falsify_are_refused(events):
     with pytest.raises(ValueError, match="full"):
         hot_keys.join_lookup(events, events, ["key"], "full")

@@ -1,10 +1,12 @@
 """Shared fixtures: one Spark session and the data folders that queries run on."""
 
+from contextlib import ExitStack
+
 import pytest
 
-from footfall.scaling import hot_keys, ordering
 from footfall.session import build_session
 from tests import awkward_site
+from tests.settings import large_data_routes, setting
 from tests.tables import sample_dir
 
 
@@ -30,27 +32,15 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
-
-    def change(name, value):
-        changed.append((name, spark.conf.get(name, None)))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(changed):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, configure):
-    """Make tiny data take the routes of huge data: many slices, salted keys and no broadcasts."""
-    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
-    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 4)
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 20)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    """Run one test under `large_data_routes`."""
+    with large_data_routes(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -78,17 +78,20 @@ def _agree(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """Check that a result has exactly the expected rows, in any order."""
-    found, wanted = sorted(rows(result), key=_sort_key), sorted(expected, key=_sort_key)
+def _assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    found, wanted = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(map(_agree, found_row, wanted_row))
         assert same, f"found {found_row} where {wanted_row} was expected"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Check that a result has the columns and rows of a DuckDB statement."""
-    expected = run_sql(data_dir, statement)
-    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
-    assert_same_rows(result, _tuples(expected))
+def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """Check that a result has exactly the expected rows, in any order."""
+    _assert_same(rows(result), expected)
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    """Check that two tables have the same columns and, in any order, the same rows."""
+    assert found.column_names == expected.column_names, f"found columns {found.column_names}"
+    _assert_same(_tuples(found), _tuples(expected))

@@ -1,11 +1,15 @@
 """Every named query against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import PySparkException
 
 from footfall.errors import NoValidRecordsError
 from footfall.plans.catalog import named_queries, sql_statement
-from tests.tables import assert_matches_sql
+from tests.settings import large_data_routes
+from tests.tables import assert_same_table, run_sql, sample_dir
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_statement(query)]
@@ -19,27 +23,52 @@ NEED_RECORDS = [
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def run_all(spark, folder, names):
+    """Each query's DataFrame and rows, as futures. Tiny queries finish much sooner side by side."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def finished(request, spark, awkward_dir):
+    awkward = request.param == "awkward"
+    folder = awkward_dir if awkward else sample_dir("sf0.01")
+    with large_data_routes(spark) if awkward else nullcontext():
+        return folder, run_all(spark, folder, WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def finished_empty(spark, empty_dir):
+    return run_all(spark, empty_dir, list(QUERIES))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(finished, name, capsys):
+    folder, runs = finished
+    result, found = runs[name].result()
 
-    assert_matches_sql(result, data_dir, sql_statement(QUERIES[name]))
+    assert_same_table(found, run_sql(folder, sql_statement(QUERIES[name])))
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in NEVER_PLANNED if operator in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_RECORDS])
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_query_copes_with_empty_tables(finished_empty, empty_dir, name):
+    _, found = finished_empty[name].result()
 
     if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, sql_statement(QUERIES[name]))
+        assert_same_table(found, run_sql(empty_dir, sql_statement(QUERIES[name])))
     else:
-        assert len(result.collect()) == (5 if name == "run_log_job" else 0)
+        assert len(found) == (5 if name == "run_log_job" else 0)
 
 
 @pytest.mark.parametrize("name", NEED_RECORDS)
-def test_summary_refuses_empty_tables(spark, empty_dir, name):
+def test_summary_refuses_empty_tables(finished_empty, name):
     with pytest.raises((NoValidRecordsError, PySparkException), match="no valid log records"):
-        QUERIES[name](spark, empty_dir).collect()
+        finished_empty[name].result()

@@ -88,6 +88,7 @@ def traffic_summary(
     def count_where(condition: Column) -> Column:
         return http.sum_or_zero(F.when(per_status & condition, requests))
 
+    # A group now has at most a thousand statuses and its leading days and paths.
     valid = F.col("status").isNotNull()
     status_counts = F.sort_array(F.collect_list(F.when(valid, F.struct("status", "requests"))))
     size_sum, size_count = (F.sum(F.when(valid, F.col(c))) for c in ("size_sum", "size_count"))

@@ -25,6 +25,7 @@ from footfall.scaling.hot_keys import shuffle_partitions
 SLICE = "_slice"
 ROWS_PER_SLICE = 50_000
 MAX_CUTS = 65_535
+MAX_CUT_BYTES = 16 * 1024**2
 _CUTS_PER_TASK = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -40,9 +41,10 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Choose at most `MAX_CUTS` cuts in one pass over the key and order columns.
+        """Choose the cuts in one pass over the key and order columns.
 
-        These columns must be non-null and together identify a row.
+        These columns must be non-null and together identify a row. However large the table, there
+        are at most `MAX_CUTS` cuts, thinned to about `MAX_CUT_BYTES` if they are long.
         """
         positions = rows.select(F.struct(*keys, *order).alias("position"))
         position, draw = F.col("position"), F.xxhash64("position")
@@ -56,7 +58,9 @@ class Slices:
             .agg(F.min_by(position, draw).alias("cut"))
         )
         in_order = F.sort_array(F.collect_list("cut"))
-        (cuts,) = chosen.agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON))).first()
+        texts = F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON))
+        stride = F.ceil(F.sum(F.octet_length(F.to_json("cut", _EXACT_JSON))) / MAX_CUT_BYTES)
+        (cuts,) = chosen.agg(F.filter(texts, lambda _, index: index % stride == 0)).first()
         return cls(tuple(keys), tuple(order), tuple(cuts), cut_type)
 
     @property

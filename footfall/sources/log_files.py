@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
 from footfall.sources.scratch import stage
@@ -103,9 +104,17 @@ def read_numbered_log(spark: SparkSession, paths: Paths, encoding: str = LATIN_1
     )
 
 
+def arriving_files(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A stream reader that takes new files in batches of bounded size, however old they are.
+
+    By default Spark ignores files modified a week before the newest, as late uploads often are.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def watch_log_folder(
     spark: SparkSession, folder: str, encoding: str = LATIN_1, batch_bytes: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the `file` and `line` of every log file that is moved, complete, into a folder."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _lines(reader.text(folder, recursiveFileLookup=True), encoding, LARGE_GZIP_BYTES)
+    text = arriving_files(spark, batch_bytes).text(folder, recursiveFileLookup=True)
+    return _lines(text, encoding, LARGE_GZIP_BYTES)

@@ -46,6 +46,21 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path, configure,
     assert_same_rows(read_numbered_log(spark, tmp_path).drop("file"), enumerate(texts, 1))
 
 
+def test_splits_may_fall_inside_any_line_end(spark, awkward_dir, configure):
+    configure("spark.sql.files.maxPartitionBytes", "257")
+    expected = brute_force.file_lines(load(awkward_dir, "log_files"), UTF_8)
+
+    assert_same_rows(files.scan_log_utf8(spark, awkward_dir), expected)
+
+
+def test_concatenated_and_empty_gzip_files(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"one\ntw") + gzip.compress(b"o\n"))
+    (tmp_path / "b.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "c.gz").write_bytes(b"")
+
+    assert rows(read_log(spark, tmp_path).select("line")) == [("one",), ("two",)]
+
+
 def test_lines_of_a_large_gzip_file_are_spread_over_tasks(spark, tmp_path, monkeypatch):
     texts = [f"line {n}" for n in range(400)]
     (tmp_path / "big.log.gz").write_bytes(gzip.compress("\n".join(texts).encode()))

@@ -59,6 +59,12 @@ def test_the_number_of_cuts_is_bounded(events, monkeypatch):
     assert len(Slices.of(events, ["key"], ["ts", "id"]).cuts) == 5
 
 
+def test_the_size_of_the_cuts_is_bounded(events, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_CUT_BYTES", 500)
+
+    assert 300 < sum(map(len, Slices.of(events, ["key"], ["ts", "id"]).cuts)) < 600
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, events, how):
     labels = [("hot", 1), ("rare3", 2), ("none", 3)]

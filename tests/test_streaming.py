@@ -1,6 +1,7 @@
 """Streaming jobs under late lines, repeated messages, restarts and crashes."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,13 +45,15 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-def test_folder_ingest_loads_each_file_once(spark, tmp_path):
+def test_folder_ingest_loads_each_file_once_however_old(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
     body = f"{line()}\r\n{line()}\n\njunk \xe9".encode("latin-1")
 
     for name, content in [("a.log", body), ("b.log.gz", gzip.compress(body)), ("c.log", b"")]:
         (inbox / name).write_bytes(content)
+        if name != "a.log":
+            os.utime(inbox / name, (DAY, DAY))
         ingest.start_folder_ingest(watch_log_folder(spark, str(inbox)), output).awaitTermination()
 
     stored = ingest.ingested_lines(spark, output, ingest.FILE_LINES)

@@ -9,7 +9,7 @@ position, agree again from a tail position, and differ only right there. Removin
 character at both places, or at most two at the head, leaves them the same *signature*, and any
 texts that share a signature are within distance two. So the targets are reduced to the best one per
 signature, which a query then looks up. Signatures are made only at a text's *forks*, the few
-positions where a text of the other side parts from it.
+positions where another text of a crowded block parts from it.
 """
 
 import json
@@ -28,6 +28,15 @@ _CHUNKS = 5
 _NO_TAIL = -1
 
 
+def _table_literal(rows: list[list[int]]) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<int>>")
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Hand texts to all tasks before they multiply; Spark would size tasks by the few bytes."""
+    return texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+
+
 def _blocks(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """Add each `block` of every text, given how much either damaged chunk may have grown."""
     damaged = combinations(range(_CHUNKS), 2)
@@ -48,25 +57,23 @@ def _blocks(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         F.substr("text", start(second + 1) + growth + 1),
     )
     return (
-        texts.withColumn("length", F.length("text"))
+        _spread(texts)
+        .withColumn("length", F.length("text"))
         .withColumn("layout", F.explode(_table_literal(layouts)))
         .where(length >= 0)
         .select(*texts.columns, block.alias("block"))
     )
 
 
-def _table_literal(rows: list[list[int]]) -> Column:
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<int>>")
-
-
-def _forks(texts: DataFrame) -> DataFrame:
-    """Per `text_id`, the `heads` and `tails` at which a text of the other side may part from it.
+def _forks(members: DataFrame) -> DataFrame:
+    """Per `text_id`, the `heads` and `tails` at which it parts from others in its blocks.
 
     Prefixes and texts are compared by hash. A collision only adds a needless position.
     """
     depth = F.col("depth")
-    readings = texts.select(
-        "text_id",
+    readings = members.select(
+        F.xxhash64("text").alias("text_id"),
+        "block",
         "is_target",
         F.posexplode(F.array("text", F.reverse("text"))).alias("from_end", "text"),
     )
@@ -75,7 +82,7 @@ def _forks(texts: DataFrame) -> DataFrame:
         "is_target",
         "from_end",
         "depth",
-        F.xxhash64("from_end", F.left("text", depth)).alias("prefix"),
+        F.xxhash64("block", "from_end", F.left("text", depth)).alias("prefix"),
         F.xxhash64(F.substr("text", depth + 1, F.lit(1))).alias("following"),
     )
     both_sides = F.bool_or("is_target") & ~F.bool_and("is_target")
@@ -124,11 +131,11 @@ def _offer(distance: Column, weight: str, text: str) -> Column:
     return F.struct(*fields).alias("offer")
 
 
-def _offers_by_signature(texts: DataFrame) -> DataFrame:
-    """Offers that include the best one for each query among some queries and targets."""
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text").distinct()
-    named = stage(spread.withColumn("text_id", F.xxhash64("text")))
-    forked = stage(named.join(_forks(named), "text_id"))
+def _offers_by_signature(members: DataFrame) -> DataFrame:
+    """Offers that include each query's best one among the members of the given blocks."""
+    members = stage(members.distinct())
+    texts = members.drop("block").distinct().withColumn("text_id", F.xxhash64("text"))
+    forked = _spread(stage(texts.join(_forks(_spread(members)), "text_id")))
     signature = ["distance", "head", "tail", "remainder"]
     best = (
         _signatures(forked.where("is_target"))
@@ -164,7 +171,7 @@ def nearest_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
         both_sides = asking.withColumn("is_target", F.lit(False)).unionByName(
             members.withColumn("is_target", F.lit(True))
         )
-        in_crowds = both_sides.where(crowded).select("text", "weight", "is_target")
+        in_crowds = both_sides.where(crowded).select("text", "weight", "is_target", "block")
         offers = offers.union(_offers_by_signature(in_crowds).select(*offers.columns))
     best = F.min("offer")
     return offers.groupBy("text", "weight").agg(

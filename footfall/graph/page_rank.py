@@ -1,13 +1,20 @@
-"""PageRank over the moves that visitors make, to a guaranteed relative accuracy."""
+"""PageRank over the moves that visitors make, to a guaranteed relative accuracy.
 
-from pyspark.sql import DataFrame
+Up to scale, the scores solve `x = 1 + damping * P'x`. If one iteration of that changes no score by
+more than d, each is within a factor 1 ± d of the solution, whatever the iteration started from. The
+loop stops on this bound rather than after a fixed number of iterations.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
 from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
 # Iterations in one plan share a single shuffle of the links.
-_ITERATIONS_PER_CHECKPOINT = 6
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def _transitions(links: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -19,44 +26,72 @@ def _transitions(links: DataFrame, hubs: HotKeys) -> DataFrame:
     return followed.select("source", "target", chance, F.lit(False).alias("leads_on")).union(loops)
 
 
+def _iteration(damping: float) -> list[Column]:
+    """Aggregates over the links into a page: its new `score` and its last two changes."""
+    is_loop = F.col("source") == F.col("target")
+    score = 1 + damping * F.sum(F.col("chance") * F.col("score"))
+    return [
+        score.alias("score"),
+        (score - F.max(F.when(is_loop, F.col("score")))).alias("change"),
+        F.max(F.when(is_loop, F.col("change"))).alias("change_before"),
+        F.max("leads_on").alias("leads_on"),
+    ]
+
+
+def _progress(damping: float) -> dict[str, Column]:
+    """Aggregates over all pages that tell when to stop and how to `_leap`."""
+    change, slowdown = F.col("change"), F.col("change_before") - F.col("change")
+    jumps = F.when(F.col("leads_on"), 1 - damping).otherwise(1)
+    return {
+        "total": F.sum("score"),
+        "largest_change": F.max(F.abs(change)),
+        "changes_to_come": F.try_divide(F.sum(change * slowdown), F.sum(slowdown * slowdown)),
+        "jumping": F.sum(jumps * F.col("score")),
+        "jumping_change": F.sum(jumps * change),
+    }
+
+
+def _leap(progress: dict[str, float], damping: float) -> Column:
+    """A better guess at the scores, which saves about a third of the iterations.
+
+    It adds the changes still to come if they keep shrinking as they do, and then scales the scores
+    so that as much jumps off as lands, as it must in the end.
+    """
+    ahead = min(max(progress["changes_to_come"] or 0, -0.5), damping / (1 - damping))
+    scale = progress["count"] / (progress["jumping"] + ahead * progress["jumping_change"])
+    return (F.col("score") + ahead * F.col("change")) * scale
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The `score` of each `page` of `page_links`, within a relative `tolerance` of its true value.
 
     The walker follows a link with probability `damping`, in proportion to its weight. Otherwise,
     and always from a dead end, it jumps to any page. Scores sum to 1.
-
-    Up to scale, the scores solve `x = 1 + damping * P'x`. If one iteration changes no score by
-    more than d, each is within a factor 1 ± d of that solution. The loop stops on this bound rather
-    than after a fixed number of iterations.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    links = stage(links)
-    hubs = find_hot_keys(links, ["source"])
+    links, size = save_and_measure(stage, links)
+    hubs = find_hot_keys(links, ["source"], max_rows=size["count"])
     transitions = stage(_transitions(links, hubs))
-    is_loop, score = F.col("source") == F.col("target"), F.col("score")
-    iterate = [
-        (1 + damping * F.sum(F.col("chance") * score)).alias("score"),
-        F.max(F.when(is_loop, score)).alias("previous"),
-        F.max("leads_on").alias("leads_on"),
-    ]
-    measures = {
-        "total": F.sum(score),
-        "jumping": F.sum(F.when(F.col("leads_on"), (1 - damping) * score).otherwise(score)),
-        "change": F.max(F.abs(score - F.col("previous"))),
-    }
+    iteration, measures = _iteration(damping), _progress(damping)
 
-    scores = transitions.where(is_loop).select("source", F.lit(1 / (1 - damping)).alias("score"))
+    start = {"score": F.lit(1 / (1 - damping)), "change": F.lit(0.0)}
+    scores = transitions.where(F.col("source") == F.col("target")).withColumns(start)
+    best_change = math.inf
     while True:
         for _ in range(_ITERATIONS_PER_CHECKPOINT):
             # Scores spread evenly, one per page; hashing them spares sorting the links each time.
-            lookup = scores.select("source", score).hint("shuffle_hash")
+            lookup = scores.select("source", "score", "change").hint("shuffle_hash")
             flows = join_lookup(transitions, lookup, ["source"], hot_keys=hubs)
-            scores = flows.groupBy(F.col("target").alias("source")).agg(*iterate)
-        scores, sums = save_and_measure(checkpoint, scores, **measures)
+            scores = flows.groupBy(F.col("target").alias("source")).agg(*iteration)
+        scores, progress = save_and_measure(checkpoint, scores, **measures)
+
         # Normalising can double the relative error, hence the factor of a little over two.
-        if not sums["count"] or sums["change"] <= tolerance / (2 + tolerance):
-            total = F.lit(sums["total"]).cast("double")
-            return scores.select(F.col("source").alias("page"), (score / total).alias("score"))
-        # At the solution, as much jumps off as lands. Scaling to that removes the slowest error.
-        scores = scores.withColumn("score", score * (sums["count"] / sums["jumping"]))
+        if not progress["count"] or progress["largest_change"] <= tolerance / (2 + tolerance):
+            share = F.col("score") / F.lit(progress["total"]).cast("double")
+            floor = F.lit((1 - damping) / max(progress["count"], 1))
+            return scores.select("source", F.greatest(share, floor)).toDF("page", "score")
+        # Plain iterations always converge, so leaps are made only while they clearly help.
+        if progress["largest_change"] < damping * best_change:
+            best_change = progress["largest_change"]
+            scores = scores.withColumn("score", _leap(progress, damping))

@@ -65,10 +65,11 @@ def _probe_limits(holdings: DataFrame, sizes: DataFrame, min_share: float) -> Da
     must share a rarer block. The limit is null if the delivery shares too little altogether.
     """
     by_rarity = holdings.groupBy("delivery_id", "holders").agg(F.sum("lines").alias("lines"))
-    this_common = F.sum("lines").over(Window.partitionBy("delivery_id").orderBy(F.desc("holders")))
-    enough = F.col("this_common") / F.col("size") >= min_share
+    # A delivery has one row per distinct number of holders here, however many lines it has.
+    as_common = F.sum("lines").over(Window.partitionBy("delivery_id").orderBy(F.desc("holders")))
+    enough = F.col("as_common") / F.col("size") >= min_share
     return (
-        by_rarity.withColumn("this_common", this_common)
+        by_rarity.withColumn("as_common", as_common)
         .join(sizes, "delivery_id")
         .groupBy("delivery_id", "size")
         .agg(F.max(F.when(enough, F.col("holders"))).alias("probe_limit"))

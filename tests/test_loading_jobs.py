@@ -1,6 +1,7 @@
 """The jobs that keep stored tables current are safe to repeat and to interrupt."""
 
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,21 @@ def test_store_lists_superseded_folders_and_leaves_them_readable(spark, tmp_path
     assert spark.read.parquet(superseded).count() == 3
 
 
+def test_store_gathers_the_small_writes_of_a_day_once_it_is_quiet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.store.MAX_WRITES_PER_PAST_DAY", 2)
+    daily = Table("daily", {"request_date": "date"}, date=lambda: F.col("request_date"))
+    store = Store(spark, str(tmp_path))
+
+    file_counts = []
+    for number, day in enumerate([FIRST, FIRST, FIRST, SECOND]):
+        with store.batch("series", number) as changes:
+            changes.append(daily, table(spark, daily.schema, [(day,)]))
+        file_counts.append(len(store.read(daily).inputFiles()))
+
+    assert file_counts == [1, 2, 3, 2]
+    assert_same_rows(store.read(daily), [(FIRST,)] * 3 + [(SECOND,)])
+
+
 def test_store_refuses_repeats_and_a_second_writer(spark, tmp_path):
     rival = Store(spark, str(tmp_path))
     for number in range(6):
@@ -150,6 +166,15 @@ def test_audit_refuses_a_wrong_schema(spark):
         audit_records(archived.withColumn("status", F.lit("200")))
 
 
+def test_many_copies_of_one_file_all_overlap(spark, as_if_large):
+    contents = [(copy, line(second)) for copy in range(80) for second in range(30)]
+    uploaded = table(spark, schemas.ACCESS_LINES, [(n, *row) for n, row in enumerate(contents)])
+
+    found = overlapping_deliveries(uploaded, table(spark, schemas.LOG_DELIVERIES, []))
+
+    assert_same_rows(found, [(*pair, 30, 30, 30, False) for pair in combinations(range(80), 2)])
+
+
 def test_a_line_in_every_upload_pairs_only_true_overlaps(spark):
     contents = [(n, text) for n in range(3000) for text in (line(), line(n + 1), line(-n - 1))]
     contents += [(5000, text) for text in (line(), line(8), line(path="/a"), line(path="/b"))]

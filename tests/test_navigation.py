@@ -60,12 +60,15 @@ def test_page_rank_is_within_its_tolerance(spark, data_dir):
     assert sum(found.values()) == pytest.approx(1)
 
 
-def test_page_rank_converges_on_a_trap(spark):
-    moves = Counter({("a", "b"): 1, ("b", "a"): 1, ("c", "a"): 1, ("c", "d"): 500})
+@pytest.mark.parametrize("last_link", [("c", "d"), ("d", "c")])
+def test_page_rank_converges_on_a_trap(spark, last_link):
+    moves = Counter({("a", "b"): 1, ("b", "a"): 1, ("c", "a"): 1, last_link: 500})
 
     found = dict(rows(page_rank.page_rank(links(spark, moves))))
 
     assert found == pytest.approx(brute_force.page_rank(list("abcd"), moves), rel=0.001)
+    assert min(found.values()) >= 0.15 / 4
+    assert sum(found.values()) == pytest.approx(1, abs=1e-9)
 
 
 def test_click_depth(spark, data_dir):

@@ -14,15 +14,18 @@ from footfall import schemas
 from footfall.functions import http
 from footfall.sources import outputs
 
-ARCHIVE = {**schemas.REQUEST, "batch": "string"}
+# Records keep whichever of these ids they came with; the other reads as null.
+_IDS = {"record_id": "bigint", "line_id": "bigint"}
+ARCHIVE = {**_IDS, **schemas.REQUEST, "batch": "string"}
 
 
 def add_to_archive(records: DataFrame, archive: str, batch: str) -> None:
     """File records under the dates written in them, however late, as the batch of that name."""
     if not re.fullmatch(r"[A-Za-z0-9._-]+", batch):
         raise ValueError(f"a batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
+    ids = [name for name in _IDS if name in records.columns]
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    rows = records.select(*schemas.REQUEST).hint("rebalance", "request_date")
+    rows = records.select(*ids, *schemas.REQUEST).hint("rebalance", "request_date")
     writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy("request_date", "batch")
     with outputs.writing(archive):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(archive)

@@ -56,6 +56,8 @@ def test_archive_additions_touch_only_their_days_and_can_be_repeated(spark, tmp_
         archive.archive_report(spark, root, "007"),
         [(FIRST, 1, 0, 1, 512), (SECOND, 1, 1, 1, 1024), (THIRD, 0, 1, 1, 0)],
     )
+    ids = archive.read_archive(spark, root).where("batch = 'old'").select("record_id", "line_id")
+    assert_same_rows(ids, [(1, None), (2, None)])
 
 
 def test_path_counts_survive_a_stop_and_ignore_a_repeat(spark, tmp_path):

@@ -159,6 +159,15 @@ def test_exploration_delivers_preview_and_rankings(spark, write_log):
     assert rows(found.busiest_day) == [(date(2021, 3, 11), 3)]
 
 
+def test_exploration_without_known_sizes_has_null_statistics_and_no_bins(spark, write_log):
+    chart = raw_logs.explore_logs(spark, write_log([line(size=None)])).chart_data()
+
+    sizes = objects(chart.where("section LIKE 'size%'"))
+
+    assert [row.section for row in sizes] == ["size_describe"] * 9
+    assert {row.item: row.amount for row in sizes if row.amount is not None} == {"known_sizes": 0}
+
+
 def test_a_rerun_replaces_the_records(spark, write_log, tmp_path):
     output = str(tmp_path / "records")
     counts = raw_logs.convert_logs(spark, write_log([line(), line(), "", "junk"]), output)

@@ -4,6 +4,7 @@ They state the definitions as directly as possible, with no regard for scale. In
 timestamps without a zone, and `t` is the same instant in epoch seconds.
 """
 
+# White space, the Common Log Format line and its time field, in DuckDB's pattern syntax.
 _WHITE = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
 _S, _V = f"[{_WHITE}]", f"[^{_WHITE}]"
 _LAYOUT = (

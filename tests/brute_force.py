@@ -13,6 +13,7 @@ from urllib.parse import unquote_plus
 
 import numpy as np
 
+# The Common Log Format line and its time field, in their plainest, backtracking form.
 _LAYOUT = re.compile(
     r'(\S+)\s+\S+\s+\S+\s+\[([^\]]+)\]\s+"(\S+)\s+(.*?)\s+([^"]+)"\s+([0-9]{3})\s+(\S+)'
 )

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -185,6 +186,15 @@ def test_few_distinct_clients_use_as_many_segments_as_they_can(spark, points):
     assert len({(row.requests, row.segment) for row in found}) == points
 
 
+def test_segments_left_empty_by_k_means_are_refilled(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: [np.zeros(4)] * 5)
+    requests = [request(host=f"h{n}") for n in range(9) for _ in range(n + 1)]
+
+    found = objects(segments.host_segments(records(spark, requests)))
+
+    assert {row.segment for row in found} == set(range(5))
+
+
 def test_a_planted_abuser_is_the_most_unusual_host(spark, as_if_large):
     requests = [
         request(n * 70, host=f"h{h}", path=f"/{n}.html") for h in range(60) for n in range(4)

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.errors import require_positive
+from footfall.scaling.hot_keys import shuffle_partitions
+
+_MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -23,12 +26,19 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first `count` rows of every group, with a `rank` from 1.
 
-    Spark applies the limit on the map side too (up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`), so a huge group never reaches one task.
+    A huge group never reaches one task. Spark applies a small limit on the map side by itself; for
+    a larger one, the leaders of evenly spread parts of each group are found first.
     """
     require_positive("the number of top rows", count)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    def leaders(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    if count > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT)):
+        part = F.pmod(F.hash(*rows.columns), shuffle_partitions(rows.sparkSession))
+        rows = leaders(rows, *by, part)
+    return leaders(rows, *by)
 
 
 def most_frequent(value: str, count: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.scaling import hot_keys, ordering
 from footfall.scaling.ordering import SLICE, Slices
 from footfall.scaling.quantiles import quantile, rank_values
+from footfall.scaling.ranking import top_rows_per_group
 from tests.builders import at, table
 from tests.tables import assert_same_rows, rows
 
@@ -97,6 +98,15 @@ def test_joins_that_salting_would_falsify_are_refused(events):
         hot_keys.join_lookup(events, events, ["key"], "full")
 
 
+def test_long_top_lists_are_found_in_two_steps_with_the_same_result(events, configure):
+    arguments = (events, ["key"], [F.desc("value"), "id"], 25)
+    expected = rows(top_rows_per_group(*arguments))
+
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+
+    assert_same_rows(top_rows_per_group(*arguments), expected)
+
+
 def test_quantiles_match_numpy(spark, as_if_large):
     rng = random.Random(0)
     groups = {size: [rng.randrange(-50, 150) for _ in range(size)] for size in (1, 2, 5, 101, 700)}

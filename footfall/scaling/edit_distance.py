@@ -160,11 +160,11 @@ def nearest_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     )
     members = join_lookup(index, asking.select("block", "crowded").distinct(), ["block"])
 
-    few = members.where(~crowded).select("block", "text", "weight").toDF("block", "target", "pull")
+    few = members.where(~crowded).withColumnsRenamed({"text": "target", "weight": "target_weight"})
     distance = F.levenshtein("text", "target", MAX_DISTANCE)
     offers = (
-        join_lookup(asking.where(~crowded), few, ["block"], max_rows=found["count"])
-        .select("text", "weight", _offer(distance, "pull", "target"))
+        join_lookup(asking.where(~crowded), few.drop("crowded"), ["block"], max_rows=found["count"])
+        .select("text", "weight", _offer(distance, "target_weight", "target"))
         .where(F.col("offer.distance") >= 0)
     )
     if found["crowded"]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 HotKeys = dict[int, int]
 
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
+BROADCAST_BYTES = 128 * 1024**2
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
@@ -21,21 +21,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _share_salts(counts: DataFrame, least_count: float) -> HotKeys:
+    """Share a fixed budget of salts among the heavy keys in proportion to their `count`.
+
+    A key outside the `budget` heaviest is due less than one salt, so it needs no entry.
+    """
+    budget = _SALTS_PER_TASK * shuffle_partitions(counts.sparkSession)
+    heavy = dict(counts.where(F.col("count") >= least_count).orderBy(F.desc("count")).take(budget))
+    total = sum(heavy.values())
+    return {key: math.ceil(budget * count / total) for key, count in heavy.items()}
+
+
 def find_hot_keys(facts: DataFrame, on: Sequence[str], max_rows: float = math.inf) -> HotKeys:
-    """The heaviest keys with about `HOT_KEY_ROWS` rows or more, found by sampling the key columns.
+    """The keys with about `HOT_KEY_ROWS` rows or more, found by sampling the key columns.
 
-    They share a fixed budget of salts in proportion to their rows. The estimate only steers how
-    rows are spread over tasks and never changes a join's result. A caller who knows that there are
-    at most `max_rows` facts may spare the sampling job.
+    The estimate only steers how rows are spread over tasks and never changes a join's result. A
+    caller who knows that there are at most `max_rows` facts may spare the sampling job.
     """
     if max_rows < HOT_KEY_ROWS:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     keys = facts.select(F.xxhash64(*on).alias("key")).sample(fraction=fraction, seed=0)
-    heavy = keys.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    counts = dict(heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    budget, total = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession), sum(counts.values())
-    return {key: math.ceil(budget * count / total) for key, count in counts.items()}
+    return _share_salts(keys.groupBy("key").count(), HOT_KEY_ROWS * fraction)
+
+
+def counted_hot_keys(counts: DataFrame, on: Sequence[str]) -> HotKeys:
+    """Like `find_hot_keys`, from a table that already has the `count` of every key."""
+    return _share_salts(counts.select(F.xxhash64(*on).alias("key"), "count"), HOT_KEY_ROWS)
 
 
 def join_lookup(
@@ -46,28 +58,33 @@ def join_lookup(
     *,
     hot_keys: HotKeys | None = None,
     max_rows: float = math.inf,
+    lookup_bytes: float = math.inf,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `facts`, where one key may hold most rows, to a `lookup` with few rows per key.
 
-    The rows of a hot key are spread by a hash of their content, so they should differ from each
-    other: carry an id, or aggregate first. Only the lookup rows of hot keys are copied, a few times
-    per task in all. Neither side has to be small. `how` is `inner`, `left`, `left_semi` or
-    `left_anti`.
+    The rows of a hot key are spread by a hash of their content, or of the columns in `spread_by`,
+    so they should differ from each other: carry an id, or aggregate first. Only the lookup rows of
+    hot keys are copied, a few times per task in all. Neither side has to be small, but a lookup
+    whose measured `lookup_bytes` are within `BROADCAST_BYTES` is broadcast instead. `how` is
+    `inner`, `left`, `left_semi` or `left_anti`.
 
     This calls `find_hot_keys` unless the caller, typically a loop, brings the `hot_keys` along.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of kind {how!r}")
+    if lookup_bytes < BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(on), how)
     if hot_keys is None:
         hot_keys = find_hot_keys(facts, on, max_rows)
     if not hot_keys:
         return facts.join(lookup, list(on), how)
 
-    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
     hashes = F.lit(list(hot_keys)).cast("array<bigint>")
     is_hot = key.isin(list(hot_keys))
     salts = F.map_from_arrays(hashes, F.lit(list(hot_keys.values())))[key]
-    own_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), salts)).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*(spread_by or facts.columns)), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -28,7 +28,7 @@ def large_data_routes(spark: SparkSession) -> Iterator[None]:
     """Make tiny data take the routes of huge data: many slices, salted keys and no broadcasts."""
     with (
         patch.object(ordering, "ROWS_PER_SLICE", 7),
-        patch.multiple(hot_keys, HOT_KEY_ROWS=4, MAX_HOT_KEYS=20),
+        patch.multiple(hot_keys, HOT_KEY_ROWS=4, BROADCAST_BYTES=0),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         yield

@@ -90,7 +90,25 @@ def test_all_hot_keys_share_one_budget_of_salts(events):
     heaviest, *others = hot_keys.find_hot_keys(events, ["key"]).values()
 
     assert heaviest >= 16
-    assert others == [1] * (hot_keys.MAX_HOT_KEYS - 1)
+    assert others == [1] * 31
+
+
+def test_known_counts_give_the_same_salts_as_a_full_sample(events):
+    counted = hot_keys.counted_hot_keys(events.groupBy("key").count(), ["key"])
+
+    assert list(counted.values()) == list(hot_keys.find_hot_keys(events, ["key"]).values())
+
+
+@pytest.mark.parametrize(("size", "broadcast"), [(99, True), (100, False)])
+def test_a_lookup_is_broadcast_only_below_the_size_limit(
+    events, monkeypatch, capsys, size, broadcast
+):
+    monkeypatch.setattr(hot_keys, "BROADCAST_BYTES", 100)
+    lookup = events.select("key").distinct()
+
+    hot_keys.join_lookup(events, lookup, ["key"], lookup_bytes=size).explain()
+
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
 def test_joins_that_salting_would_falsify_are_refused(events):

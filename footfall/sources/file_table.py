@@ -1,6 +1,5 @@
 """Restoring log files that are kept as rows of a table to a folder that the jobs can read."""
 
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -29,18 +28,13 @@ def _restored_name() -> Column:
     return F.concat(F.lpad(number.cast("string"), _NAME_DIGITS, "0"), extension)
 
 
-def _arrow_location(hadoop_path: str) -> str:
-    """Spell a qualified Hadoop path the way Arrow's file systems expect it."""
-    return re.sub(r"^s3[an]:", "s3:", hadoop_path.removeprefix("file:"))
-
-
 def restore_log_files(files: DataFrame, folder: str) -> None:
     """Write every row of `file_id`, `file_name` and `file_bytes` as a file in a shared folder.
 
     Executors write the files. Each is named after its id, because stored names may repeat or be
     unsafe as paths, and appears only when complete, so retried tasks and watching streams are safe.
     """
-    location = _arrow_location(filesystem.qualified(files.sparkSession, folder))
+    location = filesystem.arrow_location(filesystem.qualified(files.sparkSession, folder))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(location)

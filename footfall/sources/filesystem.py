@@ -1,6 +1,7 @@
 """Small-file access through Hadoop's file systems, so any path that Spark accepts works."""
 
 import posixpath
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def arrow_location(hadoop_path: str) -> str:
+    """Spell a qualified Hadoop path the way Arrow's file systems expect it."""
+    return re.sub(r"^s3[an]:", "s3:", hadoop_path.removeprefix("file:"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = _locate(spark, path)
@@ -34,6 +40,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder in `parent` that goes away when the application ends."""
     filesystem, location = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")

@@ -20,13 +20,17 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def risk_gradient(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
-    """The direction in which each margin raises the non-negative risk, under logistic loss."""
+    """The direction in which each margin raises the non-negative risk, under sigmoid loss.
+
+    That loss is bounded, so a few memorised positives cannot offset the errors on all others.
+    """
     as_positive = positive * prior / positive.sum()
     as_negative = ~positive / (~positive).sum() - as_positive
     chances = sigmoid(margins)
-    if as_negative @ np.logaddexp(0, margins) < 0:
-        return -as_negative * chances
-    return as_negative * chances - as_positive * (1 - chances)
+    steepness = chances * (1 - chances)
+    if as_negative @ chances < 0:
+        return -as_negative * steepness
+    return (as_negative - as_positive) * steepness
 
 
 def fit_weights(

@@ -29,14 +29,15 @@ class Training:
 
     At most `max_positives` confirmed and `max_unlabelled` unlabelled texts, chosen by hash, are
     used whole. Only their matches among at most `max_terms` terms reach the fitting process. A
-    term qualifies if positives hold it more often by `min_evidence` standard errors.
+    term qualifies if positives hold it more often by `min_evidence` standard errors, and
+    `sparsity` scales the penalty on weights.
     """
 
     max_positives: int = 4_000
     max_unlabelled: int = 12_000
     max_terms: int = 2_000
     min_evidence: float = 4.0
-    sparsity: float = 0.1
+    sparsity: float = 0.002
     steps: int = 400
 
 
@@ -73,7 +74,7 @@ def _code_lists(texts: pa.Array, known: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over terms. `<` and `>` in a term mark the start and end of a word."""
+    """A linear model over terms. `<` and `>` in a term mark the start and end of a word."""
 
     weights: dict[str, float]
     bias: float
@@ -151,10 +152,11 @@ def fit_toxicity(
     sample, size = save_and_measure(
         stage, _sample(docs, confirmed, training), positives=F.count_if("positive")
     )
-    if not size["positives"]:
+    positives, unlabelled = size["positives"], size["count"] - size["positives"]
+    terms = _telling_terms(sample, positives, unlabelled, training) if positives else []
+    if not len(terms):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
 
-    terms = _telling_terms(sample, size["positives"], size["count"] - size["positives"], training)
     codes = over_texts(partial(_code_lists, known=terms), pa.list_(pa.int32()), "text")
     matched = sample.select("positive", F.xxhash64("text").alias("order"), codes.alias("codes"))
     # A fixed order makes the floating-point sums, and so the model, repeatable.
@@ -164,7 +166,7 @@ def fit_toxicity(
         pc.list_flatten(table["codes"]).to_numpy(),
         table["positive"].to_numpy(),
         prior,
-        np.full(len(terms), training.sparsity * prior / np.sqrt(size["positives"])),
+        np.full(len(terms), training.sparsity * prior / np.sqrt(positives)),
         training.steps,
     )
     learnt = zip(terms.to_pylist(), weights.tolist())

@@ -57,7 +57,7 @@ def test_without_evidence_every_text_scores_the_prior(spark):
     for known, confirmed in [(docs, docs), (docs, docs.limit(0)), (docs.limit(0), docs)]:
         model = fit_toxicity(known, confirmed, prior=0.1)
 
-        assert scores(spark, model, ["words", None]) == pytest.approx([0.1, 0.1], abs=0.01)
+        assert scores(spark, model, ["words", None]) == pytest.approx([0.1, 0.1])
 
 
 def test_the_corrected_risk_equals_the_fully_labelled_one():
@@ -67,11 +67,12 @@ def test_the_corrected_risk_equals_the_fully_labelled_one():
     slopes = pu_learning.risk_gradient(np.append(margins[:2], margins), positive, prior=0.4)
 
     per_document = slopes[2:] + np.append(slopes[:2], [0, 0, 0])
-    assert per_document == pytest.approx((pu_learning.sigmoid(margins) - truth) / 5)
+    chances = pu_learning.sigmoid(margins)
+    assert per_document == pytest.approx((1 - 2 * truth) * chances * (1 - chances) / 5)
 
 
 def test_a_negative_risk_estimate_is_driven_back_up():
-    memorised = np.array([30.0, -30.0, -30.0])
+    memorised = np.array([9.0, -9.0, -9.0])
 
     slopes = pu_learning.risk_gradient(memorised, np.array([True, False, False]), prior=0.3)
 

@@ -21,6 +21,7 @@ from footfall.llm.words import Words, list_per_text, over_texts
 from footfall.sources.scratch import save_and_measure, stage
 
 AFFIX_LETTERS = (4, 5, 6)
+_SPARE_IDS = 100
 
 
 @dataclass(frozen=True)
@@ -93,13 +94,15 @@ class ToxicityModel:
 
 
 def _lowest_ids(rows: DataFrame, limit: int, purpose: str) -> DataFrame:
-    ids = rows.select("doc_id").where(F.isnotnull("doc_id")).distinct()
-    return ids.orderBy(uniform(F.lit(purpose), "doc_id")).limit(limit)
+    """At most `limit` ids, chosen by hash. Only about twice as many leave their tasks."""
+    ids, draw = rows.select("doc_id").dropna(), uniform(F.lit(purpose), "doc_id")
+    likely = ids.where(draw * ids.count() < 2 * limit + _SPARE_IDS)
+    return likely.distinct().orderBy(draw).limit(limit)
 
 
 def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
     """Distinct texts, either `positive` or unlabelled. Copies of a text give no more evidence."""
-    present = confirmed.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "semi")
+    present = stage(confirmed.select("doc_id").intersect(docs.select("doc_id").distinct()))
     positives = _lowest_ids(present, training.max_positives, "positive")
     unlabelled = _lowest_ids(docs, training.max_unlabelled, "unlabelled")
     chosen = positives.withColumn("positive", F.lit(True)).union(
@@ -153,7 +156,8 @@ def fit_toxicity(
         stage, _sample(docs, confirmed, training), positives=F.count_if("positive")
     )
     positives, unlabelled = size["positives"], size["count"] - size["positives"]
-    terms = _telling_terms(sample, positives, unlabelled, training) if positives else []
+    comparable = positives and unlabelled
+    terms = _telling_terms(sample, positives, unlabelled, training) if comparable else []
     if not len(terms):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
 

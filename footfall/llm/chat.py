@@ -83,8 +83,10 @@ def _conversations(turns: DataFrame, template: ChatTemplate, trained_role: str)
         )
 
     order = [F.isnull("turn"), "turn", role.alias("role"), text.alias("text")]
-    in_order = F.sort_array(F.collect_list(F.struct(*order, opening.alias("opening"))))
-    return turns.groupBy("conv_id").agg(F.transform(in_order, written).alias("turns"))
+    turn, is_loose = F.struct(*order, opening.alias("opening")), F.isnull("conv_id")
+    grouped = turns.where(~is_loose).groupBy("conv_id").agg(F.collect_list(turn).alias("turns"))
+    every = grouped.union(turns.where(is_loose).select("conv_id", F.array(turn)))
+    return every.withColumn("turns", F.transform(F.sort_array("turns"), written))
 
 
 def _in_blocks(conversations: DataFrame) -> DataFrame:
@@ -116,8 +118,8 @@ def expand_prefixes(
     empty loss span, so that no turn is lost.
 
     Turns go by `turn`, nulls last, then by role and text. Null roles and texts are empty, repeated
-    rows are repeated turns, and rows without a `conv_id` form one conversation. Other columns are
-    ignored. Since its last example holds all of it, a conversation must fit in one row.
+    rows are repeated turns, and a row without a `conv_id` is a conversation of its own. Other
+    columns are ignored. Since its last example holds all of it, a conversation must fit in one row.
     """
     every, end = F.col("turns"), F.col("n_turns")
 
@@ -157,7 +159,8 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
 
     Per `conv_id`: `n_turns` and `turns_sha256` (of role, line feed, text and line feed per turn)
     from the example that holds every turn; `loss_chars` and `loss_sha256` of all trainable text,
-    unescaped and in order; and the `formatted_chars` of all examples.
+    unescaped and in order; and the `formatted_chars` of all examples. Examples without a `conv_id`
+    have nothing to be held against and are left out.
     """
     start = F.col("loss_start")
     loss = F.substr("text", (start + 1).cast("int"), (F.col("loss_end") - start).cast("int"))
@@ -165,7 +168,8 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     reduced = F.struct("conv_id", "n_turns", "parsed", "digest", "loss", "chars")
     losses = F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"]
     return (
-        examples.withColumn("turns", F.when(F.col("is_whole"), template.parse(F.col("text"))))
+        examples.where(F.isnotnull("conv_id"))
+        .withColumn("turns", F.when(F.col("is_whole"), template.parse(F.col("text"))))
         .withColumn("loss", template.unescape(loss))
         .withColumn("digest", F.sha2(F.concat(F.array_join(lines, "\n"), F.lit("\n")), 256))
         .withColumns({"parsed": F.array_size("turns").cast("bigint"), "chars": F.length("text")})

@@ -81,14 +81,20 @@ def test_odd_turns_survive(spark):
         (2, 0, None, None),
         (3, 0, "assistant", None),
         (3, 1, "assistant", "long " * 300_000),
-        (None, 0, "user", ""),
-        (None, None, None, None),
+        (4, 0, "user", ""),
+        (4, None, None, None),
     ]
 
     assert_round_trip(spark, turns)
     assert_round_trip(spark, [])
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    turns = table(spark, TURNS, [(None, 0, "user", "a"), *[(None, 1, "assistant", "b")] * 2])
+
+    assert_same_rows(expand_prefixes(turns).select("text"), [("<|assistant|>\nb</s>\n",)] * 2)
+
+
 def test_a_long_conversation_is_expanded_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(chat, "EXAMPLES_PER_BLOCK", 4)
     turns = [(1, n, ("user", "assistant")[n % 2], f"t{n}") for n in range(101)]

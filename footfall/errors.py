@@ -13,6 +13,10 @@ class SchemaError(FootfallError, ValueError):
     """A table lacks a required column or holds it in another type."""
 
 
+class InputError(FootfallError, OSError):
+    """An input file could not be read."""
+
+
 class OutputError(FootfallError, OSError):
     """An output could not be written, or writing it would destroy other data."""
 

@@ -62,8 +62,5 @@ def reconcile(lines: DataFrame, deliveries: DataFrame, output: str) -> DataFrame
 def load_with_quarantine(lines: DataFrame, deliveries: DataFrame, output: str) -> DataFrame:
     """Store valid and malformed lines apart, replacing an earlier load, and `reconcile` them."""
     judged = parsing.for_storage(parsing.parse_access_log(lines)).select(*_STORED)
-    with outputs.writing(output):
-        outputs.require_replaceable(lines.sparkSession, output, judged.columns)
-        writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("outcome").parquet(output)
+    outputs.publish_table(judged, output, divide_by=["outcome"])
     return reconcile(lines, deliveries, output)

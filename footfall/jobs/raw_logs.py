@@ -11,7 +11,7 @@ from footfall.operators import parsing, traffic
 from footfall.operators.sizes import SizeDistribution
 from footfall.operators.summary import NO_RECORDS, report_rows, traffic_summary
 from footfall.sources import outputs
-from footfall.sources.log_files import LATIN_1, POSITION, UTF_8, Paths, read_log
+from footfall.sources.log_files import LATIN_1, POSITION, UTF_8, Paths, path_list, read_log
 from footfall.sources.scratch import save_and_measure, stage
 
 _JOB_REPORTS = ("lines", "top_get_paths", "top_days", "status_counts", "size_bytes")
@@ -22,8 +22,10 @@ def convert_logs(
 ) -> dict[str, int]:
     """Publish the valid lines of log files as a record table, replacing earlier output.
 
-    Returns the numbers of `valid`, `malformed` and `blank` lines, counted during the write.
+    Returns the numbers of `valid`, `malformed` and `blank` lines, counted during the write. A run
+    that fails leaves the earlier table as it was.
     """
+    outputs.require_apart(spark, output, path_list(inputs))
     counts = Observation()
     parsed = parsing.parse_access_log(read_log(spark, inputs, encoding)).observe(
         counts, *(count.alias(name) for name, count in parsing.outcome_counts().items())
@@ -56,9 +58,11 @@ def publish_summary(
     `NoValidRecordsError` and writes nothing.
     """
     require_positive("top_n", top_n)
+    outputs.require_apart(spark, output, path_list(inputs))
     lines = read_log(spark, inputs, encoding, with_position=True)
     judged = parsing.non_blank(parsing.parse_access_log(lines))
-    (summary,) = traffic_summary(judged, top_n=top_n, position=POSITION).collect()
+    with outputs.writing(output):
+        (summary,) = traffic_summary(judged, top_n=top_n, position=POSITION).collect()
     if not summary.total_records:
         raise NoValidRecordsError(NO_RECORDS)
     document = outputs.summary_document(summary)
@@ -114,6 +118,8 @@ def explore_logs(
         stage,
         parsing.non_blank(parsing.parse_access_log(lines)).drop("line", "reason", "bad_text"),
         valid=counts[parsing.VALID],
+        malformed=counts[parsing.MALFORMED],
+        successful=F.count_if(http.is_success()),
     )
     if not found["valid"]:
         raise NoValidRecordsError(NO_RECORDS)
@@ -121,10 +127,9 @@ def explore_logs(
     records = parsing.valid_records(parsed)
     sizes = SizeDistribution(records)
     return Exploration(
-        overview=parsed.agg(
-            counts[parsing.VALID].alias("valid"),
-            counts[parsing.MALFORMED].alias("malformed"),
-            (F.count_if(http.is_success()) / counts[parsing.VALID]).alias("success_share"),
+        overview=spark.range(1, numPartitions=1).select(
+            *(F.lit(found[name]).cast("bigint").alias(name) for name in ("valid", "malformed")),
+            F.lit(found["successful"] / found["valid"]).alias("success_share"),
         ),
         preview=parsing.preview_records(records, POSITION).drop(*POSITION),
         top_get_paths=traffic.top_get_paths(records, top_n),

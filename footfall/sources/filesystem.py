@@ -1,20 +1,40 @@
-"""Small-file access through Hadoop's file systems, so any path that Spark accepts works."""
+"""Access to files and folders through Hadoop, so any path that Spark accepts works."""
 
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from footfall.errors import OutputError
 
+DRAFT = "_draft-"
+REPLACED = "_replaced-"
+# The names that Spark, Hadoop and this library give to markers, checksums and unfinished work.
+BOOKKEEPING = re.compile(
+    rf"_SUCCESS|_temporary|\.spark-staging-.*|\..+\.crc|.+\._COPYING_|({DRAFT}|{REPLACED})\w{{32}}.*"
+)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _beside(path: str, prefix: str) -> str:
+    folder, name = posixpath.split(path)
+    # Spark takes any name with an equals sign for a partition, even a hidden one.
+    return posixpath.join(folder, f"{prefix}{uuid.uuid4().hex}-{name.replace('=', '-')}")
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> bool:
+    filesystem, location = _locate(spark, source)
+    return filesystem.rename(location, _locate(spark, target)[1])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     filesystem, location = _locate(spark, path)
@@ -26,6 +46,11 @@ def arrow_location(hadoop_path: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", hadoop_path.removeprefix("file:"))
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just one path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = _locate(spark, path)
@@ -40,6 +65,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The qualified paths that match a glob, fetched from the JVM only as they are needed."""
+    filesystem, location = _locate(spark, pattern)
+    return (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+
+
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of a file, or of every file below a folder that is not `BOOKKEEPING`."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    if status.isFile():
+        yield status.getPath().toUri().toString(), status.getLen()
+        return
+    for name in list_names(spark, path):
+        if not BOOKKEEPING.fullmatch(name):
+            yield from files_under(spark, f"{path}/{name}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, folder)
@@ -65,20 +108,46 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its parent folders and replacing earlier content."""
+    """Write a new, small UTF-8 file, creating its parent folders."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A draft path that takes the place of `path` if the block succeeds, and is removed if not.
+
+    What was there before is never deleted. It moves to a `REPLACED` name in the same folder.
+    """
+    path = qualified(spark, path)
+    draft, earlier = _beside(path, DRAFT), _beside(path, REPLACED)
+    filesystem, location = _locate(spark, draft)
+    try:
+        yield draft
+        replaces = exists(spark, path)
+        if replaces and not _rename(spark, path, earlier):
+            raise OutputError(f"could not move {path} aside")
+        if not _rename(spark, draft, path):
+            if replaces:
+                _rename(spark, earlier, path)
+            raise OutputError(f"could not put the new {path} in place")
+    finally:
+        filesystem.delete(location, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new small file that readers see either whole or not at all."""
-    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    filesystem, source = _locate(spark, draft)
-    _, target = _locate(spark, path)
-    if filesystem.exists(target) or not filesystem.rename(source, target):
+    """Create a small file, in a new folder of its own, so that one of several rivals succeeds.
+
+    Renaming a file overwrites its target on some file systems, but renaming a folder never
+    replaces one that holds something. A marker in the folder tells whose rename took effect.
+    """
+    folder, name = posixpath.split(path)
+    draft, marker = _beside(folder, DRAFT), f"_by-{uuid.uuid4().hex}"
+    write_text(spark, f"{draft}/{name}", text)
+    write_text(spark, f"{draft}/{marker}", "")
+    if not (_rename(spark, draft, folder) and exists(spark, f"{folder}/{marker}")):
         raise OutputError(f"could not create {path}; is another job writing there?")

@@ -1,9 +1,12 @@
 """The published outputs: the Parquet record table and the JSON summary."""
 
+import glob
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,42 +14,64 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.errors import OutputError
+from footfall.errors import InputError, OutputError
 from footfall.sources import filesystem
 
 # The summary document nests no deeper than /top_get_paths/0/1.
 _DOCUMENT_DEPTH = 3
-# What Spark leaves beside the data of a finished or interrupted write.
-_BOOKKEEPING = re.compile(r"_SUCCESS$|_temporary$|\.spark-staging-|\..+\.crc$")
+# How Spark's errors name a file that a task could not read.
+_UNREADABLE = re.compile(r"error while reading file (\w+:/\S+)\.\s")
 
 
 @contextmanager
 def writing(path: str) -> Iterator[None]:
-    """Report any failure of the enclosed write as an `OutputError` that names the path."""
+    """Report a failure of the enclosed job as an error that names the input or output at fault."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
+        if unreadable := _UNREADABLE.search(str(error)):
+            raise InputError(f"could not read {unreadable[1]}") from error
         raise OutputError(f"could not write {path}") from error
 
 
-def require_replaceable(spark: SparkSession, path: str, columns: Collection[str]) -> None:
-    """Refuse to replace anything but an empty folder or a Parquet table with the same columns.
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an output that is, holds or lies under an input, or that an input's glob would match.
 
-    Spark empties a folder that it overwrites, so a mistyped path could cost the logs themselves.
+    It would destroy the input, or be read as part of it by the next run.
     """
-    names = [name for name in filesystem.list_names(spark, path) if not _BOOKKEEPING.match(name)]
+    target = filesystem.qualified(spark, output).split("/")
+    for pattern in inputs:
+        sources = map(glob.escape, filesystem.matching(spark, pattern))
+        for source in chain([filesystem.qualified(spark, pattern)], sources):
+            if all(map(fnmatchcase, filter(None, target), filter(None, source.split("/")))):
+                raise OutputError(f"refusing to write {output}, which overlaps the input {pattern}")
+
+
+def _require_replaceable(spark: SparkSession, path: str, columns: Collection[str]) -> None:
+    listed = filesystem.list_names(spark, path)
+    names = [name for name in listed if not filesystem.BOOKKEEPING.fullmatch(name)]
     partitions = tuple(f"{column}=" for column in columns)
     parquet_only = all(name.endswith(".parquet") or name.startswith(partitions) for name in names)
     if names and not (parquet_only and set(spark.read.parquet(path).columns) == set(columns)):
         raise OutputError(f"refusing to replace {path}, which holds more than an earlier output")
 
 
+def publish_table(rows: DataFrame, path: str, divide_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table beside `path`, and put it in place only once it is complete.
+
+    It may replace only an empty folder or a table with the same columns, so a mistyped path cannot
+    displace other data.
+    """
+    with writing(path):
+        _require_replaceable(rows.sparkSession, path, rows.columns)
+        with filesystem.replacing(rows.sparkSession, path) as draft:
+            rows.write.parquet(draft, partitionBy=list(divide_by))
+
+
 def write_records(records: DataFrame, path: str) -> None:
     """Publish records as Parquet with the `PUBLISHED_RECORDS` columns, replacing earlier output."""
     published = records.withColumnRenamed("ts", "timestamp").select(*schemas.PUBLISHED_RECORDS)
-    with writing(path):
-        require_replaceable(records.sparkSession, path, published.columns)
-        published.write.mode("overwrite").parquet(path)
+    publish_table(published, path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +93,10 @@ def summary_document(summary: Row) -> dict:
 
 def write_summary(spark: SparkSession, document: dict, path: str) -> None:
     """Publish a summary as one indented UTF-8 JSON file, creating its folders and keeping nulls."""
-    with writing(path):
-        filesystem.write_text(spark, path, json.dumps(document, indent=2) + "\n")
+    if any(filesystem.matching(spark, f"{filesystem.literal(path)}/*")):
+        raise OutputError(f"refusing to replace the folder {path} by a summary")
+    with writing(path), filesystem.replacing(spark, path) as draft:
+        filesystem.write_text(spark, draft, json.dumps(document, indent=2) + "\n")
 
 
 def read_summary_values(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The jobs that go from raw files to reports and published outputs."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import date
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from footfall.errors import NoValidRecordsError, OutputError
+from footfall.errors import InputError, NoValidRecordsError, OutputError
 from footfall.jobs import raw_logs
 from footfall.plans import files, loads
 from footfall.sources.outputs import read_records, read_summary_values
@@ -196,13 +197,14 @@ def test_without_valid_lines_only_the_main_job_succeeds(spark, write_log, tmp_pa
 @pytest.mark.parametrize("job", [raw_logs.run_log_job, raw_logs.publish_summary])
 def test_failures_reach_the_caller(spark, write_log, tmp_path, job):
     logs, output = write_log([line()]), tmp_path / "out"
+    (tmp_path / "notes.txt").touch()
 
     with pytest.raises(ValueError, match="top_n"):
         job(spark, logs, str(output), top_n=0)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         job(spark, tmp_path / "absent", str(output))
     with pytest.raises(OutputError, match="could not write"):
-        job(spark, logs, str(logs / "access.log" / "below-a-file"))
+        job(spark, logs, str(tmp_path / "notes.txt" / "below-a-file"))
     assert not output.exists()
 
 
@@ -214,3 +216,27 @@ def test_an_output_never_replaces_other_data(spark, write_log, tmp_path):
         with pytest.raises(OutputError, match="refusing"):
             raw_logs.convert_logs(spark, logs, str(output))
     assert (logs / "access.log").read_text() == line()
+
+
+@pytest.mark.parametrize("job", [raw_logs.convert_logs, raw_logs.publish_summary])
+def test_an_output_never_overlaps_an_input(spark, write_log, tmp_path, job):
+    logs = write_log([line()])
+    overlaps = [(logs, "access.log"), (logs, "reports/out"), (logs / "*", "out"), (logs, "..")]
+
+    for inputs, output in overlaps:
+        with pytest.raises(OutputError, match="overlaps"):
+            job(spark, inputs, str(logs / output))
+    assert [file.read_text() for file in logs.iterdir()] == [line()]
+
+
+@pytest.mark.parametrize("name", ["cut.log.gz", "_cut.log.gz"])
+def test_a_truncated_input_is_named_and_leaves_the_earlier_table(spark, write_log, tmp_path, name):
+    logs, output = write_log([line()]), str(tmp_path / "records")
+    raw_logs.convert_logs(spark, logs, output)
+    (logs / name).write_bytes(gzip.compress("\n".join(map(line, range(999))).encode())[:500])
+
+    with pytest.raises(InputError, match=f"could not read .*/{name}"):
+        raw_logs.convert_logs(spark, logs, output)
+
+    assert read_records(spark, output).count() == 1
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["logs", "records"]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
-from footfall.sources.scratch import stage
+from footfall.sources import hidden_files
+from footfall.sources.scratch import save_and_measure, stage
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -26,6 +27,8 @@ POSITION = ("file", "split_start", "sequence")
 LARGE_GZIP_BYTES = 4 * 1024**2
 BYTES_PER_BATCH = 64 * 1024**3
 _TASKS_PER_CORE = 4
+# Spark's increasing ids hold the task above this many bits of row number.
+_SEQUENCE_BITS = 33
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -52,8 +55,12 @@ def _task_share(scan: DataFrame) -> int:
     return total // (_TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism)
 
 
-def _lines(text: DataFrame, encoding: str, gzip_limit: int, *extra: Column) -> DataFrame:
-    """Decode a text scan, handing the lines of large gzip files out to all tasks.
+def _spread(lines: DataFrame) -> DataFrame:
+    return lines.repartition(shuffle_partitions(lines.sparkSession), F.rand(seed=0))
+
+
+def _lines(text: DataFrame, gzip_limit: int, *extra: Column) -> DataFrame:
+    """The `file` and `value` of a text scan, the lines of large gzip files spread over all tasks.
 
     One task must inflate a gzip file, but parsing costs far more and need not stay there. The two
     filters select files before any is opened, so each file is still read once.
@@ -62,9 +69,10 @@ def _lines(text: DataFrame, encoding: str, gzip_limit: int, *extra: Column) -> D
     large_gzip = file["file_name"].endswith(".gz") & (file["file_size"] > gzip_limit)
     columns = [file["file_path"].alias("file"), *extra, "value"]
     lines, large = text.where(~large_gzip).select(*columns), text.where(large_gzip).select(*columns)
-    if large.isStreaming or not large.isEmpty():
-        tasks = shuffle_partitions(text.sparkSession)
-        lines = lines.union(large.repartition(tasks, F.rand(seed=0)))
+    return lines.union(_spread(large)) if large.isStreaming or not large.isEmpty() else lines
+
+
+def _decode(lines: DataFrame, encoding: str) -> DataFrame:
     return lines.withColumn("line", _decoded(encoding)).drop("value")
 
 
@@ -73,35 +81,44 @@ def read_log(
 ) -> DataFrame:
     """Read files, folders or globs into rows of `file` and `line`; a missing path is an error.
 
-    With `with_position`, the rows have all `POSITION` columns.
+    Files are read whatever they are called. Only markers, checksums and drafts that are not asked
+    for by name are left out. With `with_position`, the rows have all `POSITION` columns.
     """
-    text = spark.read.text(path_list(paths), recursiveFileLookup=True)
+    patterns = path_list(paths)
+    text = spark.read.text(patterns, recursiveFileLookup=True)
     position = [
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("sequence"),
     ]
-    # Many gzip files of similar size keep a cluster busy by themselves and need no shuffle.
-    gzip_limit = max(LARGE_GZIP_BYTES, _task_share(text))
-    return _lines(text, encoding, gzip_limit, *(position if with_position else []))
+    # Many unsplittable files of similar size keep a cluster busy by themselves and need no shuffle.
+    limit = max(LARGE_GZIP_BYTES, _task_share(text))
+    lines = _lines(text, limit, *(position if with_position else []))
+    if hidden := hidden_files.passed_over(text, patterns):
+        more = hidden_files.stream_lines(spark, sorted(hidden)).withColumn("split_start", F.lit(0))
+        more = more.select(*lines.columns)
+        lines = lines.union(_spread(more) if max(hidden.values()) > limit else more)
+    return _decode(lines, encoding)
 
 
 def read_numbered_log(spark: SparkSession, paths: Paths, encoding: str = LATIN_1) -> DataFrame:
     """Read logs into rows of `file`, `line_no` (from 1 in each file) and `line`.
 
-    A file's splits are read in parallel and nothing is sorted: each split is counted, and its
-    lines are shifted by the counts of the splits before it. The scan is staged first because two
-    scans of the same files need not be split alike.
+    A file's splits are read in parallel. Each split is counted, and its lines are shifted by the
+    counts of the splits before it. The shifts take a few bytes per split and are broadcast, so up
+    to several million splits no line is shuffled. The scan is staged first because two scans of the
+    same files need not be split alike.
     """
-    lines = stage(read_log(spark, paths, encoding, with_position=True))
-    splits = lines.groupBy("file", "split_start").agg(
+    task = F.shiftright("sequence", _SEQUENCE_BITS)
+    split = {"split_key": F.xxhash64("file", "split_start"), "task": task}
+    lines = stage(read_log(spark, paths, encoding, with_position=True)).withColumns(split)
+    splits = lines.groupBy("file", "split_start", *split).agg(
         F.count("*").alias("lines"), F.max("sequence").alias("last_sequence")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start", "task"))
     shift = (last_line_no - F.col("last_sequence")).alias("shift")
-    shifts = splits.select("file", "split_start", shift)
-    return join_lookup(lines, shifts, ["file", "split_start"]).select(
-        "file", (F.col("sequence") + F.col("shift")).alias("line_no"), "line"
-    )
+    shifts, size = save_and_measure(stage, splits.select(*split, shift))
+    shifted = join_lookup(lines, shifts, list(split), lookup_bytes=24 * size["count"])
+    return shifted.select("file", (F.col("sequence") + F.col("shift")).alias("line_no"), "line")
 
 
 def arriving_files(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
@@ -117,4 +134,4 @@ def watch_log_folder(
 ) -> DataFrame:
     """Stream the `file` and `line` of every log file that is moved, complete, into a folder."""
     text = arriving_files(spark, batch_bytes).text(folder, recursiveFileLookup=True)
-    return _lines(text, encoding, LARGE_GZIP_BYTES)
+    return _decode(_lines(text, LARGE_GZIP_BYTES), encoding)

@@ -91,3 +91,33 @@ def test_bad_requests_are_refused(spark, tmp_path):
         read_log(spark, tmp_path, "utf-16")
     with pytest.raises(ValueError, match="at least one"):
         read_log(spark, [])
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_files_are_read_whatever_they_are_called(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(log_files, "LARGE_GZIP_BYTES", limit)
+    body = b"\xef\xbb\xbfa\r\xe9\r\n\nd"
+    logs = ["x.log", "_y.log", ".z 1.log.gz", "_old/a.log", "b/c/_metadata", "_k=v/_w", "_k=v/v"]
+    bookkeeping = ["_SUCCESS", "_temporary/0/a.log", f"_draft-{'0' * 32}", ".gone.log.crc"]
+    for name in logs + bookkeeping:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
+    numbered = list(enumerate(["a", "é", "", "d"], 1))
+    asked = {"": logs, "_y.log": ["_y.log"], "*.log": logs[:2], "_old": ["_old/a.log"]}
+
+    for paths, names in asked.items():
+        found = read_numbered_log(spark, tmp_path / paths)
+
+        uris = [f"file:{tmp_path / name}".replace(" ", "%20") for name in names]
+        assert_same_rows(found, [(uri, *row) for uri in uris for row in numbered])
+
+
+def test_numbering_shuffles_no_line(spark, tmp_path, configure, capsys):
+    (tmp_path / "a.log").write_text("line\n" * 500)
+    configure("spark.sql.files.maxPartitionBytes", "257")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    read_log(spark, tmp_path, with_position=True).explain()
+    read_numbered_log(spark, tmp_path).explain()
+
+    assert " Exchange" not in capsys.readouterr().out

@@ -17,10 +17,10 @@ from footfall.plans.catalog import named_queries
 from footfall.session import build_session
 from footfall.sources import log_files, tables
 from footfall.sources.log_files import LATIN_1, UTF_8
+from footfall.sources.scratch import checkpoint, save_and_measure
 from footfall.streaming import ingest, metrics, recoveries, sessions
-from footfall.streaming.feed import read_feed, with_resend_limit
+from footfall.streaming.feed import read_feed
 
-_REPORT_ROWS = 10_000
 _FEED_JOBS = {
     "ingest": ingest.start_feed_ingest,
     "running-summary": metrics.start_running_summary,
@@ -32,8 +32,10 @@ _FEED_JOBS = {
 }
 
 
-def _show(table: DataFrame, rows: int = _REPORT_ROWS) -> None:
-    table.show(rows, truncate=False)
+def _show(report: DataFrame) -> None:
+    """Print every row of a report, which is bounded by a top N, the calendar or the statuses."""
+    rows, size = save_and_measure(checkpoint, report)
+    rows.show(size["count"], truncate=False)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -44,15 +46,9 @@ def _uploads(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
     return tables.access_lines(spark, args.data), tables.log_deliveries(spark, args.data)
 
 
-def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    feed = read_feed(spark, args.folder)
-    return with_resend_limit(feed, args.resend_limit) if args.resend_limit else feed
-
-
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Store the parsed records of log files and print the standard reports."""
-    reports = raw_logs.run_log_job(spark, args.logs, args.output, args.top, args.encoding)
-    _show(reports, _REPORT_ROWS + args.top)
+    _show(raw_logs.run_log_job(spark, args.logs, args.output, args.top, args.encoding))
 
 
 def _summary(spark: SparkSession, args: Namespace) -> None:
@@ -110,12 +106,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the live feed that lands in a folder."""
-    _FEED_JOBS[args.job](_feed(spark, args), args.output, args.every).awaitTermination()
+    _FEED_JOBS[args.job](read_feed(spark, args.folder), args.output, args.every).awaitTermination()
 
 
 def _follow_404s(spark: SparkSession, args: Namespace) -> None:
     """Keep the list of paths that fail in the live feed but worked in the archive."""
-    feed, records = _feed(spark, args), tables.access_records(spark, args.data)
+    feed, records = read_feed(spark, args.folder), tables.access_records(spark, args.data)
     query = metrics.start_newly_broken_paths(feed, args.output, args.every, archive=records)
     query.awaitTermination()
 
@@ -126,7 +122,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result, args.rows)
+        result.show(args.rows, truncate=False)
 
 
 def _positive(text: str) -> int:
@@ -146,7 +142,6 @@ _ARGUMENTS = {
     "--top": {"type": _positive, "default": 10, "help": "how many paths to rank (default 10)"},
     "--encoding": {"choices": [UTF_8, LATIN_1], "help": "default %(default)s"},
     "--every": {"help": "keep running at an interval like '1 minute' instead of catching up once"},
-    "--resend-limit": {"help": "forget message ids after a time like '7 days' (default never)"},
     "--save": {"help": "a new folder to store the whole result in, as Parquet"},
     "--rows": {"type": _positive, "default": 50, "help": "how many rows to print (default 50)"},
 }
@@ -172,8 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "data --output")
     add("sync", _sync, "data --output")
     add("watch", _watch, "folder --output --every --encoding", LATIN_1)
-    add("follow", _follow, "job folder --output --every --resend-limit")
-    add("follow-404s", _follow_404s, "folder data --output --every --resend-limit")
+    add("follow", _follow, "job folder --output --every")
+    add("follow-404s", _follow_404s, "folder data --output --every")
     add("query", _query, "name data --save --rows")
     commands.add_parser("list", help="List the named queries.")
     return parser

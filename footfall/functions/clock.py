@@ -24,6 +24,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC date and hour of an instant as text, like `2024-03-12T07`."""
+    hour = F.lpad(hour_of_day(period_number(ts, HOUR)).cast("string"), 2, "0")
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), hour)
+
+
 def shifted(ts: Column | str, seconds: Column | int) -> Column:
     """An instant moved by a number of seconds."""
     return F.timestamp_seconds(F.unix_seconds(ts) + seconds)

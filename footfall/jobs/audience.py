@@ -21,7 +21,7 @@ def merge_host_sketches(records: DataFrame, root: str) -> None:
         .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
     with store.batch("merge", store.version) as changes:
-        changes.replace(HOST_SKETCHES, store.days(HOST_SKETCHES), merged)
+        changes.replace(HOST_SKETCHES, store.periods(HOST_SKETCHES), merged)
 
 
 def rolling_audience(

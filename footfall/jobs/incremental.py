@@ -5,6 +5,8 @@ trace and the next one takes over its work. Records are divided by the day of th
 appends to the table and rewrites only the days that hold a superseded version.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ LOADED = Table("loaded_deliveries", schemas.LOG_DELIVERIES)
 RECORDS = Table(
     "records",
     {"line_id": "bigint", "delivery_id": "bigint", "delivered_at": "timestamp", **schemas.REQUEST},
-    date=lambda: clock.utc_date("delivered_at"),
+    period=lambda: clock.utc_date("delivered_at"),
 )
 
 
@@ -54,12 +56,14 @@ def load_new_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> i
         return 0
 
     swaps = stage(_swaps(loaded, new))
-    admitted = join_lookup(lines, swaps.select("incoming.*"), ["delivery_id"])
+    # There is at most one swap of two numbers for each new delivery.
+    lookup = partial(join_lookup, on=["delivery_id"], lookup_bytes=16 * found["count"])
+    admitted = lookup(lines, swaps.select("incoming.*"))
     rows = parse_records(admitted).select(*RECORDS.schema)
     retired = swaps.select("outgoing.*").dropna()
-    days = store.days_touched(RECORDS, retired)
+    days = store.periods_touched(RECORDS, retired)
     if days:
-        kept = join_lookup(store.read(RECORDS, days), retired, ["delivery_id"], "left_anti")
+        kept = lookup(store.read(RECORDS, days), retired, how="left_anti")
         rows = rows.unionByName(kept)
     with store.batch("run", store.version) as changes:
         changes.replace(RECORDS, days, rows)

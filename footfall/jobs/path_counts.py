@@ -18,7 +18,7 @@ PATH_COUNTS = Table(
         "inserted_by": "string",
         "updated_by": "string",
     },
-    date=lambda: F.col("request_date"),
+    period=lambda: F.col("request_date"),
 )
 
 
@@ -35,7 +35,7 @@ def merge_path_counts(records: DataFrame, root: str, batch: str) -> bool:
         .groupBy("request_date", "path")
         .agg(http.request_count(), F.max("ts").alias("last_ts"))
     )
-    days = store.days_touched(PATH_COUNTS, new)
+    days = store.periods_touched(PATH_COUNTS, new)
     touched = F.bool_or(F.col("updated_by").isNull())
     merged = (
         store.read(PATH_COUNTS, days)

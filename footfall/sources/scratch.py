@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,13 +36,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once, for several readers, and cut its lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, divide_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once, as Parquet, and cut its lineage.
 
     Unlike a checkpoint, a staged table lets each reader pay only for its columns and tells the
@@ -50,7 +60,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(divide_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

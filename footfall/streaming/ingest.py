@@ -1,7 +1,6 @@
 """Loading streams of lines into a record table and a quarantine, exactly once.
 
-Both outputs are partitions of one Parquet table, `outcome=valid` and `outcome=malformed`. Spark's
-file sink commits each batch to both at once, and readers of the table see committed files only.
+Each batch is committed to both outputs at once, and readers see committed files only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,47 +8,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
-from footfall.functions import http
+from footfall.functions import clock, http
 from footfall.operators import parsing
+from footfall.sources.store import Batch, Store, Table
 from footfall.streaming import runner
-from footfall.streaming.feed import each_once
 
-_JUDGED = {**schemas.REQUEST, "line": "string", "reason": "string", "outcome": "string"}
-FILE_LINES = {"file": "string", **_JUDGED}
-FEED_LINES = {**schemas.LIVE_LINES, **_JUDGED}
+_FILE_LINES = {
+    "file": "string",
+    **schemas.REQUEST,
+    "line": "string",
+    "reason": "string",
+    "outcome": "string",
+}
+FEED_RECORDS = Table(
+    "records",
+    {"message_id": "bigint", "server_name": "string", "shipped_at": "timestamp", **schemas.REQUEST},
+    period=lambda: F.col("request_date"),
+)
+FEED_QUARANTINE = Table(
+    "quarantine",
+    {**schemas.LIVE_LINES, "reason": "string"},
+    period=lambda: clock.utc_date("shipped_at"),
+)
 
 
-def _start(rows: DataFrame, output: str, divide_by: list[str], every: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").partitionBy(*divide_by)
-    return runner.start(rows.sparkSession, writer.option("path", f"{output}/lines"), output, every)
+def start_feed_ingest(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Load each message of the feed once, into `FEED_RECORDS` or `FEED_QUARANTINE`."""
 
+    def update(new: DataFrame, store: Store, changes: Batch) -> None:
+        changes.append(FEED_RECORDS, parsing.valid_records(new))
+        changes.append(FEED_QUARANTINE, parsing.malformed_lines(new))
 
-def start_folder_ingest(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Load the lines of `watch_log_folder`, each file once."""
-    judged = parsing.for_storage(parsing.parse_access_log(lines))
-    return _start(judged.select(*FILE_LINES), output, ["outcome"], every)
+    judged = parsing.for_storage(parsing.parse_access_log(feed))
+    columns = ["server_name", *schemas.REQUEST, "line", "reason", "outcome"]
+    return runner.maintain(judged, columns, output, update, every)
 
 
-def start_feed_ingest(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Load each message of the feed once, dividing the records by `request_date`."""
-    judged = parsing.for_storage(parsing.parse_access_log(feed))
-    unique = each_once(judged, *(name for name in FEED_LINES if name != "message_id"))
-    return _start(unique, output, ["outcome", "request_date"], every)
+def start_folder_ingest(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Load the lines of `watch_log_folder`, each file once, into a table divided by `outcome`."""
+    judged = parsing.for_storage(parsing.parse_access_log(lines)).select(*_FILE_LINES)
+    writer = judged.writeStream.format("parquet").partitionBy("outcome")
+    return runner.start(writer.option("path", f"{output}/lines"), output, every)
 
 
-def ingested_lines(spark: SparkSession, output: str, schema: schemas.Schema) -> DataFrame:
-    """All that an ingest stored, as `FILE_LINES` or `FEED_LINES`.
+def ingested_lines(spark: SparkSession, output: str) -> DataFrame:
+    """All that a folder ingest stored.
 
     `valid_records` and `malformed_lines` select the record table and the quarantine from it.
     """
-    return spark.read.schema(schemas.ddl(schema)).parquet(f"{output}/lines")
+    return spark.read.schema(schemas.ddl(_FILE_LINES)).parquet(f"{output}/lines")
 
 
 def file_report(spark: SparkSession, output: str) -> DataFrame:
     """Per file of a folder ingest: stored records, quarantined lines, bytes and time range."""
     counts = parsing.outcome_counts()
     return (
-        ingested_lines(spark, output, FILE_LINES)
+        ingested_lines(spark, output)
         .groupBy("file")
         .agg(
             counts[parsing.VALID].alias("valid_lines"),

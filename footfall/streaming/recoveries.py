@@ -1,7 +1,8 @@
 """A live table of failed requests, each with the retry that recovered it, if any.
 
-A retry may be read before or long after its failure, so successes are stored as well. Each batch
-revisits only the failures on the days that its messages can affect.
+A retry may be read before or long after its failure, so successes are stored as well. A batch opens
+only the hours within reach of its messages, and appends its own failures and those that it gives an
+earlier retry.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,20 +13,26 @@ from footfall.errors import require_positive
 from footfall.functions import clock, http
 from footfall.operators.parsing import parse_records
 from footfall.scaling.hot_keys import join_lookup
-from footfall.sources.scratch import stage
+from footfall.sources.scratch import cached
 from footfall.sources.store import Batch, Store, Table
-from footfall.streaming.feed import each_once
 from footfall.streaming.runner import maintain
 
 _WAITS_PER_BLOCK = 12
 _REQUEST = ["host", "method", "path"]
 _ATTEMPT = {"message_id": "bigint", **dict.fromkeys(_REQUEST, "string"), "ts": "timestamp"}
 
-SUCCESSES = Table("successes", _ATTEMPT, date=lambda: clock.utc_date("ts"))
+
+def _earliest_retries(failures: DataFrame) -> DataFrame:
+    retry = F.when(F.isnotnull("recovery_id"), F.struct("wait_seconds", "recovery_id"))
+    return failures.groupBy(*_ATTEMPT).agg(F.min(retry).alias("retry")).select(*_ATTEMPT, "retry.*")
+
+
+SUCCESSES = Table("successes", _ATTEMPT, period=lambda: clock.utc_hour("ts"))
 FAILURES = Table(
     "failures",
     {**_ATTEMPT, "recovery_id": "bigint", "wait_seconds": "bigint"},
-    date=lambda: clock.utc_date("ts"),
+    period=lambda: clock.utc_hour("ts"),
+    fold=_earliest_retries,
 )
 
 
@@ -60,27 +67,13 @@ def match_recoveries(failures: DataFrame, successes: DataFrame, patience: int) -
     return join_lookup(failures, answers, [*_REQUEST, "ts"], "left")
 
 
-def _reaching(attempts: DataFrame, seconds: int) -> DataFrame:
-    """Each attempt at its own time and moved by at most a day."""
-    return attempts.withColumn("ts", F.explode(F.array("ts", clock.shifted("ts", seconds))))
-
-
-def _stored_candidates(store: Store, failures: DataFrame, patience: int) -> DataFrame:
-    """The stored successes that share a request and a block of time with some new failures."""
-    reach = _reaching(failures, patience)
-    days = store.days_touched(SUCCESSES, reach)
-    stored = store.read(SUCCESSES, days)
-    if not days:
-        return stored
-    slot = F.xxhash64(*_REQUEST, _block(patience)).alias("slot")
-    wanted = stage(reach.select(slot).distinct())
-    return join_lookup(stored.select("*", slot), wanted, ["slot"], "left_semi").drop("slot")
-
-
-def _known_recoveries(failures: DataFrame) -> DataFrame:
-    """The successes that stored failures are matched with so far."""
-    retry = {"message_id": F.col("recovery_id"), "ts": clock.shifted("ts", F.col("wait_seconds"))}
-    return failures.where(F.col("recovery_id").isNotNull()).withColumns(retry).select(*_ATTEMPT)
+def _within_reach(store: Store, table: Table, attempts: DataFrame, seconds: int) -> DataFrame:
+    """The stored rows that may share a request with an attempt and lie up to `seconds` from it."""
+    steps = [*range(0, seconds, clock.HOUR if seconds > 0 else -clock.HOUR), seconds]
+    reach = attempts.withColumn("ts", F.explode(F.array(*(clock.shifted("ts", n) for n in steps))))
+    slot = F.xxhash64(*_REQUEST, _block(abs(seconds)))
+    stored = store.read(table, store.periods_touched(table, reach))
+    return stored.join(reach.select(slot.alias("slot")).distinct(), slot == F.col("slot"), "semi")
 
 
 def start_failure_recoveries(
@@ -88,20 +81,18 @@ def start_failure_recoveries(
 ) -> StreamingQuery:
     """Keep `FAILURES`: every server error, with the same client's first successful retry."""
     require_positive("patience", patience)
-    if patience > clock.DAY:
-        raise ValueError(f"patience must not exceed a day, got {patience} seconds")
-    relevant = parse_records(feed).where(http.is_server_error() | F.col("status").between(200, 399))
-    attempts = each_once(relevant, *_REQUEST, "ts", http.is_server_error().alias("failed"))
 
     def update(new: DataFrame, store: Store, changes: Batch) -> None:
         new_failures = new.where("failed").select(*_ATTEMPT)
         new_successes = new.where(~F.col("failed")).select(*_ATTEMPT)
-        days = store.days_touched(FAILURES, _reaching(new_successes, -patience))
-        reopened = store.read(FAILURES, days)
-        failures = reopened.select(*_ATTEMPT).union(new_failures)
-        candidates = _stored_candidates(store, new_failures, patience)
-        successes = new_successes.union(candidates).union(_known_recoveries(reopened))
-        changes.replace(FAILURES, days, match_recoveries(failures, successes, patience))
+        reopened = _within_reach(store, FAILURES, new_successes, -patience).select(*_ATTEMPT)
+        successes = new_successes.union(_within_reach(store, SUCCESSES, new_failures, patience))
+        marked = new_failures.withColumn("is_new", F.lit(True))
+        with cached(marked.unionByName(reopened, allowMissingColumns=True)) as failures:
+            matched = match_recoveries(failures, successes, patience)
+            changes.append(FAILURES, matched.where(F.col("is_new") | F.isnotnull("recovery_id")))
         changes.append(SUCCESSES, new_successes)
 
-    return maintain(attempts, output, update, every)
+    relevant = parse_records(feed).where(http.is_server_error() | F.col("status").between(200, 399))
+    columns = [*_REQUEST, "ts", http.is_server_error().alias("failed")]
+    return maintain(relevant, columns, output, update, every)

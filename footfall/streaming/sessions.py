@@ -2,6 +2,7 @@
 
 Spark's own session windows need a watermark, which would drop late lines. The stored table serves
 as the state instead: each batch is reduced to spans and merged with the sessions that it reaches.
+Only the merged sessions are written, with a negative row that cancels each one that they replace.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions import clock, http
 from footfall.operators.parsing import parse_records
 from footfall.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from footfall.sources.store import Batch, Store, Table
-from footfall.streaming.feed import each_once
+from footfall.sources.scratch import cached
+from footfall.sources.store import Batch, Store, Table, summed_by
 from footfall.streaming.runner import maintain
 
 SESSIONS = Table(
@@ -24,34 +25,41 @@ SESSIONS = Table(
         "requests": "bigint",
         "total_bytes": "bigint",
     },
-    date=lambda: clock.utc_date("last_ts"),
+    period=lambda: clock.utc_hour("last_ts"),
+    fold=lambda rows: summed_by("host", "first_ts", "last_ts")(rows).where("requests != 0"),
 )
 
 
-def _days_reached(store: Store, spans: DataFrame, gap: int) -> set[str]:
-    """The stored days that hold a session near enough to a client's new spans to be changed."""
-    if not store.days(SESSIONS):
-        return set()
-    reach = spans.groupBy("host").agg(
-        clock.shifted(F.min("first_ts"), -gap).alias("since"),
-        clock.shifted(F.max("last_ts"), gap).alias("until"),
+def _reached(store: Store, requests: DataFrame, gap: int) -> DataFrame:
+    """The stored sessions near enough to a client's new requests to be changed by them."""
+    hours = store.periods(SESSIONS)
+    since = clock.shifted(F.min("ts"), -gap)
+    if hours:
+        (earliest,) = requests.agg(clock.utc_hour(since)).first()
+        hours = {hour for hour in hours if earliest and _in_order(hour) >= _in_order(earliest)}
+    reach = requests.groupBy("host").agg(
+        since.alias("since"), clock.shifted(F.max("ts"), gap).alias("until")
     )
-    (earliest,) = reach.agg(clock.utc_date(F.min("since")).cast("string")).first()
-    recent = {day for day in store.days(SESSIONS) if earliest and day >= earliest}
     near = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-    reached = store.read(SESSIONS, recent).join(reach, "host").where(near)
-    return store.days_touched(SESSIONS, reached)
+    stored = store.read(SESSIONS, hours)
+    return stored.join(reach, (stored["host"] == reach["host"]) & near, "left_semi")
+
+
+def _in_order(hour: str) -> tuple[bool, str]:
+    """Sorts the names of hours. Those after the year 9999 start with a plus sign."""
+    return hour.startswith("+"), hour
 
 
 def start_host_sessions(
     feed: DataFrame, output: str, every: str | None = None, gap: int = SESSION_GAP
 ) -> StreamingQuery:
     """Keep `SESSIONS` current, open sessions included, with no superseded rows."""
+    negated = {name: -F.col(name) for name in ("requests", "total_bytes")}
 
     def update(requests: DataFrame, store: Store, changes: Batch) -> None:
         spans = activity_spans(requests, http.request_count(), http.total_bytes(), gap=gap)
-        days = _days_reached(store, spans, gap)
-        pieces = store.read(SESSIONS, days).unionByName(spans.drop("span"))
-        changes.replace(SESSIONS, days, merge_spans(pieces, gap=gap))
+        with cached(_reached(store, requests, gap)) as reached:
+            merged = merge_spans(reached.unionByName(spans.drop("span")), gap=gap).drop("session_no")
+            changes.append(SESSIONS, merged.unionByName(reached.withColumns(negated)))
 
-    return maintain(each_once(parse_records(feed), "host", "ts", "size"), output, update, every)
+    return maintain(parse_records(feed), ["host", "ts", "size"], output, update, every)

@@ -1,5 +1,6 @@
 """The jobs that keep stored tables current are safe to repeat and to interrupt."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import combinations
 
@@ -11,7 +12,8 @@ from footfall.errors import OutputError, ReconciliationError, SchemaError
 from footfall.jobs import archive, incremental, path_counts, quarantine
 from footfall.operators.audit import audit_records
 from footfall.operators.deliveries import overlapping_deliveries
-from footfall.sources.store import Store, Table
+from footfall.sources import filesystem
+from footfall.sources.store import Store, Table, summed_by
 from tests.builders import at, line, lines, records, request, table
 from tests.faults import Interrupted, stop_before_commit
 from tests.tables import assert_same_rows, rows
@@ -41,6 +43,18 @@ def test_quarantine_keeps_lines_verbatim_and_a_rerun_replaces_both_outputs(spark
         quarantine.reconcile(uploaded, deliveries, output)
 
 
+def test_a_failed_load_leaves_the_earlier_one(spark, tmp_path):
+    output, deliveries = f"{tmp_path}/out", table(spark, schemas.LOG_DELIVERIES, [])
+    uploaded = lines(spark, [line()])
+    quarantine.load_with_quarantine(uploaded, deliveries, output)
+    failing = uploaded.repartition(2).withColumn("line", F.raise_error("lost").cast("string"))
+
+    with pytest.raises(OutputError):
+        quarantine.load_with_quarantine(failing, deliveries, output)
+
+    assert quarantine.loaded_records(spark, output).count() == 1
+
+
 def test_archive_additions_touch_only_their_days_and_can_be_repeated(spark, tmp_path):
     root = str(tmp_path)
     archive.add_to_archive(records(spark, [request(0), request(DAY)]), root, "old")
@@ -82,7 +96,7 @@ def test_path_counts_survive_a_stop_and_ignore_a_repeat(spark, tmp_path):
             (THIRD, "/x", 1, at(2 * DAY), "inserted"),
         ],
     )
-    assert len(list(tmp_path.glob("*/*/_day=2021-03-10"))) == 1
+    assert len(list(tmp_path.glob("*/*/_period=2021-03-10"))) == 1
 
 
 @pytest.mark.parametrize("runs", [[(1, 4), (2,), (3, 5)], [(3, 5), (1, 2, 4)]])
@@ -116,7 +130,7 @@ def test_store_lists_superseded_folders_and_leaves_them_readable(spark, tmp_path
     assert store.unused_folders(numbers) == []
 
     with store.batch("second") as changes:
-        changes.replace(numbers, store.days(numbers), spark.range(0))
+        changes.replace(numbers, store.periods(numbers), spark.range(0))
 
     assert Store(spark, str(tmp_path)).read(numbers).count() == 0
     assert earlier.count() == 3
@@ -124,19 +138,30 @@ def test_store_lists_superseded_folders_and_leaves_them_readable(spark, tmp_path
     assert spark.read.parquet(superseded).count() == 3
 
 
-def test_store_gathers_the_small_writes_of_a_day_once_it_is_quiet(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("footfall.sources.store.MAX_WRITES_PER_PAST_DAY", 2)
-    daily = Table("daily", {"request_date": "date"}, date=lambda: F.col("request_date"))
+def test_store_merges_small_writes_in_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.store.WRITES_PER_MERGE", 2)
+    schema = {"request_date": "date", "requests": "bigint"}
+    daily = Table("daily", schema, lambda: F.col("request_date"), summed_by("request_date"))
     store = Store(spark, str(tmp_path))
 
     file_counts = []
-    for number, day in enumerate([FIRST, FIRST, FIRST, SECOND]):
+    for number, day in enumerate([FIRST, FIRST, FIRST, SECOND, FIRST, FIRST]):
         with store.batch("series", number) as changes:
-            changes.append(daily, table(spark, daily.schema, [(day,)]))
+            changes.append(daily, table(spark, schema, [(day, 1)]))
         file_counts.append(len(store.read(daily).inputFiles()))
 
-    assert file_counts == [1, 2, 3, 2]
-    assert_same_rows(store.read(daily), [(FIRST,)] * 3 + [(SECOND,)])
+    assert file_counts == [1, 1, 2, 3, 2, 3]
+    assert_same_rows(store.read(daily), [(FIRST, 5), (SECOND, 1)])
+
+
+def test_one_of_many_simultaneous_commits_wins(spark, tmp_path):
+    path = f"{tmp_path}/0/state.json"
+
+    with ThreadPoolExecutor(8) as pool:
+        rivals = [pool.submit(filesystem.publish_text, spark, path, str(n)) for n in range(8)]
+
+    winners = [str(n) for n, rival in enumerate(rivals) if not rival.exception()]
+    assert winners == [filesystem.read_text(spark, path)]
 
 
 def test_store_refuses_repeats_and_a_second_writer(spark, tmp_path):

@@ -2,7 +2,10 @@
 
 import gzip
 import os
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,9 +15,9 @@ from footfall.plans import streams
 from footfall.sources.log_files import watch_log_folder
 from footfall.sources.store import Store
 from footfall.streaming import ingest, metrics, recoveries, sessions
-from footfall.streaming.feed import read_feed, with_resend_limit
+from footfall.streaming.feed import read_feed
 from tests.brute_force import file_records
-from tests.builders import at, line, table
+from tests.builders import at, line, records, request, table
 from tests.faults import stop_after_commit, stop_before_commit
 from tests.tables import assert_same_rows, load, rows
 
@@ -28,8 +31,8 @@ class Feed:
         self.spark = spark
         self.inbox, self.output = f"{folder}/inbox", f"{folder}/output"
 
-    def send(self, messages):
-        sent = [(message_id, None, at(700), text) for message_id, text in messages]
+    def send(self, messages, shipped=700):
+        sent = [(message_id, None, at(shipped), text) for message_id, text in messages]
         table(self.spark, schemas.LIVE_LINES, sent).write.mode("append").parquet(self.inbox)
 
     def run(self, job, messages=()):
@@ -39,6 +42,9 @@ class Feed:
     def read(self, stored):
         return Store(self.spark, self.output).read(stored)
 
+    def rows_written(self):
+        return sum(pq.read_metadata(file).num_rows for file in Path(self.output).rglob("*.parquet"))
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -56,7 +62,7 @@ def test_folder_ingest_loads_each_file_once_however_old(spark, tmp_path):
             os.utime(inbox / name, (DAY, DAY))
         ingest.start_folder_ingest(watch_log_folder(spark, str(inbox)), output).awaitTermination()
 
-    stored = ingest.ingested_lines(spark, output, ingest.FILE_LINES)
+    stored = ingest.ingested_lines(spark, output)
     assert parsing.valid_records(stored).count() == 4
     assert rows(parsing.malformed_lines(stored).select("line")) == [("junk é",)] * 2
 
@@ -65,10 +71,17 @@ def test_feed_ingest_drops_copies_across_restarts(feed, tmp_path):
     feed.run(ingest.start_feed_ingest, [(1, line()), (1, line()), (2, "junk"), (3, None)])
     feed.run(ingest.start_feed_ingest, [(1, line()), (2, "junk"), (4, line()), (5, line(-9 * DAY))])
 
-    stored = ingest.ingested_lines(feed.spark, feed.output, ingest.FEED_LINES)
-    assert_same_rows(parsing.valid_records(stored).select("message_id"), [(1,), (4,), (5,)])
-    assert rows(parsing.malformed_lines(stored).select("message_id", "line")) == [(2, "junk")]
-    assert (tmp_path / "output/lines/outcome=valid/request_date=2021-03-01").is_dir()
+    assert_same_rows(feed.read(ingest.FEED_RECORDS).select("message_id"), [(1,), (4,), (5,)])
+    assert rows(feed.read(ingest.FEED_QUARANTINE).select("message_id", "line")) == [(2, "junk")]
+    assert len(list(tmp_path.glob("output/records/*/_period=2021-03-01"))) == 1
+
+
+def test_feed_ingest_writes_one_file_for_a_quiet_day(feed, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+
+    feed.run(ingest.start_feed_ingest, [(n, line(n % 3 * DAY)) for n in range(900)])
+
+    assert len(feed.read(ingest.FEED_RECORDS).inputFiles()) == 3
 
 
 @pytest.mark.parametrize("stop", [stop_before_commit, stop_after_commit])
@@ -91,7 +104,7 @@ def test_a_crash_neither_loses_nor_doubles_running_totals(feed, stop):
 
     feed.run(metrics.start_running_summary, [(1, line(size=10)), (3, line(status=304, size=0))])
 
-    assert rows(feed.read(metrics.SERVER_TOTALS)) == [("unknown", 2, 1, 1, 1, 0, 10, 5.0)]
+    assert rows(feed.read(metrics.SERVER_TOTALS)) == [("unknown", 2, 1, 1, 1, 0, 10, 5.0, 2, 10)]
 
 
 def test_a_running_query_publishes_after_every_batch(feed):
@@ -110,17 +123,47 @@ def test_a_running_query_publishes_after_every_batch(feed):
     assert feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize(("limit", "remembered"), [("1 day", 3), ("1 millisecond", 1)])
-def test_a_resend_limit_frees_ids_but_drops_no_late_line(feed, limit, remembered):
-    for message_id in range(3):
-        feed.send([(message_id, line(-message_id * 400 * DAY))] * 2)
-        messages = with_resend_limit(read_feed(feed.spark, feed.inbox), limit)
-        query = metrics.start_running_summary(messages, feed.output)
+def test_a_copy_of_any_age_counts_once_without_streaming_state(feed):
+    for message_id, shipped in [(1, 0), (2, 4_000 * DAY), (1, 0)]:
+        feed.send([(message_id, line())] * 2, shipped)
+        query = metrics.start_running_summary(read_feed(feed.spark, feed.inbox), feed.output)
         query.awaitTermination()
 
-    state = {op.operatorName: op.numRowsTotal for op in query.lastProgress.stateOperators}
-    assert state["dedupeWithinWatermark"] == remembered
-    assert feed.read(metrics.SERVER_TOTALS).first().total_records == 3
+    assert not query.lastProgress.stateOperators
+    assert feed.read(metrics.SERVER_TOTALS).first().total_records == 2
+
+
+def test_only_paths_that_last_worked_are_newly_broken(feed, monkeypatch):
+    monkeypatch.setattr(metrics, "PATHS_PER_BUCKET", 1)
+    answers = [("/a", 404), ("/a", 304), ("/a", 500), ("/b", 200), ("/b", 404), ("/c", 200)]
+    archive = records(feed.spark, [request(-5, path=path, status=code) for path, code in answers])
+    job = partial(metrics.start_newly_broken_paths, archive=archive)
+    misses = [line(9, path=path, status=404) for path in ("/a", "/b", "/new")]
+
+    feed.run(job, enumerate([*misses, line(path="/c", status=404, method="HEAD")]))
+    feed.run(job, [(0, misses[0]), (8, line(3, path="/a", status=404)), (9, line(20, path="/a"))])
+
+    assert rows(feed.read(metrics.NEWLY_BROKEN)) == [("/a", 2, at(3), at(-5))]
+
+
+@pytest.mark.parametrize("name", ["sessions", "recoveries", "broken_paths"])
+def test_one_message_writes_a_few_rows_however_long_the_history(feed, name):
+    def visit(n, second, status):
+        return line(second, host=f"h{n}", path=f"/{n}", status=status)
+
+    archive = records(feed.spark, [request(path=f"/{n}") for n in range(1_000)])
+    job, earlier, later = {
+        "sessions": (sessions.start_host_sessions, 200, 200),
+        "recoveries": (recoveries.start_failure_recoveries, 500, 200),
+        "broken_paths": (partial(metrics.start_newly_broken_paths, archive=archive), 404, 404),
+    }[name]
+    feed.run(job, [(n, visit(n, n, earlier)) for n in range(1_000)])
+    history = feed.rows_written()
+
+    feed.run(job, [(1_000, visit(7, 9, later))])
+
+    assert history >= 2_000
+    assert 2 <= feed.rows_written() - history <= 3
 
 
 def test_late_successes_withdraw_an_alert(feed):
@@ -148,7 +191,7 @@ def test_a_late_line_joins_two_sessions_across_midnight(feed, tmp_path):
             ("h1", at(DAY + 3601), at(DAY + 3601), 1, 512),
         ],
     )
-    assert len(list(tmp_path.glob("output/sessions/*/_day=2021-03-05"))) == 1
+    assert len(list(tmp_path.glob("output/sessions/*/_period=2021-03-05T00"))) == 1
 
 
 def test_recoveries_are_found_whatever_arrives_first(feed):

@@ -1,31 +1,34 @@
 """An exact nearest-neighbour join of texts of any length, for edit distances up to two.
 
-*Blocking* finds the candidates. A target is cut into five chunks, of which two edits can damage at
-most two, so a text near it must contain the other three in nearly the same places. Texts that agree
-on three chunks form a block, and a query is compared with the few targets of each of its blocks.
-
-A *crowded* block is never expanded into pairs. Two texts within distance two agree up to a head
-position, agree again from a tail position, and differ only right there. Removing at most one
-character at both places, or at most two at the head, leaves them the same *signature*, and any
-texts that share a signature are within distance two. So the targets are reduced to the best one per
-signature, which a query then looks up. Signatures are made only at a text's *forks*, the few
-positions where another text of a crowded block parts from it.
+*Blocking* discards the texts that can have no partner. A target is cut into five chunks, of which
+two edits can damage at most two, so a text near it must hold the other three in nearly the same
+places.
+
+The rest are never paired up either. Two texts within distance two agree up to a fork of the trie of
+all texts, agree again from a fork of the trie of their reversals, and need one edit at each. Every
+fork has a *leader*, the text below it with the lowest hash, and a text parts from the leader at only
+about log n of its forks. It edits itself only there: it drops its own character, takes on the
+leader's, or leaves a wildcard for another text that parts there too. Texts that can reach the same
+*variant* with two edits in all are within distance two, and all that are can. So the targets are
+reduced to the best one per variant, which a query then looks up.
+
+The work is linear in the length of a text, and only ids and digests are shuffled by the thousand.
 """
 
 import json
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
-from footfall.sources.scratch import save_and_measure, stage
+from footfall.scaling.hot_keys import counted_hot_keys, join_lookup, shuffle_partitions
+from footfall.scaling.ordering import Slices
+from footfall.sources.scratch import stage
 
 MAX_DISTANCE = 2
-CROWDED_BLOCK = 64
 _CHUNKS = 5
-# Stands for the tail position in the signatures that have a gap at the head alone.
-_NO_TAIL = -1
+# The edits at a fork: own characters dropped, the leader's taken on, and wildcards left.
+_EDITS = ((1, 0, 0), (0, 1, 0), (1, 1, 0), (1, 0, 1), (2, 0, 0), (0, 2, 0))
 
 
 def _table_literal(rows: list[list[int]]) -> Column:
@@ -34,11 +37,11 @@ def _table_literal(rows: list[list[int]]) -> Column:
 
 def _spread(texts: DataFrame) -> DataFrame:
     """Hand texts to all tasks before they multiply; Spark would size tasks by the few bytes."""
-    return texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+    return texts.repartition(shuffle_partitions(texts.sparkSession), "id")
 
 
 def _blocks(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Add each `block` of every text, given how much either damaged chunk may have grown."""
+    """Each `block` of every text, given how much either damaged chunk may have grown."""
     damaged = combinations(range(_CHUNKS), 2)
     layouts = [[*chunks, *growth] for chunks, growth in product(damaged, growths)]
     first, second, first_growth, second_growth = (F.col("layout")[index] for index in range(4))
@@ -61,88 +64,110 @@ def _blocks(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         .withColumn("length", F.length("text"))
         .withColumn("layout", F.explode(_table_literal(layouts)))
         .where(length >= 0)
-        .select(*texts.columns, block.alias("block"))
+        .select("id", "is_target", block.alias("block"))
     )
 
 
-def _forks(members: DataFrame) -> DataFrame:
-    """Per `text_id`, the `heads` and `tails` at which it parts from others in its blocks.
+def _with_possible_partner(texts: DataFrame) -> DataFrame:
+    """The texts that share a block with one of the other side."""
+    index = _blocks(texts.where("is_target"), [(0, 0)])
+    probes = _blocks(texts.where(~F.col("is_target")), list(product((-1, 0, 1), repeat=2)))
+    members = stage(index.union(probes))
+    shared = stage(
+        members.groupBy("block")
+        .agg(_has_both_sides().alias("shared"), F.count("*").alias("count"))
+        .where("shared")
+    )
+    hot = counted_hot_keys(shared, ["block"])
+    sharing = join_lookup(members, shared, ["block"], "left_semi", hot_keys=hot)
+    return texts.join(sharing.select("id").distinct(), "id", "left_semi")
+
+
+def _has_both_sides() -> Column:
+    return F.bool_or("is_target") & ~F.bool_and("is_target")
 
-    Prefixes and texts are compared by hash. A collision only adds a needless position.
+
+def _steps(texts: DataFrame) -> DataFrame:
+    """Each text's way down both tries: at every `depth` its `node` and the two characters `ahead`.
+
+    A node is named by a running hash, so no prefix is hashed twice.
     """
-    depth = F.col("depth")
-    readings = members.select(
-        F.xxhash64("text").alias("text_id"),
-        "block",
-        "is_target",
-        F.posexplode(F.array("text", F.reverse("text"))).alias("from_end", "text"),
-    )
-    steps = readings.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        "text_id",
-        "is_target",
-        "from_end",
-        "depth",
-        F.xxhash64("block", "from_end", F.left("text", depth)).alias("prefix"),
-        F.xxhash64(F.substr("text", depth + 1, F.lit(1))).alias("following"),
-    )
-    both_sides = F.bool_or("is_target") & ~F.bool_and("is_target")
-    forking = (
-        steps.groupBy("prefix")
-        .agg((both_sides & (F.min("following") != F.max("following"))).alias("forks"))
-        .where("forks")
-    )
-    # A text has at most one fork per character, which bounds these lists.
+    way = Window.partitionBy("id", "from_end").orderBy("depth")
+    before = way.rowsBetween(Window.unboundedPreceding, -1)
+    node = F.xxhash64("from_end", F.bit_xor(F.xxhash64("depth", "next")).over(before))
+    characters = F.array_append(F.array_remove(F.split("reading", ""), ""), "")
+    readings = F.posexplode(F.array("text", F.reverse("text"))).alias("from_end", "reading")
     return (
-        join_lookup(steps.drop("is_target", "following"), forking, ["prefix"], "left_semi")
-        .groupBy("text_id")
-        .agg(
-            F.collect_list(F.when(F.col("from_end") == 0, depth)).alias("heads"),
-            F.collect_list(F.when(F.col("from_end") == 1, depth)).alias("tails"),
-        )
+        _spread(texts)
+        .select("id", "is_target", readings)
+        .select("id", "is_target", "from_end", F.posexplode(characters).alias("depth", "next"))
+        .withColumns({"node": node, "ahead": F.concat("next", F.lead("next", 1, "").over(way))})
     )
 
 
-def _signatures(forked: DataFrame) -> DataFrame:
-    """Every signature of every text; texts sharing one lie within its `distance` of each other."""
-    head, tail = F.col("head"), F.col("tail")
-    distance, head_gap, tail_gap = (F.col("shape")[index] for index in range(3))
-    one_place = _table_literal([[1, 0, 0], [1, 1, 0], [2, 0, 0], [2, 2, 0]])
-    two_places = _table_literal([[2, 0, 0], [2, 0, 1], [2, 1, 0], [2, 1, 1]])
-    kept_tail = F.greatest(tail, F.lit(0))
-    middle_length = F.length("text") - head - head_gap - tail_gap - kept_tail
-    remainder = F.concat(
-        F.left("text", head),
-        F.substr("text", head + head_gap + 1, middle_length),
-        F.right("text", kept_tail),
+def _edits(texts: DataFrame) -> DataFrame:
+    """Per `id`, the edits at the forks where a text parts from the leader: `heads` and `tails`."""
+    steps = stage(_steps(texts))
+    parts = F.min(F.xxhash64("next")) != F.max(F.xxhash64("next"))
+    forks = stage(
+        steps.groupBy("node")
+        .agg(
+            (_has_both_sides() & parts).alias("forks"),
+            F.min_by("id", F.xxhash64("id")).alias("leader"),
+            F.count("*").alias("count"),
+        )
+        .where("forks")
     )
+    leading = steps.select("node", F.col("id").alias("leader"), F.col("ahead").alias("lead"))
+    led = forks.join(leading, ["node", "leader"]).select("node", "lead")
+
+    def edit(dropped: int, taken: int, wildcards: int) -> Column:
+        added = F.lit("?") if wildcards else F.left("lead", F.lit(taken))
+        cost = max(dropped, taken)
+        fields = {"dropped": dropped, "added": added, "cost": cost, "wildcards": wildcards}
+        described = F.struct("depth", *(F.lit(value).alias(name) for name, value in fields.items()))
+        possible = (F.length("ahead") >= dropped) & (F.length("lead") >= taken)
+        # Two neighbouring edits need only be tried from one end.
+        return F.when(possible & (cost + F.col("from_end") <= MAX_DISTANCE), described)
+
+    ends = {"heads": F.col("from_end") == 0, "tails": F.col("from_end") == 1}
     return (
-        forked.withColumn("head", F.explode("heads"))
-        .withColumn("tail", F.explode(F.array_append("tails", _NO_TAIL)))
-        .withColumn("shape", F.explode(F.when(tail == _NO_TAIL, one_place).otherwise(two_places)))
-        .where(middle_length >= 0)
-        .withColumns({"distance": distance, "remainder": remainder})
-        .select("text", "weight", "distance", "head", "tail", "remainder")
+        join_lookup(steps, led, ["node"], hot_keys=counted_hot_keys(forks, ["node"]))
+        .where(F.col("next") != F.left("lead", F.lit(1)))
+        .withColumn("edit", F.explode(F.array(*(edit(*shape) for shape in _EDITS))))
+        .groupBy("id")
+        .agg(*(F.collect_list(F.when(end, F.col("edit"))).alias(name) for name, end in ends.items()))
     )
 
 
-def _offer(distance: Column, weight: str, text: str) -> Column:
-    """A target as a query sees it; the best offer is the smallest."""
-    fields = [distance.alias("distance"), (-F.col(weight)).alias("cost"), F.col(text).alias("text")]
-    return F.struct(*fields).alias("offer")
+def _variants(texts: DataFrame) -> DataFrame:
+    """The digest of each `variant` of each text, its `cost` in edits and how many are wildcards."""
+    unchanged = F.expr("struct(0 AS depth, 0 AS dropped, '' AS added, 0 AS cost, 0 AS wildcards)")
 
+    def options(edits: str) -> Column:
+        return F.explode(F.coalesce(F.array_append(edits, unchanged), F.array(unchanged)))
 
-def _offers_by_signature(members: DataFrame) -> DataFrame:
-    """Offers that include each query's best one among the members of the given blocks."""
-    members = stage(members.distinct())
-    texts = members.drop("block").distinct().withColumn("text_id", F.xxhash64("text"))
-    forked = _spread(stage(texts.join(_forks(_spread(members)), "text_id")))
-    signature = ["distance", "head", "tail", "remainder"]
-    best = (
-        _signatures(forked.where("is_target"))
-        .groupBy(*signature)
-        .agg(F.min(_offer(F.col("distance"), "weight", "text")).alias("offer"))
+    head, tail = F.col("head"), F.col("tail")
+    start, end = head["depth"] + head["dropped"], F.col("length") - tail["depth"] - tail["dropped"]
+    edited = F.concat(
+        F.concat_ws(",", *((edit["depth"] + 1) * edit["wildcards"] for edit in (head, tail))),
+        F.lit(":"),
+        F.left("text", head["depth"]),
+        head["added"],
+        F.substr("text", start + 1, end - start),
+        tail["added"],
+        F.right("text", tail["depth"]),
+    )
+    return (
+        _spread(texts)
+        .withColumn("length", F.length("text"))
+        .withColumn("head", options("heads"))
+        .withColumn("tail", options("tails"))
+        .withColumns({name: head[name] + tail[name] for name in ("cost", "wildcards")})
+        .where((start <= end) & (F.col("cost") <= MAX_DISTANCE))
+        .select("id", "cost", "wildcards", F.explode(F.array(edited)).alias("variant"))
+        .withColumn("variant", F.unhex(F.md5("variant")))
     )
-    return join_lookup(_signatures(forked.where(~F.col("is_target"))), best, signature)
 
 
 def nearest_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -151,29 +176,29 @@ def nearest_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     Both sides have a `text` and a `weight`, and no text occurs twice in all. Distance counts edits
     of single code points. Ties go to the heavier target, then by code point order.
     """
-    index = _blocks(targets, [(0, 0)])
-    crowded = F.col("crowded")
-    sizes = index.groupBy("block").agg((F.count("*") > CROWDED_BLOCK).alias("crowded"))
-    probes = _blocks(queries, list(product((-1, 0, 1), repeat=2)))
-    asking, found = save_and_measure(
-        stage, join_lookup(probes, sizes, ["block"]), crowded=F.count_if(crowded)
+    both = queries.withColumn("is_target", F.lit(False)).unionByName(
+        targets.withColumn("is_target", F.lit(True))
     )
-    members = join_lookup(index, asking.select("block", "crowded").distinct(), ["block"])
+    # Ids follow the order of preference, so the best of several targets is the one with the lowest.
+    both = both.withColumn("lightness", -F.col("weight"))
+    numbered = Slices.of(both, [], ["lightness", "text"]).with_running_sum(both, id=F.lit(1))
+    texts = stage(_with_possible_partner(stage(numbered.select("id", "is_target", "text", "weight"))))
+    editable = stage(texts.join(_edits(texts), "id", "left"))
 
-    few = members.where(~crowded).withColumnsRenamed({"text": "target", "weight": "target_weight"})
-    distance = F.levenshtein("text", "target", MAX_DISTANCE)
     offers = (
-        join_lookup(asking.where(~crowded), few.drop("crowded"), ["block"], max_rows=found["count"])
-        .select("text", "weight", _offer(distance, "target_weight", "target"))
-        .where(F.col("offer.distance") >= 0)
+        _variants(editable.where("is_target"))
+        .groupBy("variant", (F.col("cost") - F.col("wildcards")).alias("further_cost"))
+        .agg(F.min("id").alias("target_id"))
     )
-    if found["crowded"]:
-        both_sides = asking.withColumn("is_target", F.lit(False)).unionByName(
-            members.withColumn("is_target", F.lit(True))
-        )
-        in_crowds = both_sides.where(crowded).select("text", "weight", "is_target", "block")
-        offers = offers.union(_offers_by_signature(in_crowds).select(*offers.columns))
-    best = F.min("offer")
-    return offers.groupBy("text", "weight").agg(
-        best["text"].alias("nearest"), best["distance"].alias("distance")
+    asked = stage(_variants(editable.where(~F.col("is_target"))))
+    distance = (F.col("cost") + F.col("further_cost")).alias("distance")
+    best = (
+        join_lookup(asked, offers, ["variant"])
+        .where(distance <= MAX_DISTANCE)
+        .groupBy("id")
+        .agg(F.min(F.struct(distance, "target_id")).alias("best"))
+        .select("id", "best.*")
     )
+    nearest = texts.select(F.col("id").alias("target_id"), F.col("text").alias("nearest"))
+    found = texts.join(best, "id").join(nearest, "target_id")
+    return found.select("text", "weight", "nearest", "distance")

@@ -1,6 +1,7 @@
 """Analyses of path text and malformed lines. The odd paths and corrupted lines are made up."""
 
 import random
+import time
 from collections import defaultdict
 from types import SimpleNamespace
 
@@ -12,7 +13,6 @@ from footfall.operators import parsing, patterns
 from footfall.operators.resources import missing_path_suggestions
 from footfall.plans import lines as line_queries
 from footfall.plans import resources
-from footfall.scaling import edit_distance
 from tests import brute_force
 from tests.builders import line, lines, records, request, table
 from tests.tables import assert_same_rows, load, objects, rows
@@ -79,10 +79,9 @@ def test_missing_path_suggestions(spark, data_dir):
     assert_same_rows(resources.missing_path_suggestions(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("crowded", [0, 2, 1000])
-def test_no_suggestion_is_missed_among_similar_paths(spark, as_if_large, monkeypatch, crowded):
-    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded)
-    rng = random.Random(0)
+@pytest.mark.parametrize("seed", [0, 1])
+def test_no_suggestion_is_missed_among_similar_paths(spark, as_if_large, seed):
+    rng = random.Random(seed)
     requests = [
         request(path="".join(rng.choices("ab\U0001f600", k=rng.randrange(11))), status=status)
         for status in [200] * 120 + [404] * 900
@@ -92,6 +91,21 @@ def test_no_suggestion_is_missed_among_similar_paths(spark, as_if_large, monkeyp
     assert_same_rows(missing_path_suggestions(records(spark, requests)), expected)
 
 
+@pytest.mark.parametrize("paths", [64, 65])
+def test_very_long_similar_paths_get_their_suggestions_quickly(spark, paths):
+    rng = random.Random(0)
+    common = "".join(rng.choices("abcdefgh", k=7_000))
+    edited = [f"{common[:n]}X{common[n + 1 :]}" for n in rng.sample(range(2_800), 2 * paths)]
+    served, missing = edited[:paths], edited[paths:]
+    requests = [request(path=path, status=200 if path in served else 404) for path in edited]
+    started = time.monotonic()
+
+    found = missing_path_suggestions(records(spark, requests))
+
+    assert_same_rows(found, [(path, min(served), 2, 1) for path in missing])
+    assert time.monotonic() - started < 30
+
+
 def test_templates_recover_known_routes(spark):
     names = [first + second for first in "abcdefghij" for second in "klmnopqr"]
     paths = ["/", "/about.html", "/users/me/avatar.png"] * 30

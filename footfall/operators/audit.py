@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.scaling.ordering import Slices
+from footfall.scaling.hot_keys import counted_hot_keys, join_lookup
+from footfall.sources.scratch import save_and_measure, stage
 
 # The request methods that the HTTP standards define.
 STANDARD_METHODS = ("GET", "HEAD", "POST", "PUT", "DELETE", "CONNECT", "OPTIONS", "TRACE", "PATCH")
@@ -20,20 +21,34 @@ def _field_problems() -> dict[str, Column]:
     }
 
 
-def repeated_records(records: DataFrame) -> DataFrame:
-    """The `record_id` of every record that equals one with a lower id in all other columns."""
-    # Equal records lie side by side in id order, so every record that follows another is a repeat.
-    # The hash only speeds up the sort; the struct decides, and it treats null sizes as equal.
-    request = F.struct(*schemas.REQUEST)
-    requests = records.withColumns({"hash": F.xxhash64(request), "request": request})
-    slices = Slices.of(requests, ["hash", "request"], ["record_id"])
-    followed = slices.with_next(requests, "record_id")
-    return followed.select(F.col("next_record_id").alias("record_id")).dropna()
+def _digest() -> Column:
+    """128 bits of the SHA-256 of a request, whose texts are told apart by their lengths."""
+    texts = ("host", "method", "path", "protocol")
+    numbers = [F.unix_micros("ts"), F.unix_date("request_date"), "utc_offset_seconds", "status"]
+    fields = [F.isnull("size"), "size", *numbers, *map(F.octet_length, texts), *texts]
+    return F.unhex(F.left(F.sha2(F.concat_ws(" ", *fields), 256), F.lit(32))).alias("digest")
 
 
 def audit_records(records: DataFrame) -> DataFrame:
-    """One row per `record_id` and `problem`; refuses a table with a wrong or missing column."""
+    """One row per `record_id` and `problem`; refuses a table with a wrong or missing column.
+
+    A `repeat` equals a record with a lower id in all other columns. The archive is read once, and
+    only ids and digests are shuffled.
+    """
     schemas.require_schema(records, schemas.ACCESS_RECORDS)
-    findings = F.array(*(F.when(found, name) for name, found in _field_problems().items()))
-    odd_fields = records.select("record_id", F.explode(findings).alias("problem")).dropna()
-    return odd_fields.unionByName(repeated_records(records).withColumn("problem", F.lit("repeat")))
+    findings = F.concat_ws(",", *(F.when(found, name) for name, found in _field_problems().items()))
+    examined = stage(records.select("record_id", _digest(), findings.alias("findings")))
+    copied, size = save_and_measure(
+        stage,
+        examined.groupBy("digest")
+        .agg(F.min("record_id").alias("first_id"), F.count("*").alias("count"))
+        .where(F.col("count") > 1),
+    )
+    hot = counted_hot_keys(copied, ["digest"])
+    repeats = (
+        join_lookup(examined, copied, ["digest"], hot_keys=hot, lookup_bytes=48 * size["count"])
+        .where(F.col("record_id") > F.col("first_id"))
+        .select("record_id", F.lit("repeat").alias("problem"))
+    )
+    odd = examined.where(F.col("findings") != "")
+    return repeats.union(odd.select("record_id", F.explode(F.split("findings", ","))))

@@ -19,7 +19,7 @@ from footfall.errors import require_positive
 from footfall.functions import http, urls
 from footfall.operators.sessions import SESSION_GAP, activity_spans, number_sessions, span_number
 from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
-from footfall.scaling.ordering import SLICE, Slices
+from footfall.scaling.ordering import IS_CUT, LENT, SLICE, Slices
 from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
 DOWNLOAD_FUNNEL = ("/", "/software/", "/software/download.html", "/software/thanks.html")
@@ -90,29 +90,34 @@ def page_transitions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def entry_exit_pages(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Per page: views, the visits that begin, end or bounce there, and the mean time spent."""
-    first_view = F.min(F.struct("ts", "record_id", "page")).alias("first")
-    spans = activity_spans(page_views(records), first_view, F.count("*").alias("views"), gap=gap)
-    arrivals = (
-        number_sessions(spans, gap)
-        .groupBy("host", "session_no")
-        .agg(F.min("first")["page"].alias("page"), F.sum("views").alias("views"))
-        .groupBy("page")
-        .agg(F.count("*").alias("entries"), F.count_if(F.col("views") == 1).alias("bounces"))
-    )
-    stays = (
-        view_sequence(records, gap)
+    views = page_views(records)
+    slices = Slices.of(views, ["host"], ["ts", "record_id"])
+    second, is_cut, own = F.unix_seconds("ts"), F.col(IS_CUT), ~F.col(LENT)
+    silence = second - F.lag(second).over(slices.window)
+    wait = F.lead(second).over(slices.window) - second
+    enters = F.coalesce(silence > gap, F.lit(True)) & ~(is_cut & own)
+    leaves = F.col("dwell").isNull() & own
+    # The two copies of a cut row each know one side of it, so they are first summed on their own.
+    bounces = F.when(F.isnull("cut"), F.col("bounces")).otherwise(F.col("entries") * F.col("exits"))
+    return (
+        slices.overlapping(views)
+        .withColumns({"enters": enters, "dwell": F.when(wait <= gap, wait)})
+        .groupBy("page", F.when(is_cut, F.col("record_id")).alias("cut"))
+        .agg(
+            F.count_if(own).alias("page_views"),
+            F.count_if("enters").alias("entries"),
+            F.count_if(leaves).alias("exits"),
+            F.count_if(F.col("enters") & leaves).alias("bounces"),
+            F.sum("dwell").alias("seconds"),
+            F.count("dwell").alias("stays"),
+        )
         .groupBy("page")
         .agg(
-            F.count("*").alias("page_views"),
-            F.count_if(F.col("dwell").isNull()).alias("exits"),
-            F.avg("dwell").alias("mean_dwell_seconds"),
+            *(F.sum(name).alias(name) for name in ("page_views", "entries", "exits")),
+            F.sum(bounces).alias("bounces"),
+            F.try_divide(F.sum("seconds"), F.sum("stays")).alias("mean_dwell_seconds"),
         )
     )
-    return (
-        stays.join(arrivals, "page", "left")
-        .fillna(0, ["entries", "bounces"])
-        .select("page", "page_views", "entries", "exits", "bounces", "mean_dwell_seconds")
-    )
 
 
 def _visit_of_span(views: DataFrame, gap: int) -> DataFrame:

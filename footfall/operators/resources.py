@@ -4,7 +4,9 @@ A path's records are ordered by `ts`, then `record_id`. The home page or a logo
 share of the log, so no step here sends all of one path's records to one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import http, urls
@@ -16,29 +18,35 @@ from footfall.sources.scratch import stage
 
 
 def _moment() -> Column:
-    return F.struct("ts", "record_id")
+    """`ts` and then `record_id` as one number. Spark would sort for the maximum of a struct."""
+    seconds = F.unix_seconds("ts").cast("decimal(13, 0)")
+    return seconds * F.lit(Decimal(2**64)) + F.col("record_id")
 
 
-def path_health(records: DataFrame) -> DataFrame:
+def _path_health(records: DataFrame) -> DataFrame:
     """Per GET path, its `last_ok` answer (200 or 304) and whether a 404 came later: `is_broken`."""
-    not_found = http.has_status(NOT_FOUND)
-    last_ok, last = F.max(F.when(~not_found, _moment())), F.max(_moment())
+    found = ~http.has_status(NOT_FOUND)
+    last_ok, last = F.max(F.when(found, F.col("moment"))), F.max("moment")
     return (
         records.where(http.is_get() & http.has_status(OK, NOT_MODIFIED, NOT_FOUND))
+        .withColumn("moment", _moment())
         .groupBy("path")
-        .agg(last_ok.alias("last_ok"), (~last_ok.eqNullSafe(last)).alias("is_broken"))
+        .agg(
+            last_ok.alias("last_ok"),
+            F.max(F.when(found, F.col("ts"))).alias("last_ok_ts"),
+            (~last_ok.eqNullSafe(last)).alias("is_broken"),
+        )
     )
 
 
 def working_paths(records: DataFrame) -> DataFrame:
     """The paths whose latest answer was no 404, with the time of that answer."""
-    healthy = path_health(records).where(~F.col("is_broken"))
-    return healthy.select("path", F.col("last_ok.ts").alias("last_ok_ts"))
+    return _path_health(records).where(~F.col("is_broken")).select("path", "last_ok_ts")
 
 
 def broken_paths(records: DataFrame) -> DataFrame:
     """The paths that now answer 404, with their closing run of failures and last success."""
-    broken = path_health(records).where("is_broken")
+    broken = _path_health(records).where("is_broken")
     failures = records.where(http.is_get() & http.has_status(NOT_FOUND))
     return (
         join_lookup(failures.select("path", "ts", "record_id", "host"), broken, ["path"])
@@ -48,7 +56,7 @@ def broken_paths(records: DataFrame) -> DataFrame:
             F.min("ts").alias("broken_since"),
             F.count("*").alias("failures"),
             http.host_count(),
-            F.max("last_ok.ts").alias("last_ok_ts"),
+            F.max("last_ok_ts").alias("last_ok_ts"),
         )
     )
 
@@ -73,13 +81,31 @@ def missing_path_suggestions(records: DataFrame) -> DataFrame:
     )
 
 
+def _size_runs(responses: DataFrame, slices: Slices) -> DataFrame:
+    """The first record of each run of one size within a slice, with the run's `responses`."""
+    whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    remaining = F.count("*").over(whole) - F.row_number().over(slices.window) + 1
+    continues = F.lag("size").over(slices.window).eqNullSafe(F.col("size"))
+    return (
+        slices.assign(responses)
+        .withColumns({"remaining": remaining, "continues": continues})
+        .where(~F.col("continues"))
+        .withColumn("responses", F.col("remaining") - F.lead("remaining", 1, 0).over(slices.window))
+        .drop("remaining", "continues")
+    )
+
+
 def resource_size_history(records: DataFrame) -> DataFrame:
-    """Each static resource's versions: the periods during which its size stayed the same."""
+    """Each static resource's versions: the periods during which its size stayed the same.
+
+    Each slice of the records is reduced to its runs of one size, and only those are stitched.
+    """
     responses = records.where(
         http.is_get() & http.is_success() & F.col("size").isNotNull() & ~F.col("path").contains("?")
     ).select("path", F.unix_micros("ts").alias("time"), "record_id", "size")
     slices = Slices.of(responses, ["path"], ["time", "record_id"])
-    marked = slices.with_next(responses, "size", "time").withColumn(
+    runs = stage(_size_runs(responses, slices))
+    marked = slices.with_next(runs, "size", "time").withColumn(
         "ends_version", (~F.col("next_size").eqNullSafe(F.col("size"))).cast("int")
     )
     ends = F.col("ends_version")
@@ -87,7 +113,7 @@ def resource_size_history(records: DataFrame) -> DataFrame:
         slices.with_running_sum(marked, ended=ends)
         .groupBy("path", (F.col("ended") - ends + 1).alias("version_no"), "size")
         .agg(
-            F.count("*").alias("responses"),
+            F.sum("responses").alias("responses"),
             F.timestamp_micros(F.min("time")).alias("valid_from"),
             F.timestamp_micros(F.max(F.when(ends == 1, F.col("next_time")))).alias("valid_to"),
         )

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from footfall.scaling.hot_keys import shuffle_partitions
 
 SLICE = "_slice"
+IS_CUT = "_is_cut"
+LENT = "_lent"
 ROWS_PER_SLICE = 50_000
 MAX_CUTS = 65_535
 MAX_CUT_BYTES = 16 * 1024**2
@@ -32,7 +34,11 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC
 
 @dataclass(frozen=True)
 class Slices:
-    """A division of the rows of each key, in ascending `order`, into slices of bounded size."""
+    """A division of the rows of each key, in ascending `order`, into slices.
+
+    They have about `ROWS_PER_SLICE` rows, or, in a table too large for that many cuts, a small
+    part of one task's share.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -82,20 +88,28 @@ class Slices:
         # The generator keeps later filters from copying the search into their conditions.
         return rows.withColumn(SLICE, F.explode(F.array(node))).drop("_position")
 
-    def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `next_<column>`: the value in the key's following row, null in its last.
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """Assign slices, and lend each cut row to the slice before it as well.
 
-        Each cut row is lent to the slice before it, so one shuffle is all it takes.
+        A cut row, marked `IS_CUT`, thus occurs twice. Its `LENT` copy ends one slice and sees the
+        row before it, and the other begins the next slice and sees the row after it.
         """
-        is_cut = self._cut(F.col(SLICE) - 1) == F.struct(*self.keys, *self.order)
-        roles = F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))
+        is_cut = self._cut(F.col(SLICE) - 1).eqNullSafe(F.struct(*self.keys, *self.order))
+        roles = F.when(F.col(IS_CUT), F.lit([False, True])).otherwise(F.lit([False]))
         return (
             self.assign(rows)
-            .withColumn("_lent", F.explode(roles))
-            .withColumn(SLICE, F.col(SLICE) - F.col("_lent"))
+            .withColumn(IS_CUT, is_cut)
+            .withColumn(LENT, F.explode(roles))
+            .withColumn(SLICE, F.col(SLICE) - F.col(LENT).cast("int"))
+        )
+
+    def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `next_<column>`: the value in the key's following row, null in its last."""
+        return (
+            self.overlapping(rows)
             .withColumns({f"next_{name}": F.lead(name).over(self.window) for name in columns})
-            .where(F.col("_lent") == 0)
-            .drop("_lent")
+            .where(~F.col(LENT))
+            .drop(IS_CUT, LENT)
         )
 
     def with_running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:

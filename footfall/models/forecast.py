@@ -3,39 +3,72 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.errors import require_positive
-from footfall.functions import clock
-from footfall.operators.timeline import HOURS_PER_WEEK, hour_start, hourly_series
+from footfall.functions import clock, http
+from footfall.operators.timeline import HOURS_PER_WEEK, hour_start
+from footfall.sources.scratch import save_and_measure, stage
+
+FORECAST = {"hour_start": "timestamp", "requests": "bigint", "forecast": "double"}
 
 # The weight, in weeks of evidence, of similar days against a weekday's own history.
 _PRIOR_WEEKS = 4
 
 
+def _tally(busy: DataFrame, first: int, end: int) -> DataFrame:
+    """How many `hours` from `first` up to `end` had so many `requests`, per `slot` of the week.
+
+    Empty hours are never listed. Every hour of the span counts as empty, and each busy one is then
+    moved from there to its own number of requests.
+    """
+    hour = F.col("hour")
+    slot = F.pmod(hour, HOURS_PER_WEEK)
+    week = busy.sparkSession.range(first, first + HOURS_PER_WEEK, numPartitions=1).toDF("hour")
+    all_empty = week.select(slot, F.lit(0), F.ceil((end - hour) / HOURS_PER_WEEK))
+    moves = F.stack(F.lit(2), F.lit(0).cast("bigint"), F.lit(-1), "requests", F.lit(1))
+    return (
+        all_empty.union(busy.where(hour < end).select(slot, moves))
+        .toDF("slot", "requests", "hours")
+        .groupBy("slot", "requests")
+        .agg(F.sum("hours").alias("hours"))
+    )
+
+
+def _weekly_model(tally: DataFrame) -> DataFrame:
+    """The `forecast` for each `slot`."""
+    slot = F.col("slot")
+    same_hour = Window.partitionBy(clock.hour_of_day(slot))
+    similar_days = Window.partitionBy(clock.hour_of_day(slot), clock.is_weekend(slot))
+    same_slot = Window.partitionBy(clock.hour_of_day(slot), slot)
+
+    typical = F.percentile("requests", 0.5, F.col("hours"))
+    overall = tally.agg(typical).scalar()
+    prior = F.coalesce(typical.over(similar_days), typical.over(same_hour), overall)
+    weeks, own = F.sum("hours").over(same_slot), F.coalesce(typical.over(same_slot), F.lit(0.0))
+    forecast = (weeks * own + _PRIOR_WEEKS * prior) / (weeks + _PRIOR_WEEKS)
+    return tally.select(slot, forecast.alias("forecast")).distinct()
+
+
 def hourly_traffic_forecast(records: DataFrame, horizon: int = HOURS_PER_WEEK) -> DataFrame:
     """The true `requests` and a `forecast` for each of the last `horizon` UTC hours.
 
     Only earlier hours are learnt from; without any, there are no rows. The forecast blends the
     median of the same hour of the week with that of the same hour on similar days, trusting the
-    first more as weeks accumulate. Medians keep outages and rushes from bending it. The model sees
-    one row per hour, however many requests there are.
+    first more as weeks accumulate. Medians keep outages and rushes from bending it. The work grows
+    with the hours that have traffic, not with the calendar between them.
     """
     require_positive("horizon", horizon)
-    hour = F.col("hour")
-    everything = Window.partitionBy()
-    same_hour = Window.partitionBy(clock.hour_of_day(hour))
-    similar_days = Window.partitionBy(clock.hour_of_day(hour), clock.is_weekend(hour))
-    same_weekday = Window.partitionBy(clock.hour_of_day(hour), clock.iso_weekday(hour))
-
-    typical = F.median("known")
-    prior = F.coalesce(*(typical.over(peers) for peers in (similar_days, same_hour, everything)))
-    weeks = F.count("known").over(same_weekday)
-    own = F.coalesce(typical.over(same_weekday), F.lit(0.0))
-    forecast = (weeks * own + _PRIOR_WEEKS * prior) / (weeks + _PRIOR_WEEKS)
+    spark, hour = records.sparkSession, clock.period_number("ts", clock.HOUR).alias("hour")
+    hourly = records.groupBy(hour).agg(http.request_count())
+    busy, span = save_and_measure(stage, hourly, first=F.min("hour"), last=F.max("hour"))
+    if not span["count"] or span["last"] - span["first"] < horizon:
+        return schemas.empty_table(spark, FORECAST)
+
+    end = span["last"] + 1 - horizon
     return (
-        hourly_series(records)
-        .withColumn("held_out", hour > F.max(hour).over(everything) - horizon)
-        .withColumn("known", F.when(~F.col("held_out"), F.col("requests")))
-        .withColumn("forecast", forecast)
-        .where(F.col("held_out") & F.col("forecast").isNotNull())
-        .select(hour_start(), "requests", "forecast")
+        spark.range(end, end + horizon, numPartitions=1)
+        .select(F.col("id").alias("hour"), F.pmod("id", HOURS_PER_WEEK).alias("slot"))
+        .join(busy, "hour", "left")
+        .join(_weekly_model(_tally(busy, span["first"], end)), "slot")
+        .select(hour_start(), F.coalesce("requests", F.lit(0)).alias("requests"), "forecast")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.errors import require_positive
 from footfall.functions import clock, http
 from footfall.functions.clock import DAY, HOUR, MINUTE
-from footfall.scaling.hot_keys import join_lookup
+from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
 from footfall.scaling.ranking import most_frequent
 from footfall.sources.scratch import checkpoint
 
@@ -22,16 +22,23 @@ MAD_TO_STDDEV = 1.4826
 _BILLING_SLOT = 5 * MINUTE
 _SLOTS_PER_DAY = DAY // _BILLING_SLOT
 _BILLED_SLOT = 274
+_ROWS_PER_CHUNK = 10_000
 
 
 def fill_gaps(series: DataFrame, index: str) -> DataFrame:
-    """Add a row of zeros for each whole number missing between the values of `index`."""
+    """Add a row of zeros for each whole number missing between the values of `index`.
+
+    Gaps are cut into chunks and spread first, since one stray date can open a gap of centuries.
+    """
     own, filled = F.col(index), F.col("_filled")
-    last = F.coalesce(F.lead(own).over(Window.orderBy(own)) - 1, own)
+    first, last = F.col("_first"), F.col("_last")
     measures = [name for name in series.columns if name != index]
     return (
-        series.withColumn("_last", last)
-        .withColumn("_filled", F.explode(F.sequence(own, F.col("_last"))))
+        series.withColumn("_last", F.coalesce(F.lead(own).over(Window.orderBy(own)) - 1, own))
+        .withColumn("_first", F.explode(F.sequence(own, last, F.lit(_ROWS_PER_CHUNK))))
+        .repartition(shuffle_partitions(series.sparkSession), first)
+        .withColumn("_last", F.least(last, first + _ROWS_PER_CHUNK - 1))
+        .withColumn("_filled", F.explode(F.sequence(first, last)))
         .select(
             filled.alias(index),
             *(F.when(filled == own, F.col(name)).otherwise(0).alias(name) for name in measures),

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from footfall.operators.timeline import hourly_traffic
 from footfall.plans.catalog import named_queries
+from footfall.scaling import ordering
+from tests.builders import records, request
 from tests.tables import sample_dir
 
 
@@ -50,3 +55,41 @@ def test_the_top_list_filters_in_the_scan_and_sorts_nothing_globally(plan_of):
 @pytest.mark.parametrize("name", ["summarise_records", "trending_paths", "query_parameter_values"])
 def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffle_keys"),
+    [
+        ("resource_size_history", {"path", "_slice", "_groupingexpression", "size"}),
+        ("entry_exit_pages", {"host", "_slice", "page", "_groupingexpression"}),
+        ("audit_records", {"digest"}),
+    ],
+)
+def test_all_stages_together_scan_the_archive_once(plan_of, monkeypatch, name, shuffle_keys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 100)
+
+    plans = plan_of(name)
+
+    assert plans.count("access_records.parquet") == 1
+    keys = " ".join(re.findall(r"Exchange hashpartitioning\((.*?)\)", plans))
+    assert set(re.findall(r"(\w+)#", keys)) == shuffle_keys
+
+
+def test_the_latest_answer_of_a_path_is_found_without_sorting(plan_of):
+    assert "SortAggregate" not in plan_of("broken_paths")
+
+
+def test_a_gap_of_decades_is_filled_in_many_tasks(spark):
+    hours = hourly_traffic(records(spark, [request(0), request(-400_000 * 3_600)]))
+
+    per_task = [count for _, count in hours.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(per_task) == hours.select("hour_start").distinct().count() == 400_001
+    assert max(per_task) < 200_000

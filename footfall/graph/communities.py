@@ -105,7 +105,8 @@ def _agglomerate(graph: _Graph, level: int, min_gain: float) -> DataFrame:
         if number == 0 and sweep.headroom < min_gain:
             return nodes
         nodes = sweep.moved
-    return compose(nodes, _agglomerate(_Graph.of(relabel(graph.edges, nodes)), level + 1, min_gain))
+    contracted = _Graph.of(relabel(graph.edges, nodes, graph.edge_count))
+    return compose(nodes, _agglomerate(contracted, level + 1, min_gain), graph.edge_count)
 
 
 def _refine(graph: _Graph, nodes: DataFrame, min_gain: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import http
-from footfall.scaling.hot_keys import join_lookup
+from footfall.scaling.hot_keys import find_hot_keys, join_lookup
 from footfall.sources.scratch import save_and_measure, stage
 
 
@@ -15,27 +15,27 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of every edge by the `label` of their `node`.
+def relabel(edges: DataFrame, labels: DataFrame, edge_count: int) -> DataFrame:
+    """Replace both ends of every edge by the `label` of their `node`, salting the hubs.
 
-    Both tables should be staged. Spark then broadcasts labels that it finds small enough, and
-    otherwise joins two plain shuffles, where adaptive execution splits the partition of a hub.
+    Both tables should be staged, so that Spark broadcasts labels that it finds small enough.
     """
-    for end in ("source", "target"):
+    hubs = {end: find_hot_keys(edges, [end], edge_count) for end in ("source", "target")}
+    for end in hubs:
         named = labels.select(F.col("node").alias(end), F.col("label").alias(f"new_{end}"))
-        edges = edges.join(named, end)
+        edges = join_lookup(edges, named, [end], hot_keys=hubs[end])
     renames = {"new_source": "source", "new_target": "target"}
     return edges.drop("source", "target").withColumnsRenamed(renames)
 
 
-def compose(labels: DataFrame, later: DataFrame) -> DataFrame:
+def compose(labels: DataFrame, later: DataFrame, max_nodes: int) -> DataFrame:
     """Follow each node's `label` through a later labelling, keeping it if that has no entry.
 
-    As in `relabel`, both tables should be staged; so is the result.
+    Giant labels are salted. As in `relabel`, both tables should be staged; so is the result.
     """
     onward = later.select(F.col("node").alias("label"), F.col("label").alias("onward"))
     return stage(
-        labels.join(onward, "label", "left")
+        join_lookup(labels, onward, ["label"], "left", max_rows=max_nodes)
         .withColumn("label", F.coalesce("onward", "label"))
         .select(*labels.columns)
     )
@@ -52,21 +52,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph is contracted. It shrinks by a constant factor on average whatever its shape, so a chain
     of n nodes takes about log n steps, and the number of edges never grows.
     """
-    steps: list[DataFrame] = []
-    edges = stage(edges)
-    while True:
+    steps: list[tuple[DataFrame, int]] = []
+    edges, size = save_and_measure(stage, edges)
+    while size["count"] or not steps:
         seed = len(steps)
         lowest = F.min(F.least(_drawn("source", seed), _drawn("target", seed)))["node"]
-        labels = both_ways(edges).groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))
-        steps.append(stage(labels))
-        between = relabel(edges, steps[-1]).where(F.col("source") != F.col("target"))
-        edges, left = save_and_measure(stage, between.distinct())
-        if not left["count"]:
-            break
-
-    components = steps.pop()
-    while steps:
-        components = compose(steps.pop(), components)
+        labels = stage(
+            both_ways(edges).groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))
+        )
+        steps.append((labels, 2 * size["count"]))
+        between = relabel(edges, labels, size["count"]).where(F.col("source") != F.col("target"))
+        edges, size = save_and_measure(stage, between.distinct())
+
+    components, _ = steps.pop()
+    for labels, max_nodes in reversed(steps):
+        components = compose(labels, components, max_nodes)
     return components
 
 

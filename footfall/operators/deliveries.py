@@ -8,7 +8,7 @@ from footfall.operators import parsing
 from footfall.operators.summary import traffic_summary
 from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
 from footfall.scaling.ranking import top_rows_per_group
-from footfall.sources.scratch import checkpoint, stage
+from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
 _HOLDERS_PER_SALT = 32
 
@@ -22,7 +22,9 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
 def server_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The standard summary of each server, over the current versions of its files."""
     senders = current_deliveries(deliveries).select("delivery_id", http.server_label())
-    parsed = parsing.parse_access_log(join_lookup(lines, senders, ["delivery_id"]))
+    senders, size = save_and_measure(stage, senders, bytes=F.sum(F.length("server_name") + 24))
+    sent = join_lookup(lines, senders, ["delivery_id"], lookup_bytes=size["bytes"] or 0)
+    parsed = parsing.parse_access_log(sent)
     summaries = traffic_summary(
         parsing.non_blank(parsed), by=["server_name"], top_n=1, position=["line_id"]
     ).select(

@@ -17,7 +17,6 @@ _PATH_MASKS = (
 )
 _EXTENSION = r"\.\p{Alnum}{1,5}\z"
 _TEMPLATE_SUMS = ("paths", "requests", "errors", "total_bytes")
-_MIN_POPULAR_REQUESTS = 20
 
 # Parts of a log line that are replaced by the name of their kind. Applied in this order.
 _LINE_MASKS = (
@@ -83,13 +82,16 @@ def _wildcards(segments: DataFrame, min_choices: int, popular: float) -> DataFra
     )
 
 
-def path_templates(records: DataFrame, min_choices: int = 8, popular: float = 0.002) -> DataFrame:
+def path_templates(
+    records: DataFrame, min_choices: int = 8, popular: float = 0.002, min_popular: int = 20
+) -> DataFrame:
     """Route templates inferred from the paths, with the traffic and an example of each.
 
     Numbers, hex ids and UUIDs are masked by their look. Then the data decides: where a section of
     the site has at least `min_choices` different segments at some depth, they become `{name}` and
     keep only their extension. A segment stays literal if it draws much of the traffic there, or the
-    `popular` share of the site's. Query strings are ignored, and every record counts once.
+    `popular` share of the site's with at least `min_popular` requests as evidence. Query strings
+    are ignored, and every record counts once.
     """
     paths = records.groupBy(urls.without_query("path").alias("example_path")).agg(
         F.lit(1).alias("paths"),
@@ -105,7 +107,7 @@ def path_templates(records: DataFrame, min_choices: int = 8, popular: float = 0.
         requests=http.sum_or_zero("requests"),
     )
     segments = _segments(shapes)
-    popular_requests = max(popular * site["requests"], _MIN_POPULAR_REQUESTS)
+    popular_requests = max(popular * site["requests"], min_popular)
     wildcards = _wildcards(segments, min_choices, popular_requests)
     label = F.struct("depth", F.coalesce("wildcard", "segment").alias("text"))
     labels = (

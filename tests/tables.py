@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -24,7 +25,10 @@ TABLES = (
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(folder, scale)
 
 
 def _plain(value: object) -> object:

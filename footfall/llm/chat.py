@@ -139,7 +139,7 @@ def expand_prefixes(
     reply_start = length - F.length(last["written"]) + last["opening"]
     return (
         _in_blocks(conversations)
-        .select("conv_id", every, F.explode("ends").alias("n_turns"))
+        .select("conv_id", "all_turns", every, F.explode("ends").alias("n_turns"))
         .withColumn("last", F.element_at(every, end))
         .withColumn("text", F.array_join(F.slice(every, 1, end)["written"], ""))
         .select(

@@ -39,21 +39,25 @@ def fit_weights(
     positive: np.ndarray,
     prior: float,
     penalties: np.ndarray,
+    dropout: float,
     steps: int,
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias that minimise the non-negative risk plus the L1 `penalties`.
 
     Example `examples[i]` has the binary feature `features[i]`, and `positive` tells the confirmed
     examples from the unlabelled ones. Weights stay at zero or above, so no feature can be added to
-    an example to hide it.
+    an example to hide it. Each step sees a fresh random part of the features, so that a telling
+    one gains weight even where others already explain the examples that have it.
     """
     parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     weights = parameters[:-1]
     mean, square = np.zeros((2, len(parameters)))
+    random = np.random.default_rng(0)
     for step in range(1, steps + 1):
-        margins = np.bincount(examples, weights[features], len(positive)) + parameters[-1]
+        shown = random.random(len(features)) >= dropout
+        margins = np.bincount(examples, weights[features] * shown, len(positive)) + parameters[-1]
         slopes = risk_gradient(margins, positive, prior)
-        per_weight = np.bincount(features, slopes[examples], len(weights)) + penalties
+        per_weight = np.bincount(features, slopes[examples] * shown, len(weights)) + penalties
         gradient = np.append(per_weight, slopes.sum())
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)

@@ -1,8 +1,8 @@
 """Scoring toxicity with a classifier learnt from confirmed toxic examples and unlabelled text.
 
 Moderation yields texts known to be toxic, but hardly any known to be harmless. The classifier is
-therefore fitted by non-negative positive-unlabelled learning. Its terms are words and their first
-and last few letters, so it carries over to inflections and compounds that it has not seen.
+therefore fitted by non-negative positive-unlabelled learning. Its terms are the words of a text,
+without case or punctuation. Only their presence counts, so length cannot dilute an insult.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,6 @@ from footfall.llm.rows import uniform
 from footfall.llm.words import Words, list_per_text, over_texts
 from footfall.sources.scratch import save_and_measure, stage
 
-AFFIX_LETTERS = (4, 5, 6)
 _SPARE_IDS = 100
 
 
@@ -30,8 +29,8 @@ class Training:
 
     At most `max_positives` confirmed and `max_unlabelled` unlabelled texts, chosen by hash, are
     used whole. Only their matches among at most `max_terms` terms reach the fitting process. A
-    term qualifies if positives hold it more often by `min_evidence` standard errors, and
-    `sparsity` scales the penalty on weights.
+    term qualifies if positives hold it more often by `min_evidence` standard errors. `sparsity`
+    scales the penalty on weights, and `dropout` is the share of terms hidden in each step.
     """
 
     max_positives: int = 4_000
@@ -39,26 +38,16 @@ class Training:
     max_terms: int = 2_000
     min_evidence: float = 4.0
     sparsity: float = 0.002
-    steps: int = 400
+    dropout: float = 0.5
+    steps: int = 300
 
 
 def _terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, pa.Array]:
     """Each text's distinct terms, or its `known` ones: the text's index and the coded term."""
     words = Words.of(texts).normalised()
-    coded = words.values.dictionary_encode()
-    marked = pc.binary_join_element_wise("<", coded.dictionary, ">", "")
-    forms = [marked]
-    for letters in AFFIX_LETTERS:
-        forms.append(pc.utf8_slice_codeunits(marked, 0, letters + 1))
-        forms.append(pc.utf8_slice_codeunits(marked, -letters - 1))
-    terms = pa.concat_arrays(forms)
-    known = terms.unique() if known is None else known
-    codes = pc.index_in(terms, known).fill_null(-1).to_numpy().reshape(len(forms), -1)
-
-    occurring = coded.indices.to_numpy()
-    relevant = (codes >= 0).any(axis=0)[occurring]
-    held = codes[:, occurring[relevant]]
-    pairs = pa.array((words.owners()[relevant] * len(known) + held)[held >= 0]).unique()
+    known = words.values.unique() if known is None else known
+    codes = pc.index_in(words.values, known).fill_null(-1).to_numpy()
+    pairs = pa.array((words.owners() * len(known) + codes)[codes >= 0]).unique()
     owners, held = np.divmod(np.sort(pairs.to_numpy()), max(1, len(known)))
     return owners, pa.DictionaryArray.from_arrays(np.int32(held), known)
 
@@ -75,7 +64,7 @@ def _code_lists(texts: pa.Array, known: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model over terms. `<` and `>` in a term mark the start and end of a word."""
+    """A linear model over terms."""
 
     weights: dict[str, float]
     bias: float
@@ -171,6 +160,7 @@ def fit_toxicity(
         table["positive"].to_numpy(),
         prior,
         np.full(len(terms), training.sparsity * prior / np.sqrt(positives)),
+        training.dropout,
         training.steps,
     )
     learnt = zip(terms.to_pylist(), weights.tolist())

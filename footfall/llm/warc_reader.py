@@ -139,8 +139,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Damage fails no job and hides nothing. A record with missing or conflicting segments, a wrong
     total length or broken framing has a `problem` and no payload; one with a wrong digest has both.
-    An archive that breaks off gives its records so far and one row with only a `problem`. A repeated
-    record is returned each time, while a repeated continuation counts once.
+    An archive that breaks off gives its records so far and one row with only a `problem`. A
+    repeated record is returned each time, while a repeated continuation counts once.
     """
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True

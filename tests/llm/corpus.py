@@ -28,7 +28,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: object, words: int = 80) -> str:
     """Invented words of four to six letters, which no other seed repeats."""
     rng = random.Random(repr(seed))
-    return " ".join("".join(rng.choices("adeiklmnorstu", k=rng.randint(4, 6))) for _ in range(words))
+    spellings = (rng.choices("adeiklmnorstu", k=rng.randint(4, 6)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

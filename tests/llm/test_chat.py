@@ -38,10 +38,11 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
     said = [("user", "\U0001f600?"), ("assistant", "a</s>"), ("assistant", "b"), ("user", "bye")]
     turns = table(spark, TURNS, [(1, 10 * n, *turn) for n, turn in enumerate(said)])
     first = "<|user|>\n\U0001f600?</s>\n<|assistant|>\na&#60;/s></s>\n"
+    second = first + "<|assistant|>\nb</s>\n"
 
     assert_same_rows(
         expand_prefixes(turns),
-        [(1, 10, 2, False, first, 30, 39), (1, 20, 3, False, first + "<|assistant|>\nb</s>\n", 58, 59)],
+        [(1, 10, 2, False, first, 30, 39), (1, 20, 3, False, second, 58, 59)],
     )
 
 

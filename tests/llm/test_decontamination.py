@@ -50,8 +50,9 @@ def test_items_of_every_size_are_found_in_a_long_document(spark, monkeypatch, bl
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     items = [(n, f"q{n} {prose(('item', n), n - 1)}") for n in range(1, 70)]
     text = " ".join(f"{prose(n, 600)} «{item.upper()}»!" for n, item in items)
+    docs = documents(spark, [(1, text), (2, prose(2))])
 
-    found = find_contamination(documents(spark, [(1, text), (2, prose(2))]), table(spark, ITEMS, items))
+    found = find_contamination(docs, table(spark, ITEMS, items))
 
     assert_same_rows(pairs(found), [(1, n) for n, _ in items])
 

@@ -42,11 +42,11 @@ def test_the_sample_reaches_its_reshared_targets(spark):
     docs, sizes = load(folder, "documents"), Counter()
     for doc in docs:
         sizes[doc.source] += len(words_of(doc.text))
-    targets = reshared_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))), 1.5, 2)
+    targets = reshared_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))), 1.5, 2.0)
 
     found = queries.source_mix(spark, folder)
 
-    expected = [(d.doc_id, len(words_of(d.text)), sizes[d.source], targets[d.source] / 1) for d in docs]
+    expected = [(d.doc_id, len(words_of(d.text)), sizes[d.source], targets[d.source]) for d in docs]
     assert_same_rows(found.select("doc_id", "size", "source_size", "target"), expected)
     assert_on_target(objects(found), {doc.doc_id: doc.source for doc in docs})
 
@@ -76,8 +76,9 @@ def test_short_and_long_documents_have_the_same_chance(spark):
 def test_weights_go_round_by_code_point_with_null_last(spark):
     names = ["", "Z", "a", "\uffff", "\U0001f600", None]
     docs = documents(spark, [(1, "w", "en", name) for name in reversed(names)])
+    weights = [5.0, 2.0, 1.0, 7.0]
 
-    assert_same_rows(mixing.cyclic_weights(docs, [5, 2, 1, 7]), zip(names, cycle([5.0, 2.0, 1.0, 7.0])))
+    assert_same_rows(mixing.cyclic_weights(docs, weights), zip(names, cycle(weights)))
 
 
 def test_odd_rows_are_repeated_whole_or_left_out(spark):

@@ -47,7 +47,7 @@ def clustered_fingerprints():
 
 
 @pytest.mark.parametrize(("distance", "subtrie_keys"), [(0, 999), (3, 999), (4, 999), (3, 12)])
-def test_the_trie_links_what_all_pairs_link(spark, monkeypatch, as_if_large, distance, subtrie_keys):
+def test_the_trie_matches_all_pairs(spark, monkeypatch, as_if_large, distance, subtrie_keys):
     monkeypatch.setattr(hamming_trie, "SUBTRIE_KEYS", subtrie_keys)
     monkeypatch.setattr(hamming_trie, "PAIRS_PER_STEP", 16)
     values = clustered_fingerprints()
@@ -69,8 +69,8 @@ def test_the_sample_matches_brute_force(spark):
     prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in load(folder, "documents")}
     groups = all_pairs_components(set(prints.values()), 3)
     first = {value: doc_id for doc_id, value in sorted(prints.items(), reverse=True)}
-
-    expected = [(n, f"{value:016x}", min(map(first.get, groups[value]))) for n, value in prints.items()]
+    smallest = {value: min(map(first.get, group)) for value, group in groups.items()}
+    expected = [(doc_id, f"{value:016x}", smallest[value]) for doc_id, value in prints.items()]
 
     assert_same_rows(queries.near_duplicate_groups(spark, folder), expected)
 

@@ -70,7 +70,12 @@ def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
 
     assert_same_rows(
         found.select("page_id", "rule", "verdict"),
-        [(0, "a.test/p", "allow"), (1, "b.test", "block"), (2, None, "block"), (3, "test/pqr", "block")],
+        [
+            (0, "a.test/p", "allow"),
+            (1, "b.test", "block"),
+            (2, None, "block"),
+            (3, "test/pqr", "block"),
+        ],
     )
 
 

@@ -27,7 +27,7 @@ def segment(origin, number, block, total=None):
     later = f"warc-type: continuation\r\nWARC-Segment-Origin-ID: <{origin}>\r\n"
     last = f"WARC-Segment-Total-Length: {total}\r\n" if total else ""
     head = f"{first if number == 1 else later}WARC-Segment-Number: {number}\r\n{last}"
-    return b"WARC/1.0\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
+    return f"WARC/1.0\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def test_the_sample_round_trips_through_segments(spark):
@@ -141,7 +141,9 @@ def test_framing_is_decoded_only_where_declared(message, payload):
     assert decode_response(message) == payload
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"ff\r\nx"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"ff\r\nx"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(FormatError):
         decode_response(CHUNKED + body)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Hex codes of the characters that RFC 3986 calls unreserved: - . 0-9 A-Z _ a-z ~
 _UNRESERVED_HEX = "(?i:2[DE]|3[0-9]|4[1-9A-F]|5[0-9AF]|6[1-9A-F]|7[0-9AE])"
+# The file endings of the style sheets, scripts and images that pages fetch.
+_ASSET_ENDING = r"(?i)\.(?:css|js|gif|ico|jpg|jpeg|png|webp)\z"
 
 
 def without_query(path: Column | str) -> Column:
@@ -22,6 +24,11 @@ def is_page(resource: Column) -> Column:
     return resource.endswith("/") | resource.endswith(".html")
 
 
+def is_asset(resource: Column) -> Column:
+    """Whether a path without query string names a style sheet, a script or an image."""
+    return F.right(resource, F.lit(5)).rlike(_ASSET_ENDING)
+
+
 def file_type(path: Column | str) -> Column:
     """The extension in lower case if it has one to five ASCII letters or digits, else `(none)`."""
     ending = F.right(without_query(without_fragment(path)), F.lit(6))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.graph import communities, depth
 from footfall.graph import page_rank as ranking
 from footfall.operators import navigation
-from footfall.plans.common_sql import VISITS
+from footfall.operators import page_weights as weights
+from footfall.plans.common_sql import RECORDS, VISITS
 from footfall.sources.tables import access_records
 
 
@@ -79,3 +80,33 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of pages that visitors browse together."""
     return communities.page_communities(_links(spark, data_dir))
+
+
+def page_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page costs to load, counting the images, styles and scripts fetched with it."""
+    return weights.page_weights(access_records(spark, data_dir))
+
+
+PAGE_WEIGHTS_SQL = rf"""
+WITH {RECORDS},
+gets AS (
+    SELECT host, t, record_id, status, split_part(path, '?', 1) AS cut, coalesce(size, 0) AS bytes
+    FROM records WHERE method = 'GET'
+),
+views AS (SELECT * FROM gets WHERE status IN (200, 304) AND (cut LIKE '%/' OR cut LIKE '%.html')),
+charged AS (
+    SELECT views.cut AS page, asset.*
+    FROM gets asset JOIN views ON asset.host = views.host AND asset.t - views.t BETWEEN 0 AND 10
+    WHERE regexp_matches(asset.cut, '\.[A-Za-z]+$')
+        AND regexp_matches(lower(asset.cut), '\.(css|js|gif|ico|jpg|jpeg|png|webp)$')
+    QUALIFY row_number() OVER (
+        PARTITION BY asset.record_id ORDER BY views.t DESC, views.record_id DESC) = 1
+),
+pages AS (SELECT cut AS page, count(*) AS page_views, sum(bytes) AS own FROM views GROUP BY cut)
+SELECT page, page_views, count(cut) AS asset_requests,
+    count(*) FILTER (status BETWEEN 400 AND 599) AS failed_assets,
+    (own + coalesce(sum(bytes), 0)) / page_views AS mean_bytes,
+    (SELECT cut FROM charged WHERE charged.page = pages.page
+        GROUP BY cut ORDER BY sum(bytes) DESC, cut LIMIT 1) AS heaviest_asset
+FROM pages LEFT JOIN charged USING (page) GROUP BY page, page_views, own
+"""

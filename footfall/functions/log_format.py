@@ -65,6 +65,11 @@ def _rewrite(text: Column, pattern: str, template: str) -> Column:
     return F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", template)
 
 
+def trimmed(text: Column) -> Column:
+    """A text without white space at either end."""
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+
+
 def _ascii_part(text: Column, position: int, length: int = 2**30) -> Column:
     """Part of an ASCII text. Cutting bytes spares the walk over characters that strings need."""
     return F.substring(text.cast("binary"), position, length).cast("string")

@@ -1,7 +1,8 @@
 """Loading uploaded lines into a record table and a quarantine, and accounting for every line.
 
 Both outputs are partitions of one Parquet table, `outcome=valid` and `outcome=malformed`. A single
-write fills them, so each line is parsed once and a rerun replaces them together.
+write fills them, so each line is parsed once and a rerun replaces them together. Lines that a later
+repair recovers move to a third partition, `outcome=recovered`, which belongs to the record table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,14 @@ from footfall import schemas
 from footfall.errors import ReconciliationError
 from footfall.functions.log_format import is_blank
 from footfall.operators import parsing
+from footfall.operators.repairs import repair_lines
 from footfall.sources import outputs
-from footfall.sources.scratch import checkpoint, save_and_measure
+from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
-_STORED = {**schemas.ACCESS_LINES, **schemas.REQUEST, "reason": "string", "outcome": "string"}
+RECOVERED = "recovered"
+
+_LOADED = {**schemas.ACCESS_LINES, **schemas.REQUEST, "reason": "string", "outcome": "string"}
+_STORED = {**_LOADED, "repairs": "string"}
 _PARTS = ["blank_lines", "malformed_lines", "valid_lines"]
 
 
@@ -23,13 +28,14 @@ def _read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def loaded_records(spark: SparkSession, output: str) -> DataFrame:
-    """The stored records, with their `line_id` and `delivery_id`."""
-    return parsing.valid_records(_read(spark, output))
+    """The stored records, with their `line_id`, `delivery_id` and any `repairs`."""
+    records = _read(spark, output).where(F.col("outcome").isin(parsing.VALID, RECOVERED))
+    return records.drop("line", "reason", "outcome")
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """The stored malformed lines, verbatim, with their ids and the `reason` for refusing them."""
-    return parsing.malformed_lines(_read(spark, output))
+    return parsing.malformed_lines(_read(spark, output)).drop("repairs")
 
 
 def reconcile(lines: DataFrame, deliveries: DataFrame, output: str) -> DataFrame:
@@ -43,6 +49,7 @@ def reconcile(lines: DataFrame, deliveries: DataFrame, output: str) -> DataFrame
     counts = parsing.outcome_counts()
     stored = (
         _read(lines.sparkSession, output)
+        .replace(RECOVERED, parsing.VALID, "outcome")
         .groupBy("delivery_id")
         .agg(*(counts[name].alias(f"{name}_lines") for name in (parsing.MALFORMED, parsing.VALID)))
     )
@@ -61,6 +68,38 @@ def reconcile(lines: DataFrame, deliveries: DataFrame, output: str) -> DataFrame
 
 def load_with_quarantine(lines: DataFrame, deliveries: DataFrame, output: str) -> DataFrame:
     """Store valid and malformed lines apart, replacing an earlier load, and `reconcile` them."""
-    judged = parsing.for_storage(parsing.parse_access_log(lines)).select(*_STORED)
-    outputs.publish_table(judged, output, divide_by=["outcome"])
+    judged = parsing.for_storage(parsing.parse_access_log(lines)).select(*_LOADED)
+    unrepaired = judged.withColumn("repairs", F.lit(None).cast("string"))
+    outputs.publish_table(unrepaired, output, divide_by=["outcome"])
     return reconcile(lines, deliveries, output)
+
+
+def repair_quarantine(spark: SparkSession, output: str) -> int:
+    """Move the quarantined lines that `repair_lines` recovers to the records; return their number.
+
+    The records are published before the quarantine is, and by `line_id`. A run that stops between
+    the two has thus lost nothing, and the next one finishes its work without doubling a line.
+    """
+    stored = _read(spark, output)
+    repaired = repair_lines(quarantined_lines(spark, output)).where(F.isnotnull("repairs"))
+    recovered, found = save_and_measure(stage, repaired.select(*_STORED))
+    if found["count"]:
+        others = stored.join(recovered, "line_id", "left_anti")
+        partitions = {
+            RECOVERED: others.where(F.col("outcome") == RECOVERED).unionByName(recovered),
+            parsing.MALFORMED: others.where(F.col("outcome") == parsing.MALFORMED),
+        }
+        for outcome, rows in partitions.items():
+            outputs.publish_table(rows.drop("outcome"), f"{output}/outcome={outcome}")
+    return found["count"]
+
+
+def repair_report(spark: SparkSession, output: str) -> DataFrame:
+    """Each line once quarantined, as `recovered` with its repairs and request, or `rejected`."""
+    request = [name for name in schemas.REQUEST if name != "utc_offset_seconds"]
+    return (
+        _read(spark, output)
+        .where(F.col("outcome") != parsing.VALID)
+        .replace(parsing.MALFORMED, "rejected", "outcome")
+        .select("line_id", "outcome", "repairs", *request)
+    )

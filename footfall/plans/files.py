@@ -6,7 +6,7 @@ from footfall.jobs import raw_logs
 from footfall.sources import outputs
 from footfall.sources.file_table import restore_log_files, restored_file_id
 from footfall.sources.log_files import LATIN_1, UTF_8, read_numbered_log
-from footfall.sources.scratch import scratch_folder
+from footfall.sources.scratch import scratch_folder, scratch_path
 from footfall.sources.tables import log_files
 
 
@@ -33,20 +33,20 @@ def scan_log_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_logs_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-column record table published from the files, as read back."""
-    output = scratch_folder(spark, "records")
+    output = scratch_path(spark, "records")
     raw_logs.convert_logs(spark, _log_folder(spark, data_dir), output)
     return outputs.read_records(spark, output)
 
 
 def run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's reports: line counts, top paths, top days, statuses and sizes."""
-    output = scratch_folder(spark, "records")
+    output = scratch_path(spark, "records")
     return raw_logs.run_log_job(spark, _log_folder(spark, data_dir), output)
 
 
 def summary_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the JSON summary published from the files, by its JSON Pointer."""
-    output = f"{scratch_folder(spark, 'summary')}/summary.json"
+    output = scratch_path(spark, "summary.json")
     raw_logs.publish_summary(spark, _log_folder(spark, data_dir), output)
     return outputs.read_summary_values(spark, output)
 

@@ -9,7 +9,7 @@ from footfall.operators.parsing import parse_records
 from footfall.operators.summary import summarise_records
 from footfall.plans.common_sql import CURRENT_DELIVERIES, RECORDS, TOTAL_BYTES, UPLOADED
 from footfall.sources import outputs
-from footfall.sources.scratch import scratch_folder
+from footfall.sources.scratch import scratch_folder, scratch_path
 from footfall.sources.tables import access_lines, access_records, log_deliveries, table_path
 
 _BACKFILL = "backfill"
@@ -18,7 +18,7 @@ _UPLOADS = "uploads"
 
 def sink_records_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid uploaded lines, published as the eight-column record table and read back."""
-    output = scratch_folder(spark, "records")
+    output = scratch_path(spark, "records")
     outputs.write_records(parse_records(access_lines(spark, data_dir)), output)
     return outputs.read_records(spark, output)
 
@@ -31,7 +31,7 @@ SELECT host, ts AS "timestamp", request_date, method, path, protocol, status, si
 
 def sink_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the JSON summary published from the archive, by its JSON Pointer."""
-    output = f"{scratch_folder(spark, 'summary')}/summary.json"
+    output = scratch_path(spark, "summary.json")
     records = access_records(spark, data_dir)
     (summary,) = summarise_records(records, position=["record_id"]).collect()
     outputs.write_summary(spark, outputs.summary_document(summary), output)
@@ -41,7 +41,7 @@ def sink_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload, how many lines were dropped as blank, quarantined and stored."""
     lines, uploads = access_lines(spark, data_dir), log_deliveries(spark, data_dir)
-    return quarantine.load_with_quarantine(lines, uploads, scratch_folder(spark, "load"))
+    return quarantine.load_with_quarantine(lines, uploads, scratch_path(spark, "load"))
 
 
 LOAD_WITH_QUARANTINE_SQL = f"""
@@ -54,6 +54,15 @@ FROM parsed FULL JOIN log_deliveries USING (delivery_id) GROUP BY ALL
 """
 
 
+def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined line, with the request recovered from it if its faults were harmless."""
+    lines, uploads = access_lines(spark, data_dir), log_deliveries(spark, data_dir)
+    output = scratch_path(spark, "load")
+    quarantine.load_with_quarantine(lines, uploads, output)
+    quarantine.repair_quarantine(spark, output)
+    return quarantine.repair_report(spark, output)
+
+
 def incremental_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file name, what is stored after loading the earlier uploads and then the later ones."""
     lines, uploads = access_lines(spark, data_dir), log_deliveries(spark, data_dir)

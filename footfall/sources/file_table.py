@@ -28,24 +28,32 @@ def _restored_name() -> Column:
     return F.concat(F.lpad(number.cast("string"), _NAME_DIGITS, "0"), extension)
 
 
-def restore_log_files(files: DataFrame, folder: str) -> None:
-    """Write every row of `file_id`, `file_name` and `file_bytes` as a file in a shared folder.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write every row of `name` and `content` as a file in a shared folder.
 
-    Executors write the files. Each is named after its id, because stored names may repeat or be
-    unsafe as paths, and appears only when complete, so retried tasks and watching streams are safe.
+    Executors write the files. Each appears only when complete, so retried tasks and watching
+    streams are safe.
     """
     location = filesystem.arrow_location(filesystem.qualified(files.sparkSession, folder))
+    prefix = filesystem.DRAFT
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(location)
         storage.create_dir(root)
-        draft = f"{root}/_draft-{uuid.uuid4().hex}"
+        draft = f"{root}/{prefix}{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["name"], batch["file_bytes"]):
+            for name, content in zip(batch["name"], batch["content"]):
                 with storage.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 storage.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
-    named = files.select(_restored_name().alias("name"), "file_bytes")
-    named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def restore_log_files(files: DataFrame, folder: str) -> None:
+    """Write every row of `file_id`, `file_name` and `file_bytes` as a file in a shared folder.
+
+    Each is named after its id, because stored names may repeat or be unsafe as paths.
+    """
+    write_files(files.select(_restored_name(), "file_bytes").toDF("name", "content"), folder)

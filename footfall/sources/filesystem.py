@@ -15,7 +15,8 @@ DRAFT = "_draft-"
 REPLACED = "_replaced-"
 # The names that Spark, Hadoop and this library give to markers, checksums and unfinished work.
 BOOKKEEPING = re.compile(
-    rf"_SUCCESS|_temporary|\.spark-staging-.*|\..+\.crc|.+\._COPYING_|({DRAFT}|{REPLACED})\w{{32}}.*"
+    r"_SUCCESS|_temporary|\.spark-staging-.*|\..+\.crc|.+\._COPYING_"
+    rf"|({DRAFT}|{REPLACED})[0-9a-f]{{32}}.*"
 )
 
 

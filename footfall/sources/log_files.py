@@ -100,9 +100,13 @@ def read_log(
     return _decode(lines, encoding)
 
 
-def read_numbered_log(spark: SparkSession, paths: Paths, encoding: str = LATIN_1) -> DataFrame:
+def read_numbered_log(
+    spark: SparkSession, paths: Paths, encoding: str = LATIN_1, per_folder: bool = False
+) -> DataFrame:
     """Read logs into rows of `file`, `line_no` (from 1 in each file) and `line`.
 
+    With `per_folder`, the numbers run on through the files of a folder in name order.
+
     A file's splits are read in parallel. Each split is counted, and its lines are shifted by the
     counts of the splits before it. The shifts take a few bytes per split and are broadcast, so up
     to several million splits no line is shuffled. The scan is staged first because two scans of the
@@ -114,7 +118,8 @@ def read_numbered_log(spark: SparkSession, paths: Paths, encoding: str = LATIN_1
     splits = lines.groupBy("file", "split_start", *split).agg(
         F.count("*").alias("lines"), F.max("sequence").alias("last_sequence")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start", "task"))
+    log = F.regexp_replace("file", r"/[^/]*\z", "") if per_folder else F.col("file")
+    last_line_no = F.sum("lines").over(Window.partitionBy(log).orderBy("file", "split_start"))
     shift = (last_line_no - F.col("last_sequence")).alias("shift")
     shifts, size = save_and_measure(stage, splits.select(*split, shift))
     shifted = join_lookup(lines, shifts, list(split), lookup_bytes=24 * size["count"])

@@ -3,7 +3,7 @@
 import glob
 import json
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from itertools import chain
@@ -47,25 +47,32 @@ def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> No
                 raise OutputError(f"refusing to write {output}, which overlaps the input {pattern}")
 
 
-def _require_replaceable(spark: SparkSession, path: str, columns: Collection[str]) -> None:
-    listed = filesystem.list_names(spark, path)
-    names = [name for name in listed if not filesystem.BOOKKEEPING.fullmatch(name)]
-    partitions = tuple(f"{column}=" for column in columns)
-    parquet_only = all(name.endswith(".parquet") or name.startswith(partitions) for name in names)
-    if names and not (parquet_only and set(spark.read.parquet(path).columns) == set(columns)):
-        raise OutputError(f"refusing to replace {path}, which holds more than an earlier output")
+def _contents(spark: SparkSession, path: str) -> list[str]:
+    names = filesystem.list_names(spark, path)
+    return [name for name in names if not filesystem.BOOKKEEPING.fullmatch(name)]
 
 
-def publish_table(rows: DataFrame, path: str, divide_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table beside `path`, and put it in place only once it is complete.
+@contextmanager
+def publishing(spark: SparkSession, path: str, holding: str) -> Iterator[str]:
+    """A draft folder beside `path` that is put in place only if the block succeeds.
 
-    It may replace only an empty folder or a table with the same columns, so a mistyped path cannot
+    It replaces only a folder whose names all match `holding`, so that a mistyped path cannot
     displace other data.
     """
     with writing(path):
-        _require_replaceable(rows.sparkSession, path, rows.columns)
-        with filesystem.replacing(rows.sparkSession, path) as draft:
-            rows.write.parquet(draft, partitionBy=list(divide_by))
+        if not all(re.fullmatch(holding, name) for name in _contents(spark, path)):
+            raise OutputError(f"refusing to replace {path}, which holds more than earlier output")
+        with filesystem.replacing(spark, path) as draft:
+            yield draft
+
+
+def publish_table(rows: DataFrame, path: str, divide_by: Sequence[str] = ()) -> None:
+    """Publish a Parquet table, which may replace only an empty folder or a table like it."""
+    spark = rows.sparkSession
+    with publishing(spark, path, holding=r".+\.parquet|\w+=.*") as draft:
+        if _contents(spark, path) and set(spark.read.parquet(path).columns) != set(rows.columns):
+            raise OutputError(f"refusing to replace {path}, which holds another table")
+        rows.write.parquet(draft, partitionBy=list(divide_by))
 
 
 def write_records(records: DataFrame, path: str) -> None:

@@ -36,6 +36,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a new `scratch_folder`."""
+    return f"{scratch_folder(spark, label)}/{label}"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the length of a block; lost parts are computed again."""
@@ -59,7 +64,7 @@ def stage(rows: DataFrame, divide_by: Sequence[str] = ()) -> DataFrame:
     sizes would multiply from step to step.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path, partitionBy=list(divide_by))
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,22 +1,27 @@
 """The jobs that keep stored tables current are safe to repeat and to interrupt."""
 
+import gzip
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.errors import OutputError, ReconciliationError, SchemaError
-from footfall.jobs import archive, incremental, path_counts, quarantine
+from footfall.errors import InputError, OutputError, ReconciliationError, SchemaError
+from footfall.jobs import archive, incremental, named_files, path_counts, quarantine
 from footfall.operators.audit import audit_records
 from footfall.operators.deliveries import overlapping_deliveries
-from footfall.sources import filesystem
+from footfall.plans import loads
+from footfall.sources import filesystem, outputs
 from footfall.sources.store import Store, Table, summed_by
+from tests.brute_force import judge
 from tests.builders import at, line, lines, records, request, table
 from tests.faults import Interrupted, stop_before_commit
-from tests.tables import assert_same_rows, rows
+from tests.tables import assert_same_rows, load, rows
 
 DAY = 86_400
 FIRST, SECOND, THIRD = (date(2021, 3, day) for day in (10, 11, 12))
@@ -55,6 +60,88 @@ def test_a_failed_load_leaves_the_earlier_one(spark, tmp_path):
     assert quarantine.loaded_records(spark, output).count() == 1
 
 
+def plain_repair(text):
+    body, names = text.strip(), []
+    for name, pattern, replacement in [
+        ("extra_fields", r'\s+"[^"]*"\s+"[^"]*"\Z', ""),
+        ("protocol", r'\A([^"]*"[^\s"]+ [^\s"]+)("[^"]*)\Z', r"\1 HTTP/0.9\2"),
+    ]:
+        body, applied = re.subn(pattern, replacement, body)
+        names += [name] * applied
+    if judge(body)[0] == "size":
+        body, names = body.rsplit(maxsplit=1)[0] + " -", [*names, "size"]
+    if not (r := judge(body)[1]):
+        return "rejected", *[None] * 9
+    request_fields = r.host, r.ts, r.request_date, r.method, r.path, r.protocol, r.status, r.size
+    return "recovered", ",".join(names), *request_fields
+
+
+def test_repairs_match_their_plain_version(spark, data_dir):
+    expected = [
+        (row.line_id, *plain_repair(row.line))
+        for row in load(data_dir, "access_lines")
+        if judge(row.line)[0] not in ("valid", "blank")
+    ]
+
+    assert_same_rows(loads.repair_quarantined_lines(spark, data_dir), expected)
+
+
+def test_an_interrupted_repair_is_finished_by_the_next(spark, tmp_path):
+    # These lines are deliberately damaged, made up for the test.
+    all_three = line(size="12kB").replace(" HTTP/1.0", "") + ' "-" "Agent 1.0"'
+    hopeless = f" {line(status=200).replace('10/Mar', '31/Feb')} "
+    uploaded = lines(spark, [line(), all_three, hopeless])
+    output, deliveries = f"{tmp_path}/out", table(spark, schemas.LOG_DELIVERIES, [])
+    quarantine.load_with_quarantine(uploaded, deliveries, output)
+    publish = outputs.publish_table
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise Interrupted
+
+    with patch.object(outputs, "publish_table", publish_and_stop), pytest.raises(Interrupted):
+        quarantine.repair_quarantine(spark, output)
+    assert [quarantine.repair_quarantine(spark, output) for _ in range(2)] == [1, 0]
+
+    stored = quarantine.loaded_records(spark, output).select("line_id", "size", "repairs")
+    assert_same_rows(stored, [(1, 512, None), (2, None, "extra_fields,protocol,size")])
+    assert rows(quarantine.quarantined_lines(spark, output)) == [(3, 1, hopeless, "time")]
+    assert rows(quarantine.reconcile(uploaded, deliveries, output)) == [(1, None, 3, 0, 1, 2)]
+
+
+def test_named_files_are_each_accounted_for(spark, tmp_path):
+    body = f"{line()}\n\njunk\n{line(size=1)}".encode()
+    # The cut and the corrupt file are made up for the test.
+    packed = gzip.compress(body)
+    whole = {
+        "a+b c.log": body,
+        "_b.gz": packed,
+        ".c.log": body,
+        "[a]*.gz": packed,
+        "_SUCCESS": body,
+    }
+    empty = {"empty.log": b"", "empty.gz": b""}
+    damaged = {"cut.gz": packed[:-4], "head.gz": packed[:10], "corrupt.gz": packed[:-8] + bytes(8)}
+    for name, content in (whole | empty | damaged).items():
+        (tmp_path / name).write_bytes(content)
+    paths, output = [str(path) for path in tmp_path.iterdir()], f"{tmp_path}/out"
+
+    manifest = named_files.load_named_files(spark, paths, output)
+
+    assert_same_rows(
+        manifest.withColumn("error", F.isnotnull("error")),
+        [(name, "loaded", 1, 1, 2, 513, False) for name in whole]
+        + [(name, "loaded", 0, 0, 0, 0, False) for name in empty]
+        + [(name, "unreadable", 0, 0, 0, 0, True) for name in damaged],
+    )
+    with pytest.raises(InputError, match="absent.log"):
+        named_files.load_named_files(spark, [f"{tmp_path}/absent.log"], output)
+    with pytest.raises(OutputError, match="overlaps"):
+        named_files.load_named_files(spark, paths, str(tmp_path))
+    assert named_files.loaded_records(spark, output).count() == 10
+    assert named_files.load_named_files(spark, [], output).count() == 0
+
+
 def test_archive_additions_touch_only_their_days_and_can_be_repeated(spark, tmp_path):
     root = str(tmp_path)
     archive.add_to_archive(records(spark, [request(0), request(DAY)]), root, "old")

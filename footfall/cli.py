@@ -11,9 +11,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import FootfallError
-from footfall.jobs import archive, audience, incremental, path_counts, quarantine, raw_logs
+from footfall.jobs import (
+    archive,
+    audience,
+    incremental,
+    merged_logs,
+    named_files,
+    path_counts,
+    pseudonymous,
+    quarantine,
+    raw_logs,
+    warehouse,
+)
 from footfall.operators.parsing import parse_records
 from footfall.plans.catalog import named_queries
+from footfall.plans.exports import SECRET_SETTING
 from footfall.session import build_session
 from footfall.sources import log_files, tables
 from footfall.sources.log_files import LATIN_1, UTF_8
@@ -93,6 +105,34 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _show(accounts.drop("delivery_id").groupBy().sum())
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recover what can be from the quarantine of a load, and move it to the records."""
+    print(f"recovered {quarantine.repair_quarantine(spark, args.output)} lines")
+
+
+def _load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load the given files, setting damaged ones aside, and print an account of each."""
+    _show(named_files.load_named_files(spark, args.files, args.output, args.encoding))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the current uploads into one time-ordered, compressed log per day."""
+    merged_logs.merge_server_logs(*_uploads(spark, args), args.output)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add archived records to the fact table and its host and path dimensions."""
+    records = tables.access_records(spark, args.data)
+    loaded = warehouse.load_requests(records, args.output, args.batch, "record_id")
+    print(f"batch {args.batch} {'loaded' if loaded else 'was loaded before'}")
+
+
+def _pseudonymise(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archive under pseudonyms keyed by the setting spark.footfall.pseudonymSecret."""
+    records, secret = tables.access_records(spark, args.data), spark.conf.get(SECRET_SETTING, "")
+    pseudonymous.publish_pseudonymous(records, args.output, secret)
+
+
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Load the new uploads, replacing the records of older versions of their files."""
     print(f"loaded {incremental.load_new_deliveries(*_uploads(spark, args), args.output)} uploads")
@@ -133,6 +173,7 @@ def _positive(text: str) -> int:
 
 _ARGUMENTS = {
     "logs": {"nargs": "+", "help": "log files, folders or globs; plain or gzip"},
+    "files": {"nargs": "+", "help": "log files, each by its literal path"},
     "folder": {"help": "the folder in which new files arrive"},
     "data": {"help": "the folder that holds the input tables"},
     "job": {"choices": list(_FEED_JOBS)},
@@ -165,6 +206,11 @@ def _parser() -> argparse.ArgumentParser:
     add("count-paths", _count_paths, "logs --output --batch --encoding")
     add("audience", _audience, "logs --output --encoding")
     add("load", _load, "data --output")
+    add("repair", _repair, "--output")
+    add("load-files", _load_files, "files --output --encoding", LATIN_1)
+    add("merge", _merge, "data --output")
+    add("warehouse", _warehouse, "data --output --batch")
+    add("pseudonymise", _pseudonymise, "data --output")
     add("sync", _sync, "data --output")
     add("watch", _watch, "folder --output --every --encoding", LATIN_1)
     add("follow", _follow, "job folder --output --every")

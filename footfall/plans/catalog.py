@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.plans import (
     clients,
     estimates,
+    exports,
     files,
     lines,
     loads,
@@ -25,6 +26,7 @@ _TOPICS = (
     files,
     lines,
     loads,
+    exports,
     traffic,
     sizes,
     timeline,

@@ -6,8 +6,8 @@ places.
 
 The rest are never paired up either. Two texts within distance two agree up to a fork of the trie of
 all texts, agree again from a fork of the trie of their reversals, and need one edit at each. Every
-fork has a *leader*, the text below it with the lowest hash, and a text parts from the leader at only
-about log n of its forks. It edits itself only there: it drops its own character, takes on the
+fork has a *leader*, the text below it with the lowest hash, and a text parts from the leader at
+only about log n of its forks. It edits itself only there: it drops its own character, takes on the
 leader's, or leaves a wildcard for another text that parts there too. Texts that can reach the same
 *variant* with two edits in all are within distance two, and all that are can. So the targets are
 reduced to the best one per variant, which a query then looks up.
@@ -130,13 +130,13 @@ def _edits(texts: DataFrame) -> DataFrame:
         # Two neighbouring edits need only be tried from one end.
         return F.when(possible & (cost + F.col("from_end") <= MAX_DISTANCE), described)
 
-    ends = {"heads": F.col("from_end") == 0, "tails": F.col("from_end") == 1}
+    heads, tails = (F.collect_list(F.when(F.col("from_end") == n, F.col("edit"))) for n in (0, 1))
     return (
         join_lookup(steps, led, ["node"], hot_keys=counted_hot_keys(forks, ["node"]))
         .where(F.col("next") != F.left("lead", F.lit(1)))
         .withColumn("edit", F.explode(F.array(*(edit(*shape) for shape in _EDITS))))
         .groupBy("id")
-        .agg(*(F.collect_list(F.when(end, F.col("edit"))).alias(name) for name, end in ends.items()))
+        .agg(heads.alias("heads"), tails.alias("tails"))
     )
 
 
@@ -182,7 +182,8 @@ def nearest_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     # Ids follow the order of preference, so the best of several targets is the one with the lowest.
     both = both.withColumn("lightness", -F.col("weight"))
     numbered = Slices.of(both, [], ["lightness", "text"]).with_running_sum(both, id=F.lit(1))
-    texts = stage(_with_possible_partner(stage(numbered.select("id", "is_target", "text", "weight"))))
+    numbered = stage(numbered.select("id", "is_target", "text", "weight"))
+    texts = stage(_with_possible_partner(numbered))
     editable = stage(texts.join(_edits(texts), "id", "left"))
 
     offers = (

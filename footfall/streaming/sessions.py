@@ -59,7 +59,8 @@ def start_host_sessions(
     def update(requests: DataFrame, store: Store, changes: Batch) -> None:
         spans = activity_spans(requests, http.request_count(), http.total_bytes(), gap=gap)
         with cached(_reached(store, requests, gap)) as reached:
-            merged = merge_spans(reached.unionByName(spans.drop("span")), gap=gap).drop("session_no")
-            changes.append(SESSIONS, merged.unionByName(reached.withColumns(negated)))
+            merged = merge_spans(reached.unionByName(spans.drop("span")), gap=gap)
+            cancelled = reached.withColumns(negated)
+            changes.append(SESSIONS, merged.drop("session_no").unionByName(cancelled))
 
     return maintain(parse_records(feed), ["host", "ts", "size"], output, update, every)

@@ -56,7 +56,10 @@ def test_daily_summary_goes_by_the_written_date_and_ranks_ties_by_date(check):
         request(DAY, host="H1", status=206, size=-6, utc_offset_seconds=-60),
         *[request(DAY, size=None)] * 2,
     ]
-    expected = [(day(0), 2, 2, 1, 1, 0.5, -6, 0, -3.0, 1), (day(1), 2, 1, 2, 0, 1.0, *[None] * 3, 2)]
+    expected = [
+        (day(0), 2, 2, 1, 1, 0.5, -6, 0, -3.0, 1),
+        (day(1), 2, 1, 2, 0, 1.0, *[None] * 3, 2),
+    ]
 
     check(traffic.daily_summary, requests, expected)
 
@@ -78,7 +81,11 @@ def test_file_types_have_at_most_five_characters(check):
     sized = {"/a.XHTML?b.css": 100, "/b.xhtml#c": 300, "/c.xhtml": None, "/d.sixsix": None}
     expected = [("xhtml", 3, 2, 400, 200.0, 298.0, 300), ("(none)", 1, 0, 0, None, None, None)]
 
-    check(sizes.size_profile_by_file_type, [request(path=p, size=s) for p, s in sized.items()], expected)
+    check(
+        sizes.size_profile_by_file_type,
+        [request(path=p, size=s) for p, s in sized.items()],
+        expected,
+    )
 
 
 def test_servers_are_summarised_from_current_uploads(spark):
@@ -91,7 +98,9 @@ def test_servers_are_summarised_from_current_uploads(spark):
         table(spark, schemas.LOG_DELIVERIES, [*uploads, (4, "b", "idle", at(0))]),
     )
 
-    assert_same_rows(found, [("unknown", 2, 1, 1, "/a", day(1), 10.0), ("idle", 0, 0, 0, *[None] * 3)])
+    assert_same_rows(
+        found, [("unknown", 2, 1, 1, "/a", day(1), 10.0), ("idle", 0, 0, 0, *[None] * 3)]
+    )
 
 
 def test_the_audit_names_each_problem_of_a_record(check):
@@ -130,13 +139,15 @@ def test_the_weekly_profile_follows_the_wall_clock(check):
     busy = {(2, 23): (1, 0.25, 512.0), (7, 0): (3, 0.75, None)}
     hours = [(weekday, hour) for weekday in range(1, 8) for hour in range(24)]
 
-    check(timeline.weekday_hour_profile, requests, [(*h, *busy.get(h, (0, 0.0, None))) for h in hours])
+    check(
+        timeline.weekday_hour_profile, requests, [(*h, *busy.get(h, (0, 0.0, None))) for h in hours]
+    )
 
 
 def test_the_274th_slot_is_billed(check):
     fifteen_slots = [request(300 * n, size=n + 1) for n in range(15)]
     fourteen_slots = [request(DAY + 300 * n, size=9) for n in range(14)]
-    requests = [*fifteen_slots, *fourteen_slots, request(DAY + 359, size=1), request(DAY + 360, size=1)]
+    requests = fifteen_slots + fourteen_slots + [request(DAY + n, size=1) for n in (359, 360)]
 
     check(
         timeline.daily_peak_load,
@@ -151,7 +162,8 @@ def test_a_gap_is_longer_than_1800_seconds(check):
 
 def test_an_incident_needs_three_errors_that_are_a_fifth(check):
     def quarter(number, errors, successes, **fields):
-        return [request(900 * number, status=503, **fields)] * errors + [request(900 * number)] * successes
+        statuses = [503] * errors + [200] * successes
+        return [request(900 * number, status=status, **fields) for status in statuses]
 
     requests = quarter(-1, 3, 12, path="/b") + quarter(0, 3, 0, path="/a", host="h2")
     requests += quarter(1, 3, 13) + quarter(2, 2, 0) + quarter(3, 3, 0) + quarter(5, 3, 0)
@@ -190,7 +202,11 @@ def test_daily_top_paths_recall_ranks_beyond_ten(check):
 def test_trends_compare_two_weeks_that_end_on_the_last_date(check):
     days = {"/up": [8, 8, 7], "/also": [13], "/down": [1], "/old": [0], "/flat": [7, 8]}
     requests = [request(n * DAY, path=path) for path in days for n in days[path]]
-    expected = [("up", 1, "/also", 1, 0, 1), ("up", 2, "/up", 2, 1, 1), ("down", 1, "/down", 0, 1, -1)]
+    expected = [
+        ("up", 1, "/also", 1, 0, 1),
+        ("up", 2, "/up", 2, 1, 1),
+        ("down", 1, "/down", 0, 1, -1),
+    ]
 
     check(popularity.trending_paths, [*requests, request(14 * DAY, method="POST")], expected)
 
@@ -216,7 +232,11 @@ def test_a_path_is_broken_from_its_last_success_on(check):
     requests += [request(path="/ok", status=404, record_id=-(2**63))]
     requests += [request(path="/ok", record_id=2**63 - 1), request(path="/never", status=404)]
 
-    check(resources.broken_paths, requests, [("/x", at(5), 2, 1, at(5)), ("/never", at(0), 1, 1, None)])
+    check(
+        resources.broken_paths,
+        requests,
+        [("/x", at(5), 2, 1, at(5)), ("/never", at(0), 1, 1, None)],
+    )
 
 
 def test_a_size_that_comes_back_is_a_new_version(check):
@@ -237,14 +257,21 @@ def test_a_304_is_priced_by_the_last_response_up_to_its_own_instant(check):
 def test_host_profiles_keep_case_and_count_400_to_599_as_errors(check):
     answers = [(0, "/b", 399), (1, "/b", 400), (2, "/a", 599), (DAY, "/a", 600)]
     requests = [request(t, path=path, status=status, size=1) for t, path, status in answers]
-    expected = [("h1", 4, 2, 2, at(0), at(DAY), 4, 0.5, "/a"), ("H1", 1, 1, 1, at(0), at(0), 0, 0.0, "/x")]
+    expected = [
+        ("h1", 4, 2, 2, at(0), at(DAY), 4, 0.5, "/a"),
+        ("H1", 1, 1, 1, at(0), at(0), 0, 0.0, "/x"),
+    ]
 
     check(clients.host_profiles, [*requests, request(host="H1", size=None)], expected)
 
 
 def test_networks_by_kind_of_host(check):
     hosts = ["999.0.07.1", "999.0.07.2", "1.2.3.4567", "::1", "A.B.Test", "a.b.test", "x.y"]
-    networks = [("ipv4", "999.0.07", 2, 2, 2), ("ipv6", "ipv6", 1, 1, 1), ("name", "b.test", 2, 1, 2)]
+    networks = [
+        ("ipv4", "999.0.07", 2, 2, 2),
+        ("ipv6", "ipv6", 1, 1, 1),
+        ("name", "b.test", 2, 1, 2),
+    ]
     networks += [("name", "3.4567", 1, 1, 1), ("name", "x.y", 1, 1, 1)]
 
     check(clients.traffic_by_network, [request(host=host, size=1) for host in hosts], networks)
@@ -269,7 +296,10 @@ def test_cohorts_start_on_mondays_and_show_empty_weeks(check):
 
 def test_a_silence_of_exactly_1800_seconds_continues_a_session(check):
     visits = [(0, "/z"), (0, "/a"), (1800, "/y"), (1800, "/b"), (3601, "/c")]
-    expected = [("h1", 1, at(0), at(1800), "/z", "/b", 4, 4), ("h1", 2, *[at(3601)] * 2, "/c", "/c", 1, 1)]
+    expected = [
+        ("h1", 1, at(0), at(1800), "/z", "/b", 4, 4),
+        ("h1", 2, *[at(3601)] * 2, "/c", "/c", 1, 1),
+    ]
 
     check(sessions.host_sessions, [request(t, path=path, size=1) for t, path in visits], expected)
 
@@ -277,7 +307,8 @@ def test_a_silence_of_exactly_1800_seconds_continues_a_session(check):
 def test_a_probe_links_20_scanners_but_not_21(check):
     def scanner(host, shared, own=4, successes=4):
         probes = [shared, *(f"/{host}/{n}" for n in range(own))]
-        return [request(host=host, path=p, status=404) for p in probes] + [request(host=host)] * successes
+        misses = [request(host=host, path=path, status=404) for path in probes]
+        return misses + [request(host=host)] * successes
 
     twenty, more = [f"a{n:02}" for n in range(20)], [f"b{n:02}" for n in range(21)]
     requests = [probe for host in twenty + more for probe in scanner(host, f"/{host[0]}")]
@@ -287,7 +318,15 @@ def test_a_probe_links_20_scanners_but_not_21(check):
     check(scanner_groups, requests, expected)
 
 
-VIEWS = [(0, "/?q"), (0, "/a.html"), (9, "/x.css"), (1800, "/"), (1810, "/"), (1810, "/b/"), (3611, "/")]
+VIEWS = [
+    (0, "/?q"),
+    (0, "/a.html"),
+    (9, "/x.css"),
+    (1800, "/"),
+    (1810, "/"),
+    (1810, "/b/"),
+    (3611, "/"),
+]
 
 
 def test_moves_join_different_pages_up_to_1800_seconds_apart(check):
@@ -299,7 +338,11 @@ def test_moves_join_different_pages_up_to_1800_seconds_apart(check):
 @pytest.mark.parametrize("rows_per_slice", [1, 50_000])
 def test_entries_exits_and_bounces(check, monkeypatch, rows_per_slice):
     monkeypatch.setattr("footfall.scaling.ordering.ROWS_PER_SLICE", rows_per_slice)
-    expected = [("/", 4, 2, 1, 1, 10 / 3), ("/a.html", 1, 0, 0, 0, 1800.0), ("/b/", 1, 0, 1, 0, None)]
+    expected = [
+        ("/", 4, 2, 1, 1, 10 / 3),
+        ("/a.html", 1, 0, 0, 0, 1800.0),
+        ("/b/", 1, 0, 1, 0, None),
+    ]
 
     check(navigation.entry_exit_pages, [request(t, path=path) for t, path in VIEWS], expected)
 
@@ -318,4 +361,6 @@ def test_predictions_use_only_moves_at_least_a_week_old(check):
     requests = move("a", 0, "/", "/c/") + move("b", 5, "/", "/b/")
     requests += move("c", 6, "/", "/c/") + move("d", 7 * DAY + 5, "/new/", "/")
 
-    check(next_page.next_page_prediction, requests, [(6, "/", "/c/", "/b/"), (8, "/new/", "/", None)])
+    check(
+        next_page.next_page_prediction, requests, [(6, "/", "/c/", "/b/"), (8, "/new/", "/", None)]
+    )

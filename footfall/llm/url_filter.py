@@ -74,8 +74,8 @@ def _expressions(
     )
     suffix = F.call_function("substring_index", host, F.lit("."), -F.col("depth"))
     return (
-        locations.select(host, path, lengths.alias("lengths"), F.explode(depths).alias("depth"))
-        .select(host, path, "depth", F.explode("lengths").alias("length"))
+        locations.select(host, path, F.explode(depths).alias("depth"))
+        .withColumn("length", F.explode(lengths))
         # The generator keeps the joins' filters from computing the digest again.
         .select(host, path, F.explode(F.array(_digest(suffix, F.left(path, F.col("length"))))))
         .toDF("host", "path", "digest")

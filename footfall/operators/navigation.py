@@ -125,13 +125,12 @@ def _visit_of_span(views: DataFrame, gap: int) -> DataFrame:
     return number_sessions(spans, gap).select("host", "span", "session_no", "opens")
 
 
-def _funnel_stretches(views: DataFrame, steps: Sequence[str], gap: int) -> DataFrame:
-    """Summarise bounded stretches of each client's views by what they do for a funnel.
+def _funnel_stretches(relevant: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Summarise bounded stretches of each client's views of steps by what they do for a funnel.
 
     `chains[k]` is the lowest step from which the stretch shows all steps up to k in order, and
     null if it does not show step k. Steps are counted from 0.
     """
-    relevant = views.where(F.col("page").isin(*steps)).withColumn("span", span_number(gap))
     marked = Slices.of(relevant, ["host"], ["ts", "record_id"]).assign(relevant)
     stretch = ["host", "span", SLICE]
     before = (
@@ -153,7 +152,17 @@ def visit_funnel(
 ) -> DataFrame:
     """How many visits view the first k `steps` in order, with any other views in between."""
     require_positive("the number of steps", len(steps))
-    views = page_views(records)
+    # One scan keeps each view of a step, and of all other views only the times of their span.
+    is_step = F.col("page").isin(*steps)
+    identity = [F.when(is_step, F.col(name)).alias(name) for name in ("page", "record_id")]
+    views = stage(
+        page_views(records)
+        .groupBy("host", span_number(gap), *identity)
+        .agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
+    )
+    spans = views.groupBy("host", "span").agg(
+        F.min("ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
 
     def advance(done: Column, stretch: Column) -> Column:
         reached = F.transform(stretch["chains"], lambda start, k: F.when(start <= done, k + 1))
@@ -162,8 +171,8 @@ def visit_funnel(
     # A visit has one stretch per half hour and slice, however many views it has.
     in_order = F.sort_array(F.collect_list(F.struct("span", SLICE, "chains")))
     progress = (
-        _funnel_stretches(views, steps, gap)
-        .join(_visit_of_span(views, gap), ["host", "span"])
+        _funnel_stretches(views.where(F.isnotnull("page")), steps)
+        .join(number_sessions(spans, gap), ["host", "span"])
         .groupBy("host", "session_no")
         .agg(F.aggregate(in_order, F.lit(0), advance).alias("done"))
     )

@@ -13,7 +13,7 @@ from footfall.functions import http, urls
 from footfall.functions.http import NOT_FOUND, NOT_MODIFIED, OK
 from footfall.scaling.edit_distance import nearest_texts
 from footfall.scaling.hot_keys import join_lookup
-from footfall.scaling.ordering import Slices
+from footfall.scaling.ordering import SLICE, Slices
 from footfall.sources.scratch import stage
 
 
@@ -123,7 +123,9 @@ def resource_size_history(records: DataFrame) -> DataFrame:
 def not_modified_savings(records: DataFrame) -> DataFrame:
     """Per day, the bytes that 304 answers saved, each priced at its path's last known size.
 
-    This as-of join is a running maximum over full and not-modified responses in one sequence.
+    This as-of join is a running maximum over full and not-modified responses in one sequence. Each
+    slice prices what it can, and the 304s before its first full response get the price that the
+    earlier slices of their path end with.
     """
     full_response = http.is_success() & F.col("size").isNotNull()
     events = records.where(http.is_get() & (full_response | http.has_status(NOT_MODIFIED))).select(
@@ -131,14 +133,34 @@ def not_modified_savings(records: DataFrame) -> DataFrame:
     )
     # At the same instant, status 200 sorts before 304 and so prices it.
     slices = Slices.of(events, ["path"], ["time", "status", "record_id"])
-    offer = F.when(http.is_success(), F.struct("time", "record_id", "size"))
+    offer = F.when(http.is_success(), F.col("size"))
+    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    price, closing = (F.last(offer, ignorenulls=True).over(frame) for frame in (so_far, whole))
+    part = [F.when(slices.is_divided(), F.col(name)).alias(name) for name in ("path", SLICE)]
+    tally = (
+        slices.assign(events)
+        .withColumns({"price": F.when(http.has_status(NOT_MODIFIED), price), "closing": closing})
+        .groupBy(*part, "request_date")
+        .agg(
+            F.count_if(http.has_status(NOT_MODIFIED)).alias("not_modified"),
+            F.count("price").alias("priced"),
+            http.sum_or_zero("price").alias("saved_bytes"),
+            F.max("closing").alias("closing"),
+        )
+    )
+
+    earlier = Window.partitionBy("path").orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    carried = F.when(F.isnotnull("path"), F.last("closing", ignorenulls=True).over(earlier))
+    caught_up = F.when(F.isnotnull("carried"), F.col("not_modified") - F.col("priced"))
+    saved_too = http.sum_or_zero(caught_up * F.col("carried"))
     return (
-        slices.with_running_max(events, latest=offer)
-        .where(http.has_status(NOT_MODIFIED))
+        tally.withColumn("carried", carried)
+        .where(F.col("not_modified") > 0)
         .groupBy("request_date")
         .agg(
-            F.count("*").alias("not_modified"),
-            F.count("latest").alias("priced"),
-            http.sum_or_zero("latest.size").alias("saved_bytes"),
+            F.sum("not_modified").alias("not_modified"),
+            (F.sum("priced") + http.sum_or_zero(caught_up)).alias("priced"),
+            (F.sum("saved_bytes") + saved_too).alias("saved_bytes"),
         )
     )

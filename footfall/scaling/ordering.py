@@ -88,6 +88,10 @@ class Slices:
         # The generator keeps later filters from copying the search into their conditions.
         return rows.withColumn(SLICE, F.explode(F.array(node))).drop("_position")
 
+    def is_divided(self) -> Column:
+        """Whether the key of an assigned row may have rows in other slices too."""
+        return self._owns_cut(F.col(SLICE) - 1) | self._owns_cut(F.col(SLICE))
+
     def overlapping(self, rows: DataFrame) -> DataFrame:
         """Assign slices, and lend each cut row to the slice before it as well.
 
@@ -142,9 +146,8 @@ class Slices:
             return local
 
         # Only the key that owns a cut is divided by it, so there are at most two rows per cut.
-        divided = self._owns_cut(F.col(SLICE) - 1) | self._owns_cut(F.col(SLICE))
         subtotals = (
-            sliced.where(divided)
+            sliced.where(self.is_divided())
             .groupBy(*self.keys, SLICE)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         )

@@ -63,6 +63,8 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of, name):
         ("resource_size_history", {"path", "_slice", "_groupingexpression", "size"}),
         ("entry_exit_pages", {"host", "_slice", "page", "_groupingexpression"}),
         ("audit_records", {"digest"}),
+        ("not_modified_savings", {"path", "_slice", "_groupingexpression", "request_date"}),
+        ("visit_funnel", {"host", "span", "_slice", "_groupingexpression", "session_no"}),
     ],
 )
 def test_all_stages_together_scan_the_archive_once(plan_of, monkeypatch, name, shuffle_keys):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import http
 from footfall.scaling.hot_keys import find_hot_keys, join_lookup
-from footfall.sources.scratch import save_and_measure, stage
+from footfall.sources.scratch import discard, save_and_measure, stage
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -62,7 +62,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         steps.append((labels, 2 * size["count"]))
         between = relabel(edges, labels, size["count"]).where(F.col("source") != F.col("target"))
-        edges, size = save_and_measure(stage, between.distinct())
+        contracted, size = save_and_measure(stage, between.distinct())
+        discard(edges)
+        edges = contracted
 
     components, _ = steps.pop()
     for labels, max_nodes in reversed(steps):

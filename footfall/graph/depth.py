@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
 from footfall.scaling.ranking import top_rows_per_group
-from footfall.sources.scratch import save_and_measure, stage
+from footfall.sources.scratch import discard, save_and_measure, stage
 
 # Most sites are exhausted within this many clicks. Shortcuts pay off only on the deeper ones.
 _STEPS_WITHOUT_SHORTCUTS = 8
@@ -64,7 +64,9 @@ def _distances(pages: DataFrame, edges: DataFrame, home: str, hubs: HotKeys) ->
             offers = offers.union(join_lookup(shortcuts, starts, ["source"]).select(*offer))
 
         best = offers.groupBy("page").agg(F.min(F.struct("depth", "hops")).alias("best"))
+        outdated = known
         known, used = save_and_measure(stage, best.select("page", "best.*"), longest=F.max("hops"))
+        discard(outdated)
         if not used["longest"]:
             return known.drop("hops")
         shortcuts = stage(_doubled(shortcuts)) if used["longest"] > 1 else ways_in

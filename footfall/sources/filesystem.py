@@ -58,18 +58,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece rather than by a call for each."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "java.util.Arrays").asList(paths)
+    return getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\0", listed).split("\0")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    return sorted(map(posixpath.basename, _paths(spark, filesystem.listStatus(location))))
 
 
-def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The qualified paths that match a glob, fetched from the JVM only as they are needed."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a glob."""
     filesystem, location = _locate(spark, pattern)
-    return (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    return _paths(spark, filesystem.globStatus(location))
 
 
 def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
@@ -93,9 +102,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder in `parent` that goes away when the application ends."""
     filesystem, location = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    location = filesystem.makeQualified(location)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
-    return filesystem.makeQualified(location).toString()
+    return location.toString()
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early, provided that `make_temporary_folder` made it in this application."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.cancelDeleteOnExit(location):
+        filesystem.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

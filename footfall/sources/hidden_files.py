@@ -26,9 +26,9 @@ _LISTED_BUT_UNREAD = re.compile(r"/_[^/=]*\Z")
 def _hidden_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The hidden names at and below a pattern's matches. Bookkeeping counts only if asked for."""
     named = filesystem.qualified(spark, pattern)
-    found = list(filesystem.matching(spark, pattern))
-    while any(filesystem.matching(spark, f"{pattern}/*")):
-        found += filesystem.matching(spark, f"{pattern}/[_.]*")
+    found = filesystem.matching(spark, pattern)
+    while below := filesystem.matching(spark, f"{pattern}/*"):
+        found += below
         pattern += "/[^_.]*"
     for path in found:
         name = posixpath.basename(path)

@@ -100,7 +100,7 @@ def summary_document(summary: Row) -> dict:
 
 def write_summary(spark: SparkSession, document: dict, path: str) -> None:
     """Publish a summary as one indented UTF-8 JSON file, creating its folders and keeping nulls."""
-    if any(filesystem.matching(spark, f"{filesystem.literal(path)}/*")):
+    if filesystem.matching(spark, f"{filesystem.literal(path)}/*"):
         raise OutputError(f"refusing to replace the folder {path} by a summary")
     with writing(path), filesystem.replacing(spark, path) as draft:
         filesystem.write_text(spark, draft, json.dumps(document, indent=2) + "\n")

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from footfall.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STAGED_IN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which every executor can reach.
@@ -64,9 +67,20 @@ def stage(rows: DataFrame, divide_by: Sequence[str] = ()) -> DataFrame:
     sizes would multiply from step to step.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=list(divide_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(f"{folder}/rows", partitionBy=list(divide_by))
+    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _STAGED_IN[staged] = folder
+    return staged
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the space of a table that `stage` returned, once nothing will read it again.
+
+    Any other table is left alone.
+    """
+    if folder := _STAGED_IN.pop(rows, None):
+        filesystem.remove_temporary_folder(rows.sparkSession, folder)
 
 
 def save_and_measure(

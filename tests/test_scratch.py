@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from footfall.errors import FootfallError
-from footfall.sources import scratch
+from footfall.sources import filesystem, scratch
 
 
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):
@@ -17,6 +17,18 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     assert all(shared in file for file in staged.inputFiles())
 
 
+def test_only_staged_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own = spark.read.parquet(f"{tmp_path}/own")
+    tables = [scratch.stage(own), own]
+    files = [rows.inputFiles()[0] for rows in tables]
+
+    for rows in tables:
+        scratch.discard(rows)
+
+    assert [filesystem.exists(spark, file) for file in files] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -94,8 +94,8 @@ def _partition_by_size(items: pa.Table) -> list[_Partition]:
 
 def _candidates(
     words: Words, partitions: list[_Partition], miss_rate: float
-) -> Iterator[tuple[int, int, int]]:
-    """The text, shingle width and item row of each meeting of two signatures."""
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The text, shingle width and item rows of each hash in which signatures meet."""
     for width, of_width in groupby(partitions, itemgetter(0)):
         grams = words.gram_hashes(width)
         per_text = [_min_hashes(grams, *span, width) for span in pairwise(words.bounds)]
@@ -110,7 +110,7 @@ def _candidates(
             met = item_hashes[firsts] == hashes[probes]
             lasts = np.searchsorted(item_hashes, hashes[probes[met]], side="right")
             for text, first, last in zip(texts[probes[met]].tolist(), firsts[met], lasts):
-                yield from ((text, width, row) for row in item_rows[first:last].tolist())
+                yield text, width, item_rows[first:last]
 
 
 def _matches(
@@ -118,11 +118,12 @@ def _matches(
 ) -> pa.Array:
     """For each text, the candidates that it truly contains, with their exact shingle counts."""
     words = Words.of(texts).normalised()
-    candidates = sorted(set(_candidates(words, partitions, miss_rate)))
+    candidates = sorted(_candidates(words, partitions, miss_rate), key=itemgetter(0, 1))
     found = [[] for _ in range(len(texts))]
-    for (text, width), pairs in groupby(candidates, itemgetter(0, 1)):
+    for (text, width), meetings in groupby(candidates, itemgetter(0, 1)):
         held = _shingles(words.of_text(text), width)
-        for item in items.take([row for _, _, row in pairs]).to_pylist():
+        rows = np.unique(np.concatenate([rows for _, _, rows in meetings]))
+        for item in items.take(rows).to_pylist():
             wanted = _shingles(item["words"].split(" "), width)
             if (shared := len(wanted & held)) >= item["needed"]:
                 found[text].append((item["item"], shared, len(wanted)))

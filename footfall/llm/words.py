@@ -36,11 +36,13 @@ def over_texts(
     Nulls arrive as empty texts and invalid UTF-8 as U+FFFD.
     """
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        filled = np.cumsum(pc.binary_length(columns[0]).to_numpy(), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(filled // CHUNK_BYTES)) + 1), len(filled)]
-        chunks = ([column[start:stop] for column in columns] for start, stop in pairwise(cuts))
-        return pa.concat_arrays([compute(*chunk) for chunk in chunks])
+    def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            filled = np.cumsum(pc.binary_length(columns[0]).to_numpy(), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(filled // CHUNK_BYTES)) + 1), len(filled)]
+            for start, stop in pairwise(cuts):
+                yield compute(*(column[start:stop] for column in columns))
 
     readable = F.coalesce(F.make_valid_utf8(text), F.lit(""))
     return F.arrow_udf(in_chunks, from_arrow_type(result))(readable, *others)

@@ -12,7 +12,7 @@ from tests.tables import load, objects, rows, sample_dir
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Every fifth document has one of three insults, and half of those are confirmed."""
-    texts = [(100 + n, prose(n, 30) + (f" Zorbu{n % 3}!" if n % 5 == 0 else "")) for n in range(600)]
+    texts = [(100 + n, prose(n, 30) + (n % 5 == 0) * f" Zorbu{n % 3}!") for n in range(600)]
     docs = with_clashing_columns(documents(spark, [*texts, *ODD_ROWS]))
     return docs, docs.where("doc_id % 10 = 0 AND doc_id > 0 OR doc_id IS NULL")
 

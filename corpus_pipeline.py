@@ -3,12 +3,17 @@
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the one before it kept. All
 but the last return the columns that they were given, whatever these are called; the last adds
 `shard` and `slot`, replacing columns of those names. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import decontamination, mixing, quality, queries, sharding, simhash
-from footfall.sources.scratch import stage
+from footfall.session import build_session
+from footfall.sources.scratch import discard, stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,5 +55,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a data folder, storing each result as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        result = stage(apply(spark, docs, sf_dir))
+        discard(docs)
+        docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its result as Parquet, with one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds the documents and benchmark tables")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    shards = run(build_session(), args.data).sortWithinPartitions("shard", "slot")
+    shards.write.parquet(args.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()

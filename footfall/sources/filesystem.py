@@ -63,8 +63,7 @@ def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
     if not statuses:
         return []
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listed = getattr(spark._jvm, "java.util.Arrays").asList(paths)
-    return getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\0", listed).split("\0")
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The hash of each hot key, heaviest first, with the number of salts that its rows are spread over.
@@ -24,12 +25,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _share_salts(counts: DataFrame, least_count: float) -> HotKeys:
     """Share a fixed budget of salts among the heavy keys in proportion to their `count`.
 
-    A key outside the `budget` heaviest is due less than one salt, so it needs no entry.
+    Shares are rounded up to powers of two. A key that is due one salt or less, as any outside the
+    `budget` heaviest is, fits in a task and needs no entry.
     """
     budget = _SALTS_PER_TASK * shuffle_partitions(counts.sparkSession)
     heavy = dict(counts.where(F.col("count") >= least_count).orderBy(F.desc("count")).take(budget))
     total = sum(heavy.values())
-    return {key: math.ceil(budget * count / total) for key, count in heavy.items()}
+    due = {key: budget * count / total for key, count in heavy.items()}
+    return {key: 2 ** math.ceil(math.log2(salts)) for key, salts in due.items() if salts > 1}
+
+
+def _salts_of(hot_keys: HotKeys, key: str) -> Column:
+    """The number of salts for the hash in a column, by one set lookup for each distinct number."""
+    cases = (
+        f"WHEN {key} IN ({', '.join(f'{hot}L' for hot in group)}) THEN {salts}"
+        for salts, group in groupby(hot_keys, hot_keys.get)
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def find_hot_keys(facts: DataFrame, on: Sequence[str], max_rows: float = math.inf) -> HotKeys:
@@ -81,10 +93,11 @@ def join_lookup(
         return facts.join(lookup, list(on), how)
 
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
-    hashes = F.lit(list(hot_keys)).cast("array<bigint>")
-    is_hot = key.isin(list(hot_keys))
-    salts = F.map_from_arrays(hashes, F.lit(list(hot_keys.values())))[key]
-    own_salt = F.when(is_hot, F.pmod(F.hash(*(spread_by or facts.columns)), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, copied = facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
+    salts = _salts_of(hot_keys, "_key")
+    own_salt = F.when(salts > 1, F.pmod(F.hash(*(spread_by or facts.columns)), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, copied = (
+        rows.withColumn("_key", key).withColumn("_salt", salt).drop("_key")
+        for rows, salt in [(facts, own_salt), (lookup, every_salt)]
+    )
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -87,10 +87,14 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, events, configure):
 
 
 def test_all_hot_keys_share_one_budget_of_salts(events):
-    heaviest, *others = hot_keys.find_hot_keys(events, ["key"]).values()
+    assert list(hot_keys.find_hot_keys(events, ["key"]).values()) == [32]
 
-    assert heaviest >= 16
-    assert others == [1] * 31
+
+def test_every_key_beyond_the_share_of_a_task_is_salted(spark, configure):
+    configure("spark.sql.shuffle.partitions", "4000")
+    counts = spark.range(2_000).selectExpr("id", "1000000 AS count")
+
+    assert list(hot_keys.counted_hot_keys(counts, ["id"]).values()) == [16] * 2_000
 
 
 def test_known_counts_give_the_same_salts_as_a_full_sample(events):

@@ -5,7 +5,9 @@ as the state instead: each batch is reduced to spans and merged with the session
 Only the merged sessions are written, with a negative row that cancels each one that they replace.
 """
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, bisect_right
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,21 @@ from footfall.sources.scratch import cached
 from footfall.sources.store import Batch, Store, Table, summed_by
 from footfall.streaming.runner import maintain
 
+_WIDENING = 8
+
+
+def _period() -> Column:
+    """Where a session is stored, like `8h56090`: in the numbered block of 8 hours in which it ends.
+
+    Blocks are 1, 8, 64 or more hours wide, and at least as long as their sessions. A request can
+    therefore reach only the blocks next to it, however old it is and however long a session lasts.
+    """
+    hours = (F.unix_seconds("last_ts") - F.unix_seconds("first_ts")) / clock.HOUR
+    width = F.pow(_WIDENING, F.ceil(F.log(float(_WIDENING), F.greatest(hours, F.lit(1.0)))))
+    block = F.floor(clock.period_number("last_ts", clock.HOUR) / width)
+    return F.concat_ws("h", width.cast("bigint"), block)
+
+
 SESSIONS = Table(
     "sessions",
     {
@@ -25,31 +42,36 @@ SESSIONS = Table(
         "requests": "bigint",
         "total_bytes": "bigint",
     },
-    period=lambda: clock.utc_hour("last_ts"),
+    period=_period,
     fold=lambda rows: summed_by("host", "first_ts", "last_ts")(rows).where("requests != 0"),
 )
 
 
+def _periods_in_reach(store: Store, requests: DataFrame, gap: int) -> list[str]:
+    if not store.periods(SESSIONS):
+        return []
+    active = requests.select(clock.period_number("ts", clock.HOUR)).distinct()
+    hours, margin = sorted(hour for (hour,) in active.collect()), gap // clock.HOUR + 1
+
+    def in_reach(period: str) -> bool:
+        width, block = map(int, period.split("h"))
+        first, last = (block - 1) * width - margin, (block + 1) * width - 1 + margin
+        return bisect_left(hours, first) < bisect_right(hours, last)
+
+    return list(filter(in_reach, store.periods(SESSIONS)))
+
+
 def _reached(store: Store, requests: DataFrame, gap: int) -> DataFrame:
     """The stored sessions near enough to a client's new requests to be changed by them."""
-    hours = store.periods(SESSIONS)
-    since = clock.shifted(F.min("ts"), -gap)
-    if hours:
-        (earliest,) = requests.agg(clock.utc_hour(since)).first()
-        hours = {hour for hour in hours if earliest and _in_order(hour) >= _in_order(earliest)}
     reach = requests.groupBy("host").agg(
-        since.alias("since"), clock.shifted(F.max("ts"), gap).alias("until")
+        clock.shifted(F.min("ts"), -gap).alias("since"),
+        clock.shifted(F.max("ts"), gap).alias("until"),
     )
     near = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-    stored = store.read(SESSIONS, hours)
+    stored = store.read(SESSIONS, _periods_in_reach(store, requests, gap))
     return stored.join(reach, (stored["host"] == reach["host"]) & near, "left_semi")
 
 
-def _in_order(hour: str) -> tuple[bool, str]:
-    """Sorts the names of hours. Those after the year 9999 start with a plus sign."""
-    return hour.startswith("+"), hour
-
-
 def start_host_sessions(
     feed: DataFrame, output: str, every: str | None = None, gap: int = SESSION_GAP
 ) -> StreamingQuery:

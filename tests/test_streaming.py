@@ -191,7 +191,16 @@ def test_a_late_line_joins_two_sessions_across_midnight(feed, tmp_path):
             ("h1", at(DAY + 3601), at(DAY + 3601), 1, 512),
         ],
     )
-    assert len(list(tmp_path.glob("output/sessions/*/_period=2021-03-05T00"))) == 1
+    assert len(list(tmp_path.glob("output/sessions/*/_period=1h448584"))) == 1
+
+
+def test_a_late_line_finds_the_long_session_around_it(feed):
+    feed.run(sessions.start_host_sessions, enumerate(map(line, range(0, 3 * DAY + 1, 1800))))
+
+    feed.run(sessions.start_host_sessions, [(-1, line(-1800)), (-2, line(-900 * DAY))])
+
+    found = feed.read(sessions.SESSIONS).select("first_ts", "last_ts", "requests")
+    assert_same_rows(found, [(at(-1800), at(3 * DAY), 146), (*[at(-900 * DAY)] * 2, 1)])
 
 
 def test_recoveries_are_found_whatever_arrives_first(feed):

@@ -21,7 +21,8 @@ from footfall.sources.scratch import save_and_measure, stage
 # Spark's increasing ids hold the partition above this many bits of row number.
 _ROW_BITS = 33
 _LEVELS_PER_JOB = 6
-_STRETCHES_PER_TASK = 8
+# Stretches are hashed to tasks, so it takes many per task to load them evenly.
+_STRETCHES_PER_TASK = 64
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, *seed: Column) -> Column:

@@ -71,10 +71,18 @@ class QualityRules:
 
 def _repeated_words(words: Words) -> np.ndarray:
     """Whether each word lies in a window of words that its text holds more than once."""
-    codes = words.codes()
+    codes, owners = words.codes(), words.owners()
     starts = np.flatnonzero(words.remaining() >= _REPEAT_WINDOW)
-    windows = words.owners()[starts]
-    # Renumbering after each word keeps the keys exact within 64 bits.
+    # A sort of keys that may overflow rules out most windows cheaply.
+    keys = owners[starts]
+    for offset in range(_REPEAT_WINDOW):
+        keys = keys * (2 * len(codes) + 1) + codes[starts + offset]
+    ordered = np.sort(keys)
+    suspects = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    starts = starts[pc.is_in(keys, suspects).to_numpy(False)]
+
+    # Renumbering after each word keeps the keys of the rest exact.
+    windows = owners[starts]
     for offset in range(_REPEAT_WINDOW):
         longer = pa.array(windows * len(codes) + codes[starts + offset])
         windows = longer.dictionary_encode().indices.to_numpy().astype(np.int64)

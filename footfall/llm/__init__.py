@@ -3,7 +3,8 @@
 Cleaning: `quality`, `toxicity`, `url_filter`. Removing overlap: `simhash`, `substring_dedup`,
 `decontamination`. Assembling: `chat`, `mixing`, `sharding`. Archives: `warc_writer`, `warc_reader`.
 
-Documents are rows with a `doc_id` and a `text`. Nothing else in the library needs this package.
+Documents are rows with a `doc_id` and a `text`. Every operator takes texts whole, however long they
+are, and gives an empty result for an empty table. Nothing else in the library needs this package.
 """
 
 import sys

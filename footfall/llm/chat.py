@@ -119,7 +119,8 @@ def expand_prefixes(
 
     Turns go by `turn`, nulls last, then by role and text. Null roles and texts are empty, repeated
     rows are repeated turns, and a row without a `conv_id` is a conversation of its own. Other
-    columns are ignored. Since its last example holds all of it, a conversation must fit in one row.
+    columns are ignored, and an empty table gives no examples. Nothing is truncated, so a
+    conversation must fit in one row, as its last example does.
     """
     every, end = F.col("turns"), F.col("n_turns")
 

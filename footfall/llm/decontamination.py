@@ -156,8 +156,9 @@ def find_contamination(
 
     The rows have `doc_id`, `item_id`, `shared_shingles`, `item_shingles`, `containment` and the
     `document` key. Null and empty texts match nothing, and null ids are passed on. A repeated item
-    counts once, and a repeated document is reported each time. The documents are read once for
-    every `BLOCK_BYTES` of items.
+    counts once, and a repeated document is reported each time. Other columns are ignored, and an
+    empty table on either side gives no pairs. The documents are searched whole, however long, once
+    for every `BLOCK_BYTES` of items.
     """
     require_positive("shingle_words", shingle_words)
     if not (0 < threshold <= 1 and 0 <= miss_rate < 1):

@@ -139,7 +139,8 @@ def plan_mix(
     The null source is a source like any other. One without a positive weight gets no copies, and
     of repeated weights the highest counts. A null text has size 0. Rows equal in id, text and
     source all count towards their source but are drawn together; they give one row, with their
-    number in `repeats`.
+    number in `repeats`. A document is taken whole or not at all, however long. Other columns are
+    ignored, and an empty table gives an empty plan.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs cannot be negative")

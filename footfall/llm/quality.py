@@ -179,7 +179,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A text fails the base rules with fewer than `MIN_WORDS` words, as null and empty ones do, or
     with over `MAX_REPEATED_PERCENT` repeated ones. It is kept if it passes them and no signal is
     among its `outliers`; a value on a fence passes. A null language or source is one like any
-    other, repeated rows count each time, and other columns are ignored.
+    other, repeated rows count each time, and other columns are ignored. Texts of any length are
+    measured whole, and an empty table gives no verdicts.
     """
     measured = stage(_measure(docs, rules.by))
     return _apply(measured, _fences(measured, rules), rules)

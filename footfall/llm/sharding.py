@@ -144,10 +144,10 @@ def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add a random `shard` and a `slot`, gapless from 0, with shard sizes at most one row apart.
 
-    The content of rows plays no part, so nulls, repeats and groups of copies are dealt like any
-    other row; columns named `shard` or `slot` are replaced. The same `seed` and the same input
-    partitions give the same result. The permuted partitions are staged, so a retried task deals
-    exactly as its first attempt did.
+    The content of rows plays no part, so nulls, empty or long texts and copies are dealt like any
+    other row. Columns named `shard` or `slot` are replaced, and an empty table stays empty. The
+    same `seed` and the same input partitions give the same result. The permuted partitions are
+    staged, so a retried task deals exactly as its first attempt did.
     """
     require_positive("shards", shards)
     number = F.monotonically_increasing_id()

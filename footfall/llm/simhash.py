@@ -60,7 +60,8 @@ def near_duplicate_groups(
 
     Every input row, repeated or not, gives a row of `doc_id`, `fingerprint` and `component_id`,
     the smallest id in its group (null if all are null). The further columns `document` and `label`
-    identify the row and its group even without usable ids. Texts without words form one group.
+    identify the row and its group even without usable ids. Texts without words form one group, and
+    long ones count whole. Other columns are ignored, and an empty table has no groups.
 
     Equal fingerprints are merged before the join, so copies add no work to it.
     """

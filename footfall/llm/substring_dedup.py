@@ -163,7 +163,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 12) -
     steers the work: longer seeds give more anchors but fewer chance meetings.
 
     A null text is empty, and a text shorter than `min_words` stays whole. Repeated rows are copies
-    of each other. Null ids are passed on, and other columns are ignored.
+    of each other. Null ids are passed on and other columns are ignored. Texts of any length are
+    searched whole, and an empty table stays empty.
     """
     require_positive("min_words", min_words)
     require_positive("seed_words", seed_words)

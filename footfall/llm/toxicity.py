@@ -135,7 +135,7 @@ def fit_toxicity(
 
     `prior` is the share of all documents believed to be toxic. No document is taken as harmless.
     Null ids and ids without a document are ignored, a repeated id or text counts once, and other
-    columns play no part. With nothing to learn from, every text scores the prior.
+    columns play no part. With nothing to learn from, as in empty tables, all texts score the prior.
     """
     require_positive("max_positives", training.max_positives)
     require_positive("max_unlabelled", training.max_unlabelled)

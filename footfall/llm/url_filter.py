@@ -131,8 +131,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains, if the URL's
     path starts with its own. The longest rule wins, then the longer host, then `block`. Without a
     fitting rule, `rule` is null and the verdict is `default`. A rule's null path is empty; a rule
-    without a host or verdict fits nothing. Repeated pages stay, and columns named like the added
-    ones are replaced.
+    without a host or verdict fits nothing. URLs of any length are matched whole, repeated pages and
+    null ids stay, and either table may be empty. Columns named like the added ones are replaced.
     """
     return unpack(_judged(pages, rules, default), ["host", "path", "rule", "verdict"])
 

@@ -146,7 +146,8 @@ def write_warc(
     Of pages with equal payloads, the one with the largest id is the response and the others are
     revisits of it. A null id is the smallest, and a hash of the URL breaks ties. Null html is an
     empty payload, a null URL is `about:blank`, and white space and control characters in a URL are
-    percent-encoded. A repeated row gives a repeated record; other columns are ignored.
+    percent-encoded. A repeated row gives a repeated record and a long page several segments. Other
+    columns are ignored, and an empty table leaves the folder empty.
 
     Executors write the files, one gzip member per record. A retried task writes the same bytes
     under the same names.

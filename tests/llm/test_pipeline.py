@@ -46,9 +46,13 @@ def test_an_empty_corpus_passes_through(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0
 
 
-def test_the_sample_ends_in_even_shards_without_copies(spark):
-    found = objects(corpus_pipeline.run(spark, sample_dir("sf0.001")))
+def test_the_sample_ends_in_even_shards_without_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["pipeline", sample_dir("sf0.001"), f"{tmp_path}/shards"])
 
+    corpus_pipeline.main()
+
+    found = objects(spark.read.parquet(f"{tmp_path}/shards"))
     sizes = Counter(row.shard for row in found)
     assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 1
     assert len({row.text for row in found}) == len({row.doc_id for row in found}) > 100

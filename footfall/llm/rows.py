@@ -10,7 +10,9 @@ _FRACTION_BITS = 52
 
 def document_key() -> Column:
     """What identifies a `document` even where ids are null or repeated. It is never null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    # A nullable field keeps its type in Parquet, so joins with staged keys need no cast.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash")
+    return F.struct("doc_id", text_hash).alias("document")
 
 
 def packed() -> Column:

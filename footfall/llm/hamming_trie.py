@@ -24,10 +24,12 @@ from footfall.sources.scratch import save_and_measure, stage
 
 SUBTRIE_KEYS = 65_536
 PAIRS_PER_STEP = 131_072
+CROWD_LINKS = 1_000
 _BITS = 64
 _HALF = 32
 _LEAST_DEPTH = 4
 _LEVELS_PER_JOB = 8
+_BITS_PER_TURN = 4
 _NODE = ["trie", "node"]
 
 
@@ -40,33 +42,40 @@ def _ancestor(key: str, depth: int) -> Column:
     return F.col(key).bitwiseAND(-(1 << (_BITS - depth)) if depth else 0)
 
 
+def _children(keys: np.ndarray, starts: np.ndarray, stops: np.ndarray, bit: int) -> tuple:
+    """The bounds of the two children of each node, which is a range of sorted keys."""
+    return starts, np.searchsorted(keys, (keys[starts] >> bit | 1) << bit), stops
+
+
 def _leaf_pairs(
-    keys: np.ndarray, start: np.ndarray, depth: int, max_distance: int
+    lefts: np.ndarray, rights: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indexes of close keys below a pair of nodes, a bounded number at a time.
+    """Walk the tries of two sorted arrays together, yielding the indexes of close keys.
 
-    A node is a range of the sorted keys. A pair is a column of both ranges and its errors so far.
+    A node pair is a column of both ranges and its errors so far. Walking depth first, a bounded
+    number of pairs at a time, bounds the memory however many there are.
     """
-    stack = [(depth, start)]
+    is_self_join = np.array_equal(lefts, rights)
+    roots = np.vstack([0, len(lefts), 0, len(rights), 0])
+    stack = [(0, roots)] if len(lefts) and len(rights) else []
     while stack:
         depth, pairs = stack.pop()
         at_leaves = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
         left, right = pairs[0, at_leaves], pairs[2, at_leaves]
-        close = np.bitwise_count(keys[left] ^ keys[right]) <= max_distance
+        close = np.bitwise_count(lefts[left] ^ rights[right]) <= max_distance
         yield left[close], right[close]
         if at_leaves.all():
             continue
 
-        left, left_end, right, right_end, errors = pairs[:, ~at_leaves]
-        bit = _BITS - 1 - depth
-        lefts = (left, np.searchsorted(keys, (keys[left] >> bit | 1) << bit), left_end)
-        rights = (right, np.searchsorted(keys, (keys[right] >> bit | 1) << bit), right_end)
+        pairs, bit = pairs[:, ~at_leaves], _BITS - 1 - depth
+        left, right = _children(lefts, *pairs[:2], bit), _children(rights, *pairs[2:4], bit)
         budget = max_distance // 2 if depth < _HALF else max_distance
         survivors = []
         for a, b in product((0, 1), repeat=2):
-            child = np.stack([*lefts[a : a + 2], *rights[b : b + 2], errors + (a != b)])
-            exists = (child[0] < child[1]) & (child[2] < child[3]) & (child[0] <= child[2])
-            survivors.append(child[:, exists & (child[4] <= budget)])
+            child = [*left[a : a + 2], *right[b : b + 2], pairs[4] + (a != b)]
+            alive = (child[0] < child[1]) & (child[2] < child[3]) & (child[4] <= budget)
+            kept = np.flatnonzero(alive & (child[0] <= child[2]) if is_self_join else alive)
+            survivors.append([row[kept] for row in child])
         children = np.hstack(survivors)
         for first in range(0, children.shape[1], PAIRS_PER_STEP):
             stack.append((depth + 1, children[:, first : first + PAIRS_PER_STEP]))
@@ -81,22 +90,48 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def _join_subtries(pairs: DataFrame, keys: DataFrame, depth: int, max_distance: int) -> DataFrame:
-    """Walk each pair of small nodes to its leaves, keeping just enough links to connect them."""
+def _cluster_roots(keys: np.ndarray, max_distance: int) -> np.ndarray:
+    """A forest that unites close neighbouring leaves; in a crowd, those of rotated keys too."""
+    roots = np.arange(len(keys))
+    for turn in range(0, _BITS, _BITS_PER_TURN):
+        order = np.argsort(keys >> turn | keys << (_BITS - turn), kind="stable")
+        close = np.bitwise_count(keys[order[1:]] ^ keys[order[:-1]]) <= max_distance
+        _unite(roots, order[1:][close], order[:-1][close])
+        if np.count_nonzero(close) < CROWD_LINKS:
+            break
+    return roots
+
+
+def _connect(left: np.ndarray, right: np.ndarray, max_distance: int) -> list[np.ndarray]:
+    """The two ends of just enough links to connect the close keys of two nodes.
+
+    Near copies can have thousands of partners each. Pairs inside the largest set that is already
+    connected can add nothing, so that part of the join is pruned too.
+    """
+    is_self_join = left.min() == right.min()
+    keys = np.sort(left if is_self_join else np.concatenate([left, right]))
+    roots = _cluster_roots(keys, max_distance)
+    inside = roots == np.bincount(roots).argmax()
+    first, last = keys <= min(left.max(), right.max()), keys >= max(left.min(), right.min())
+    joins = [(first & ~inside, last & ~inside), (first & ~inside, last & inside)]
+    if not is_self_join:
+        joins.append((first & inside, last & ~inside))
+    for these, those in (map(np.flatnonzero, sides) for sides in joins):
+        for near, far in _leaf_pairs(keys[these], keys[those], max_distance):
+            _unite(roots, these[near], those[far])
+    linked = roots != np.arange(len(keys))
+    return [keys[linked], keys[roots[linked]]]
+
+
+def _join_subtries(pairs: DataFrame, keys: DataFrame, max_distance: int) -> DataFrame:
+    """Walk each pair of small nodes to its leaves in a task."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for trie, errors, *sides in zip(*batch.columns):
-                nodes = [side.values.to_numpy().view(np.uint64) for side in sides]
-                first, last = sorted(nodes, key=lambda node: node[0])
-                leaves = np.sort(np.concatenate(nodes) if errors.as_py() else first)
-                start = [0, len(first), len(leaves) - len(last), len(leaves), errors.as_py()]
-                roots = np.arange(len(leaves))
-                for left, right in _leaf_pairs(leaves, np.vstack(start), depth, max_distance):
-                    _unite(roots, left, right)
-                linked = np.flatnonzero(roots != np.arange(len(leaves)))
-                ends = [leaves[end].view(np.int64) for end in (linked, roots[linked])]
-                tries = pa.repeat(trie, len(linked))
+            for trie, *sides in zip(*batch.columns):
+                nodes = (side.values.to_numpy().view(np.uint64) for side in sides)
+                ends = [end.view(np.int64) for end in _connect(*nodes, max_distance)]
+                tries = pa.repeat(trie, len(ends[0]))
                 yield pa.record_batch([tries, *ends], ["trie", "source", "target"])
 
     def fingerprint(end: str) -> Column:
@@ -106,7 +141,7 @@ def _join_subtries(pairs: DataFrame, keys: DataFrame, depth: int, max_distance:
     for side in ("left", "right"):
         pairs = pairs.join(subtries.toDF("trie", side, f"{side}_keys"), ["trie", side])
     return (
-        pairs.select("trie", "errors", "left_keys", "right_keys")
+        pairs.select("trie", "left_keys", "right_keys")
         .mapInArrow(walk, "trie int, source bigint, target bigint")
         .select(fingerprint("source"), fingerprint("target"))
     )
@@ -131,8 +166,8 @@ def _descend(
         .where(F.bit_count(difference) <= max_distance)
         .where(F.bit_count(F.shiftrightunsigned(difference, _HALF)) <= max_distance // 2)
         .where(F.col("node") <= partner)
-        .select("trie", "node", partner, F.bit_count(difference), "count")
-        .toDF("trie", "left", "right", "errors", "left_count")
+        .select("trie", "node", partner, "count")
+        .toDF("trie", "left", "right", "left_count")
         .join(nodes.toDF("trie", "right", "right_count"), ["trie", "right"])
     )
 
@@ -162,12 +197,12 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         )
         pairs = _descend(pairs, nodes, above, depth, max_distance)
         if not found["crowded"]:
-            return reduce(DataFrame.union, links, _join_subtries(pairs, keys, depth, max_distance))
+            return reduce(DataFrame.union, links, _join_subtries(pairs, keys, max_distance))
 
         pairs, hot = stage(pairs), counted_hot_keys(nodes, _NODE)
         small = nodes.where(F.col("count") <= SUBTRIE_KEYS)
         settled = join_lookup(keys, small, _NODE, "left_semi", hot_keys=hot)
-        links.append(_join_subtries(pairs.where(~crowded), settled, depth, max_distance))
+        links.append(_join_subtries(pairs.where(~crowded), settled, max_distance))
 
         pairs = pairs.where(crowded)
         needed = pairs.select("trie", F.explode(F.array("left", "right")).alias("node")).distinct()

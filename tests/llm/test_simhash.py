@@ -26,8 +26,9 @@ def plain_fingerprint(text):
 def components(values, links):
     group = {value: {value} for value in values}
     for left, right in links:
-        merged = group[left] | group[right]
-        group.update(dict.fromkeys(merged, merged))
+        if right not in group[left]:
+            merged = group[left] | group[right]
+            group.update(dict.fromkeys(merged, merged))
     return group
 
 
@@ -64,6 +65,20 @@ def test_a_dense_cluster_gives_few_links(spark):
     assert hamming_trie.spanning_links(fingerprints, 3).count() == 2 * 4095
 
 
+def test_a_crowd_of_near_copies_keeps_its_outliers_apart(spark, monkeypatch):
+    monkeypatch.setattr(hamming_trie, "SUBTRIE_KEYS", 500)
+    monkeypatch.setattr(hamming_trie, "CROWD_LINKS", 5)
+    rng = random.Random(0)
+    chances = rng.sample([0.4] * 8 + [0.1] * 16 + [0.01] * 40, 64)
+    flips = ([bit for bit in range(64) if rng.random() < chances[bit]] for _ in range(900))
+    values = {sum(1 << bit for bit in bits) - 2**63 for bits in flips}
+    fingerprints = table(spark, {"fingerprint": "bigint"}, [(value,) for value in values])
+
+    links = rows(hamming_trie.spanning_links(fingerprints, 3))
+
+    assert components(values, links) == all_pairs_components(values, 3)
+
+
 def test_the_sample_matches_brute_force(spark):
     folder = sample_dir("sf0.01")
     prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in load(folder, "documents")}

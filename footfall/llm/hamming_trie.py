@@ -28,7 +28,7 @@ CROWD_LINKS = 1_000
 _BITS = 64
 _HALF = 32
 _LEAST_DEPTH = 4
-_LEVELS_PER_JOB = 8
+_LEVELS_PER_JOB = 4
 _BITS_PER_TURN = 4
 _NODE = ["trie", "node"]
 

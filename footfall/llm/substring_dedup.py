@@ -25,7 +25,7 @@ from footfall.llm.rows import document_key
 from footfall.llm.seed_extension import extend, winnow
 from footfall.llm.words import WORD, Words, list_per_text, over_texts, struct_array, struct_type
 from footfall.scaling.hot_keys import counted_hot_keys, join_lookup
-from footfall.sources.scratch import stage
+from footfall.sources.scratch import discard, stage
 
 OCCURRENCES_PER_PART = 1_000
 
@@ -117,11 +117,14 @@ def _shared_seeds(texts: DataFrame, window: int, seed_words: int) -> DataFrame:
     winnowed = stage(texts.select("document", seeds.alias("seeds")))
     anchors = winnowed.select("document", F.explode("seeds").alias("seed"))
     repeated = stage(anchors.groupBy("seed").count().where(F.col("count") > 1))
-    return (
+    shared = stage(
         join_lookup(anchors, repeated, ["seed"], hot_keys=counted_hot_keys(repeated, ["seed"]))
         .groupBy("document")
         .agg(F.collect_set(F.struct("seed", "count")).alias("shared"))
     )
+    discard(winnowed)
+    discard(repeated)
+    return shared
 
 
 def _matches(texts: DataFrame, window: int, seed_words: int) -> DataFrame:
@@ -145,7 +148,7 @@ def _matches(texts: DataFrame, window: int, seed_words: int) -> DataFrame:
     )
     # A digest has one row per batch at most. Settled matches have none and pass through alone.
     settled = F.isnull("digest")
-    same_window = Window.partitionBy("digest", F.when(settled, F.hash("document", "start")))
+    same_window = Window.partitionBy("digest", F.when(settled, F.hash("document")))
     return (
         found.withColumn("parts", F.count("*").over(same_window))
         .where(settled | (F.col("parts") > 1))

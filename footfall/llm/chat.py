@@ -1,14 +1,16 @@
 """Turning conversations into training examples, one for each reply, by prefix-target expansion."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.scaling.hot_keys import shuffle_partitions
 
-EXAMPLES_PER_BLOCK = 32
+BLOCK_BYTES = 32 * 1024**2
 
 
 def _entity(character: str) -> str:
@@ -68,10 +70,30 @@ class ChatTemplate:
         return sorted({text[0] for text in self.control_strings})
 
 
-def _conversations(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
-    """Each conversation's `turns` in order, each written out once."""
+def _conversations(
+    turns: DataFrame, template: ChatTemplate, trained_role: str
+) -> tuple[DataFrame, DataFrame]:
+    """The `turns` of each conversation and the `blocks` its examples fill; then the loose turns."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     opening = F.concat(F.lit(template.turn_start), template.escape(role), F.lit(template.role_end))
+    order = [F.isnull("turn"), "turn", role.alias("role"), text.alias("text")]
+    turn, is_loose = F.struct(*order, opening.alias("opening")), F.isnull("conv_id")
+
+    markers = len(template.turn_start + template.role_end + template.turn_end)
+    mean_example = F.sum(F.octet_length(role) + F.octet_length(text) + markers) / 2
+    blocks = F.ceil(mean_example * F.count_if(role == trained_role) / BLOCK_BYTES)
+    grouped = turns.where(~is_loose).groupBy("conv_id")
+    return (
+        grouped.agg(F.collect_list(turn).alias("turns"), blocks.alias("blocks")),
+        turns.where(is_loose).select("conv_id", F.array(turn).alias("turns")),
+    )
+
+
+def _written(
+    conversations: DataFrame, template: ChatTemplate, trained_role: str, keep_unanswered: bool
+) -> DataFrame:
+    """Order the `turns` and write each out once. `ends` counts the turns of each example."""
+    every = F.col("turns")
 
     def written(turn: Column) -> Column:
         whole = F.concat(turn["opening"], template.escape(turn["text"]), F.lit(template.turn_end))
@@ -82,25 +104,49 @@ def _conversations(turns: DataFrame, template: ChatTemplate, trained_role: str)
             whole.alias("written"),
         )
 
-    order = [F.isnull("turn"), "turn", role.alias("role"), text.alias("text")]
-    turn, is_loose = F.struct(*order, opening.alias("opening")), F.isnull("conv_id")
-    grouped = turns.where(~is_loose).groupBy("conv_id").agg(F.collect_list(turn).alias("turns"))
-    every = grouped.union(turns.where(is_loose).select("conv_id", F.array(turn)))
-    return every.withColumn("turns", F.transform(F.sort_array("turns"), written))
+    def ends_example(count: Column) -> Column:
+        unanswered = F.lit(keep_unanswered) & (count == F.size(every))
+        return F.element_at(every, count)["trained"] | unanswered
+
+    ends = F.filter(F.sequence(F.lit(1), F.size(every)), ends_example).alias("ends")
+    ordered = conversations.withColumn("turns", F.transform(F.sort_array(every), written))
+    # The generator keeps later filters from writing out the turns again.
+    return ordered.select(*ordered.drop("turns").columns, F.inline(F.array(F.struct(every, ends))))
 
 
 def _in_blocks(conversations: DataFrame) -> DataFrame:
-    """Spread the `ends` of long conversations over tasks, since their output is quadratic."""
-    is_long = F.size("ends") > EXAMPLES_PER_BLOCK
-    firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_BLOCK))
-    blocks = (
-        conversations.where(is_long)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("ends", F.slice("ends", F.col("first"), EXAMPLES_PER_BLOCK))
-        .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
+    """Spread the `ends` of each conversation over tasks, each with the turns that it needs."""
+    per_block = F.ceil(F.size("ends") / F.col("blocks")).cast("int")
+    firsts = F.sequence(F.lit(1), F.size("ends"), per_block)
+    return (
+        conversations.withColumn("first", F.explode(firsts))
+        .withColumn("ends", F.slice("ends", F.col("first"), per_block))
+        # One turn beyond the block's last example shows whether that is the whole conversation.
+        .withColumn("turns", F.slice("turns", 1, F.array_max("ends") + 1))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
     )
-    return conversations.where(~is_long).union(blocks.drop("first"))
+
+
+def _examples(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One example for each of the `ends` of written conversations."""
+    every, end, last = F.col("turns"), F.col("n_turns"), F.col("last")
+    length = F.length("text").cast("bigint")
+    loss_end = length - len(template.turn_end)
+    reply_start = length - F.length(last["written"]) + last["opening"]
+    return (
+        conversations.select("conv_id", every, F.explode("ends").alias("n_turns"))
+        .withColumn("last", F.element_at(every, end))
+        .withColumn("text", F.array_join(F.slice(every, 1, end)["written"], ""))
+        .select(
+            "conv_id",
+            "last.turn",
+            end.cast("bigint"),
+            (end == F.size(every)).alias("is_whole"),
+            "text",
+            F.when(last["trained"], reply_start).otherwise(loss_end).alias("loss_start"),
+            loss_end.alias("loss_end"),
+        )
+    )
 
 
 def expand_prefixes(
@@ -108,6 +154,7 @@ def expand_prefixes(
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """One example for each reply among rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -117,42 +164,22 @@ def expand_prefixes(
     `keep_unanswered`, a conversation that does not end in a reply gives one more example, with an
     empty loss span, so that no turn is lost.
 
+    Output is quadratic in a conversation's length, so one that gives more than about `BLOCK_BYTES`
+    is expanded in many tasks. A further step that groups the examples by `conv_id`, such as
+    `audit_examples`, is best passed as `per_conversation`: only those examples are then shuffled.
+
     Turns go by `turn`, nulls last, then by role and text. Null roles and texts are empty, repeated
     rows are repeated turns, and a row without a `conv_id` is a conversation of its own. Other
     columns are ignored, and an empty table gives no examples. Nothing is truncated, so a
     conversation must fit in one row, as its last example does.
     """
-    every, end = F.col("turns"), F.col("n_turns")
-
-    def ends_example(count: Column) -> Column:
-        unanswered = F.lit(keep_unanswered) & (count == F.size(every))
-        return F.element_at(every, count)["trained"] | unanswered
-
-    ends = F.filter(F.sequence(F.lit(1), F.size(every)), ends_example).alias("ends")
-    conversations = (
-        _conversations(turns, template, trained_role)
-        # The generator keeps later filters from writing out the turns again.
-        .select("conv_id", F.inline(F.array(F.struct(every, ends))))
-        .withColumn("all_turns", F.size(every))
-    )
-    last, length = F.col("last"), F.length("text").cast("bigint")
-    loss_end = length - len(template.turn_end)
-    reply_start = length - F.length(last["written"]) + last["opening"]
-    return (
-        _in_blocks(conversations)
-        .select("conv_id", "all_turns", every, F.explode("ends").alias("n_turns"))
-        .withColumn("last", F.element_at(every, end))
-        .withColumn("text", F.array_join(F.slice(every, 1, end)["written"], ""))
-        .select(
-            "conv_id",
-            "last.turn",
-            end.cast("bigint"),
-            (end == F.col("all_turns")).alias("is_whole"),
-            "text",
-            F.when(last["trained"], reply_start).otherwise(loss_end).alias("loss_start"),
-            loss_end.alias("loss_end"),
-        )
+    grouped, loose = (
+        _written(conversations, template, trained_role, keep_unanswered)
+        for conversations in _conversations(turns, template, trained_role)
     )
+    is_long = F.col("blocks") > 1
+    parts = [grouped.where(~is_long), _in_blocks(grouped.where(is_long)), loose]
+    return reduce(DataFrame.union, (per_conversation(_examples(part, template)) for part in parts))
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -166,7 +193,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     start = F.col("loss_start")
     loss = F.substr("text", (start + 1).cast("int"), (F.col("loss_end") - start).cast("int"))
     lines = F.flatten(F.transform("turns", lambda turn: F.array(turn["role"], turn["text"])))
-    reduced = F.struct("conv_id", "n_turns", "parsed", "digest", "loss", "chars")
+    reduced = F.struct("n_turns", "parsed", "digest", "loss", "chars")
     losses = F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"]
     return (
         examples.where(F.isnotnull("conv_id"))
@@ -175,7 +202,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         .withColumn("digest", F.sha2(F.concat(F.array_join(lines, "\n"), F.lit("\n")), 256))
         .withColumns({"parsed": F.array_size("turns").cast("bigint"), "chars": F.length("text")})
         # The generator reduces each example to its digests before the aggregation buffers it.
-        .select(F.inline(F.array(reduced)))
+        .select("conv_id", F.inline(F.array(reduced)))
         .groupBy("conv_id")
         .agg(
             F.max("parsed").alias("n_turns"),

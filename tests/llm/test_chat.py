@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -30,8 +31,10 @@ def digests(turns):
 
 def assert_round_trip(spark, turns, template=ChatTemplate()):
     given = with_clashing_columns(table(spark, TURNS, turns))
-    examples = expand_prefixes(given, template, keep_unanswered=True)
-    assert_same_rows(audit_examples(examples, template).drop("formatted_chars"), digests(turns))
+    expand = partial(expand_prefixes, given, template, keep_unanswered=True)
+    audit = partial(audit_examples, template=template)
+    for audited in (audit(expand()), expand(per_conversation=audit)):
+        assert_same_rows(audited.drop("formatted_chars"), digests(turns))
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns(spark):
@@ -97,7 +100,7 @@ def test_turns_without_a_conversation_stand_alone(spark):
 
 
 def test_a_long_conversation_is_expanded_in_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(chat, "EXAMPLES_PER_BLOCK", 4)
+    monkeypatch.setattr(chat, "BLOCK_BYTES", 4_000)
     turns = [(1, n, ("user", "assistant")[n % 2], f"t{n}") for n in range(101)]
 
     tasks = expand_prefixes(table(spark, TURNS, turns)).select(F.spark_partition_id()).distinct()
@@ -106,6 +109,31 @@ def test_a_long_conversation_is_expanded_in_many_tasks(spark, monkeypatch):
     assert_round_trip(spark, turns)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 300, 2_000])
+def test_examples_do_not_depend_on_the_size_of_blocks(spark, monkeypatch, block_bytes):
+    roles = ("user", "assistant")
+    turns = [(length, n, roles[n % 2], f"t{n}") for length in range(30) for n in range(length)]
+    expected = expand_prefixes(table(spark, TURNS, turns), keep_unanswered=True).collect()
+
+    monkeypatch.setattr(chat, "BLOCK_BYTES", block_bytes)
+
+    examples = expand_prefixes(table(spark, TURNS, turns), keep_unanswered=True)
+    assert_same_rows(examples, map(tuple, expected))
+    assert_round_trip(spark, turns)
+
+
+def test_only_long_conversations_are_shuffled_again_for_an_audit(spark, configure, capsys):
+    configure("spark.sql.adaptive.enabled", "false")
+    turns = queries.read_table(spark, sample_dir("sf0.001"), "conversations")
+
+    expand_prefixes(turns, per_conversation=audit_examples).explain()
+
+    plan = capsys.readouterr().out
+    short_conversations = plan[: plan.index("FileScan")]
+    assert short_conversations.count("Exchange") == 1
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize(
     "fields", [{"turn_end": "\n"}, {"turn_end": "</s></s>"}, {"control_strings": ("###",)}]
 )

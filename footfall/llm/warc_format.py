@@ -11,6 +11,8 @@ CONTINUATION = "continuation"
 
 _LINE_END = b"\r\n"
 _MAX_LINE_BYTES = 64 * 1024**2
+_PIECE_BYTES = 16 * 1024**2
+_LENGTH = re.compile(r"0*([0-9]{1,19})")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:(?:.*,)?[ \t]*chunked[ \t]*\r?$")
@@ -32,6 +34,18 @@ def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
+def _read_block(stream: BinaryIO, declared_length: str) -> bytes:
+    """Read piece by piece, so that a damaged length claims no more memory than there are bytes."""
+    length = _LENGTH.fullmatch(declared_length)
+    pieces, missing = [], int(length[1]) if length else 0
+    while missing and (piece := stream.read(min(missing, _PIECE_BYTES))):
+        pieces.append(piece)
+        missing -= len(piece)
+    if missing or not length:
+        raise FormatError("a record is cut short or lacks its length")
+    return b"".join(pieces)
+
+
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers, under lower-case names, and the block of each record of an archive in turn."""
     while version := stream.readline(_MAX_LINE_BYTES):
@@ -46,10 +60,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = line.partition(":")
                 headers[name := name.lower()] = value.lstrip(" \t")
-        length = headers.get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) != int(length):
-            raise FormatError("a record is cut short or lacks its length")
-        yield headers, block
+        yield headers, _read_block(stream, headers.get("content-length", ""))
 
 
 def encode_response(payload: bytes | None, chunk_bytes: int) -> bytes:

@@ -129,6 +129,18 @@ def test_a_truncated_gzip_file_is_reported_after_its_whole_records(spark, tmp_pa
     assert_same_rows(named, [("<kept>", None), (None, True)])
 
 
+def test_an_absurd_length_is_reported_without_reserving_that_much(spark, tmp_path):
+    lengths = [b"9" * 15, b"9" * 19, b"9" * 5_000, b"-1"]
+    for number, length in enumerate(lengths):
+        damaged = b"WARC/1.1\r\nContent-Length: %b\r\n\r\nabc\r\n\r\n" % length
+        intact = segment(number, 1, MESSAGE, len(MESSAGE))
+        (tmp_path / f"{number}.warc").write_bytes(intact + damaged)
+
+    found = read_warc(spark, str(tmp_path)).selectExpr("payload", "contains(problem, 'cut short')")
+
+    assert_same_rows(found, [(b"abcde", None), (None, True)] * len(lengths))
+
+
 @pytest.mark.parametrize(
     ("message", "payload"),
     [

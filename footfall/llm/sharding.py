@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from footfall.errors import require_positive
 from footfall.llm.rows import packed, uniform, unpack
 from footfall.scaling.hot_keys import join_lookup, shuffle_partitions
+from footfall.sources.filesystem import literal
 from footfall.sources.scratch import save_and_measure, stage
 
 # Spark's increasing ids hold the partition above this many bits of row number.
 _ROW_BITS = 33
 _LEVELS_PER_JOB = 6
-# Stretches are hashed to tasks, so it takes many per task to load them evenly.
+# A window buffers one stretch at a time, so each task's rows are cut into many.
 _STRETCHES_PER_TASK = 64
 
 
@@ -124,18 +125,22 @@ def _deal(permuted: DataFrame, matrix: DataFrame, partitions: int, shards: int)
     return rows.drop("starts")
 
 
-def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add a random `slot`. Many tasks order each shard, one stretch of its random keys each."""
-    tasks = shuffle_partitions(dealt.sparkSession)
-    stretches = math.ceil(_STRETCHES_PER_TASK * tasks / shards)
+def _permute_shards(dealt: DataFrame, shards: int, tasks_per_shard: int, seed: int) -> DataFrame:
+    """Add a random `slot`. Each task orders neighbouring stretches of one shard's random keys."""
+    stretches = _STRETCHES_PER_TASK * tasks_per_shard
     key = uniform(F.lit(seed), "partition", "rank")
     keyed = dealt.withColumns({"key": key, "stretch": F.floor(key * stretches)})
 
     stretch = ["shard", "stretch"]
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("count")
     offsets = keyed.groupBy(*stretch).count().select(*stretch, earlier.alias("offset"))
-    in_order = Window.partitionBy(*stretch).orderBy("key", "partition", "rank")
-    ordered = keyed.withColumn("place", F.row_number().over(in_order) - 1)
+    task = F.col("shard") * tasks_per_shard + (F.col("stretch") / _STRETCHES_PER_TASK).cast("int")
+    in_order = Window.partitionBy("task", "stretch").orderBy("key", "partition", "rank")
+    ordered = (
+        keyed.withColumn("task", task)
+        .repartitionById(shards * tasks_per_shard, "task")
+        .withColumn("place", F.row_number().over(in_order) - 1)
+    )
     return join_lookup(
         ordered, offsets, stretch, hot_keys={}, lookup_bytes=32 * shards * stretches
     ).withColumn("slot", F.col("offset") + F.col("place"))
@@ -148,6 +153,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     other row. Columns named `shard` or `slot` are replaced, and an empty table stays empty. The
     same `seed` and the same input partitions give the same result. The permuted partitions are
     staged, so a retried task deals exactly as its first attempt did.
+
+    The result has as many partitions as the input, rounded up to a multiple of `shards`. They are
+    about equally large, and each holds consecutive slots of one shard.
     """
     require_positive("shards", shards)
     number = F.monotonically_increasing_id()
@@ -163,4 +171,26 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     partitions = (found["last"] or 0) + 1
     matrix = communication_matrix(permuted.groupBy("partition").count(), partitions, shards, seed)
     dealt = _deal(permuted, matrix, partitions, shards)
-    return unpack(_permute_shards(dealt, shards, seed), ["shard", "slot"])
+    placed = _permute_shards(dealt, shards, math.ceil(partitions / shards), seed)
+    return unpack(placed, ["shard", "slot"])
+
+
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write the result of `shuffle_into_shards` to a new folder, with a subfolder per shard.
+
+    Every Parquet file holds its rows in slot order. The manifest that is returned has its `shard`,
+    `file` name, `first_slot`, `last_slot`, `rows` and `bytes`, so a reader can resume at any slot.
+    A shard without rows has no files.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    slots = sharded.sparkSession.read.schema("slot bigint, shard int").parquet(literal(folder))
+    return (
+        slots.select("shard", "slot", "_metadata.file_name", "_metadata.file_size")
+        .groupBy("shard", F.col("file_name").alias("file"))
+        .agg(
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
+            F.count("*").alias("rows"),
+            F.max("file_size").alias("bytes"),
+        )
+    )

@@ -5,11 +5,12 @@ from math import comb
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import queries, sharding
-from footfall.llm.sharding import shuffle_into_shards
+from footfall.llm.sharding import shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.tables import assert_same_rows, load, rows, sample_dir
 
@@ -98,5 +99,38 @@ def test_odd_rows_are_dealt_like_any_other(spark, shards):
     assert_same_rows(found.drop("shard", "slot"), rows(docs.drop("shard", "slot")))
 
 
+def test_each_task_gets_an_equal_run_of_one_shard(spark):
+    found = shuffle_into_shards(spark.range(0, 24_000, numPartitions=11), 3)
+
+    span = F.max("slot") - F.min("slot") + 1
+    tasks = found.withColumn("task", F.spark_partition_id()).groupBy("task", "shard")
+    runs = sorted(rows(tasks.agg(F.count("*"), span)))
+
+    assert [(task, shard) for task, shard, _, _ in runs] == [(n, n // 4) for n in range(12)]
+    assert all(count == span == pytest.approx(2_000, rel=0.1) for _, _, count, span in runs)
+
+
 def test_an_empty_table_has_empty_shards(spark):
     assert shuffle_into_shards(documents(spark, []), 3).count() == 0
+
+
+def test_the_manifest_leads_through_each_shard_in_slot_order(spark, tmp_path):
+    found = shuffle_into_shards(spark.range(0, 1_000, numPartitions=5), 2)
+
+    manifest = sorted(rows(write_shards(found, f"{tmp_path}/out")))
+
+    read = []
+    for shard, file, first_slot, last_slot, count, size in manifest:
+        path = tmp_path / "out" / f"shard={shard}" / file
+        stored = pq.ParquetFile(path).read().to_pydict()
+        assert stored["slot"] == list(range(first_slot, last_slot + 1))
+        assert (len(stored["slot"]), path.stat().st_size) == (count, size)
+        read += stored["id"]
+    assert len(manifest) == 6
+    assert read == [number for *_, number in sorted(rows(found.select("shard", "slot", "id")))]
+
+
+def test_empty_shards_have_an_empty_manifest(spark, tmp_path):
+    found = shuffle_into_shards(documents(spark, []), 3)
+
+    assert write_shards(found, f"{tmp_path}/out").count() == 0

@@ -8,6 +8,7 @@ but the last return the columns that they were given, whatever these are called;
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,24 +52,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a data folder, storing each result as Parquet."""
+def _run_stages(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in stages:
         result = stage(apply(spark, docs, sf_dir))
         discard(docs)
         docs = result
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the `documents` of a data folder, storing each result as Parquet."""
+    return _run_stages(spark, sf_dir, STAGES)
+
+
 def main() -> None:
     """Run the pipeline and write its result as Parquet, with one folder per shard."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="the folder that holds the documents and benchmark tables")
     parser.add_argument("output", help="a new folder for the shards")
     args = parser.parse_args()
-    shards = run(build_session(), args.data).sortWithinPartitions("shard", "slot")
-    shards.write.parquet(args.output, partitionBy="shard")
+    spark = build_session()
+    # The last stage writes straight to the output, which spares a copy of the corpus.
+    mixed = _run_stages(spark, args.data, STAGES[:-1])
+    manifest = sharding.write_shards(deal_into_shards(spark, mixed, args.data), args.output)
+    manifest.groupBy("shard").sum("rows", "bytes").orderBy("shard").show(queries.SHARDS)
 
 
 if __name__ == "__main__":

@@ -19,7 +19,21 @@ STANDARD_REPORTS = ("totals", "top_get_paths", "busiest_day", "status_counts", "
 NO_RECORDS = "there are no valid log records to summarise"
 
 
-def _tally(rows: DataFrame, by: Sequence[str], position: Sequence[str]) -> DataFrame:
+def _measures(totalled: bool) -> list[Column]:
+    """The aggregates behind a summary, over single records or over totals of records."""
+    least, most, total = ("min_size", "max_size", "total_bytes") if totalled else ("size",) * 3
+    return [
+        (F.sum("requests") if totalled else F.count("*")).alias("requests"),
+        F.min(least).alias("min_size"),
+        F.max(most).alias("max_size"),
+        F.sum(F.col(total).cast("double")).alias("size_sum"),
+        (F.sum("known_sizes") if totalled else F.count("size")).alias("size_count"),
+    ]
+
+
+def _tally(
+    rows: DataFrame, by: Sequence[str], position: Sequence[str], totalled: bool
+) -> DataFrame:
     """One row per group and status, day or GET path; `facet` tells which."""
     # Only the last position column is aggregated here: a minimum over a struct would turn the
     # hash aggregation of every record into a sort.
@@ -35,15 +49,7 @@ def _tally(rows: DataFrame, by: Sequence[str], position: Sequence[str]) -> DataF
             {"day": F.col("request_date"), "get_path": F.when(http.is_get(), F.col("path"))}
         )
         .groupingSets(sets, *by, "status", "day", *coarse, "get_path")
-        .agg(
-            facet.alias("facet"),
-            http.request_count(),
-            F.min(fine).alias("first"),
-            F.min("size").alias("min_size"),
-            F.max("size").alias("max_size"),
-            F.sum(F.col("size").cast("double")).alias("size_sum"),
-            F.count("size").alias("size_count"),
-        )
+        .agg(facet.alias("facet"), F.min(fine).alias("first"), *_measures(totalled))
     )
     if not coarse:
         return tally
@@ -68,18 +74,22 @@ def traffic_summary(
     top_n: int = 10,
     position: Sequence[str] = ("request_date",),
     malformed_lines: int = 0,
+    totalled: bool = False,
 ) -> DataFrame:
     """One nested summary row per `by` group, or exactly one without groups.
 
     `rows` are records, optionally mixed with malformed lines, which have null fields; those are
     counted on top of `malformed_lines`. Equally busy days are ranked by their first row in
     `position` order. With no records, counts are 0, lists empty and statistics null.
+
+    If the rows are `totalled`, each stands for a number of `requests`, and has their `known_sizes`,
+    `total_bytes`, `min_size` and `max_size` instead of a size.
     """
     require_positive("top_n", top_n)
     per_status, requests = F.col("facet") == "status", F.col("requests")
     named = per_status | F.col("day").isNotNull() | F.col("get_path").isNotNull()
     leaders = top_rows_per_group(
-        _tally(rows, by, position).where(named),
+        _tally(rows, by, position, totalled).where(named),
         by=[*by, "facet", "status"],
         order=[F.desc("requests"), "get_path", "first"],
         count=max(top_n, TOP_DAYS),

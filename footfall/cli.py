@@ -6,6 +6,7 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from footfall.jobs import (
     pseudonymous,
     quarantine,
     raw_logs,
+    upkeep,
     warehouse,
 )
 from footfall.operators.parsing import parse_records
@@ -30,6 +32,7 @@ from footfall.session import build_session
 from footfall.sources import log_files, tables
 from footfall.sources.log_files import LATIN_1, UTF_8
 from footfall.sources.scratch import checkpoint, save_and_measure
+from footfall.sources.store import Store
 from footfall.streaming import ingest, metrics, recoveries, sessions
 from footfall.streaming.feed import read_feed
 
@@ -127,6 +130,19 @@ def _warehouse(spark: SparkSession, args: Namespace) -> None:
     print(f"batch {args.batch} {'loaded' if loaded else 'was loaded before'}")
 
 
+def _retain(spark: SparkSession, args: Namespace) -> None:
+    """Add archived records to a store whose old days the upkeep command reduces to totals."""
+    records = tables.access_records(spark, args.data)
+    stored = upkeep.store_records(Store(spark, args.output), records, args.batch)
+    print(f"batch {args.batch} {'stored' if stored else 'was stored before'}")
+
+
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Reduce the retained days before a cutoff to totals, merge small files and list leftovers."""
+    done = upkeep.maintain_archive(Store(spark, args.output), args.cutoff, args.file_bytes)
+    print(json.dumps(vars(done), indent=2))
+
+
 def _pseudonymise(spark: SparkSession, args: Namespace) -> None:
     """Publish the archive under pseudonyms keyed by the setting spark.footfall.pseudonymSecret."""
     records, secret = tables.access_records(spark, args.data), spark.conf.get(SECRET_SETTING, "")
@@ -180,6 +196,8 @@ _ARGUMENTS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "--output": {"required": True, "help": "where to write"},
     "--batch": {"required": True, "help": "a name for this input, so that a repeat is harmless"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "the first day to keep"},
+    "--file-bytes": {"type": _positive, "default": upkeep.FILE_BYTES, "help": "target file size"},
     "--top": {"type": _positive, "default": 10, "help": "how many paths to rank (default 10)"},
     "--encoding": {"choices": [UTF_8, LATIN_1], "help": "default %(default)s"},
     "--every": {"help": "keep running at an interval like '1 minute' instead of catching up once"},
@@ -210,6 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     add("load-files", _load_files, "files --output --encoding", LATIN_1)
     add("merge", _merge, "data --output")
     add("warehouse", _warehouse, "data --output --batch")
+    add("retain", _retain, "data --output --batch")
+    add("upkeep", _upkeep, "--output --cutoff --file-bytes")
     add("pseudonymise", _pseudonymise, "data --output")
     add("sync", _sync, "data --output")
     add("watch", _watch, "folder --output --every --encoding", LATIN_1)

@@ -1,19 +1,24 @@
 """Queries that store records or counts and report what was stored, and checks on the inputs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs import archive, incremental, path_counts, quarantine
+from footfall.jobs import archive, incremental, path_counts, quarantine, upkeep
 from footfall.operators import audit, deliveries
 from footfall.operators.parsing import parse_records
 from footfall.operators.summary import summarise_records
 from footfall.plans.common_sql import CURRENT_DELIVERIES, RECORDS, TOTAL_BYTES, UPLOADED
 from footfall.sources import outputs
 from footfall.sources.scratch import scratch_folder, scratch_path
+from footfall.sources.store import Store
 from footfall.sources.tables import access_lines, access_records, log_deliveries, table_path
 
 _BACKFILL = "backfill"
 _UPLOADS = "uploads"
+_APPENDS = 3
+_CUTOFFS = (date(2024, 1, 29), date(2024, 2, 12))
 
 
 def sink_records_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +108,26 @@ FROM together GROUP BY request_date
 """
 
 
+def maintain_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and totals left after storing the archive in parts and expiring its old days."""
+    stored = Store(spark, scratch_folder(spark, "tiers"))
+    records, part = access_records(spark, data_dir), F.pmod(F.xxhash64("record_id"), _APPENDS)
+    for number in range(_APPENDS):
+        upkeep.store_records(stored, records.where(part == number), f"part-{number}")
+    for cutoff in _CUTOFFS:
+        upkeep.maintain_archive(stored, cutoff)
+    return upkeep.stored_requests(stored)
+
+
+MAINTAIN_ARCHIVE_SQL = f"""
+SELECT min(record_id) AS first_record_id, if(expired, 'totals', 'detail') AS tier, request_date,
+    method, path, status, count(*) AS requests, count(size) AS known_sizes, {TOTAL_BYTES},
+    min(size) AS min_size, max(size) AS max_size
+FROM (SELECT *, request_date < DATE '{_CUTOFFS[-1]}' AS expired FROM access_records)
+GROUP BY expired, request_date, method, path, status, if(expired, NULL, record_id)
+"""
+
+
 def merge_daily_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily GET counts of the archive after the uploads were merged into them."""
     root = scratch_folder(spark, "path-counts")

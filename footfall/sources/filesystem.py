@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -92,6 +92,13 @@ def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
             yield from files_under(spark, f"{path}/{name}")
 
 
+def folder_usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their total bytes."""
+    filesystem, location = _locate(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, folder)
@@ -114,6 +121,27 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
         filesystem.delete(location, True)
 
 
+class OwnFolder:
+    """A folder that `write` makes under a fresh name. Only this object can remove it again."""
+
+    def __init__(self, spark: SparkSession, parent: str, write: Callable[[str], None]) -> None:
+        self._spark = spark
+        self.name = uuid.uuid4().hex
+        self.path = posixpath.join(parent, self.name)
+        write(self.path)
+        self.contents = set(list_names(spark, self.path))
+
+    def keep_only(self, names: Collection[str]) -> None:
+        """Remove what was written here under other names, and the folder if that empties it."""
+        for name in self.contents.difference(names):
+            filesystem, location = _locate(self._spark, f"{self.path}/{name}")
+            filesystem.delete(location, True)
+        self.contents.intersection_update(names)
+        if not list_names(self._spark, self.path):
+            filesystem, location = _locate(self._spark, self.path)
+            filesystem.delete(location, False)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

@@ -80,10 +80,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide how many words of each document a mix of the sources by weight takes."""
+    """Decide how many words of each document a mix of the sources by weight takes.
+
+    A repeated row is reported each time, so that sizes and taken words add up for its source.
+    """
     docs = read_table(spark, data_dir, "documents")
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
-    return mixing.plan_mix(docs, weights, MIX_BUDGET, MAX_EPOCHS).select(
+    plan = mixing.plan_mix(docs, weights, MIX_BUDGET, MAX_EPOCHS)
+    return plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
 

@@ -91,6 +91,16 @@ def test_odd_rows_are_repeated_whole_or_left_out(spark):
     assert_same_rows(mixed.select("doc_id", "text", "lang", "source"), 2 * ODD_ROWS[:-1])
 
 
+def test_the_report_adds_up_where_rows_repeat(spark, tmp_path):
+    given = [(1, "a b c"), (1, "a b c"), (2, "d e"), (None, None), (None, None)]
+    documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = objects(queries.source_mix(spark, str(tmp_path)))
+
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in given)
+    assert {row.source_size for row in found} == {sum(row.size for row in found)}
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
 

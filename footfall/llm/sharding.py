@@ -3,7 +3,8 @@
 In a uniformly random order, the number of rows that each input partition sends to each shard
 follows a multivariate hypergeometric law. So each partition is permuted where it lies, that matrix
 is drawn, every partition deals out its rows by its line of the matrix, and each shard is permuted
-again. Every order is then equally likely, and the rows cross the network once.
+again. Every order is then equally likely. The rows cross the network once, or twice where the
+matrix has too many cells to broadcast.
 
 All of it runs as built-in Spark expressions.
 """
@@ -126,24 +127,29 @@ def _deal(permuted: DataFrame, matrix: DataFrame, partitions: int, shards: int)
 
 
 def _permute_shards(dealt: DataFrame, shards: int, tasks_per_shard: int, seed: int) -> DataFrame:
-    """Add a random `slot`. Each task orders neighbouring stretches of one shard's random keys."""
+    """Add a random `slot`. Each task orders neighbouring stretches of one shard's random keys.
+
+    Every stretch is headed by a row without a key, whose `count` stands for all earlier stretches.
+    These travel with the data, so slots need no join, however many tasks there are.
+    """
     stretches = _STRETCHES_PER_TASK * tasks_per_shard
     key = uniform(F.lit(seed), "partition", "rank")
     keyed = dealt.withColumns({"key": key, "stretch": F.floor(key * stretches)})
 
-    stretch = ["shard", "stretch"]
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("count")
-    offsets = keyed.groupBy(*stretch).count().select(*stretch, earlier.alias("offset"))
+    shard_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
+    sizes = keyed.groupBy("shard", "stretch").count()
+    heads = sizes.withColumn("count", shard_so_far - F.col("count"))
     task = F.col("shard") * tasks_per_shard + (F.col("stretch") / _STRETCHES_PER_TASK).cast("int")
     in_order = Window.partitionBy("task", "stretch").orderBy("key", "partition", "rank")
-    ordered = (
-        keyed.withColumn("task", task)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        keyed.withColumn("count", F.lit(1))
+        .unionByName(heads, allowMissingColumns=True)
+        .withColumn("task", task)
         .repartitionById(shards * tasks_per_shard, "task")
-        .withColumn("place", F.row_number().over(in_order) - 1)
+        .withColumn("slot", F.sum("count").over(so_far) - 1)
+        .where(F.isnotnull("key"))
     )
-    return join_lookup(
-        ordered, offsets, stretch, hot_keys={}, lookup_bytes=32 * shards * stretches
-    ).withColumn("slot", F.col("offset") + F.col("place"))
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:

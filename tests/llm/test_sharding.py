@@ -1,5 +1,6 @@
 """Shards have exact sizes, and every order of the rows is equally likely."""
 
+import re
 from collections import Counter, defaultdict
 from math import comb
 from zlib import crc32
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import queries, sharding
 from footfall.llm.sharding import shuffle_into_shards, write_shards
+from footfall.scaling import hot_keys
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.tables import assert_same_rows, load, rows, sample_dir
 
@@ -99,7 +101,15 @@ def test_odd_rows_are_dealt_like_any_other(spark, shards):
     assert_same_rows(found.drop("shard", "slot"), rows(docs.drop("shard", "slot")))
 
 
-def test_each_task_gets_an_equal_run_of_one_shard(spark):
+def test_the_rows_cross_the_network_once(spark, monkeypatch, as_if_large, capsys):
+    monkeypatch.setattr(hot_keys, "BROADCAST_BYTES", 1_000)
+
+    shuffle_into_shards(spark.range(0, 100, numPartitions=11), 3).explain("formatted")
+
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*row#", capsys.readouterr().out)) == 1
+
+
+def test_each_task_gets_an_equal_run_of_one_shard(spark, as_if_large):
     found = shuffle_into_shards(spark.range(0, 24_000, numPartitions=11), 3)
 
     span = F.max("slot") - F.min("slot") + 1

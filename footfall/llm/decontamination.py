@@ -22,8 +22,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from footfall.errors import require_positive
 from footfall.llm.rows import document_key, packed, unpack
@@ -39,9 +41,11 @@ _Partition = tuple[int, int, np.ndarray, np.ndarray]
 _ITEM = struct_type(
     words=pa.string(), width=pa.int64(), needed=pa.int64(), signature=pa.list_(pa.int64())
 )
-_MATCHES = pa.list_(
-    struct_type(item=pa.int64(), shared_shingles=pa.int64(), item_shingles=pa.int64())
-)
+
+
+def _match_list(item_id: pa.DataType) -> pa.DataType:
+    count = pa.int64()
+    return pa.list_(struct_type(item_id=item_id, shared_shingles=count, item_shingles=count))
 
 
 def _min_hashes(hashes: np.ndarray, start: int, stop: int, width: int) -> np.ndarray:
@@ -74,7 +78,6 @@ def _sign_items(items: DataFrame, threshold: float, shingle_words: int) -> DataF
         .distinct()
         .select("item_id", F.inline(F.array(over_texts(sign, _ITEM, "text"))))
         .where(F.col("needed") > 0)
-        .withColumn("item", F.monotonically_increasing_id())
     )
 
 
@@ -126,19 +129,51 @@ def _matches(
         for item in items.take(rows).to_pylist():
             wanted = _shingles(item["words"].split(" "), width)
             if (shared := len(wanted & held)) >= item["needed"]:
-                found[text].append((item["item"], shared, len(wanted)))
-    return pa.array(found, _MATCHES)
+                found[text].append((item["item_id"], shared, len(wanted)))
+    return pa.array(found, _match_list(items["item_id"].type))
+
+
+def _item_blocks(
+    items: DataFrame, threshold: float, shingle_words: int, miss_rate: float
+) -> list[DataFrame]:
+    """The signed items, in at least one block of about `BLOCK_BYTES` or less."""
+    require_positive("shingle_words", shingle_words)
+    if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
+        raise ValueError("threshold must be in (0, 1] and miss_rate in [0, 1)")
+    signed, size = save_and_measure(
+        stage,
+        _sign_items(items, threshold, shingle_words),
+        bytes=F.sum(F.octet_length(F.concat_ws("", "item_id", "words")) + 16 * F.size("signature")),
+    )
+    blocks = max(1, math.ceil(((size["bytes"] or 0) + 32 * size["count"]) / BLOCK_BYTES))
+    block = F.pmod(F.xxhash64("item_id", "words"), blocks)
+    return [signed.where(block == number) for number in range(blocks)]
+
+
+def _broadcast_index(block: DataFrame) -> Broadcast:
+    items = block.toArrow().combine_chunks()
+    index = items.drop_columns("signature"), _partition_by_size(items)
+    return block.sparkSession.sparkContext.broadcast(index)
+
+
+def _contained_items(block: DataFrame, index: Broadcast, miss_rate: float) -> Column:
+    """The items of a block that each `text` contains, as structs of id and shingle counts."""
+    found = _match_list(to_arrow_type(block.schema["item_id"].dataType))
+    return over_texts(lambda texts: _matches(texts, *index.value, miss_rate), found, "text")
+
 
+def _search(docs: DataFrame, blocks: Sequence[DataFrame], miss_rate: float) -> DataFrame:
+    """The matches of each `document`. Executors hold the index of one block at a time."""
 
-def _search_block(docs: DataFrame, items: DataFrame, miss_rate: float) -> DataFrame:
-    block = items.drop("item_id").toArrow().combine_chunks()
-    context = docs.sparkSession.sparkContext
-    index = context.broadcast((block.drop_columns("signature"), _partition_by_size(block)))
-    matches = over_texts(lambda texts: _matches(texts, *index.value, miss_rate), _MATCHES, "text")
-    try:
-        return stage(docs.select(document_key(), "text").select("document", F.inline(matches)))
-    finally:
-        index.destroy()
+    def search_block(block: DataFrame) -> DataFrame:
+        index = _broadcast_index(block)
+        matches = F.inline(_contained_items(block, index, miss_rate))
+        try:
+            return stage(docs.select(document_key(), "text").select("document", matches))
+        finally:
+            index.destroy()
+
+    return reduce(DataFrame.union, map(search_block, blocks))
 
 
 def find_contamination(
@@ -160,36 +195,34 @@ def find_contamination(
     empty table on either side gives no pairs. The documents are searched whole, however long, once
     for every `BLOCK_BYTES` of items.
     """
-    require_positive("shingle_words", shingle_words)
-    if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
-        raise ValueError("threshold must be in (0, 1] and miss_rate in [0, 1)")
-    signed, size = save_and_measure(
-        stage,
-        _sign_items(items, threshold, shingle_words),
-        bytes=F.sum(F.octet_length("words") + 16 * F.size("signature") + 32),
-    )
-    blocks = math.ceil((size["bytes"] or 1) / BLOCK_BYTES)
-    block = F.pmod(F.xxhash64("item"), blocks)
-    found = (_search_block(docs, signed.where(block == n), miss_rate) for n in range(blocks))
-    return (
-        reduce(DataFrame.union, found)
-        .join(signed.select("item", "item_id"), "item")
-        .select(
-            "document.doc_id",
-            "item_id",
-            "shared_shingles",
-            "item_shingles",
-            (F.col("shared_shingles") / F.col("item_shingles")).alias("containment"),
-            "document",
-        )
+    blocks = _item_blocks(items, threshold, shingle_words, miss_rate)
+    return _search(docs, blocks, miss_rate).select(
+        "document.doc_id",
+        "item_id",
+        "shared_shingles",
+        "item_shingles",
+        (F.col("shared_shingles") / F.col("item_shingles")).alias("containment"),
+        "document",
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    miss_rate: float = 1e-6,
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` finds no item."""
-    found = find_contamination(docs, items, threshold, shingle_words)
+    """The rows, with all their columns, in which `find_contamination` finds no item.
+
+    One block of items is searched while the result is read, so a benchmark within `BLOCK_BYTES`
+    costs one scan and no shuffle, however many rows go. The finds of any other blocks are joined.
+    """
+    *others, last = _item_blocks(items, threshold, shingle_words, miss_rate)
+    matches = _contained_items(last, _broadcast_index(last), miss_rate)
+    clean = docs.where(F.size(matches) == 0)
+    if not others:
+        return clean
     # Staging tells the planner the true size, so a short list spares shuffling the texts.
-    contaminated = stage(found.select("document").distinct())
-    return unpack(docs.select(document_key(), packed()).join(contaminated, "document", "left_anti"))
+    found = stage(_search(docs, others, miss_rate).select("document").distinct())
+    return unpack(clean.select(document_key(), packed()).join(found, "document", "left_anti"))

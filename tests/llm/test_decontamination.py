@@ -57,7 +57,9 @@ def test_items_of_every_size_are_found_in_a_long_document(spark, monkeypatch, bl
     assert_same_rows(pairs(found), [(1, n) for n, _ in items])
 
 
-def test_odd_rows_on_both_sides(spark):
+@pytest.mark.parametrize("block_bytes", [2**20, 600])
+def test_odd_rows_on_both_sides(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     items = [(1, prose(6)), (1, prose(6)), (None, prose(8)), (2, None), (3, "?!"), (4, prose("7a"))]
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     benchmark = with_clashing_columns(table(spark, ITEMS, items))
@@ -70,6 +72,24 @@ def test_odd_rows_on_both_sides(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_items_may_have_names_for_ids(spark):
+    items = table(spark, {"item_id": "string", "text": "string"}, [("quiz/1", prose(1, 9))])
+
+    found = find_contamination(documents(spark, [(1, prose(1)), (2, prose(2))]), items)
+
+    assert_same_rows(pairs(found), [(1, "quiz/1")])
+
+
+def test_dropping_shuffles_nothing_however_many_rows_go(spark, as_if_large, capsys):
+    docs = documents(spark, [(n, f"{prose(n)} {prose(('item', n % 2), 20)}") for n in range(40)])
+
+    kept = drop_contaminated(docs, table(spark, ITEMS, [(1, prose(("item", 1), 20))]))
+
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(0, 40, 2)])
+
+
 def test_empty_tables_match_nothing(spark):
     docs, items = documents(spark, [(1, prose(1))]), table(spark, ITEMS, [(1, prose(1))])
 

@@ -7,7 +7,7 @@ commit.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.scaling.hot_keys import find_hot_keys, join_lookup
+from footfall.scaling.frequent_keys import frequent_part, join_frequent_first
 from footfall.scaling.ordering import Slices
 from footfall.sources.scratch import stage
 from footfall.sources.store import Snapshot, Store, Table
@@ -39,12 +39,15 @@ def _new_members(records: DataFrame, known: DataFrame, name: str) -> DataFrame:
     return numbered.withColumn(f"{name}_key", F.col("number") + known.count())
 
 
-def _with_dimensions(facts: DataFrame, tables: Snapshot, suffix: str) -> DataFrame:
-    """Join both dimensions, on their values or, with the suffix `_key`, on their keys."""
-    hot = {name: find_hot_keys(facts, [name + suffix]) for name in DIMENSIONS}
-    for name, table in DIMENSIONS.items():
-        facts = join_lookup(facts, tables.read(table), [name + suffix], hot_keys=hot[name])
-    return facts
+def _with_dimensions(facts: DataFrame, tables: Snapshot, *columns: str) -> DataFrame:
+    """Join the dimensions one after another, each on the column of its values or of its keys."""
+    joined = facts
+    for column in columns:
+        name = column.removesuffix("_key")
+        members = tables.read(DIMENSIONS[name])
+        frequent = frequent_part(facts, members, column, F.octet_length(name))
+        joined = join_frequent_first(joined, members, frequent, column)
+    return joined
 
 
 def load_requests(records: DataFrame, root: str, source: str, id_column: str) -> bool:
@@ -55,11 +58,13 @@ def load_requests(records: DataFrame, root: str, source: str, id_column: str) ->
     store = Store(records.sparkSession, root)
     if store.has_batch(source):
         return False
-    requests = records.withColumns({"source": F.lit(source), "source_id": F.col(id_column)})
+    requests = records.withColumn("source_id", F.col(id_column))
     with store.batch(source) as changes:
         for name, table in DIMENSIONS.items():
             changes.append(table, _new_members(requests, store.read(table), name))
-        changes.append(FACTS, _with_dimensions(requests, changes, suffix=""))
+        # Most hosts are rare, so most rows are shuffled by host: they go without their path text.
+        facts = _with_dimensions(requests, changes, "path", "host")
+        changes.append(FACTS, facts.withColumn("source", F.lit(source)))
     return True
 
 
@@ -67,4 +72,5 @@ def read_requests(spark: SparkSession, root: str) -> DataFrame:
     """The stored facts, each key followed by its value."""
     store = Store(spark, root)
     columns = (column for name in FACTS.schema for column in (name, name.removesuffix("_key")))
-    return _with_dimensions(store.read(FACTS), store, suffix="_key").select(*dict.fromkeys(columns))
+    requests = _with_dimensions(store.read(FACTS), store, "host_key", "path_key")
+    return requests.select(*dict.fromkeys(columns))

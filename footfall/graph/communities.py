@@ -3,17 +3,22 @@
 In a *sweep*, nodes move all at once to the neighbouring community that raises modularity most. A
 few sweeps make a *level*, after which communities are contracted to nodes. When merging has nothing
 more to offer, further sweeps over the original pages correct early choices.
+
+Nodes are numbers, and the edges of a level stay on the executors for all its sweeps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.graph.components import both_ways, compose, relabel
-from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
+from footfall.graph.numbering import number_pages
+from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup, repeated_lookups
 from footfall.sources.scratch import save_and_measure, stage
 
 _SWEEPS_PER_LEVEL = 3
@@ -34,37 +39,43 @@ class _Sweep:
 
 @dataclass(frozen=True)
 class _Graph:
-    """A saved, symmetric, weighted graph; `total` is the sum of all degrees."""
+    """A saved, symmetric, weighted graph; `total` is the sum of all degrees.
+
+    `singletons` has every `node` with its `degree` and `rests`, in a community of its own.
+    """
 
+    level: int
     edges: DataFrame
     edge_count: int
     total: int
     hubs: HotKeys
+    singletons: DataFrame
+    join_targets: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def of(cls, edges: DataFrame) -> _Graph:
+    @contextmanager
+    def of(cls, edges: DataFrame, pages: DataFrame, level: int = 0) -> Iterator[_Graph]:
         summed = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
         saved, sums = save_and_measure(stage, summed, total=F.sum("weight"))
         hubs = find_hot_keys(saved, ["target"], max_rows=sums["count"])
-        return cls(saved, sums["count"], sums["total"] or 0, hubs)
-
-    def singletons(self) -> DataFrame:
-        """Every `node` with its `degree`, in a community of its own."""
-        nodes = self.edges.groupBy(F.col("source").alias("node"), F.col("source").alias("label"))
-        return stage(nodes.agg(F.sum("weight").alias("degree")))
+        degrees = saved.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+        alone = {"rests": _rests(level), "label": F.col("node")}
+        nodes = stage(degrees.join(pages, "node").withColumns(alone).drop("page"))
+        # A weightless loop makes staying an option for every node.
+        looped = saved.union(nodes.select("node", "node", F.lit(0)))
+        with repeated_lookups(looped, ["target"], hubs, sums["count"]) as join_targets:
+            yield cls(level, saved, sums["count"], sums["total"] or 0, hubs, nodes, join_targets)
 
     def sweep(self, nodes: DataFrame, may_move: Column) -> _Sweep:
         """Move each node to the best `option` among its neighbours' communities that it may."""
         volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
         placed = join_lookup(nodes, volumes, ["label"], max_rows=self.edge_count).select(
-            "node", "degree", F.struct("volume", "label").alias("home")
+            "node", "degree", "rests", F.struct("volume", "label").alias("home")
         )
         options = placed.select("node", "home").toDF("target", "option")
-        # A weightless loop makes staying an option for every node.
-        edges = self.edges.union(nodes.select("node", "node", F.lit(0)))
         to_others = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
         ties = (
-            join_lookup(edges, options, ["target"], hot_keys=self.hubs)
+            self.join_targets(options)
             .groupBy(F.col("source").alias("node"), "option")
             .agg(F.sum(to_others).alias("tie"), F.sum("weight").alias("tie_with_loop"))
         )
@@ -73,9 +84,10 @@ class _Graph:
         stays, share = F.col("option") == F.col("home"), degree / self.total
         gain = F.col("tie") - share * F.when(stays, volume - degree).otherwise(volume)
         choice = F.max(F.when(stays | may_move, F.struct(gain, stays, "option.label")))
+        # Nodes spread evenly; hashing them spares sorting the ties for the join.
         moved = (
-            join_lookup(ties, placed, ["node"], hot_keys=self.hubs)
-            .groupBy("node", "degree")
+            join_lookup(ties, placed.hint("shuffle_hash"), ["node"], hot_keys=self.hubs)
+            .groupBy("node", "degree", "rests")
             .agg(
                 choice["label"].alias("label"),
                 F.sum(F.when(stays, F.col("tie_with_loop") - share * volume)).alias("won"),
@@ -87,26 +99,34 @@ class _Graph:
         return _Sweep(saved.drop("won", "open"), modularity, headroom)
 
 
-def _merging_move(level: int, sweep: int) -> Column:
+def _rests(level: int) -> Column:
+    """A bit for each sweep of a level, set if the node named by `page` sits it out."""
+    draws = (F.xxhash64(F.lit(f"{level}.{sweep}"), "page") for sweep in range(_SWEEPS_PER_LEVEL))
+    bits = ((F.pmod(draw, _ONE_RESTS_IN) == 0).cast("int") for draw in draws)
+    return sum(bit * 2**sweep for sweep, bit in enumerate(bits))
+
+
+def _merging_move(sweep: int) -> Column:
     """The moves that make communities merge although all nodes act at once.
 
     Moving only into a heavier community keeps neighbours from swapping places, and resting some
     nodes keeps a chain from merely shifting along.
     """
-    awake = F.pmod(F.xxhash64(F.lit(f"{level}.{sweep}"), "node"), _ONE_RESTS_IN) != 0
+    awake = F.getbit("rests", F.lit(sweep)) == 0
     return awake & (F.col("option") > F.col("home"))
 
 
-def _agglomerate(graph: _Graph, level: int, min_gain: float) -> DataFrame:
+def _agglomerate(graph: _Graph, pages: DataFrame, min_gain: float) -> DataFrame:
     """A community `label` for each node, merging level by level while that can pay."""
-    nodes = graph.singletons()
+    nodes = graph.singletons
     for number in range(_SWEEPS_PER_LEVEL):
-        sweep = graph.sweep(nodes, _merging_move(level, number))
+        sweep = graph.sweep(nodes, _merging_move(number))
         if number == 0 and sweep.headroom < min_gain:
             return nodes
         nodes = sweep.moved
-    contracted = _Graph.of(relabel(graph.edges, nodes, graph.edge_count))
-    return compose(nodes, _agglomerate(contracted, level + 1, min_gain), graph.edge_count)
+    between = relabel(graph.edges, nodes, graph.edge_count)
+    with _Graph.of(between, pages, graph.level + 1) as contracted:
+        return compose(nodes, _agglomerate(contracted, pages, min_gain), graph.edge_count)
 
 
 def _refine(graph: _Graph, nodes: DataFrame, min_gain: float) -> DataFrame:
@@ -126,12 +146,14 @@ def page_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
-    graph = _Graph.of(both_ways(links.where(F.col("weight") > 0)))
-    if graph.total:
-        pages = _refine(graph, _agglomerate(graph, 0, min_gain), min_gain)
-    else:
-        pages = graph.singletons()
-    names = pages.groupBy("label").agg(F.min("node").alias("community"))
-    return join_lookup(pages, names, ["label"], max_rows=graph.edge_count).select(
-        F.col("node").alias("page"), F.col("degree").alias("weight"), "community"
+    pages, numbered, _ = number_pages(links.where(F.col("weight") > 0))
+    with _Graph.of(both_ways(numbered), pages) as graph:
+        if graph.total:
+            nodes = _refine(graph, _agglomerate(graph, pages, min_gain), min_gain)
+        else:
+            nodes = graph.singletons
+    members = stage(nodes.join(pages, "node").select("page", "degree", "label"))
+    names = members.groupBy("label").agg(F.min("page").alias("community"))
+    return join_lookup(members, names, ["label"], max_rows=graph.edge_count).select(
+        "page", F.col("degree").alias("weight"), "community"
     )

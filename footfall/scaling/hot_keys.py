@@ -1,12 +1,15 @@
 """A many-to-one join that salts the keys holding too many rows for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.scratch import cached
+
 # The hash of each hot key, heaviest first, with the number of salts that its rows are spread over.
 HotKeys = dict[int, int]
 
@@ -41,7 +44,7 @@ def _salts_of(hot_keys: HotKeys, key: str) -> Column:
         f"WHEN {key} IN ({', '.join(f'{hot}L' for hot in group)}) THEN {salts}"
         for salts, group in groupby(hot_keys, hot_keys.get)
     )
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if hot_keys else F.lit(1)
 
 
 def find_hot_keys(facts: DataFrame, on: Sequence[str], max_rows: float = math.inf) -> HotKeys:
@@ -62,6 +65,21 @@ def counted_hot_keys(counts: DataFrame, on: Sequence[str]) -> HotKeys:
     return _share_salts(counts.select(F.xxhash64(*on).alias("key"), "count"), HOT_KEY_ROWS)
 
 
+def _with_salts(
+    facts: DataFrame, on: Sequence[str], hot_keys: HotKeys, spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The facts with one `_salt` each, and a function that gives a lookup's rows all of theirs."""
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
+    salts = _salts_of(hot_keys, "_key")
+    own_salt = F.when(salts > 1, F.pmod(F.hash(*(spread_by or facts.columns)), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+    def salted(rows: DataFrame, salt: Column = every_salt) -> DataFrame:
+        return rows.withColumn("_key", key).withColumn("_salt", salt).drop("_key")
+
+    return salted(facts, own_salt), salted
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -92,12 +110,24 @@ def join_lookup(
     if not hot_keys:
         return facts.join(lookup, list(on), how)
 
-    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
-    salts = _salts_of(hot_keys, "_key")
-    own_salt = F.when(salts > 1, F.pmod(F.hash(*(spread_by or facts.columns)), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted, copied = (
-        rows.withColumn("_key", key).withColumn("_salt", salt).drop("_key")
-        for rows, salt in [(facts, own_salt), (lookup, every_salt)]
-    )
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salted, copied = _with_salts(facts, on, hot_keys, spread_by)
+    return salted.join(copied(lookup), [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_lookups(
+    facts: DataFrame, on: Sequence[str], hot_keys: HotKeys, max_rows: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `join_lookup` for loops, as a function of the lookup, for the length of a block.
+
+    The facts are shuffled once and kept on the executors, so each join moves only its lookup.
+    """
+    salted, copied = _with_salts(facts, on, hot_keys)
+    # The generator keeps a constant salt from being folded out of the partitioning.
+    salted, keys = salted.withColumn("_salt", F.explode(F.array("_salt"))), [*on, "_salt"]
+    tasks = min(shuffle_partitions(facts.sparkSession), 2 + max_rows // HOT_KEY_ROWS)
+    with cached(salted.repartition(tasks, *keys)) as placed:
+        # The planner only relies on the partitioning of a cache that is filled.
+        placed.count()
+        # A lookup spreads evenly over the tasks; hashing it spares sorting the facts each time.
+        yield lambda lookup: placed.join(copied(lookup).hint("shuffle_hash"), keys).drop("_salt")

@@ -24,3 +24,9 @@ def shuffled_rows(table: DataFrame) -> int:
     table.collect()
     exchanges = _exchanges(table._jdf.queryExecution().executedPlan())
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
+def shuffled_columns(table: DataFrame) -> list[str]:
+    """The names and types of the columns in each shuffle of a table's plan."""
+    exchanges = _exchanges(table._jdf.queryExecution().executedPlan())
+    return [node.schema().catalogString() for node in exchanges]

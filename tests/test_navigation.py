@@ -13,6 +13,7 @@ from footfall.plans import navigation as queries
 from footfall.sources.tables import access_records
 from tests import brute_force
 from tests.builders import table
+from tests.shuffles import shuffled_columns
 from tests.tables import assert_same_rows, load, objects, rows
 
 LINKS = {"source": "string", "target": "string", "weight": "bigint"}
@@ -24,6 +25,19 @@ def links(spark, moves):
     return table(spark, LINKS, weighted + [(page, page, 0) for page in pages])
 
 
+def watch_steps(monkeypatch, algorithm, measure):
+    """A list that gets the `shuffled_columns` of every step that takes the named measure."""
+    steps, save_and_measure = [], algorithm.save_and_measure
+
+    def watched(save, state, **measures):
+        if measure in measures:
+            steps.append(shuffled_columns(state))
+        return save_and_measure(save, state, **measures)
+
+    monkeypatch.setattr(algorithm, "save_and_measure", watched)
+    return steps
+
+
 def test_funnel_with_a_repeated_step(spark, awkward_dir, as_if_large):
     steps = ["/", "/software/", "/", "/"]
     reached = Counter()
@@ -118,6 +132,18 @@ def test_communities_divide_a_uniform_chain(spark):
     assert brute_force.modularity(moves, dict(rows(found))) > 0.7
 
 
+def test_sweeps_shuffle_neither_edges_nor_page_names(spark, as_if_large, monkeypatch):
+    sweeps = watch_steps(monkeypatch, communities, "won")
+    moves = Counter({("a", "b"): 9, ("b", "c"): 1, ("c", "d"): 9})
+
+    found = communities.page_communities(links(spark, moves))
+
+    assert_same_rows(found, [("a", 9, "a"), ("b", 10, "a"), ("c", 10, "c"), ("d", 9, "c")])
+    shuffles = [columns for sweep in sweeps for columns in sweep]
+    assert shuffles
+    assert not [columns for columns in shuffles if "string" in columns or "weight:" in columns]
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(400), 400)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 600)), (700, 701)]

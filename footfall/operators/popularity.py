@@ -107,21 +107,29 @@ def directory_rollup(records: DataFrame) -> DataFrame:
 
     Records are reduced to one row per host and innermost directory before they are handed to the
     enclosing directories. Nothing is normalised, so `//` is a directory too.
+
+    In the sorted list of a host's innermost directories, those below any one directory are
+    neighbours. The host counts at the last of them, which makes visitors a plain sum: no task has
+    to remember pairs of host and directory.
     """
     innermost = F.regexp_extract(urls.without_query("path"), r"(?s)\A.*/", 0)
-    visits = (
+    visits = stage(
         records.where(F.col("path").startswith("/"))
         .groupBy(innermost.alias("innermost"), "host")
         .agg(http.request_count(), http.total_bytes())
     )
     slashes = F.length("innermost") - F.length(F.replace("innermost", F.lit("/")))
     stem = F.call_function("substring_index", F.col("innermost"), F.lit("/"), F.col("depth") + 1)
+    more_below = F.coalesce(F.startswith("next_innermost", "directory"), F.lit(False))
     return (
-        visits.withColumn("depth", F.explode(F.sequence(F.lit(0), slashes - 1)))
-        .groupBy(F.concat(stem, F.lit("/")).alias("directory"), "depth")
+        Slices.of(visits, ["host"], ["innermost"])
+        .with_next(visits, "innermost")
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), slashes - 1)))
+        .withColumn("directory", F.concat(stem, F.lit("/")))
+        .groupBy("directory", "depth")
         .agg(
             F.sum("requests").alias("requests"),
-            http.host_count(),
+            F.count(F.when(~more_below, F.col("host"))).alias("hosts"),
             F.sum("total_bytes").alias("total_bytes"),
         )
     )

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from footfall.operators.popularity import directory_rollup
 from footfall.operators.timeline import hourly_traffic
 from footfall.plans.catalog import named_queries
 from footfall.scaling import ordering
 from tests.builders import records, request
-from tests.tables import sample_dir
+from tests.shuffles import shuffled_rows
+from tests.tables import assert_same_rows, sample_dir
 
 
 @pytest.fixture
@@ -88,6 +90,19 @@ def test_the_latest_answer_of_a_path_is_found_without_sorting(plan_of):
     assert "SortAggregate" not in plan_of("broken_paths")
 
 
+def test_visitors_of_directories_are_counted_without_listing_them(spark, as_if_large):
+    hosts = [None, *(f"h{n}" for n in range(99))]
+    paths = ["/d" * 30 + "/", "/d/", "/d-e/"]
+    requests = [request(host=host, path=path, size=1) for host in hosts for path in paths]
+
+    found = directory_rollup(records(spark, requests))
+
+    shallow = [("/", 0, 300, 99, 300), ("/d/", 1, 200, 99, 200), ("/d-e/", 1, 100, 99, 100)]
+    deep = [("/d" * depth + "/", depth, 100, 99, 100) for depth in range(2, 31)]
+    assert_same_rows(found, shallow + deep)
+    assert shuffled_rows(found) < 2 * len(requests)
+
+
 def test_a_gap_of_decades_is_filled_in_many_tasks(spark):
     hours = hourly_traffic(records(spark, [request(0), request(-400_000 * 3_600)]))
 

@@ -3,17 +3,20 @@
 Up to scale, the scores solve `x = 1 + damping * P'x`. If one iteration of that changes no score by
 more than d, each is within a factor 1 ± d of the solution, whatever the iteration started from. The
 loop stops on this bound rather than after a fixed number of iterations.
+
+Pages are numbers, and the links stay on the executors, so an iteration shuffles only scores.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup
+from footfall.graph.numbering import number_pages
+from footfall.scaling.hot_keys import HotKeys, find_hot_keys, join_lookup, repeated_lookups
 from footfall.sources.scratch import checkpoint, save_and_measure, stage
 
-# Iterations in one plan share a single shuffle of the links.
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -62,6 +65,26 @@ def _leap(progress: dict[str, float], damping: float) -> Column:
     return (F.col("score") + ahead * F.col("change")) * scale
 
 
+def _converge(
+    scores: DataFrame, follow: Callable[[DataFrame], DataFrame], damping: float, error: float
+) -> tuple[DataFrame, dict[str, float]]:
+    """Iterate until every score is within a relative `error`; `follow` joins scores to links."""
+    iteration, measures = _iteration(damping), _progress(damping)
+    best_change = math.inf
+    while True:
+        for _ in range(_ITERATIONS_PER_CHECKPOINT):
+            flows = follow(scores.select("source", "score", "change"))
+            scores = flows.groupBy(F.col("target").alias("source")).agg(*iteration)
+        scores, progress = save_and_measure(checkpoint, scores, **measures)
+
+        if not progress["count"] or progress["largest_change"] <= error:
+            return scores, progress
+        # Plain iterations always converge, so leaps are made only while they clearly help.
+        if progress["largest_change"] < damping * best_change:
+            best_change = progress["largest_change"]
+            scores = scores.withColumn("score", _leap(progress, damping))
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The `score` of each `page` of `page_links`, within a relative `tolerance` of its true value.
 
@@ -70,28 +93,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    links, size = save_and_measure(stage, links)
-    hubs = find_hot_keys(links, ["source"], max_rows=size["count"])
+    pages, links, link_count = number_pages(links)
+    hubs = find_hot_keys(links, ["source"], max_rows=link_count)
     transitions = stage(_transitions(links, hubs))
-    iteration, measures = _iteration(damping), _progress(damping)
 
     start = {"score": F.lit(1 / (1 - damping)), "change": F.lit(0.0)}
     scores = transitions.where(F.col("source") == F.col("target")).withColumns(start)
-    best_change = math.inf
-    while True:
-        for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            # Scores spread evenly, one per page; hashing them spares sorting the links each time.
-            lookup = scores.select("source", "score", "change").hint("shuffle_hash")
-            flows = join_lookup(transitions, lookup, ["source"], hot_keys=hubs)
-            scores = flows.groupBy(F.col("target").alias("source")).agg(*iteration)
-        scores, progress = save_and_measure(checkpoint, scores, **measures)
-
+    with repeated_lookups(transitions, ["source"], hubs, link_count) as follow:
         # Normalising can double the relative error, hence the factor of a little over two.
-        if not progress["count"] or progress["largest_change"] <= tolerance / (2 + tolerance):
-            share = F.col("score") / F.lit(progress["total"]).cast("double")
-            floor = F.lit((1 - damping) / max(progress["count"], 1))
-            return scores.select("source", F.greatest(share, floor)).toDF("page", "score")
-        # Plain iterations always converge, so leaps are made only while they clearly help.
-        if progress["largest_change"] < damping * best_change:
-            best_change = progress["largest_change"]
-            scores = scores.withColumn("score", _leap(progress, damping))
+        scores, progress = _converge(scores, follow, damping, tolerance / (2 + tolerance))
+
+    share = F.col("score") / F.lit(progress["total"]).cast("double")
+    floor = F.lit((1 - damping) / max(progress["count"], 1))
+    named = scores.join(pages.withColumnRenamed("node", "source"), "source")
+    return named.select("page", F.greatest(share, floor).alias("score"))

@@ -85,6 +85,18 @@ def test_page_rank_converges_on_a_trap(spark, last_link):
     assert sum(found.values()) == pytest.approx(1, abs=1e-9)
 
 
+def test_page_rank_iterates_without_shuffling_links_or_page_names(spark, as_if_large, monkeypatch):
+    steps = watch_steps(monkeypatch, page_rank, "largest_change")
+    moves = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "c"): 1})
+
+    found = dict(rows(page_rank.page_rank(links(spark, moves))))
+
+    assert found == pytest.approx(brute_force.page_rank(list("abc"), moves), rel=0.001)
+    shuffles = [columns for step in steps for columns in step]
+    assert shuffles
+    assert not [columns for columns in shuffles if "string" in columns or "chance:" in columns]
+
+
 def test_click_depth(spark, data_dir):
     graph = brute_force.navigation_graph(load(data_dir, "access_records"))
 
